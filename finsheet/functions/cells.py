@@ -5,14 +5,16 @@ A cell that is not of the wanted type reads as null. Nothing here raises, whatev
 
 from __future__ import annotations
 
-from finsheet.functions.sql import case, is_in
-from finsheet.functions.text import trim
+from finsheet.functions.sql import case, is_in, let
+from finsheet.functions.text import WHITE_SPACE, trim
 
 # Texts that stand for "no value", and the exact spellings of the two booleans.
 BLANK_TOKENS = ("", "N/A", "NULL", "null", "None", "nan", "-")
 TRUE_TOKENS = ("true", "True", "1")
 FALSE_TOKENS = ("false", "False", "0")
 
+_BLANK_STARTS = sorted({ord(text[0]) if text else 0 for text in (*BLANK_TOKENS, *WHITE_SPACE)})
+
 # Spark's casts accept more than a sheet should ("1d", "Infinity", "2026"), so the shape is checked first.
 _PLAIN_NUMBER = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?\z"
@@ -21,8 +23,9 @@ _DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 
 def unless_blank(text: str) -> str:
-    """The text as written, or null if it is blank."""
-    return f"if({is_in(trim(text), BLANK_TOKENS)}, NULL, {text})"
+    """The text as written, or null if it is blank. Its first character mostly settles that without a trim."""
+    is_blank = f"{is_in('ascii(_cell)', _BLANK_STARTS)} AND {is_in(trim('_cell'), BLANK_TOKENS)}"
+    return let("_cell", text, f"if({is_blank}, NULL, _cell)")
 
 
 def cell(position: str | int) -> str:
@@ -39,20 +42,21 @@ def is_number(text: str) -> str:
     return f"({trim(text)} RLIKE r'{_NUMBER}')"
 
 
-def read_as(text: str, column_type: str, trimmed: str | None = None) -> str:
-    """Read cell text as a Spark type. ``trimmed`` may name a column that already holds the trimmed text."""
-    trimmed = trimmed or trim(text)
+def read_as(text: str, column_type: str) -> str:
+    """Read cell text as a Spark type."""
     if column_type == "string":
         return text
     if column_type == "boolean":
         return case([(is_in(text, TRUE_TOKENS), "true"), (is_in(text, FALSE_TOKENS), "false")])
-    if column_type in ("date", "timestamp_ntz"):
-        return _moment(trimmed, column_type)
-    if column_type in ("int", "bigint"):
-        return _whole_number(trimmed, column_type)
-    if column_type in ("float", "double"):
-        return _floating(trimmed, column_type)
-    return _decimal(trimmed, column_type)
+    readers = {
+        "date": _moment,
+        "timestamp_ntz": _moment,
+        "int": _whole_number,
+        "bigint": _whole_number,
+        "float": _floating,
+        "double": _floating,
+    }
+    return let("_trimmed", trim(text), readers.get(column_type, _decimal)("_trimmed", column_type))
 
 
 def _moment(text: str, column_type: str) -> str:
@@ -66,8 +70,8 @@ def _moment(text: str, column_type: str) -> str:
 
 
 def _floating(text: str, column_type: str) -> str:
-    value = f"try_cast({text} AS {column_type})"
-    return f"if({text} RLIKE r'{_NUMBER}' AND abs({value}) < double('infinity'), {value}, NULL)"
+    value = f"try_cast(if({text} RLIKE r'{_NUMBER}', {text}, NULL) AS {column_type})"
+    return let("_value", value, "if(abs(_value) < double('infinity'), _value, NULL)")
 
 
 def _decimal(text: str, column_type: str) -> str:
@@ -83,9 +87,9 @@ def _decimal(text: str, column_type: str) -> str:
 
 def _whole_number(text: str, column_type: str) -> str:
     """A number is whole exactly if rounding it leaves its significant digits as they are."""
-    rounded = _decimal(text, "decimal(19,0)")
-    whole = f"{_significant_digits(text)} = {_significant_digits(f'string({rounded})')}"
-    return f"if({whole}, try_cast({rounded} AS {column_type}), NULL)"
+    is_whole = f"{_significant_digits(text)} = {_significant_digits('string(_rounded)')}"
+    whole = f"if({text} = string(_rounded) OR {is_whole}, try_cast(_rounded AS {column_type}), NULL)"
+    return let("_rounded", _decimal(text, "decimal(19,0)"), whole)
 
 
 def _significant_digits(number: str) -> str:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,10 @@ def literal_array(values: Iterable, element_type: str = "string") -> str:
     return f"CAST(array({', '.join(map(literal, values))}) AS array<{element_type}>)"
 
 
+def literal_map(texts: Mapping[str, str]) -> str:
+    return f"map_from_arrays({literal_array(texts)}, {literal_array(texts.values())})"
+
+
 def is_in(value: str, choices: Iterable) -> str:
     listed = ", ".join(map(literal, choices))
     return f"({value} IN ({listed}))" if listed else "false"
@@ -41,11 +45,22 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once.
+
+    Spark runs the body as ready-made JVM code. Spelled out instead, the cell rules of a dozen fields become
+    one generated method that is too long for the JVM to compile, and is slower by a quarter.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select``, ``groupBy`` or ``agg`` from ``name="SQL expression"`` pairs."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def columns(**expressions: str) -> dict[str, Column]:
-    """The argument of ``withColumns`` from ``name="SQL expression"`` pairs."""
-    return {name: F.expr(expression) for name, expression in expressions.items()}
+def with_values(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """``withColumns`` for ``name="SQL expression"`` pairs: replace those columns, or add them at the end."""
+    selected = {name: f"`{name}`" for name in rows.columns}
+    selected.update({name: f"{expression} AS `{name}`" for name, expression in expressions.items()})
+    return rows.selectExpr(*selected.values())

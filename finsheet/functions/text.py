@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from finsheet.functions.sql import any_of, literal
+from finsheet.functions.sql import any_of, let, literal
 
 # The code points with the Unicode White_Space property.
 _WHITE_SPACE_CODES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
@@ -37,7 +37,7 @@ def first_word(text: str) -> str:
 
 
 def contains_any(text: str, phrases: Iterable[str]) -> str:
-    return any_of(f"contains({text}, {literal(phrase)})" for phrase in phrases)
+    return let("_text", text, any_of(f"contains(_text, {literal(phrase)})" for phrase in phrases))
 
 
 def is_all_capitals(text: str) -> str:

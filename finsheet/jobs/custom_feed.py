@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.config import Feed
-from finsheet.functions.sql import columns, named
+from finsheet.functions.sql import named, with_values
 from finsheet.functions.text import norm
 from finsheet.operators.sheets import typed
 from finsheet.plans.loader import load_new_batches
@@ -42,10 +42,10 @@ def unit_prices(records: DataFrame, context: Context) -> DataFrame:
     """The price per unit of each sales line, with the unit and category from the loaded product catalogue."""
     first_listed = named(product="min_by(struct(unit_of_measure, product_category), struct(sheet_idx, row_no))")
     products = context.lookup("dim_product").groupBy("company_id", *named(product_code=norm("product_code")))
+    lines = typed(records, context.feed.fields)
+    lines = lines.where("voucher_no IS NOT NULL AND product_code IS NOT NULL AND outward_quantity > 0")
     return (
-        typed(records, context.feed.fields)
-        .where("voucher_no IS NOT NULL AND product_code IS NOT NULL AND outward_quantity > 0")
-        .withColumns(columns(product_code=norm("product_code"), unit_price="try_divide(outward_value, outward_quantity)"))
+        with_values(lines, product_code=norm("product_code"), unit_price="try_divide(outward_value, outward_quantity)")
         .join(products.agg(*first_listed), ["company_id", "product_code"], "left")
         .select("*", "product.*")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finsheet.functions.sql import case, literal, named
 from finsheet.operators.periods import OWNER
 from finsheet.operators.requests import chosen_feeds
-from finsheet.operators.sheets import by_feed
+from finsheet.operators.sheets import feed_setting
 from finsheet.plans.intake import FILE_OUTCOME, UPLOAD, find_changes, load_pending, load_uploads, upload, with_predecessors
 from finsheet.plans.registry import per_sheet
 from finsheet.plans.uploads import ARCHIVED_FILES
@@ -65,7 +65,7 @@ def scheduled_refresh(
         outcome = case([("outcome IS NOT NULL", FILE_OUTCOME), (is_skipped, "'skipped'")], "'uploaded'")
         report = files.selectExpr(
             *["file_path", "feed", "company_id"],
-            f"{by_feed(chosen, lambda feed: literal(feed.target_table))} AS target_table",
+            f"{feed_setting(chosen, lambda feed: literal(feed.target_table))} AS target_table",
             f"{outcome} AS outcome",
             "coalesce(rows_loaded, 0) AS rows_loaded",
         )

@@ -28,11 +28,11 @@ def constraints(feed: Feed) -> dict[str, str]:
     return rules
 
 
-def with_constraint_checks(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``BROKEN``, the constraints that fail the row's batch, and ``KEYLESS``, which only sets the row aside."""
+def constraint_checks(feed: Feed) -> dict[str, str]:
+    """``BROKEN`` names the constraints by which a row fails its batch; ``KEYLESS`` only sets the row aside."""
     failures = [f"if({condition}, {literal(text)}, NULL)" for text, condition in constraints(feed).items()]
     broken = f"nullif(concat_ws('; ', {', '.join(failures)}), '')" if failures else "string(NULL)"
-    return rows.selectExpr("*", f"{broken} AS {BROKEN}", f"{_lacks_key(feed)} AS {KEYLESS}")
+    return {BROKEN: broken, KEYLESS: _lacks_key(feed)}
 
 
 def last_write_per_key(writes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -35,22 +35,28 @@ def before_each_row(
 
 
 def sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Number ordered slices of the rows. Bounds are sampled, so the result must be written before it is used."""
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    """Number slices of the rows, in ``order`` if any. Bounds are sampled, so write the result before using it."""
+    return (rows.repartitionByRange(*order) if order else rows).withColumn(SLICE, F.spark_partition_id())
 
 
 def accumulate(
     slices: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **aggregates: tuple[str, str]
 ) -> DataFrame:
-    """``before_each_row`` for rows that were ``sliced`` and written."""
+    """``before_each_row`` for rows that were ``sliced`` and written, which gives each slice its own file."""
     earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = [F.expr(f"{how}({value})").over(earlier_rows).alias(name) for name, (how, value) in aggregates.items()]
+    rows, carried = slices.select("*", *within), dict.fromkeys(aggregates, "NULL")
+    if len(slices.inputFiles()) > 1:
+        rows = rows.join(F.broadcast(_carry(slices, keys, aggregates)), [*keys, SLICE], "left")
+        carried = {name: f"_carried_{name}" for name in aggregates}
+    combined = [f"{_COMBINE[how].format(carried[name], name)} AS {name}" for name, (how, _) in aggregates.items()]
+    return rows.selectExpr(*[f"`{name}`" for name in slices.columns if name != SLICE], *combined)
+
+
+def _carry(slices: DataFrame, keys: Sequence[str], aggregates: dict[str, tuple[str, str]]) -> DataFrame:
+    """What a group brings into a slice. Only a slice's first group began earlier, so this has a row per slice."""
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals, carried, within, combined = [], [], [], []
-    for name, (function, value) in aggregates.items():
-        totals.append(F.expr(f"{function}({value}) AS _total_{name}"))
-        carried.append(F.expr(f"{function}(_total_{name})").over(earlier_slices).alias(f"_carried_{name}"))
-        within.append(F.expr(f"{function}({value})").over(earlier_rows).alias(f"_within_{name}"))
-        combined.append(f"{_COMBINE[function].format(f'_carried_{name}', f'_within_{name}')} AS {name}")
-    carry = slices.groupBy(*keys, SLICE).agg(*totals).select(*keys, SLICE, *carried)
-    own = [name for name in slices.columns if name != SLICE]
-    return slices.select("*", *within).join(carry, [*keys, SLICE], "left").selectExpr(*own, *combined)
+    totals = [F.expr(f"{how}({value})").alias(name) for name, (how, value) in aggregates.items()]
+    carried = {f"_carried_{name}": F.expr(f"{how}({name})").over(earlier_slices) for name, (how, _) in aggregates.items()}
+    per_slice = slices.groupBy(*keys, SLICE).agg(*totals).withColumns(carried)
+    return per_slice.select(*keys, SLICE, *carried).dropna("all", subset=list(carried))

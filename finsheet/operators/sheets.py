@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from finsheet.config import Feed, Field, Sheet
 from finsheet.functions.cells import cell, read_as, trimmed_cells
 from finsheet.functions.headers import two_row_header
-from finsheet.functions.sql import any_of, case, columns, is_in, literal, literal_array
-from finsheet.functions.text import trim
+from finsheet.functions.sql import any_of, case, is_in, literal, literal_array, with_values
 
 ORIGIN = ["company_id", "feed", "batch_id", "sheet_idx", "sheet_name", "row_no"]
 
@@ -24,7 +23,6 @@ _SHEET_ORDER = "PARTITION BY batch_id, sheet_idx ORDER BY row_no"
 DOWN_TO_HERE = f"OVER ({_SHEET_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 ROWS_ABOVE = f"OVER ({_SHEET_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 WHOLE_SHEET = f"OVER ({_SHEET_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-PLACE_IN_SHEET = f"row_number() {DOWN_TO_HERE}"
 
 
 def fill_down(value: str) -> str:
@@ -37,25 +35,40 @@ def reached(marker: str) -> str:
     return f"max(coalesce({marker}, false)) {DOWN_TO_HERE}"
 
 
-def numbered(rows: DataFrame, name: str = "id") -> DataFrame:
-    return rows.selectExpr("*", f"{PLACE_IN_SHEET} AS {name}")
-
-
 def by_feed(feeds: Sequence[Feed], value: Callable[[Feed], str]) -> str:
     """An expression that depends on a row's ``feed``, for rows of these feeds only."""
     return _choice([(f"feed = {literal(feed.name)}", value(feed)) for feed in feeds])
 
 
+def feed_setting(feeds: Sequence[Feed], constant: Callable[[Feed], str]) -> str:
+    """``by_feed`` for constants, as one map lookup, which keeps the generated code short for many feeds."""
+    constants = {feed.name: constant(feed) for feed in feeds}
+    if len(set(constants.values())) == 1:
+        return constants[feeds[0].name]
+    entries = ", ".join(f"{literal(name)}, {value}" for name, value in constants.items() if value != "NULL")
+    return f"map({entries})[feed]"
+
+
 def with_sheet_settings(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add ``sheet_label`` (null unless the feed lists the sheet), ``is_read`` and where the header stands."""
-    listed = [(_is_sheet(feed, sheet), sheet) for feed in feeds for sheet in feed.sheets]
-    further = [(f"feed = {literal(feed.name)}", feed.sheets[0]) for feed in feeds if feed.all_sheets]
+
+    def of_listed(nth: int, value: Callable[[Sheet], str | int | None]) -> str:
+        return feed_setting(feeds, lambda feed: literal(value(feed.sheets[nth]) if nth < len(feed.sheets) else None))
+
+    def is_listed(nth: int) -> str:
+        index = of_listed(nth, lambda sheet: sheet.index)
+        name = of_listed(nth, lambda sheet: sheet.label if sheet.index is None else None)
+        return f"(sheet_idx = {index} OR sheet_name = {name})"
+
+    listed = range(max(len(feed.sheets) for feed in feeds))
+    label = case((is_listed(nth), of_listed(nth, lambda sheet: sheet.label)) for nth in listed)
+    first_header, *others = [(is_listed(nth), of_listed(nth, lambda sheet: sheet.header_row)) for nth in listed]
     return sheet_rows.where(is_in("feed", [feed.name for feed in feeds])).selectExpr(
         "*",
-        f"{case((test, literal(sheet.label)) for test, sheet in listed)} AS sheet_label",
-        f"{any_of(test for test, _ in further + listed)} AS is_read",
-        f"{_choice([(test, str(sheet.header_row)) for test, sheet in listed + further])} AS header_row",
-        f"{by_feed(feeds, lambda feed: str(feed.header_depth))} AS header_depth",
+        f"{label} AS sheet_label",
+        f"{any_of([*map(is_listed, listed), feed_setting(feeds, lambda feed: literal(feed.all_sheets))])} AS is_read",
+        f"{case(others, first_header[1])} AS header_row",
+        f"{feed_setting(feeds, lambda feed: literal(feed.header_depth))} AS header_depth",
     )
 
 
@@ -69,12 +82,13 @@ def header_rows(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def header_names(feeds: Sequence[Feed], upper: str, lower: str) -> str:
     """A sheet's header per column, from the cells of its header row and of the row after it."""
+    depths = sorted({feed.header_depth for feed in feeds})
     forms = {1: trimmed_cells(upper), 2: two_row_header(upper, lower)}
-    return _choice([(f"header_depth = {depth}", forms[depth]) for depth in {feed.header_depth for feed in feeds}])
+    return _choice([(f"header_depth = {depth}", forms[depth]) for depth in depths])
 
 
 def required_headers(feeds: Sequence[Feed]) -> str:
-    return by_feed(feeds, lambda feed: literal_array(each.source_header for each in feed.required_fields))
+    return feed_setting(feeds, lambda feed: literal_array(each.source_header for each in feed.required_fields))
 
 
 def body_rows(sheet_rows: DataFrame, feeds: Sequence[Feed], facts: Mapping[str, str] | None = None) -> DataFrame:
@@ -85,13 +99,13 @@ def body_rows(sheet_rows: DataFrame, feeds: Sequence[Feed], facts: Mapping[str,
     """
     rows = with_sheet_settings(sheet_rows, feeds).where("is_read")
     # Where a batch is one sheet, partitioning by batch alone also serves the later joins on batch_id.
-    several_sheets = any(feed.all_sheets or len(feed.sheets) > 1 for feed in feeds)
-    rows = rows.repartition("batch_id", "sheet_idx") if several_sheets else rows.repartition("batch_id")
+    if not any(feed.all_sheets or len(feed.sheets) > 1 for feed in feeds):
+        rows = rows.repartition("batch_id")
     if any(feed.header_depth == 2 for feed in feeds):
         rows = rows.selectExpr("*", f"lead(if(row_no = header_row + 1, cells, NULL)) OVER ({_SHEET_ORDER}) AS below")
     rows = rows.selectExpr("*", f"if(row_no = header_row, {header_names(feeds, 'cells', 'below')}, NULL) AS header")
 
-    wanted = by_feed(feeds, lambda feed: literal_array(each.source_header for each in feed.fields))
+    wanted = feed_setting(feeds, lambda feed: literal_array(each.source_header for each in feed.fields))
     is_complete = f"size(array_except({required_headers(feeds)}, header)) = 0"
     positions = f"transform({wanted}, name -> int(array_position(header, name)) - 1)"
     facts = {"positions": f"if(header IS NOT NULL AND {is_complete}, {positions}, NULL)", **(facts or {})}
@@ -127,10 +141,10 @@ def field_text(feeds: Sequence[Feed], target_column: str) -> str:
 
 def record_cells(body: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """``body_rows`` in long form: each record and field, with ``field_no`` counting the fields of all feeds."""
-    fields_before = by_feed(feeds, lambda feed: str(sum(len(each.fields) for each in feeds[: feeds.index(feed)])))
+    before = feed_setting(feeds, lambda feed: str(sum(len(each.fields) for each in feeds[: feeds.index(feed)])))
     return (
         body.where(f"exists(positions, place -> {cell('place')} IS NOT NULL)")
-        .selectExpr(*ORIGIN, "cells", f"{fields_before} AS fields_before", "positions")
+        .selectExpr(*ORIGIN, "cells", f"{before} AS fields_before", "positions")
         .selectExpr("*", "posexplode(positions) AS (nth, place)")
         .selectExpr(*ORIGIN, "fields_before + nth AS field_no", f"{cell('place')} AS text")
     )
@@ -139,18 +153,9 @@ def record_cells(body: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def typed(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Read the fields that are still text as their configured types."""
     texts = {name for name, kind in records.dtypes if kind == "string"}
-    kinds = {each.target_column: each.column_type for each in fields if each.target_column in texts}
-    kinds = {name: kind for name, kind in kinds.items() if kind != "string"}
-    if not kinds:
-        return records
-    trimmed = {f"_trimmed_{name}": trim(f"`{name}`") for name in kinds}
-    values = {name: read_as(f"`{name}`", kind, f"_trimmed_{name}") for name, kind in kinds.items()}
-    return records.withColumns(columns(**trimmed)).withColumns(columns(**values)).drop(*trimmed)
-
-
-def _is_sheet(feed: Feed, sheet: Sheet) -> str:
-    which = f"sheet_name = {literal(sheet.label)}" if sheet.index is None else f"sheet_idx = {sheet.index}"
-    return f"(feed = {literal(feed.name)} AND {which})"
+    untyped = [each for each in fields if each.target_column in texts and each.column_type != "string"]
+    values = {each.target_column: read_as(f"`{each.target_column}`", each.column_type) for each in untyped}
+    return with_values(records, **values) if values else records
 
 
 def _choice(branches: list[tuple[str, str]]) -> str:

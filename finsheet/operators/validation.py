@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from finsheet.config import Feed
 from finsheet.functions.sql import case, is_in, literal_array, named
-from finsheet.operators.sheets import by_feed, header_names, required_headers, with_sheet_settings
+from finsheet.operators.sheets import feed_setting, header_names, header_rows, required_headers, with_sheet_settings
 
 
 def sheet_catalog(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -26,6 +26,18 @@ def sheet_catalog(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def valid_batches(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The ids of the batches that have all their feed's sheets and headers: ``check_batches`` without the report."""
+    if all(feed.required_fields for feed in feeds):
+        sheet_rows = header_rows(sheet_rows, feeds)
+    is_complete = f"sheet_label IS NOT NULL AND size(array_except({required_headers(feeds)}, header)) = 0"
+    complete = sheet_catalog(sheet_rows, feeds).where(is_complete)
+    if any(len(feed.sheets) > 1 for feed in feeds):
+        listed = feed_setting(feeds, lambda feed: str(len(feed.sheets)))
+        complete = complete.groupBy("batch_id", "feed").count().where(f"count = {listed}")
+    return complete.select("batch_id")
+
+
 def check_batches(batches: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The batches of these feeds, with what the check of their sheets found.
 
@@ -37,7 +49,7 @@ def check_batches(batches: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Fee
     found = f"sort_array(collect_list(struct(sheet_idx, sheet_name, sheet_label, is_read, header, {missing} missing)))"
     workbooks = sheet_catalog(sheet_rows, feeds).groupBy("batch_id").agg(*named(sheets=found))
 
-    labels = by_feed(feeds, lambda feed: literal_array(sheet.label for sheet in feed.sheets))
+    labels = feed_setting(feeds, lambda feed: literal_array(sheet.label for sheet in feed.sheets))
     listed = f"transform({labels}, label -> get(filter(sheets, s -> s.sheet_label = label), 0))"
     verdict = case([("s IS NULL", "'missing_sheet'"), ("size(s.missing) > 0", "'missing_columns'")], "'ok'")
     verdicts = f"""zip_with({labels}, {listed}, (label, s) -> named_struct(

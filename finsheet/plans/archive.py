@@ -9,17 +9,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from finsheet.config import PERIOD_MODES, Config, ConfigError, Feed
-from finsheet.functions.sql import columns, is_in, literal, named
-from finsheet.operators.constraints import BROKEN, with_constraint_checks
+from finsheet.functions.sql import is_in, literal, named, with_values
+from finsheet.operators.constraints import BROKEN, constraint_checks
 from finsheet.operators.periods import is_kept, kept_periods, period_owners
 from finsheet.operators.sheets import ORIGIN, body_rows, is_record, typed, with_fields
-from finsheet.operators.validation import check_batches
+from finsheet.operators.validation import valid_batches
 from finsheet.plans.tables import Table, target_tables
 from finsheet.session import union_all
 from finsheet.transforms import Context, transform_of
 from finsheet.transforms.registry import WARNING, TableLookup
 
 LINE = "_line"
+SHEET_LINES = "_sheet_lines"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Archive:
         """The workbooks that were archived for one feed, offered to another feed that reads the same files."""
 
         def offer(rows: DataFrame) -> DataFrame:
-            return rows.where(f"feed = {literal(archived_for)}").withColumns(columns(feed=literal(feed)))
+            return with_values(rows.where(f"feed = {literal(archived_for)}"), feed=literal(feed))
 
         return replace(self, batches=offer(self.batches), sheet_rows=offer(self.sheet_rows))
 
@@ -56,11 +57,11 @@ class Archive:
         A sheet without its headers gives no rows, so only feeds that read several sheets need the check.
         """
         checked = [feed for feed in feeds if feed.all_sheets or len(feed.sheets) > 1 or transform_of(feed).side_sheets]
-        batches = self.not_failed([feed for feed in feeds if feed not in checked])
         if not checked:
-            return batches
-        valid = check_batches(self.not_failed(checked), self.sheet_rows, checked).where("problem IS NULL")
-        return batches.unionByName(valid.select(*batches.columns))
+            return self.not_failed(feeds)
+        valid = self.not_failed(checked).join(valid_batches(self.sheet_rows, checked), "batch_id", "left_semi")
+        unchecked = [feed for feed in feeds if feed not in checked]
+        return valid.unionByName(self.not_failed(unchecked)) if unchecked else valid
 
     def bodies(self, feeds: Sequence[Feed]) -> DataFrame:
         """The raw rows below the headers in all usable batches of these feeds, from one pass over the archive."""
@@ -69,7 +70,8 @@ class Archive:
     def rows(self, feed: Feed, lookup: TableLookup | None = None) -> DataFrame:
         """The typed rows that the feed makes of every sheet with its headers, whatever the state of the batch.
 
-        Besides origin and table columns they carry their ``LINE`` in the sheet, a warning and constraint checks.
+        Besides origin and table columns they carry their ``LINE`` of ``SHEET_LINES``, a warning and the
+        constraint checks.
         """
         transform, table = transform_of(feed), self.tables[feed.target_table]
         sheet_rows = self.sheet_rows.where(f"feed = {literal(feed.name)}")
@@ -78,15 +80,18 @@ class Archive:
             records = records.where(is_record(feed))
         context = Context(feed, self.config, self.batches, sheet_rows, lookup or self.table)
         rows = typed(transform.apply(records, context), feed.fields)
-        present = set(rows.columns)
+        present, kinds = set(rows.columns), {**table.columns, WARNING: "string"}.items()
         if absent := {*ORIGIN, *transform.adds} - present:
             raise ConfigError(f"the transform of {feed.name} must return the columns {sorted(absent)}")
-        declared = [
-            f"try_cast({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
-            for name, kind in {**table.columns, WARNING: "string"}.items()
-        ]
-        line = f"row_number() OVER (PARTITION BY batch_id, sheet_idx ORDER BY {', '.join(transform.row_order)})"
-        return with_constraint_checks(rows.selectExpr(*ORIGIN, *declared, f"{line} AS {LINE}"), feed)
+        in_sheet = f"PARTITION BY batch_id, sheet_idx ORDER BY {', '.join(transform.row_order)}"
+        lines = rows.selectExpr(
+            *ORIGIN,
+            *[f"try_cast({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in kinds],
+            f"row_number() OVER ({in_sheet}) AS {LINE}",
+            f"count(*) OVER ({in_sheet} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {SHEET_LINES}",
+        )
+        numbering = {transform.numbered: LINE} if transform.numbered else {}
+        return with_values(lines, **numbering, **constraint_checks(feed))
 
     def yields(self, feed_name: str) -> DataFrame:
         """The rows of each usable batch of a feed on its own, whether or not later batches replace them."""

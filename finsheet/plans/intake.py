@@ -13,7 +13,7 @@ from finsheet.config import Feed
 from finsheet.functions.sql import case, is_in, literal, named
 from finsheet.operators.ordered import before_each_row
 from finsheet.operators.periods import OWNER
-from finsheet.operators.sheets import by_feed
+from finsheet.operators.sheets import feed_setting
 from finsheet.plans.archive import Archive
 from finsheet.plans.loader import load_new_batches
 from finsheet.plans.registry import next_in_load_order, record_loads
@@ -22,6 +22,7 @@ from finsheet.plans.uploads import (
     ARCHIVED_ROWS,
     FIRST_BATCH_ID,
     LAST_BATCH_ID,
+    archive_files,
     decode_uploads,
     readable,
 )
@@ -78,7 +79,7 @@ def upload(
     the run. ``file_date`` is the day reported up to, by default that of the file's modification.
     """
     registry, feeds = work.control("batch_registry", tx), work.config.feeds
-    feed_no = by_feed(feeds, lambda feed: str(feeds.index(feed)))
+    feed_no = feed_setting(feeds, lambda feed: str(feeds.index(feed)))
     files = files.selectExpr(*UPLOAD, "company_id", "file_md5", f"{feed_no} AS feed_no")
     numbered, last_id, created_at = concurrently(
         tx.spark,
@@ -107,8 +108,8 @@ def upload(
         tx.spark,
         [
             batches.count,
-            partial(tx.write, ARCHIVED_FILES, archived, FEED_AND_UPLOAD_MONTH, sort_by=["batch_id"]),
-            partial(tx.write, "batch_registry", registered, BATCH_GROUP),
+            partial(archive_files, tx, archived),
+            partial(tx.save, "batch_registry", registered, BATCH_GROUP),
         ],
     )
     tx.marks.setdefault(FIRST_BATCH_ID, last_id + 1)

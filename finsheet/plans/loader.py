@@ -20,7 +20,7 @@ from finsheet.config import Feed
 from finsheet.functions.sql import literal, named
 from finsheet.operators.constraints import BROKEN, KEYLESS, constraints
 from finsheet.operators.ordered import sliced
-from finsheet.operators.sheets import ORIGIN, by_feed
+from finsheet.operators.sheets import ORIGIN, feed_setting
 from finsheet.operators.validation import check_batches
 from finsheet.plans.archive import Archive
 from finsheet.plans.results import LOAD_RESULTS, batch_results, row_outline
@@ -42,11 +42,16 @@ def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -
     """Apply the archive's batches of these feeds that their table hasn't seen. Returns every batch's result."""
     if LOAD_RESULTS not in tx:
         return apply_batches(tx, archive, feeds)
-    is_own_table = f"target_table = {by_feed(feeds, lambda feed: literal(feed.target_table))}"
+    is_own_table = f"target_table = {feed_setting(feeds, lambda feed: literal(feed.target_table))}"
     earlier = tx.read(LOAD_RESULTS).where(is_own_table).join(archive.batches, ["batch_id", "feed"], "left_semi")
     latest = earlier.groupBy("batch_id").agg(*named(result="max_by(struct(*), loaded_at)")).select("result.*")
     new = tx.stage(archive.batches.join(earlier, "batch_id", "left_anti"))
-    return latest if new.isEmpty() else apply_batches(tx, replace(archive, batches=new), feeds).unionByName(latest)
+    first_id, last_id = new.selectExpr("min(batch_id)", "max(batch_id)").first()
+    if first_id is None:
+        return latest
+    # The id range reaches the Parquet scan, which then skips the files of older batches.
+    recent_rows = archive.sheet_rows.where(f"batch_id BETWEEN {first_id} AND {last_id}")
+    return apply_batches(tx, replace(archive, batches=new, sheet_rows=recent_rows), feeds).unionByName(latest)
 
 
 def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clear: bool = False) -> DataFrame:
@@ -86,8 +91,8 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
     checked, *staged = concurrently(tx.spark, [stage_checks, *(partial(stage_rows, table) for table in tables)])
     earlier = tx.read(LOAD_RESULTS) if LOAD_RESULTS in tx else None
     results = batch_results(checked, union_all(map(row_outline, staged, tables)), feeds, clear)
-    results = sliced(results.selectExpr("*", f"{literal(tx.now)} AS loaded_at"), ["target_table", *LOAD_ORDER])
-    results = tx.write(LOAD_RESULTS, results)
+    key_order = [] if all(table.restarts_key for table in tables) else ["target_table", *LOAD_ORDER]
+    results = tx.write(LOAD_RESULTS, sliced(results.selectExpr("*", f"{literal(tx.now)} AS loaded_at"), key_order))
 
     totals = _totals(results)
     loads, writes = [], []
@@ -144,4 +149,4 @@ def _write_rejected_rows(tx: Transaction, table: Table, rows: DataFrame) -> None
         *[f"`{name}`" for name in table.columns],
         f"{literal(tx.now)} AS loaded_at",
     )
-    tx.write(f"{table.name}_{REJECTED_ROWS}", rejected)
+    tx.save(f"{table.name}_{REJECTED_ROWS}", rejected)

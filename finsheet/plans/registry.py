@@ -38,7 +38,7 @@ def per_sheet(results: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         if len(feed.sheets) == 1:
             return "rows_loaded"
         is_it = f"s.sheet_name = {literal(sheet.label)}" if sheet.index is None else f"s.sheet_idx = {sheet.index}"
-        return f"coalesce(get(filter(sheets, s -> {is_it}), 0).row_count, 0)"
+        return f"coalesce(get(filter(sheets, s -> {is_it}), 0).lines, 0)"
 
     def counts(feed: Feed) -> str:
         return f"map({', '.join(f'{literal(sheet.label)}, {rows_of(feed, sheet)}' for sheet in feed.sheets)})"

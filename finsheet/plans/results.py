@@ -15,7 +15,8 @@ from finsheet.config import PERIOD_MODES, Feed
 from finsheet.functions.sql import case, is_in, literal, literal_array, named
 from finsheet.operators.constraints import BROKEN, KEYLESS
 from finsheet.operators.periods import WHOLE_TABLE
-from finsheet.operators.sheets import by_feed
+from finsheet.operators.sheets import feed_setting
+from finsheet.plans.archive import LINE, SHEET_LINES
 from finsheet.plans.tables import Table
 from finsheet.transforms import transform_of
 from finsheet.transforms.registry import WARNING
@@ -26,8 +27,9 @@ LOAD_RESULTS = "load_results"
 def row_outline(rows: DataFrame, table: Table) -> DataFrame:
     """What the verdict needs to know of each row, in the same columns for all tables."""
     is_undated = f"`{table.date_column}` IS NULL" if table.date_column else "false"
-    outline = [f"{table.period} AS period", f"{is_undated} AS is_undated", BROKEN, KEYLESS, WARNING]
-    return rows.selectExpr("batch_id", "sheet_idx", "sheet_name", *outline)
+    sheet = f"if({LINE} = 1, struct(sheet_idx, sheet_name, {SHEET_LINES} AS lines), NULL)"
+    outline = [f"{sheet} AS sheet", f"{table.period} AS period", f"{is_undated} AS is_undated"]
+    return rows.selectExpr("batch_id", *outline, BROKEN, KEYLESS, WARNING)
 
 
 def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed], clear: bool) -> DataFrame:
@@ -44,7 +46,7 @@ def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed]
         ("bad_rows > 0", "'constraint'", "concat(bad_rows, ' rows break constraints: ', array_join(broken, '; '))"),
         (f"{by_period} AND undated_rows = row_count", "'no_date'", "'no row has a date, so no period can be replaced'"),
     ]
-    side_sheets = by_feed(feeds, lambda feed: literal_array(transform_of(feed).side_sheets))
+    side_sheets = feed_setting(feeds, lambda feed: literal_array(transform_of(feed).side_sheets))
     missing_side_sheets = f"transform(array_except({side_sheets}, sheet_names), name -> concat('no sheet ', name))"
     periods = case([(clears, f"array({WHOLE_TABLE})"), ("reason IS NULL", "periods")])
     return (
@@ -54,7 +56,7 @@ def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed]
             "batch_id",
             "company_id",
             "feed",
-            f"{by_feed(feeds, lambda feed: literal(feed.target_table))} AS target_table",
+            f"{feed_setting(feeds, lambda feed: literal(feed.target_table))} AS target_table",
             "raw_path AS source_file",
             "created_at",
             "if(reason IS NULL, 'success', 'error') AS outcome",
@@ -72,19 +74,13 @@ def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed]
 
 
 def _summarise(outlines: DataFrame) -> DataFrame:
-    per_sheet = named(
-        lines="count(*)",
+    summary = named(
+        sheets="sort_array(collect_list(sheet))",
         row_count=f"count_if(NOT {KEYLESS})",
         undated_rows="count_if(is_undated)",
         bad_rows=f"count({BROKEN})",
-        periods="collect_set(period)",
-        broken=f"collect_set({BROKEN})",
-        warnings=f"collect_set({WARNING})",
+        periods="sort_array(collect_set(period))",
+        broken=f"sort_array(collect_set({BROKEN}))",
+        warnings=f"sort_array(collect_set({WARNING}))",
     )
-    merged = "sort_array(array_distinct(flatten(collect_list({}))))"
-    per_batch = named(
-        sheets="sort_array(collect_list(struct(sheet_idx, sheet_name, lines, row_count)))",
-        **{name: f"sum({name})" for name in ("row_count", "undated_rows", "bad_rows")},
-        **{name: merged.format(name) for name in ("periods", "broken", "warnings")},
-    )
-    return outlines.groupBy("batch_id", "sheet_idx", "sheet_name").agg(*per_sheet).groupBy("batch_id").agg(*per_batch)
+    return outlines.groupBy("batch_id").agg(*summary)

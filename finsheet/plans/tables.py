@@ -123,7 +123,7 @@ def _table(name: str, feeds: list[Feed]) -> Table:
     if len({(feed.load_mode, feed.date_column, feed.upsert_key) for feed in feeds}) > 1:
         raise ConfigError(f"{name}: its feeds must agree on load mode, date column and upsert key")
     mapped = [(each.target_column, each.column_type) for feed in feeds for each in feed.fields]
-    derived = [column for feed in feeds for column in transform_of(feed).adds.items()]
+    derived = [column for feed in feeds for column in transform_of(feed).derived_columns.items()]
     columns = {}
     for column, kind in mapped + derived:
         columns.setdefault(column, kind)

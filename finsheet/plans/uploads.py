@@ -22,11 +22,19 @@ FIRST_BATCH_ID = "batch_id:first"
 LAST_BATCH_ID = "batch_id:last"
 DECODED_BATCH_ID = "batch_id:decoded"
 
+# A row group is read whole by one task, and a workbook unpacks to many times its size.
+FILE_ROW_GROUP_BYTES = 4 * 2**20
+
+
+def archive_files(tx: Transaction, files: DataFrame) -> None:
+    options = {"parquet.block.size": FILE_ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
+    tx.save(ARCHIVED_FILES, files, FEED_AND_UPLOAD_MONTH, sort_by=["batch_id"], options=options)
+
 
 def decode_uploads(tx: Transaction) -> None:
     """Store the sheet rows of the workbooks that were archived since this was last done."""
     if _has_undecoded(tx):
-        tx.write(ARCHIVED_ROWS, _undecoded(tx), FEED_AND_UPLOAD_MONTH, sort_by=["batch_id", "sheet_idx", "row_no"])
+        tx.save(ARCHIVED_ROWS, _undecoded(tx), FEED_AND_UPLOAD_MONTH, sort_by=["batch_id", "sheet_idx", "row_no"])
         tx.marks[DECODED_BATCH_ID] = tx.marks[LAST_BATCH_ID]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +13,7 @@ from finsheet.config import Config, Feed
 from finsheet.plans.archive import Archive
 from finsheet.plans.loader import load_new_batches
 from finsheet.plans.uploads import ARCHIVED_FILES, uploaded_sheet_rows
-from finsheet.session import no_rows
+from finsheet.session import concurrently, no_rows
 from finsheet.sources.files import Folder
 from finsheet.sources.inputs import SCHEMAS, read_config, read_input
 from finsheet.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -108,3 +108,7 @@ class Star:
 
     def table(self, name: str) -> DataFrame:
         return self.state.read(name) if name in self.state else self.archive.table(name)
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, whose files are listed and plans analysed side by side."""
+        return concurrently(self.state.spark, [partial(self.table, name) for name in names])

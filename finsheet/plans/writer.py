@@ -40,12 +40,12 @@ class TableLoad:
         table = self.table
         accepted = self._accepted_with_keys(tx)
         if table.load_mode == "append":
-            tx.write(table.loaded_name, self._incoming(tx, accepted, "true"), table.partition, sort_by=["row_key"])
+            tx.save(table.loaded_name, self._incoming(tx, accepted, "true"), table.partition, sort_by=["row_key"])
         elif table.load_mode == "upsert":
             key = ["company_id", *table.upsert_key]
             touched = self._touched_partitions(tx)
             writes = [self._incoming(tx, accepted, f"NOT {KEYLESS}"), *self._stored(tx, touched)]
-            tx.write(table.loaded_name, last_write_per_key(union_all(writes), key), table.partition, touched)
+            tx.save(table.loaded_name, last_write_per_key(union_all(writes), key), table.partition, touched)
         else:
             self._replace_periods(tx, accepted)
 
@@ -93,7 +93,7 @@ class TableLoad:
             for rows in stored
         ]
         rows = union_all([self._incoming(tx, keeping, is_kept(table.period, "_batch.kept")), *surviving])
-        tx.write(table.loaded_name, rows.drop("_period"), table.partition, touched, sort_by=["company_id", "row_key"])
+        tx.save(table.loaded_name, rows.drop("_period"), table.partition, touched, sort_by=["company_id", "row_key"])
 
     def _claims(self) -> DataFrame:
         """This load's batches with the earlier ones of the same companies, which may come later in load order."""
@@ -137,7 +137,7 @@ def link_table(tx: Transaction, archive: Archive, table: Table, changed: Mapping
         linked = tx.stage(linked)
         for text, count in linked.where(f"{WARNING} IS NOT NULL").groupBy(WARNING).count().take(LOGGED_WARNINGS):
             log.warning("%s: %s (%d rows)", table.name, text, count)
-    tx.write(table.name, linked.select(*table.stored_columns()), table.partition, in_groups(table.name))
+    tx.save(table.name, linked.select(*table.stored_columns()), table.partition, in_groups(table.name))
 
 
 def import_table(tx: Transaction, table: Table, rows: DataFrame) -> None:
@@ -147,5 +147,5 @@ def import_table(tx: Transaction, table: Table, rows: DataFrame) -> None:
     """
     if table.name not in tx:
         imported = rows.selectExpr("*", f"{literal(table.feeds[0].name)} AS feed")
-        tx.write(table.name, imported, table.partition, sort_by=["company_id", "row_key"])
+        tx.save(table.name, imported, table.partition, sort_by=["company_id", "row_key"])
         tx.marks[key_mark(table)] = rows.selectExpr("coalesce(max(row_key), 0)").first()[0]

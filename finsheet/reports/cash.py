@@ -34,19 +34,17 @@ def monthly_cash_movement(spark: SparkSession, source_dir: str, **settings) -> D
 def bank_cash_position(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """The last printed balance of each bank ledger account, with its account number at the bank and the bank."""
     star = Workspace(spark, source_dir, **settings).star()
+    lines, chart, bank_accounts = star.tables("fact_cashflow", "dim_account", "dim_account_number")
     balance = money("coalesce(debit_balance, 0) - coalesce(credit_balance, 0)")
-    positions = (
-        star.table("fact_cashflow")
-        .where(f"posting_date IS NOT NULL AND startswith(account_no, '{BANK_ACCOUNTS}')")
-        .groupBy("company_id", "account_no")
-        .agg(*named(last=f"max(struct(posting_date, sheet_idx, id, {balance} AS balance))"))
-    )
-    chart = star.table("dim_account").groupBy("company_id", *named(account_no=norm("account_no")))
-    banks = star.table("dim_account_number").groupBy("company_id", *named(account_bank=trim("account_bank")))
+    numbers = chart.groupBy("company_id", *named(account_no=norm("account_no")))
+    banks = bank_accounts.groupBy("company_id", *named(account_bank=trim("account_bank")))
     return (
-        positions.join(chart.agg(*named(account_bank="max_by(account_bank, row_no)")), ["company_id", "account_no"], "left")
+        lines.where(f"posting_date IS NOT NULL AND startswith(account_no, '{BANK_ACCOUNTS}')")
+        .groupBy("company_id", "account_no")
+        .agg(*named(last=f"max(struct(posting_date AS as_of_date, sheet_idx, id, {balance} AS balance))"))
+        .join(numbers.agg(*named(account_bank="max_by(account_bank, row_no)")), ["company_id", "account_no"], "left")
         .join(banks.agg(*named(bank_code="max_by(bank_code, row_no)")), ["company_id", "account_bank"], "left")
-        .selectExpr("company_id", "account_no", "last.posting_date as_of_date", "last.balance", "account_bank", "bank_code")
+        .select("company_id", "account_no", "last.as_of_date", "last.balance", "account_bank", "bank_code")
     )
 
 
@@ -56,16 +54,17 @@ def account_tree_totals(spark: SparkSession, source_dir: str, **settings) -> Dat
     Each code is cut at the lengths that occur in its company's chart, which makes "starts with" an equi-join.
     """
     star = Workspace(spark, source_dir, **settings).star()
-    account = ["company_id", "account_no"]
-    chart = star.table("dim_account").selectExpr("company_id", f"{norm('account_no')} AS account_no")
-    chart = materialize(chart.where("account_no IS NOT NULL").distinct())
+    lines, chart = star.tables("fact_cashflow", "dim_account")
+    chart = chart.where("account_no IS NOT NULL").selectExpr("company_id", f"{norm('account_no')} AS account_no")
+    chart = materialize(chart.distinct())
     lengths = chart.groupBy("company_id").agg(*named(lengths="collect_set(length(account_no))"))
-    codes = union_all([_movements(star.table("fact_cashflow")), chart.selectExpr("*", "true AS in_chart")])
+    codes = union_all([_movements(lines), chart.selectExpr("*", "true AS in_chart")])
+    beginnings = "transform(filter(lengths, n -> n <= length(code)), n -> left(code, n))"
     under = (
         codes.withColumnRenamed("account_no", "code")
         .join(lengths, "company_id")
-        .selectExpr("*", "explode(transform(filter(lengths, n -> n <= length(code)), n -> left(code, n))) AS account_no")
-        .join(chart, account, "left_semi")
+        .selectExpr("*", f"explode({beginnings}) AS account_no")
+        .join(chart, chart.columns, "left_semi")
     )
     # Movements count for each account above them, while a chart code learns its parent from those accounts.
     rolled_up = named(

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.config import Feed
 from finsheet.functions.cells import trimmed_cells
-from finsheet.functions.sql import case, literal, named
+from finsheet.functions.sql import case, literal, literal_map, named
 from finsheet.operators.ordered import before_each_row
 from finsheet.operators.periods import OWNER
-from finsheet.operators.sheets import by_feed, header_rows
+from finsheet.operators.sheets import feed_setting, header_rows
 from finsheet.operators.validation import check_batches, sheet_catalog
 from finsheet.plans.archive import LINE, Archive
 from finsheet.plans.workspace import Workspace
@@ -85,17 +85,17 @@ def sheet_headers(spark: SparkSession, source_dir: str, **settings) -> DataFrame
     """Every header of every listed sheet, with the column that the configuration maps it to, if any."""
     archive = Workspace(spark, source_dir, **settings).archive()
 
-    def mapped_to(feed: Feed) -> str:
-        return case((f"header = {literal(each.source_header)}", literal(each.target_column)) for each in feed.fields)
+    def targets(feed: Feed) -> str:
+        return literal_map({each.source_header: each.target_column for each in feed.fields})
 
+    mapped_to = f"{feed_setting(archive.config.feeds, targets)}[header]"
     return (
         _listed_headers(archive)
         .selectExpr("*", "posexplode(headers) AS (column_pos, header)")
         .where("header IS NOT NULL")
         .selectExpr(
             *["batch_id", "sheet_label", "column_pos", *OWNER, "header"],
-            f"""string(if(array_position(headers, header) = column_pos + 1,
-                {by_feed(archive.config.feeds, mapped_to)}, NULL)) AS target_column""",
+            f"if(array_position(headers, header) = column_pos + 1, {mapped_to}, NULL) AS target_column",
         )
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finsheet.functions.sql import columns, named
+from finsheet.functions.sql import named, with_values
 from finsheet.functions.text import nfc, squeeze, trim
 from finsheet.operators.components import connected_components
 from finsheet.operators.lookup import Lookup
@@ -16,7 +16,7 @@ _ROW = ["batch_id", "row_no"]
 
 
 def _with_name_key(partners: DataFrame) -> DataFrame:
-    return partners.withColumn("name", nfc("partner_name")).withColumns(columns(name=squeeze("name")))
+    return with_values(partners.withColumn("name", nfc("partner_name")), name=squeeze("name"))
 
 
 def partner_identity_groups(spark: SparkSession, source_dir: str, **settings) -> DataFrame:

@@ -10,10 +10,10 @@ from finsheet.config import Feed, Field
 from finsheet.functions.cells import read_as
 from finsheet.functions.money import money
 from finsheet.functions.sketches import distinct_estimate, distinct_sketch
-from finsheet.functions.sql import case, is_in, literal, literal_array, named
+from finsheet.functions.sql import case, is_in, literal_array, literal_map, named
 from finsheet.functions.text import norm
 from finsheet.operators.periods import OWNER
-from finsheet.operators.sheets import by_feed, field_text, record_cells
+from finsheet.operators.sheets import field_text, record_cells
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 
@@ -25,6 +25,7 @@ REQUIRED_FIELDS = {
     "fact_accounts_payable": ("partner_code", "voucher_no"),
 }
 
+MOVEMENT_TABLES = ("fact_inventory_outward", "fact_inventory_inward")
 DIMENSION_OF = {"product_code": "dim_product", "warehouse_code": "dim_warehouse", "partner_code": "dim_partner"}
 
 _PLACE = ["batch_id", "sheet_idx", "row_no"]
@@ -124,13 +125,15 @@ def running_balance_breaks(spark: SparkSession, source_dir: str, **settings) ->
 def orphan_fact_keys(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Product, warehouse and partner codes in sales and purchases that the company's dimensions lack."""
     star = Workspace(spark, source_dir, **settings).star()
+    names = [*MOVEMENT_TABLES, *DIMENSION_OF.values()]
+    tables = dict(zip(names, star.tables(*names)))
     codes = ", ".join(f"'{column}', {norm(column)}" for column in DIMENSION_OF)
     used = union_all(
-        star.table(name).selectExpr("company_id", f"'{name}' AS target_table", f"stack(3, {codes}) (key_column, code)")
-        for name in ("fact_inventory_outward", "fact_inventory_inward")
+        tables[name].selectExpr("company_id", f"'{name}' AS target_table", f"stack(3, {codes}) AS (key_column, code)")
+        for name in MOVEMENT_TABLES
     )
     known = union_all(
-        star.table(name).selectExpr("company_id", f"'{column}' AS key_column", f"{norm(column)} AS code")
+        tables[name].selectExpr("company_id", f"'{column}' AS key_column", f"{norm(column)} AS code")
         for column, name in DIMENSION_OF.items()
     )
     return (
@@ -146,14 +149,13 @@ def missing_bank_codes(spark: SparkSession, source_dir: str, **settings) -> Data
     """Banks that have a configured short code but are not in a company's bank list."""
     work = Workspace(spark, source_dir, **settings)
     expected = work.config.word_list("bank_short_code")
-    short_code = case((f"bank_code = {literal(code)}", literal(short)) for code, short in expected.items())
     return (
         work.star()
         .table("dim_bank")
         .groupBy("company_id")
         .agg(*named(present=f"collect_set(if({is_in('bank_code', expected)}, bank_code, NULL))"))
         .selectExpr("company_id", f"explode(array_except({literal_array(expected)}, present)) AS bank_code")
-        .selectExpr("*", f"string({short_code}) AS short_code")
+        .selectExpr("*", f"{literal_map(expected)}[bank_code] AS short_code")
     )
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from finsheet.functions.money import money, total
 from finsheet.functions.sql import case, literal, named
 from finsheet.functions.text import norm
-from finsheet.plans.workspace import Star, Workspace
+from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 
 DEFAULT_AGING_DATE = date(2026, 6, 30)
@@ -21,27 +21,24 @@ _PARTNER = ["company_id", "partner_code"]
 _SALES_VALUE = money("outward_value")
 
 
-def _by_partner(rows: DataFrame):
+def _by_partner(rows: DataFrame) -> GroupedData:
     return rows.where("partner_code IS NOT NULL").groupBy("company_id", *named(partner_code=norm("partner_code")))
 
 
-def _with_partner(rows: DataFrame, star: Star, column: str) -> DataFrame:
+def _with_partner(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
     """Add a column of the partner dimension; of several rows with one code, the last listed counts."""
-    partners = _by_partner(star.table("dim_partner")).agg(*named(**{column: f"max_by({column}, row_no)"}))
-    return rows.join(partners, _PARTNER, "left")
+    return rows.join(_by_partner(partners).agg(*named(**{column: f"max_by({column}, row_no)"})), _PARTNER, "left")
 
 
 def sales_by_category(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Lines, vouchers and revenue per month and product category, and over all categories as '(all)'."""
     star = Workspace(spark, source_dir, **settings).star()
-    categories = (
-        star.table("dim_product")
-        .groupBy("company_id", *named(product_code=norm("product_code")))
-        .agg(*named(category="min_by(product_category, struct(sheet_idx, row_no))"))
-    )
-    lines = star.table("fact_inventory_outward").where("posting_date IS NOT NULL")
+    lines, products = star.tables("fact_inventory_outward", "dim_product")
+    first_listed = named(category="min_by(product_category, struct(sheet_idx, row_no))")
+    categories = products.groupBy("company_id", *named(product_code=norm("product_code"))).agg(*first_listed)
     return (
-        lines.selectExpr(
+        lines.where("posting_date IS NOT NULL")
+        .selectExpr(
             "company_id",
             "trunc(posting_date, 'MM') AS month",
             f"{norm('product_code')} AS product_code",
@@ -58,11 +55,12 @@ def sales_by_category(spark: SparkSession, source_dir: str, **settings) -> DataF
 def top_customers(spark: SparkSession, source_dir: str, top: int = 10, **settings) -> DataFrame:
     """Each company's biggest customers by sales, with their share of its revenue."""
     star = Workspace(spark, source_dir, **settings).star()
-    customers = _by_partner(star.table("fact_inventory_outward")).agg(*named(revenue=total(_SALES_VALUE)))
+    lines, partners = star.tables("fact_inventory_outward", "dim_partner")
+    customers = _by_partner(lines).agg(*named(revenue=total(_SALES_VALUE)))
     companies = customers.groupBy("company_id").agg(*named(company_revenue="sum(revenue)"))
     rank_no = "row_number() OVER (PARTITION BY company_id ORDER BY revenue DESC, partner_code)"
     biggest = customers.selectExpr("*", f"{rank_no} AS rank_no").where(f"rank_no <= {int(top)}")
-    return _with_partner(biggest.join(companies, "company_id"), star, "partner_name").selectExpr(
+    return _with_partner(biggest.join(companies, "company_id"), partners, "partner_name").selectExpr(
         *["company_id", "rank_no", "partner_code", "partner_name", "revenue"],
         "if(company_revenue > 0, double(revenue) / double(company_revenue), NULL) AS revenue_share",
     )
@@ -92,14 +90,15 @@ def receivable_aging(spark: SparkSession, source_dir: str, as_of: date = DEFAULT
 def partner_net_position(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """What each partner owes the company, less what the company owes that partner."""
     star = Workspace(spark, source_dir, **settings).star()
+    owed, owing, partners = star.tables("fact_accounts_receivable", "fact_accounts_payable", "dim_partner")
     debts = union_all(
         [
-            star.table("fact_accounts_receivable").selectExpr(*_PARTNER, "debit_amount - credit_amount AS receivable"),
-            star.table("fact_accounts_payable").selectExpr(*_PARTNER, "credit_amount - debit_amount AS payable"),
+            owed.selectExpr(*_PARTNER, "debit_amount - credit_amount AS receivable"),
+            owing.selectExpr(*_PARTNER, "credit_amount - debit_amount AS payable"),
         ]
     )
     positions = _by_partner(debts).agg(*named(receivable=total("receivable"), payable=total("payable")))
-    return _with_partner(positions, star, "partner_group").selectExpr(
+    return _with_partner(positions, partners, "partner_group").selectExpr(
         *_PARTNER, "partner_group", "receivable", "payable", f"{money('receivable - payable')} AS net_position"
     )
 
@@ -107,8 +106,8 @@ def partner_net_position(spark: SparkSession, source_dir: str, **settings) -> Da
 def invoice_reconciliation(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Each sales voucher against its charge in the customer debt ledger; they match within one currency unit."""
     star = Workspace(spark, source_dir, **settings).star()
-    sales = star.table("fact_inventory_outward")
-    charges = star.table("fact_accounts_receivable").where("voucher_no IS NOT NULL AND debit_amount != 0")
+    sales, debts = star.tables("fact_inventory_outward", "fact_accounts_receivable")
+    charges = debts.where("voucher_no IS NOT NULL AND debit_amount != 0")
     sides = [
         sales.selectExpr("company_id", "voucher_no", f"coalesce({_SALES_VALUE}, 0) AS sold"),
         charges.selectExpr("company_id", "voucher_no", "debit_amount AS charged"),

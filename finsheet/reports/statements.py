@@ -42,7 +42,8 @@ def report_item_ancestors(spark: SparkSession, source_dir: str, **settings) -> D
 def balance_sheet_tree_check(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Each balance sheet heading against the sum of the lines directly under it."""
     star = Workspace(spark, source_dir, **settings).star()
-    edges = star.table("dim_report_item").where(f"report_type = '{BALANCE_SHEET}' AND parent_id IS NOT NULL")
+    items, lines = star.tables("dim_report_item", "fact_balance_sheet")
+    edges = items.where(f"report_type = '{BALANCE_SHEET}' AND parent_id IS NOT NULL")
     roles = "stack(2, parent_id, false, item_id, true) AS (indicator_code, is_child)"
     members = edges.selectExpr("company_id", "parent_id", roles).distinct()
     balances = named(
@@ -51,8 +52,7 @@ def balance_sheet_tree_check(spark: SparkSession, source_dir: str, **settings) -
         children_balance=total("if(is_child, value, 0)"),
     )
     return (
-        star.table("fact_balance_sheet")
-        .groupBy("company_id", "reporting_date", "indicator_code")
+        lines.groupBy("company_id", "reporting_date", "indicator_code")
         .agg(*named(value=total("ending_balance")))
         .join(members, ["company_id", "indicator_code"])
         .groupBy("company_id", "reporting_date", "parent_id")
@@ -67,10 +67,11 @@ def plan_vs_actual(spark: SparkSession, source_dir: str, **settings) -> DataFram
     star = Workspace(spark, source_dir, **settings).star()
     prefix = f"{INCOME_STATEMENT}_"
     padded = f"if(length(indicator_code) = {len(prefix) + 1}, '{prefix}0' || right(indicator_code, 1), indicator_code)"
-    plan = star.table("fact_business_plan").where(f"startswith(indicator_code, '{prefix}')")
+    plan, actual = star.tables("fact_business_plan", "fact_income_statement")
+    plan = plan.where(f"startswith(indicator_code, '{prefix}')")
     sides = [
         plan.selectExpr("company_id", f"{padded} AS indicator_code", "month", "target_amount"),
-        star.table("fact_income_statement").select("company_id", "indicator_code", "month", "current_period_amount"),
+        actual.select("company_id", "indicator_code", "month", "current_period_amount"),
     ]
     this_year = "OVER (PARTITION BY company_id, indicator_code, year(month) ORDER BY month)"
     return (

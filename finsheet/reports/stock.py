@@ -12,7 +12,7 @@ from finsheet.functions.money import money, total
 from finsheet.functions.sql import named
 from finsheet.functions.text import norm
 from finsheet.plans.workspace import Workspace
-from finsheet.session import materialize, union_all
+from finsheet.session import union_all
 
 # The income statement line for the cost of goods sold, and the plan's stock turnover target.
 COST_OF_SALES = "B02-DN_11"
@@ -23,8 +23,8 @@ def stock_roll_forward(spark: SparkSession, source_dir: str, **settings) -> Data
     """Each stock snapshot against the one before it plus purchases less sales, per warehouse and product."""
     star = Workspace(spark, source_dir, **settings).star()
     item = ["company_id", f"{norm('warehouse_code')} AS warehouse_code", f"{norm('product_code')} AS product_code"]
-    stock = star.table("fact_inventory_balance").selectExpr(*item, "snapshot_date day", f"{money('ending_quantity')} held")
-    stock = materialize(stock)
+    stock, purchases, sales = star.tables("fact_inventory_balance", "fact_inventory_inward", "fact_inventory_outward")
+    stock = stock.selectExpr(*item, "snapshot_date AS day", f"{money('ending_quantity')} AS held")
     previous = "lag(day) OVER (PARTITION BY company_id ORDER BY day)"
     spans = stock.select("company_id", "day").distinct()
     spans = spans.selectExpr("company_id", "day AS snapshot_date", f"{previous} AS opened").where("opened IS NOT NULL")
@@ -32,11 +32,8 @@ def stock_roll_forward(spark: SparkSession, source_dir: str, **settings) -> Data
     calendar = spans.selectExpr("*", "explode(sequence(0, datediff(snapshot_date, opened))) AS nth")
     calendar = calendar.selectExpr("company_id", "opened + nth AS day", "snapshot_date", "nth = 0 AS is_opening")
     movements = [
-        star.table(name).selectExpr(*item, "posting_date AS day", f"{money(quantity)} AS {direction}")
-        for name, quantity, direction in [
-            ("fact_inventory_inward", "inward_quantity", "bought"),
-            ("fact_inventory_outward", "outward_quantity", "sold"),
-        ]
+        purchases.selectExpr(*item, "posting_date AS day", f"{money('inward_quantity')} AS bought"),
+        sales.selectExpr(*item, "posting_date AS day", f"{money('outward_quantity')} AS sold"),
     ]
     quantities = named(
         opening_quantity=total("if(is_opening, held, 0)"),
@@ -57,19 +54,19 @@ def stock_roll_forward(spark: SparkSession, source_dir: str, **settings) -> Data
 def stock_turnover_vs_target(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Each month's cost of sales over its average stock, next to the plan's turnover target."""
     star = Workspace(spark, source_dir, **settings).star()
+    stock, income, plan = star.tables("fact_inventory_balance", "fact_income_statement", "fact_business_plan")
 
-    def monthly(table: str, code: str, **amount: str) -> DataFrame:
-        lines = star.table(table).where(f"indicator_code = '{code}'")
+    def monthly(table: DataFrame, code: str, **amount: str) -> DataFrame:
+        lines = table.where(f"indicator_code = '{code}'")
         return lines.groupBy("company_id", *named(month="trunc(month, 'MM')")).agg(*named(**amount))
 
     previous = "lag(struct(month, stock_value)) OVER (PARTITION BY company_id ORDER BY month)"
     opening = "if(previous.month = add_months(month, -1), previous.stock_value, stock_value)"
     average = f"double(stock_value + {opening}) / 2"
-    cost = monthly("fact_income_statement", COST_OF_SALES, cost_of_sales=money("sum(current_period_amount)"))
-    target = monthly("fact_business_plan", TURNOVER_TARGET, target_turnover=money("sum(target_amount)"))
+    cost = monthly(income, COST_OF_SALES, cost_of_sales=money("sum(current_period_amount)"))
+    target = monthly(plan, TURNOVER_TARGET, target_turnover=money("sum(target_amount)"))
     return (
-        star.table("fact_inventory_balance")
-        .groupBy("company_id", "snapshot_date")
+        stock.groupBy("company_id", "snapshot_date")
         .agg(*named(value=total("ending_value")))
         .groupBy("company_id", *named(month="trunc(snapshot_date, 'MM')"))
         .agg(*named(stock_value="max_by(value, snapshot_date)"))
@@ -92,8 +89,9 @@ def moving_average_cost(spark: SparkSession, source_dir: str, **settings) -> Dat
     """
     star = Workspace(spark, source_dir, **settings).star()
     day = ["company_id", f"{norm('product_code')} AS product_code", "posting_date"]
-    purchases = star.table("fact_inventory_inward").selectExpr(*day, f"{money('inward_quantity')} bought", "inward_value")
-    sales = star.table("fact_inventory_outward").selectExpr(*day, f"{money('outward_quantity')} AS sold")
+    purchases, sales = star.tables("fact_inventory_inward", "fact_inventory_outward")
+    purchases = purchases.selectExpr(*day, f"{money('inward_quantity')} AS bought", "inward_value")
+    sales = sales.selectExpr(*day, f"{money('outward_quantity')} AS sold")
     product_days = "OVER (PARTITION BY company_id, product_code ORDER BY posting_date)"
     days = (
         union_all([purchases.where("bought > 0 AND inward_value >= 0"), sales.where("sold > 0")])

@@ -38,9 +38,10 @@ def credit_limit_sections(spark: SparkSession, source_dir: str, **settings) -> D
 def bank_exposure(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Limits, loans, collateral and deposits side by side per bank, with limit use and collateral cover."""
     star = Workspace(spark, source_dir, **settings).star()
+    tables = star.tables(*(name for name, _ in EXPOSURES.values()))
     amounts = union_all(
-        star.table(table).selectExpr("company_id", "bank_code", f"{column} AS {figure}")
-        for figure, (table, column) in EXPOSURES.items()
+        table.selectExpr("company_id", "bank_code", f"{column} AS {figure}")
+        for table, (figure, (_, column)) in zip(tables, EXPOSURES.items())
     )
     return (
         amounts.where("bank_code IS NOT NULL")
@@ -57,8 +58,9 @@ def bank_exposure(spark: SparkSession, source_dir: str, **settings) -> DataFrame
 def maturity_ladder(spark: SparkSession, source_dir: str, first_month: date = DEFAULT_FIRST_MONTH, **settings) -> DataFrame:
     """Loans falling due against open deposits coming free, by month. What is overdue counts in ``first_month``."""
     star = Workspace(spark, source_dir, **settings).star()
-    loans = star.table("fact_loan").select("company_id", "maturity_date", "remaining_principal")
-    deposits = star.table("fact_term_deposit").where("settlement_date IS NULL")
+    loans, deposits = star.tables("fact_loan", "fact_term_deposit")
+    loans = loans.select("company_id", "maturity_date", "remaining_principal")
+    deposits = deposits.where("settlement_date IS NULL")
     so_far = "sum(net_flow) OVER (PARTITION BY company_id ORDER BY due_month)"
     return (
         union_all([loans, deposits.select("company_id", "maturity_date", "remaining_value")])

@@ -19,10 +19,22 @@ Stage = Callable[[DataFrame], DataFrame]
 
 CONCURRENT_ACTIONS = 8
 
-
-def build_session(app_name: str = "finsheet") -> SparkSession:
-    """Start a session; the master and its resources come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+# No job depends on these for its result.
+SESSION_SETTINGS = {
+    # Sheet rows compress well and are costly to read, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Split a skewed join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Twenty tables run near-identical plans; let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(app_name: str = "finsheet") -> SparkSession.Builder:
+    """A builder with the recommended settings. The master and its resources come from spark-submit."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ that a load touches.
 
 from __future__ import annotations
 
-COMPANIES_PER_GROUP = 256
+COMPANIES_PER_GROUP = 1024
 COMPANY_GROUPS = 64
 BATCHES_PER_GROUP = 1_000_000
 BATCH_GROUPS = 1024

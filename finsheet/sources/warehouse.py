@@ -10,12 +10,11 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finsheet.session import new_folder, no_rows, shared_folder
@@ -92,15 +91,16 @@ class Transaction(Snapshot):
         merged = StructType(list(known.values()))
         self._tables[table] = {"schema": merged.jsonValue(), "partitions": self.partitions(table)}
 
-    def write(
+    def save(
         self,
         table: str,
         rows: DataFrame,
         partition: str | None = None,
         replacing: Iterable[str] = (),
         sort_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add rows to a table, drop the partitions named in ``replacing``, and return the rows as written.
+        options: Mapping[str, object] | None = None,
+    ) -> str:
+        """Add rows to a table and drop the partitions named in ``replacing``. Returns the new folder.
 
         ``partition`` is a SQL expression for a row's partition label: letters, digits, ``_`` and ``-``.
         """
@@ -108,12 +108,13 @@ class Transaction(Snapshot):
         folder = f"tables/{table}/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         if partition is None:
-            rows.write.parquet(path)
+            rows.write.options(**options or {}).parquet(path)
             added = {_UNPARTITIONED: folder}
         else:
             # Rebalancing gives few files per partition, and splits a large partition over many tasks.
-            labelled = rows.withColumn(_PART, F.expr(partition)).hint("rebalance", _PART)
-            labelled.sortWithinPartitions(_PART, *sort_by).write.parquet(path, partitionBy=_PART)
+            labelled = rows.selectExpr("*", f"{partition} AS {_PART}").hint("rebalance", _PART)
+            writer = labelled.sortWithinPartitions(_PART, *sort_by).write.options(**options or {})
+            writer.parquet(path, partitionBy=_PART)
             written = [name for name in self._folder.children(folder) if name.startswith(f"{_PART}=")]
             added = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
         stored = self.partitions(table)
@@ -121,7 +122,13 @@ class Transaction(Snapshot):
             stored.pop(label, None)
         for label, name in added.items():
             stored.setdefault(label, []).append(name)
-        return self.spark.read.schema(rows.schema).parquet(path).drop(_PART)
+        return path
+
+    def write(
+        self, table: str, rows: DataFrame, partition: str | None = None, replacing: Iterable[str] = ()
+    ) -> DataFrame:
+        """``save`` the rows and return them as written."""
+        return self.spark.read.schema(rows.schema).parquet(self.save(table, rows, partition, replacing)).drop(_PART)
 
     def overwrite(self, table: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         return self.write(table, rows, partition, replacing=self.partitions(table))

@@ -51,17 +51,13 @@ def monthly_targets(rows: DataFrame, context: Context) -> DataFrame:
     is_income, is_balance, is_turnover = (
         f"sheet_name = {literal(name)}" for name in (INCOME_SHEET, BALANCE_PLAN_SHEET, TURNOVER_SHEET)
     )
-    texts = rows.selectExpr(
+    code = trim(cell(f"if({is_income}, code_at, 0)"))
+    numbers = rows.selectExpr(
         "*",
-        f"{trim(cell(f'if({is_income}, code_at, 0)'))} AS code",
-        f"{trim('get(cells, annual_at)')} AS annual_text",
-        f"transform(months_at, place -> {trim('get(cells, place)')}) AS month_texts",
-    )
-    numbers = texts.selectExpr(
-        "*",
-        f"{read_as('code', _UNROUNDED, 'code')} AS code_number",
-        f"coalesce({read_as('annual_text', _UNROUNDED, 'annual_text')}, 0) AS annual",
-        f"transform(month_texts, text -> {read_as('text', _AMOUNT, 'text')}) AS amounts",
+        f"{code} AS code",
+        f"{read_as(code, _UNROUNDED)} AS code_number",
+        f"coalesce({read_as('get(cells, annual_at)', _UNROUNDED)}, 0) AS annual",
+        f"transform(months_at, place -> {read_as('get(cells, place)', _AMOUNT)}) AS amounts",
     )
     whole_code = "string(if(code_number < 0, ceil(code_number), floor(code_number)))"
     indicator_code = case(

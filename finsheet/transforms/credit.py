@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from finsheet.functions.cells import cell, is_number, read_as, trimmed_cells
 from finsheet.functions.headers import column_headed
-from finsheet.functions.sql import case, columns, is_in, literal, named
-from finsheet.functions.text import contains_any, first_word, norm, trim
-from finsheet.operators.sheets import ORIGIN, WHOLE_SHEET, fill_down, numbered, reached, typed
+from finsheet.functions.sql import case, is_in, literal, named, with_values
+from finsheet.functions.text import contains_any, first_word, trim
+from finsheet.operators.sheets import ORIGIN, WHOLE_SHEET, fill_down, reached, typed
 from finsheet.transforms.registry import WARNING, Context, transform
 
 # Words that label subtotal and total rows.
@@ -38,23 +38,23 @@ SUMMARY_FIGURES = {
 }
 
 
-@transform("fact_term_deposit", adds={"id": "int"})
+@transform("fact_term_deposit", numbered="id")
 def term_deposits(records: DataFrame, context: Context) -> DataFrame:
     """Numbered rows are deposits, the others subtotals. Rates are typed by hand, like '5,5%'."""
     deposits = records.where(f"{is_number('stt')} AND passbook_no IS NOT NULL")
-    cleaned = columns(interest_rate="translate(interest_rate, ',%', '.')", bank_code="upper(bank_code)")
-    return numbered(deposits).withColumns(cleaned)
+    return with_values(deposits, interest_rate="translate(interest_rate, ',%', '.')", bank_code="upper(bank_code)")
 
 
-@transform("fact_loan", adds={"id": "int"})
+@transform("fact_loan", numbered="id")
 def loans(records: DataFrame, context: Context) -> DataFrame:
     contracts = records.where(f"NOT {contains_any('lower(contract_no)', TOTAL_WORDS)}")
-    return numbered(contracts).withColumns(columns(bank_code="upper(bank_code)"))
+    return with_values(contracts, bank_code="upper(bank_code)")
 
 
 @transform(
     "fact_collateral",
-    adds={"row_id": "int", "bank_code": "string"},
+    numbered="row_id",
+    adds={"bank_code": "string"},
     facts=lambda config: {"numbering_at": column_headed(NUMBERING_HEADER), "asset_at": column_headed(ASSET_HEADER)},
     all_rows=True,
 )
@@ -62,12 +62,11 @@ def collateral(rows: DataFrame, context: Context) -> DataFrame:
     """A row numbered with a capital letter names the bank that the assets below it are pledged to."""
     names_bank = rf"numbering RLIKE r'^[A-Z]\z' AND NOT {contains_any('upper(asset)', [UNPLEDGED])}"
     bank = f"if({names_bank}, upper({first_word('asset')}), NULL)"
-    assets = (
+    return (
         rows.selectExpr("*", f"{trim(cell('numbering_at'))} AS numbering", f"{cell('asset_at')} AS asset")
         .selectExpr("*", f"{fill_down(bank)} AS bank_code")
         .where(f"collateral_type IS NOT NULL AND (numbering IS NULL OR {is_number('numbering')})")
     )
-    return numbered(assets, "row_id")
 
 
 def limit_sections(sheet_rows: DataFrame) -> DataFrame:
@@ -127,18 +126,18 @@ def credit_limits(records: DataFrame, context: Context) -> DataFrame:
         .join(sections, ["batch_id", "bank_name", "preference"], "full")
         .where(f"NOT {is_added} OR (entry.limit_type = {literal(LONG_TERM)} AND entry.credit_limit > 0)")
     )
-    when_added = {name: f"entry.{name}" for name in ORIGIN} | {
+    when_added = {
+        **{name: f"entry.{name}" for name in ORIGIN if name != "batch_id"},
         "granted_limit": "entry.credit_limit",
         "principal_balance": "entry.principal_balance",
         "remaining_disbursement": "entry.credit_limit - entry.principal_balance",
     }
-    return joined.withColumns(
-        columns(
-            **{name: f"if({is_added}, {value}, {name})" for name, value in when_added.items() if name != "batch_id"},
-            id="row_number() OVER (PARTITION BY batch_id ORDER BY row_no NULLS LAST, entry.row_no)",
-            bank_code=norm("bank_name"),
-            credit_limit="entry.credit_limit",
-            limit_type="entry.limit_type",
-            interest_rate="entry.interest_rate",
-        )
+    return with_values(
+        joined,
+        **{name: f"if({is_added}, {value}, {name})" for name, value in when_added.items()},
+        id="row_number() OVER (PARTITION BY batch_id ORDER BY row_no NULLS LAST, entry.row_no)",
+        bank_code="upper(bank_name)",
+        credit_limit="entry.credit_limit",
+        limit_type="entry.limit_type",
+        interest_rate="entry.interest_rate",
     )

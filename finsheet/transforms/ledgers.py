@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from finsheet.functions.sql import columns
+from finsheet.functions.sql import with_values
 from finsheet.functions.text import SPACE, trim
 from finsheet.functions.titles import stock_snapshot_date
-from finsheet.operators.sheets import fill_down, numbered, typed
+from finsheet.operators.sheets import fill_down, typed
 from finsheet.transforms.registry import WARNING, Context, transform
 
 # A ledger heading in lower case: "account:" and its code.
@@ -16,52 +16,51 @@ ACCOUNT_HEADING = rf"^{SPACE}*tài khoản:{SPACE}*([a-z0-9_]+)"
 DEBT_AMOUNTS = ("debit_amount", "credit_amount", "ending_debit_balance", "ending_credit_balance")
 
 
-@transform("fact_cashflow", adds={"id": "int", "account_no": "string"})
+@transform("fact_cashflow", numbered="id", adds={"account_no": "string"})
 def account_ledger(records: DataFrame, context: Context) -> DataFrame:
     """Carry each account heading down to its lines. Headings, balances and totals have no voucher."""
     code = f"nullif(upper(regexp_extract(lower(posting_date), r'{ACCOUNT_HEADING}', 1)), '')"
-    heading = f"if(contains(posting_date, ':'), {code}, NULL)"
-    return numbered(records.selectExpr("*", f"{fill_down(heading)} AS account_no").where("voucher_no IS NOT NULL"))
+    looks_like_date = "posting_date BETWEEN '0' AND '9'"
+    heading = f"if({looks_like_date}, NULL, {code})"
+    return records.selectExpr("*", f"{fill_down(heading)} AS account_no").where("voucher_no IS NOT NULL")
 
 
-@transform("fact_inventory_outward", "fact_inventory_inward", adds={"id": "int"})
+@transform("fact_inventory_outward", "fact_inventory_inward", numbered="id")
 def stock_movements(records: DataFrame, context: Context) -> DataFrame:
     """Sales or purchase lines; total rows lack the voucher or the product."""
-    return numbered(records.where("voucher_no IS NOT NULL AND product_code IS NOT NULL"))
+    return records.where("voucher_no IS NOT NULL AND product_code IS NOT NULL")
 
 
-@transform("fact_accounts_receivable", adds={"id": "int"})
+@transform("fact_accounts_receivable", numbered="id")
 def customer_debts(records: DataFrame, context: Context) -> DataFrame:
     """Any date or document number makes a line, even one that turns out to be a label."""
     lines = records.where("coalesce(posting_date, voucher_no, invoice_no, invoice_date) IS NOT NULL")
-    return zero_if_missing(numbered(lines), context, DEBT_AMOUNTS)
+    return zero_if_missing(lines, context, DEBT_AMOUNTS)
 
 
-@transform("fact_accounts_payable", adds={"id": "int"})
+@transform("fact_accounts_payable", numbered="id")
 def supplier_debts(records: DataFrame, context: Context) -> DataFrame:
-    lines = records.where("partner_code IS NOT NULL AND voucher_no IS NOT NULL")
-    return zero_if_missing(numbered(lines), context, DEBT_AMOUNTS)
+    return zero_if_missing(records.where("partner_code IS NOT NULL AND voucher_no IS NOT NULL"), context, DEBT_AMOUNTS)
 
 
 @transform(
     "fact_inventory_balance",
-    adds={"id": "int", "snapshot_date": "date"},
+    numbered="id",
+    adds={"snapshot_date": "date"},
     facts=lambda config: {"title": stock_snapshot_date()},
 )
 def stock_snapshot(records: DataFrame, context: Context) -> DataFrame:
     """Stock per warehouse and product, dated by the sheet's title or, failing that, by the batch."""
-    lines = numbered(records.where("warehouse_code IS NOT NULL AND product_code IS NOT NULL"))
-    return lines.join(context.batches.select("batch_id", "file_date"), "batch_id", "left").withColumns(
-        columns(
-            warehouse_code=trim("warehouse_code"),
-            product_code=trim("product_code"),
-            snapshot_date="coalesce(title.day, file_date)",
-            **{WARNING: "if(title IS NULL, 'the title gives no date, the file date is used', NULL)"},
-        )
+    lines = records.where("warehouse_code IS NOT NULL AND product_code IS NOT NULL")
+    return with_values(
+        lines.join(context.batches.select("batch_id", "file_date"), "batch_id", "left"),
+        warehouse_code=trim("warehouse_code"),
+        product_code=trim("product_code"),
+        snapshot_date="coalesce(title.day, file_date)",
+        **{WARNING: "if(title IS NULL, 'the title gives no date, the file date is used', NULL)"},
     )
 
 
 def zero_if_missing(records: DataFrame, context: Context, amounts: tuple[str, ...]) -> DataFrame:
     """Type the fields, with 0 for those amounts that are blank or unreadable."""
-    zeroed = {name: f"coalesce({name}, 0)" for name in amounts}
-    return typed(records, context.feed.fields).withColumns(columns(**zeroed))
+    return with_values(typed(records, context.feed.fields), **{name: f"coalesce({name}, 0)" for name in amounts})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from finsheet.config import Config
-from finsheet.functions.sql import case, columns, literal, named
+from finsheet.functions.sql import case, literal, literal_map, named, with_values
 from finsheet.functions.text import contains_any, nfc, norm, trim
 from finsheet.transforms.registry import WARNING, Context, TableLookup, link, transform
 
@@ -25,8 +25,7 @@ OTHER_CATEGORY = "Khác"
 @transform("dim_bank", adds={"code1": "string", "code2": "string"})
 def banks(records: DataFrame, context: Context) -> DataFrame:
     """Add the short code (code1) by which loan and deposit sheets name a bank."""
-    known = context.config.word_list("bank_short_code")
-    short = case([(f"bank_code = {literal(code)}", literal(short)) for code, short in known.items()], "bank_code")
+    short = f"coalesce({literal_map(context.config.word_list('bank_short_code'))}[bank_code], bank_code)"
     return records.selectExpr("*", f"upper({short}) AS code1", "bank_code AS code2")
 
 
@@ -60,7 +59,7 @@ def _with_clean_name(rows: DataFrame, config: Config) -> DataFrame:
     for stop_word in config.word_list("bank_stop_word"):
         name = f"replace({name}, {literal(stop_word)}, ' ')"
     clean = rf"nullif(trim(regexp_replace({name}, r'[^\p{{L}}\p{{N}}_]+', ' ')), '')"
-    return rows.withColumn("clean_name", nfc("bank_name")).withColumns(columns(clean_name=clean))
+    return with_values(rows.withColumn("clean_name", nfc("bank_name")), clean_name=clean)
 
 
 @transform("dim_partner_khach_hang", adds={"partner_group": "string"})
@@ -78,11 +77,8 @@ def merge_partner_lists(partners: DataFrame, lookup: TableLookup, config: Config
     """A code in both lists keeps only its supplier rows, marked as both. A group spans at most two sheets."""
     same_code = f"OVER (PARTITION BY company_id, {norm('partner_code')})"
     is_both = f"partner_code IS NOT NULL AND min(partner_group) {same_code} != max(partner_group) {same_code}"
-    return (
-        partners.selectExpr("*", f"{is_both} AS is_both")
-        .where(f"NOT is_both OR partner_group = {literal(SUPPLIER)}")
-        .withColumns(columns(partner_group=f"if(is_both, {literal(CUSTOMER_AND_SUPPLIER)}, partner_group)"))
-    )
+    kept = partners.selectExpr("*", f"{is_both} AS is_both").where(f"NOT is_both OR partner_group = '{SUPPLIER}'")
+    return with_values(kept, partner_group=f"if(is_both, '{CUSTOMER_AND_SUPPLIER}', partner_group)")
 
 
 @transform("dim_product", adds={"product_category": "string"})
@@ -90,13 +86,13 @@ def products(records: DataFrame, context: Context) -> DataFrame:
     """One row per sheet and code, preferring one with a unit; the first keyword in the name is its category."""
     keywords = context.config.word_list("product_category")
     category = case(
-        [(contains_any("lower_name", [keyword]), literal(name)) for keyword, name in keywords.items()],
+        [(f"contains(lower_name, {literal(keyword)})", literal(name)) for keyword, name in keywords.items()],
         literal(OTHER_CATEGORY),
     )
     preference = "PARTITION BY batch_id, sheet_idx, product_code ORDER BY unit_of_measure IS NULL, row_no"
+    listed = records.where(f"NOT {contains_any('lower(product_code)', PRODUCT_TOTALS)}")
     return (
-        records.where(f"NOT {contains_any('lower(product_code)', PRODUCT_TOTALS)}")
-        .withColumns(columns(product_code=trim("product_code"), lower_name="lower(product_name)"))
+        with_values(listed, product_code=trim("product_code"), lower_name="lower(product_name)")
         .selectExpr("*", f"row_number() OVER ({preference}) AS preference", f"{category} AS product_category")
         .where("preference = 1")
     )

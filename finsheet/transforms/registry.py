@@ -39,6 +39,7 @@ class Transform:
     - ``all_rows``: also pass on rows whose mapped fields are all blank.
     - ``side_sheets``: further sheets that it reads from ``Context.sheet_rows``; a missing one gives a warning.
     - ``row_order``: columns that order the rows made from one sheet.
+    - ``numbered``: name of a column that is to number the rows of each sheet from 1.
     """
 
     apply: Callable[[DataFrame, Context], DataFrame]
@@ -48,6 +49,11 @@ class Transform:
     all_rows: bool = False
     side_sheets: tuple[str, ...] = ()
     row_order: tuple[str, ...] = ("row_no",)
+    numbered: str | None = None
+
+    @property
+    def derived_columns(self) -> dict[str, str]:
+        return {**({self.numbered: "int"} if self.numbered else {}), **self.adds}
 
 
 @dataclass(frozen=True)

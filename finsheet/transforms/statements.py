@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from finsheet.config import Config
 from finsheet.functions.cells import cell
 from finsheet.functions.headers import first_column, last_column
-from finsheet.functions.sql import case, columns, is_in, literal
+from finsheet.functions.sql import case, is_in, literal, with_values
 from finsheet.functions.text import contains_any, first_word, is_all_capitals, trim
 from finsheet.functions.titles import balance_sheet_date, income_statement_date
-from finsheet.operators.sheets import ROWS_ABOVE, numbered, reached, typed
+from finsheet.operators.sheets import DOWN_TO_HERE, ROWS_ABOVE, reached, typed
 from finsheet.transforms.ledgers import zero_if_missing
 from finsheet.transforms.registry import Context, transform
 
@@ -50,9 +50,8 @@ _LINE_CODE = rf"regexp_replace({trim('indicator_code')}, r'\.0\z', '')"
 @transform("fact_balance_sheet", adds={"reporting_date": "date"}, facts=lambda config: {"title": balance_sheet_date()})
 def balance_sheet(records: DataFrame, context: Context) -> DataFrame:
     """Lines with a code of three or more digits, dated by the title."""
-    lines = records.where(rf"{_LINE_CODE} RLIKE r'^[0-9]{{3,}}\z'").withColumns(
-        columns(indicator_code=f"concat('{BALANCE_SHEET}_', {_LINE_CODE})", reporting_date="title.day")
-    )
+    lines = records.where(rf"{_LINE_CODE} RLIKE r'^[0-9]{{3,}}\z'")
+    lines = with_values(lines, indicator_code=f"concat('{BALANCE_SHEET}_', {_LINE_CODE})", reporting_date="title.day")
     return zero_if_missing(lines, context, ("ending_balance", "beginning_balance"))
 
 
@@ -65,7 +64,7 @@ def income_statement(records: DataFrame, context: Context) -> DataFrame:
     """Lines with a code, padded to two characters, dated by the end of the period in the title."""
     code = f"concat('{INCOME_STATEMENT}_', if(length({_LINE_CODE}) = 1, '0', ''), {_LINE_CODE})"
     lines = typed(records.where("indicator_code IS NOT NULL"), context.feed.fields)
-    return lines.withColumns(columns(indicator_code=code, month="title.day", ytd_amount="current_period_amount"))
+    return with_values(lines, indicator_code=code, month="title.day", ytd_amount="current_period_amount")
 
 
 def _tree_columns(config: Config) -> dict[str, str]:
@@ -101,7 +100,8 @@ def _report_lines(rows: DataFrame, config: Config) -> DataFrame:
     is_header = is_in("lower_name", NAME_HEADERS + COLUMN_NUMBERS)
     is_noise = contains_any("lower_name", [term.lower() for term in config.word_list("report_noise")])
     is_line = f"item_code IS NOT NULL OR {is_all_capitals('item_name')} OR item_name RLIKE r'{LINE_START}'"
-    return numbered(rows.where(f"NOT {is_header} AND NOT {is_noise} AND ({is_line})"), "sort_index")
+    lines = rows.where(f"NOT {is_header} AND NOT {is_noise} AND ({is_line})")
+    return lines.selectExpr("*", f"row_number() {DOWN_TO_HERE} AS sort_index")
 
 
 def _tree(lines: DataFrame, report_type: str) -> DataFrame:
