@@ -36,9 +36,9 @@ def create_tables(work: Workspace) -> None:
             tx.declare(name, table.schema())
 
 
-def setup_warehouse_tables(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Create all tables that the configuration tables describe, and list their mapped columns."""
-    work = Workspace(spark, source_dir, warehouse_dir)
+def setup_warehouse_tables(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
+    """Create all tables, and list the columns that the tables ``feed_sheets`` and ``feed_fields`` map."""
+    work = Workspace(spark, source_dir, **settings)
     create_tables(work)
     kinds = {each.dtype: each for feed in work.config.feeds for each in feed.fields}
     column_type = case((f"dtype = {literal(dtype)}", literal(each.column_type)) for dtype, each in kinds.items())

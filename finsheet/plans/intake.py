@@ -25,6 +25,7 @@ from finsheet.plans.uploads import (
     archive_files,
     decode_uploads,
     readable,
+    with_read_errors,
 )
 from finsheet.plans.workspace import Workspace
 from finsheet.session import concurrently, union_all
@@ -86,7 +87,7 @@ def upload(
         [
             partial(before_each_row, files, [], ["feed_no", "modified_at", "file_path"], tx.stage, n=("sum", "1")),
             partial(_last_batch_id, tx, work),
-            partial(next_in_load_order, tx, registry),
+            partial(next_in_load_order, tx, registry, tx.now),
         ],
     )
     batches = tx.stage(
@@ -123,7 +124,7 @@ def load_uploads(tx: Transaction, work: Workspace, feeds: Sequence[Feed], only:
     if only is None:
         only = tx.stage(_open_batches(tx, work, feeds).where(f"batch_id >= {tx.marks[FIRST_BATCH_ID]}"))
     decoded = tx.read(ARCHIVED_ROWS, partition_labels(only, FEED_AND_UPLOAD_MONTH))
-    archive = Archive(work.config, _with_read_errors(only, decoded), readable(decoded), is_stored_by_feed=True)
+    archive = Archive(work.config, with_read_errors(only, decoded), readable(decoded), is_stored_by_feed=True)
     return _load_and_record(tx, work, archive, feeds)
 
 
@@ -134,7 +135,7 @@ def load_pending(tx: Transaction, work: Workspace, feeds: Sequence[Feed], batch_
     if batch_ids:
         batches = batches.where(is_in("batch_id", batch_ids))
     if ARCHIVED_ROWS in tx:
-        batches = _with_read_errors(batches, tx.read(ARCHIVED_ROWS))
+        batches = with_read_errors(batches, tx.read(ARCHIVED_ROWS))
     return _load_and_record(tx, work, replace(work.archive(tx), batches=batches), feeds)
 
 
@@ -143,10 +144,6 @@ def _open_batches(tx: Transaction, work: Workspace, feeds: Sequence[Feed]) -> Da
     return work.control("batch_registry", tx).where(f"status = 'uploaded' AND {is_chosen}")
 
 
-def _with_read_errors(batches: DataFrame, decoded: DataFrame) -> DataFrame:
-    return batches.join(decoded.where("read_error IS NOT NULL").select("batch_id", "read_error"), "batch_id", "left")
-
-
 def _load_and_record(tx: Transaction, work: Workspace, archive: Archive, feeds: Sequence[Feed]) -> DataFrame:
     results = load_new_batches(tx, archive, feeds)
     record_loads(tx, work, results)

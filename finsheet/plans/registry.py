@@ -23,10 +23,10 @@ _EPOCH = datetime(1970, 1, 1)
 _TICK = timedelta(microseconds=1)
 
 
-def next_in_load_order(tx: Transaction, registry: DataFrame) -> datetime:
-    """The time of this run, moved past every earlier batch and rollback if a clock was ahead."""
+def next_in_load_order(tx: Transaction, registry: DataFrame, not_before: datetime = _EPOCH) -> datetime:
+    """The earliest ``created_at`` that comes after every registered batch and every rollback so far."""
     newest = registry.selectExpr("max(created_at)").first()[0] or _EPOCH
-    moment = max(tx.now, newest + _TICK, _EPOCH + (tx.marks.get(_CLOCK, 0) + 1) * _TICK)
+    moment = max(not_before, newest + _TICK, _EPOCH + (tx.marks.get(_CLOCK, 0) + 1) * _TICK)
     tx.marks[_CLOCK] = (moment - _EPOCH) // _TICK
     return moment
 

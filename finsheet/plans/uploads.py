@@ -48,6 +48,10 @@ def readable(decoded: DataFrame) -> DataFrame:
     return decoded.where("read_error IS NULL").select(*ORIGIN, "cells")
 
 
+def with_read_errors(batches: DataFrame, decoded: DataFrame) -> DataFrame:
+    return batches.join(decoded.where("read_error IS NOT NULL").select("batch_id", "read_error"), "batch_id", "left")
+
+
 def _has_undecoded(state: Snapshot) -> bool:
     return state.marks.get(DECODED_BATCH_ID) != state.marks.get(LAST_BATCH_ID)
 

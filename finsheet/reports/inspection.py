@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,11 @@ from finsheet.operators.periods import OWNER
 from finsheet.operators.sheets import feed_setting, header_rows
 from finsheet.operators.validation import check_batches, sheet_catalog
 from finsheet.plans.archive import LINE, Archive
+from finsheet.plans.uploads import readable, with_read_errors
 from finsheet.plans.workspace import Workspace
-from finsheet.session import new_folder
-from finsheet.sources.landing import IS_IGNORED, VERSION, matching_feeds
+from finsheet.session import materialize, new_folder
+from finsheet.sources.landing import IS_IGNORED, VERSION, matching_feeds, per_feed
+from finsheet.sources.workbooks import decode
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +84,37 @@ def validate_sheet_columns(spark: SparkSession, source_dir: str, report_dir: str
     return spark.read.schema(report.schema).parquet(report_dir).drop("found_sheets", "found_headers")
 
 
+def validate_landing_files(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
+    """Check the newest version of each landing file against the feeds that it matches, before any upload.
+
+    One row per file, feed and listed sheet: 'unreadable', 'missing_sheet', 'missing_columns' or 'ok', with the
+    headers that are missing and the sheets or headers ``found`` instead.
+    """
+    archive = _landing_as_archive(Workspace(spark, source_dir, **settings))
+    files = archive.batches.select("batch_id", "file_path", "read_error")
+    return (
+        validation_report(archive)
+        .join(files, "batch_id")
+        .selectExpr(
+            *["file_path", "feed", "sheet_label", "company_id"],
+            "if(read_error IS NULL, verdict, 'unreadable') AS verdict",
+            "missing_headers",
+            "array_join(coalesce(found_sheets, found_headers, array()), '|') AS found",
+        )
+    )
+
+
+def _landing_as_archive(work: Workspace, feeds: Iterable[str] | None = None) -> Archive:
+    """The newest landing files as if they were batches. They are decoded into the scratch folder only."""
+    newest = work.landing.groupBy("file_path").agg(*named(modified_at="max(modified_at)"))
+    files = work.landing.join(newest, VERSION, "left_semi").dropDuplicates(VERSION)
+    files = per_feed(files, work.config.choose(feeds)).selectExpr("*", "monotonically_increasing_id() AS batch_id")
+    files = materialize(files)
+    decoded = materialize(decode(files.select("batch_id", *OWNER, "file_bytes")))
+    batches = files.selectExpr("batch_id", *OWNER, "file_path", "modified_at created_at", "date(modified_at) file_date")
+    return Archive(work.config, with_read_errors(batches, decoded), readable(decoded))
+
+
 def sheet_headers(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Every header of every listed sheet, with the column that the configuration maps it to, if any."""
     archive = Workspace(spark, source_dir, **settings).archive()
@@ -124,19 +158,20 @@ def _listed_headers(archive: Archive) -> DataFrame:
     return sheets.selectExpr("batch_id", "sheet_label", "header AS headers").join(archive.batches, "batch_id")
 
 
-def dry_run(work: Workspace, feed_name: str, rows: int = 3) -> DataFrame:
+def dry_run(work: Workspace, feed_name: str, rows: int = 3, from_landing: bool = False) -> DataFrame:
     """Try each company's newest batch of a feed without writing anything, and log its table's definition.
 
     Returns whether the batch is valid, how many rows it yields, and the first ``rows`` of them by ``line_no``.
-    A batch without rows shows as one empty line 0.
+    A batch without rows shows as one empty line 0. ``from_landing`` tries the newest landing file instead.
     """
     star = work.star()
     feed = work.config.feed(feed_name)
     table = star.archive.tables[feed.target_table]
     log.info("a load of %s would write to:\n%s", feed.name, table.definition())
-    of_feed = star.archive.batches.where(f"feed = {literal(feed.name)}").groupBy("company_id")
+    archive = _landing_as_archive(work, [feed.name]) if from_landing else star.archive
+    of_feed = archive.batches.where(f"feed = {literal(feed.name)}").groupBy("company_id")
     newest = of_feed.agg(*named(batch="max_by(struct(*), struct(created_at, batch_id))")).select("batch.*")
-    archive = star.archive.only(newest)
+    archive = archive.only(newest)
     checked = check_batches(newest, archive.sheet_rows, [feed])
     lines = archive.rows(feed, star.table).selectExpr(
         "batch_id",

@@ -34,6 +34,17 @@ def current_on_rollback_date(source, feed):
     return {batch.company_id: batch for batch in batches if batch.file_date <= ROLLBACK_DATE}
 
 
+def rollback_warehouse(source):
+    for feed in source.specs:
+        picks = current_on_rollback_date(source, feed)
+        for company_id in {entry["company_id"] for entry in source.registry}:
+            result = ("not_found", None, 0)
+            if batch := picks.get(company_id):
+                is_good = batch.is_valid and not batch.is_rejected
+                result = ("success" if is_good else "error", batch.batch_id, len(batch.yields) * is_good)
+            yield company_id, feed, ROLLBACK_DATE, *result, 0
+
+
 def rollback_loans(source):
     picks = current_on_rollback_date(source, "fact_loan")
     untouched = [row for row in source.table("fact_loan") if row["company_id"] not in picks]

@@ -104,6 +104,22 @@ def decode_workbooks(source):
     return [file | row for file in files for row in read_workbook(file["file_bytes"]) or []]
 
 
+def validate_landing_files(source):
+    for file in newest(source):
+        for feed in feeds_of(source, file):
+            batch = as_batch(source, {**file, "feed": feed})
+            for spec in batch.specs:
+                sheet = batch.sheet(spec["sheet_label"])
+                missing = batch.missing(sheet, spec)
+                if read_workbook(file["file_bytes"]) is None:
+                    verdict, found = "unreadable", []
+                elif not sheet:
+                    verdict, found = "missing_sheet", [each.name for each in batch.sheets]
+                else:
+                    verdict, found = ("missing_columns", filter(None, sheet.headers(spec))) if missing else ("ok", [])
+                yield {**file, **spec, "verdict": verdict, "missing_headers": "|".join(missing), "found": "|".join(found)}
+
+
 def upload_changed_files(source):
     last = last_batches(source)
     for file in newest(source):

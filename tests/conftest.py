@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from finsheet.session import session_builder
+from finsheet.sources.warehouse import Transaction
 from tests.brute_force.source import Source
 from tests.builders import InputFolder
 from tests.roughen import roughen
@@ -64,3 +65,24 @@ def as_on_a_cluster(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """Runs a job that is stopped just before, or just after, a commit. The first ``commits`` pass unharmed."""
+
+    def run(job, commits=0, after_commit=False):
+        remaining, commit = iter(range(commits)), Transaction.commit
+
+        def commit_or_stop(transaction):
+            stops = next(remaining, None) is None
+            if after_commit or not stops:
+                commit(transaction)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Transaction, "commit", commit_or_stop)
+            job()
+
+    return run
