@@ -82,7 +82,10 @@ def _load_onto_stored_ledger(tx: Transaction, work: Workspace, feed: Feed) -> tu
 
 def _merge_counts(before: DataFrame, after: DataFrame, now: str) -> DataFrame:
     is_new = f"NOT {_IS_IMPORTED} AND loaded_at = {now}"
-    states = [before.selectExpr("company_id", "'before' state"), after.selectExpr("company_id", f"if({is_new}, 'new', 'kept') state")]
+    states = [
+        before.selectExpr("company_id", "'before' AS state"),
+        after.selectExpr("company_id", f"if({is_new}, 'new', 'kept') AS state"),
+    ]
     counts = named(
         merged_at=now,
         rows_deleted="count_if(state = 'before') - count_if(state = 'kept')",

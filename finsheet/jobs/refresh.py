@@ -11,13 +11,23 @@ from finsheet.functions.sql import case, literal, named
 from finsheet.operators.periods import OWNER
 from finsheet.operators.requests import chosen_feeds
 from finsheet.operators.sheets import feed_setting
-from finsheet.plans.intake import FILE_OUTCOME, UPLOAD, find_changes, load_pending, load_uploads, upload, with_predecessors
+from finsheet.plans.intake import (
+    FILE_OUTCOME,
+    UPLOAD,
+    find_changes,
+    load_pending,
+    load_uploads,
+    upload,
+    with_predecessors,
+)
 from finsheet.plans.registry import per_sheet
 from finsheet.plans.uploads import ARCHIVED_FILES
 from finsheet.plans.workspace import Workspace
 from finsheet.sources.landing import IS_IGNORED, VERSION, newest_versions, per_feed
 from finsheet.sources.workbooks import decode
 
+REFRESH_OUTCOMES = ("success", "skipped", "failed", "uploaded")
+
 
 def upload_changed_files(
     spark: SparkSession,
@@ -70,7 +80,7 @@ def scheduled_refresh(
             "coalesce(rows_loaded, 0) AS rows_loaded",
         )
         report = tx.overwrite("last_refresh", report)
-        counts = {f"{kind}_count": f"count_if(outcome = '{kind}')" for kind in ("success", "skipped", "failed", "uploaded")}
+        counts = {f"{kind}_count": f"count_if(outcome = '{kind}')" for kind in REFRESH_OUTCOMES}
         totals = named(run_at=literal(tx.now), **counts, total_rows="coalesce(sum(rows_loaded), 0)")
         tx.write("refresh_summary", report.agg(*totals))
     return report
@@ -109,8 +119,8 @@ def forced_reload(spark: SparkSession, source_dir: str, **settings) -> DataFrame
         if "reload_results" in tx:
             requests = requests.join(tx.read("reload_results"), "request_id", "left_anti")
         wanted = tx.stage(chosen_feeds(requests, "reload", feeds))
-        files = per_feed(newest_versions(work.landing), feeds).join(wanted.select(*OWNER).distinct(), OWNER, "left_semi")
-        files = with_predecessors(tx, work, files)
+        files = per_feed(newest_versions(work.landing), feeds)
+        files = with_predecessors(tx, work, files.join(wanted.select(*OWNER).distinct(), OWNER, "left_semi"))
         batches = upload(tx, work, files, work.landing)
         results = load_uploads(tx, work, feeds, only=batches).select("batch_id", "outcome", "rows_loaded")
         loaded = files.join(batches.select("batch_id", *UPLOAD), UPLOAD).join(results, "batch_id")

@@ -23,7 +23,9 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, **settings) -> DataF
         state.read(name).selectExpr("company_id", f"{literal(name)} AS target_table", "batch_id")
         for name in target_tables(work.config)
     )
-    totals = named(row_count="sum(count)", batch_count="count(*)", last_batch_id="max(struct(created_at, batch_id)).batch_id")
+    totals = named(
+        row_count="sum(count)", batch_count="count(*)", last_batch_id="max(struct(created_at, batch_id)).batch_id"
+    )
     return (
         origins.groupBy("company_id", "target_table", "batch_id")
         .count()

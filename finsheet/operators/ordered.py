@@ -57,6 +57,8 @@ def _carry(slices: DataFrame, keys: Sequence[str], aggregates: dict[str, tuple[s
     """What a group brings into a slice. Only a slice's first group began earlier, so this has a row per slice."""
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     totals = [F.expr(f"{how}({value})").alias(name) for name, (how, value) in aggregates.items()]
-    carried = {f"_carried_{name}": F.expr(f"{how}({name})").over(earlier_slices) for name, (how, _) in aggregates.items()}
+    carried = {
+        f"_carried_{name}": F.expr(f"{how}({name})").over(earlier_slices) for name, (how, _) in aggregates.items()
+    }
     per_slice = slices.groupBy(*keys, SLICE).agg(*totals).withColumns(carried)
     return per_slice.select(*keys, SLICE, *carried).dropna("all", subset=list(carried))

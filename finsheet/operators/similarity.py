@@ -47,7 +47,9 @@ def _trigram_sets(names: DataFrame) -> DataFrame:
     return (
         names.where("length(name) >= 3")
         .selectExpr("name", "transform(split(name, ''), c -> bigint(ascii(c))) AS codes", "length(name) AS length")
-        .selectExpr("unhex(md5(name)) id", "name", f"array_distinct(transform(sequence(0, length - 3), i -> {gram})) grams")
+        .selectExpr(
+            "unhex(md5(name)) AS id", "name", f"array_distinct(transform(sequence(0, length - 3), i -> {gram})) grams"
+        )
     )
 
 
@@ -100,7 +102,8 @@ def _verify(candidates: DataFrame, sets: DataFrame) -> DataFrame:
         named_side = sets.selectExpr(f"id AS id_{side}", f"name AS {side}", f"grams AS grams_{side}")
         candidates = candidates.join(named_side, f"id_{side}")
     return (
-        candidates.selectExpr("a", "b", "size(array_intersect(grams_a, grams_b)) shared", "size(grams_a) + size(grams_b) n")
-        .where(f"shared >= {THRESHOLD} * (n - shared)")
-        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "shared / (n - shared) AS similarity")
+        candidates.selectExpr("*", "size(array_intersect(grams_a, grams_b)) AS shared")
+        .selectExpr("a", "b", "shared", "size(grams_a) + size(grams_b) - shared AS either")
+        .where(f"shared >= {THRESHOLD} * either")
+        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "shared / either AS similarity")
     )

@@ -154,5 +154,6 @@ def _last_batch_id(tx: Transaction, work: Workspace) -> int:
     """Purged batches leave sheet rows and log entries behind, so their ids must not be given out again."""
     if LAST_BATCH_ID in tx.marks:
         return tx.marks[LAST_BATCH_ID]
-    ids = union_all(work.starting_state(name).select("batch_id") for name in ("batch_registry", "load_log", "sheet_rows"))
+    tables = ("batch_registry", "load_log", "sheet_rows")
+    ids = union_all(work.starting_state(name).select("batch_id") for name in tables)
     return ids.selectExpr("coalesce(max(batch_id), 0)").first()[0]

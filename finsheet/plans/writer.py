@@ -64,7 +64,7 @@ class TableLoad:
 
     def _incoming(self, tx: Transaction, batches: DataFrame, keep: str) -> DataFrame:
         """The staged rows of these batches as they are stored. ``keep`` may use the batch's columns as _batch."""
-        sheets_before = "aggregate(_batch.sheets, 0L, (n, sheet) -> n + if(sheet.sheet_idx < sheet_idx, sheet.lines, 0))"
+        sheets_before = "aggregate(_batch.sheets, 0L, (n, s) -> n + if(s.sheet_idx < sheet_idx, s.lines, 0))"
         stamps = {
             "row_key": f"_batch.last_key + if(sheet_idx = 0, 0, {sheets_before}) + {LINE}",
             "source_file": "_batch.source_file",

@@ -91,5 +91,7 @@ def _with_contexts(lines: DataFrame) -> DataFrame:
         "concat(if(debit_amount != 0, 'in', '-'), if(credit_amount != 0, 'out', '-')) AS side",
         f"coalesce(regexp_extract({norm('partner_code')}, '^[^0-9]*', 0), '-') AS partner_kind",
     )
-    hashed = [f"xxhash64({', '.join([str(level), *names])}) AS context_{level}" for level, (names, _) in enumerate(CONTEXTS)]
+    hashed = [
+        f"xxhash64({', '.join([str(level), *names])}) AS context_{level}" for level, (names, _) in enumerate(CONTEXTS)
+    ]
     return features.selectExpr(*lines.columns, *hashed)

@@ -71,7 +71,9 @@ def validation_report(archive: Archive) -> DataFrame:
     )
 
 
-def validate_sheet_columns(spark: SparkSession, source_dir: str, report_dir: str | None = None, **settings) -> DataFrame:
+def validate_sheet_columns(
+    spark: SparkSession, source_dir: str, report_dir: str | None = None, **settings
+) -> DataFrame:
     """Check every archived workbook against its feed, and name the missing sheets and columns.
 
     No table changes. The full report, which also shows what each failed workbook has instead, is written to the

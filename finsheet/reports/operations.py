@@ -62,7 +62,8 @@ def load_period_audit(spark: SparkSession, source_dir: str, **settings) -> DataF
     loads = materialize(loads.join(archive.admitted(feeds).select("batch_id", *OWNER, "created_at"), "batch_id"))
 
     latest_first = [F.desc("created_at"), F.desc("batch_id")]
-    covered = before_each_row(_covered_days(loads), [*OWNER, "day"], latest_first, next=("min", "struct(created_at, batch_id)"))
+    next_batch = ("min", "struct(created_at, batch_id)")
+    covered = before_each_row(_covered_days(loads), [*OWNER, "day"], latest_first, next=next_batch)
     effects = covered.groupBy(*named(batch_id="coalesce(next.batch_id, batch_id)")).agg(
         *named(deleted="sum(if(next IS NULL, 0, day_rows))", left="sum(if(next IS NULL, day_rows, 0))")
     )

@@ -97,8 +97,11 @@ def dropped_ledger_rows(spark: SparkSession, source_dir: str, **settings) -> Dat
         is_required = is_in("feed", [feed for feed, names in REQUIRED_FIELDS.items() if name in names])
         blanks.append(f"if({is_required} AND {field_text(feeds, name)} IS NULL, '{name}', NULL)")
     with work.warehouse.transaction() as tx:
-        lines = work.archive(tx).bodies(feeds).selectExpr(
-            "*", f"{field_text(feeds, 'posting_date')} AS date_text", f"concat_ws(',', {', '.join(blanks)}) blank_fields"
+        bodies = work.archive(tx).bodies(feeds)
+        lines = bodies.selectExpr(
+            "*",
+            f"{field_text(feeds, 'posting_date')} AS date_text",
+            f"concat_ws(',', {', '.join(blanks)}) AS blank_fields",
         )
         dropped = lines.where("blank_fields != ''").selectExpr(
             *_PLACE, *OWNER, f"{read_as('date_text', 'date')} AS posting_date", "blank_fields", "cells"

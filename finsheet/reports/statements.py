@@ -25,7 +25,8 @@ def report_item_ancestors(spark: SparkSession, source_dir: str, **settings) -> D
     tree = ["company_id", "report_type"]
     node = "struct(sort_index AS ancestor_sort_index, item_id AS ancestor_id, parent_sort_index AS next)"
     with work.warehouse.transaction() as tx:
-        items = tx.stage(work.star().table("dim_report_item").select(*tree, "sort_index", "item_id", "parent_sort_index"))
+        items = work.star().table("dim_report_item")
+        items = tx.stage(items.select(*tree, "sort_index", "item_id", "parent_sort_index"))
         parents = items.selectExpr(*tree, "sort_index AS next", f"{node} AS parent")
         paths = items.selectExpr(*tree, "sort_index", "item_id", f"array({node}) AS path", "parent_sort_index AS next")
         for _ in range(TREE_LEVELS - 1):

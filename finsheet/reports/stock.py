@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from finsheet.functions.money import money, total
 from finsheet.functions.sql import named
@@ -128,4 +127,4 @@ def _with_unit_cost(days: DataFrame) -> DataFrame:
 
     # The preceding windows have already put each product's days into one partition.
     ordered = days.sortWithinPartitions("company_id", "product_code", "posting_date")
-    return ordered.mapInArrow(carry_cost, StructType([*days.drop("step").schema, StructField("unit_cost", DoubleType())]))
+    return ordered.mapInArrow(carry_cost, days.drop("step").schema.add("unit_cost", "double"))

@@ -55,7 +55,9 @@ def bank_exposure(spark: SparkSession, source_dir: str, **settings) -> DataFrame
     )
 
 
-def maturity_ladder(spark: SparkSession, source_dir: str, first_month: date = DEFAULT_FIRST_MONTH, **settings) -> DataFrame:
+def maturity_ladder(
+    spark: SparkSession, source_dir: str, first_month: date = DEFAULT_FIRST_MONTH, **settings
+) -> DataFrame:
     """Loans falling due against open deposits coming free, by month. What is overdue counts in ``first_month``."""
     star = Workspace(spark, source_dir, **settings).star()
     loans, deposits = star.tables("fact_loan", "fact_term_deposit")

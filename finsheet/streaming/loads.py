@@ -35,7 +35,8 @@ def stream_landing_ingest(spark: SparkSession, source_dir: str, pace: Pace = DEF
         batches = upload(tx, work, changed, landing)
         results = load_uploads(tx, work, feeds, only=batches)
         results = results.selectExpr("batch_id", f"{FILE_OUTCOME} AS outcome", "rows_loaded")
-        tx.write("ingested_files", batches.select("batch_id", *UPLOAD, "company_id", "file_md5").join(results, "batch_id"))
+        ingested = batches.select("batch_id", *UPLOAD, "company_id", "file_md5").join(results, "batch_id")
+        tx.save("ingested_files", ingested)
 
     stream = Stream(work, "landing_ingest", pace)
     return stream.run(stream.read("landing_files"), ingest).read("ingested_files").drop("batch_id")

@@ -69,7 +69,8 @@ def stream_load_sessions(spark: SparkSession, source_dir: str, pace: Pace = DEFA
     """Keep ``load_sessions``: each company's runs, that is attempts at most 30 minutes apart."""
     stream = Stream(Workspace(spark, source_dir, **settings), "load_sessions", pace)
     # Attempts in one half hour of the clock always share a run, which bounds a company's rows by the calendar.
-    half_hour = named(day="date(finished_at)", slot=f"(hour(finished_at) * 60 + minute(finished_at)) div {SESSION_GAP_MINUTES}")
+    minute_of_day = "(hour(finished_at) * 60 + minute(finished_at))"
+    half_hour = named(day="date(finished_at)", slot=f"{minute_of_day} div {SESSION_GAP_MINUTES}")
 
     def update(tx: Transaction, entries: DataFrame) -> None:
         span = named(first_at="min(finished_at)", last_at="max(finished_at)", **_COUNTS)

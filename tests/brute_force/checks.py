@@ -24,7 +24,8 @@ def validate_sheet_columns(source):
     for batch, spec, sheet in listed_sheets(source):
         missing = batch.missing(sheet, spec)
         verdict = "missing_sheet" if not sheet else "missing_columns" if missing else "ok"
-        yield batch.batch_id, spec["sheet_label"], batch.company_id, batch.feed, verdict, len(missing), "|".join(missing)
+        findings = {"verdict": verdict, "missing_count": len(missing), "missing_headers": "|".join(missing)}
+        yield spec | batch.entry | findings
 
 
 def sheet_headers(source):
@@ -32,7 +33,8 @@ def sheet_headers(source):
         unused = {each["source_header"]: each["target_column"] for each in batch.fields}
         for at, header in enumerate(sheet.headers(spec) if sheet else []):
             if header:
-                yield {**spec, **batch.entry, "column_pos": at, "header": header, "target_column": unused.pop(header, None)}
+                column = {"column_pos": at, "header": header, "target_column": unused.pop(header, None)}
+                yield spec | batch.entry | column
 
 
 def header_drift(source):
@@ -73,7 +75,8 @@ def record_cells(source):
 def quarantine_bad_cells(source):
     for row, field, text in record_cells(source):
         if text and row[field["target_column"]] is None:
-            yield {**row, **field, "problem": "bad_date" if field["dtype"] == "date" else "bad_number", "raw_value": text}
+            problem = "bad_date" if field["dtype"] == "date" else "bad_number"
+            yield {**row, **field, "problem": problem, "raw_value": text}
         elif text and field["dtype"].startswith("varchar") and len(text) > int(field["dtype"][8:-1]):
             yield {**row, **field, "problem": "too_long", "raw_value": text}
 
@@ -99,7 +102,8 @@ def running_balance_breaks(source):
             for previous, stated, row in zip(balances, balances[1:], lines[1:]):
                 expected = previous + (row["debit_amount"] or 0) - (row["credit_amount"] or 0)
                 if account_no and stated != expected:
-                    yield {**row, "expected_balance": expected, "stated_balance": stated, "difference": stated - expected}
+                    found = {"expected_balance": expected, "stated_balance": stated, "difference": stated - expected}
+                    yield row | found
 
 
 def orphan_fact_keys(source):

@@ -72,7 +72,8 @@ def append_with_surrogate_ids(source):
 
 def atomic_checked_load(source):
     feed = "fact_accounts_payable"
-    limits = {each["target_column"]: int(each["dtype"][8:-1]) for each in source.fields[feed] if "char" in each["dtype"]}
+    sized = [each for each in source.fields[feed] if each["dtype"].startswith("varchar")]
+    limits = {each["target_column"]: int(each["dtype"][8:-1]) for each in sized}
 
     def is_bad(row):
         return row["posting_date"] is None or any(len(row[name] or "") > limit for name, limit in limits.items())
@@ -103,7 +104,8 @@ def customer_add_columns(source):
         places = [batch.sheet("index_0").position(batch.specs[0], header) for header in headers]
         for row in batch.records:
             flag, edited, days = (cell(row["cells"], at) for at in places)
-            yield {**row, "inactive": flags.get(flag), "edited_at": moment(edited), "credit_days": typed(days, "bigint")}
+            added = {"inactive": flags.get(flag), "edited_at": moment(edited), "credit_days": typed(days, "bigint")}
+            yield row | added
 
 
 def customer_history(source):
@@ -133,7 +135,8 @@ def custom_transform_feed(source):
             batches.append(batch)
     for row in load(batches):
         code, value = norm(row["product_code"]), row["outward_value"]
-        product = min(products[row["company_id"], code], key=lambda each: (each["sheet_idx"], each["row_no"]), default={})
+        same_code = products[row["company_id"], code]
+        product = min(same_code, key=lambda each: (each["sheet_idx"], each["row_no"]), default={})
         price = None if value is None else rounded(value / row["outward_quantity"], 18)
         looked_up = {name: product.get(name) for name in ("unit_of_measure", "product_category")}
         yield {**row, **looked_up, "product_code": code, "unit_price": price}

@@ -117,7 +117,8 @@ def validate_landing_files(source):
                     verdict, found = "missing_sheet", [each.name for each in batch.sheets]
                 else:
                     verdict, found = ("missing_columns", filter(None, sheet.headers(spec))) if missing else ("ok", [])
-                yield {**file, **spec, "verdict": verdict, "missing_headers": "|".join(missing), "found": "|".join(found)}
+                findings = {"verdict": verdict, "missing_headers": "|".join(missing), "found": "|".join(found)}
+                yield file | spec | findings
 
 
 def upload_changed_files(source):

@@ -69,7 +69,8 @@ def account_tree_totals(source):
 def sales_by_category(source):
     products, groups = by_code(source.table("dim_product"), "product_code"), defaultdict(list)
     for row in source.table("fact_inventory_outward"):
-        same = sorted(products[row["company_id"], norm(row["product_code"])], key=lambda p: (p["sheet_idx"], p["row_no"]))
+        same = products[row["company_id"], norm(row["product_code"])]
+        same.sort(key=lambda product: (product["sheet_idx"], product["row_no"]))
         for category in (same[0]["product_category"] if same else "(unknown)", "(all)") if row["posting_date"] else ():
             groups[row["company_id"], month_of(row["posting_date"]), category].append(row)
     for key, rows in groups.items():
@@ -122,16 +123,17 @@ def invoice_reconciliation(source):
             yield *key, sold, charged, "matched" if abs(sold - charged) < 1 else "amount_differs"
 
 
+def moved_between(rows, opened, closed):
+    return [row for row in rows if row["warehouse_code"] and opened < (row["posting_date"] or opened) <= closed]
+
+
 def stock_roll_forward(source):
     inward, outward = (grouped(source.table(f"fact_inventory_{way}"), "company_id") for way in ("inward", "outward"))
     for company, stock in grouped(source.table("fact_inventory_balance"), "company_id").items():
         snapshots = grouped(stock, lambda row: row["snapshot_date"])
         for opened, closed in zip(sorted(snapshots), sorted(snapshots)[1:]):
-            bought, sold = (
-                [row for row in rows[company] if row["warehouse_code"] and opened < (row["posting_date"] or opened) <= closed]
-                for rows in (inward, outward)
-            )
-            parts = [(snapshots[opened], "ending"), (bought, "inward"), (sold, "outward"), (snapshots[closed], "ending")]
+            bought, sold = (moved_between(rows[company], opened, closed) for rows in (inward, outward))
+            parts = zip([snapshots[opened], bought, sold, snapshots[closed]], ["ending", "inward", "outward", "ending"])
             items = defaultdict(lambda: [0, 0, 0, 0])
             for place, (rows, kind) in enumerate(parts):
                 for row in rows:
@@ -143,10 +145,12 @@ def stock_roll_forward(source):
 
 def stock_turnover_vs_target(source):
     def by_month(name):
-        return grouped(source.table(name), lambda row: (row["company_id"], month_of(row["month"]), row["indicator_code"]))
+        rows = source.table(name)
+        return grouped(rows, lambda row: (row["company_id"], month_of(row["month"]), row["indicator_code"]))
 
     actual, plan, values = by_month("fact_income_statement"), by_month("fact_business_plan"), {}
-    for (company_id, day), rows in sorted(grouped(source.table("fact_inventory_balance"), "company_id snapshot_date").items()):
+    snapshots = grouped(source.table("fact_inventory_balance"), "company_id snapshot_date")
+    for (company_id, day), rows in sorted(snapshots.items()):
         values[company_id, month_of(day)] = total(rows, "ending_value")
     for (company_id, month), value in values.items():
         average = (value + values.get((company_id, month_of(month - timedelta(days=1))), value)) / 2
@@ -202,7 +206,8 @@ def plan_vs_actual(source):
         prefix, _, code = row["indicator_code"].partition("_")
         return row["company_id"], f"{prefix}_{'0' * (len(code) == 1)}{code}", month_of(row["month"])
 
-    plan = grouped((row for row in source.table("fact_business_plan") if row["indicator_code"].startswith("B02-DN_")), line)
+    targets = [row for row in source.table("fact_business_plan") if row["indicator_code"].startswith("B02-DN_")]
+    plan = grouped(targets, line)
     actual, so_far = grouped(source.table("fact_income_statement"), line), defaultdict(lambda: [0, 0])
     for key in sorted(plan.keys() | actual.keys()):
         planned, happened = total_if_any(plan[key], "target_amount"), total_if_any(actual[key], "current_period_amount")
@@ -226,7 +231,8 @@ def bank_exposure(source):
 
 def maturity_ladder(source):
     rows = [{**row, "remaining_value": 0} for row in source.table("fact_loan")]
-    rows += [{**row, "remaining_principal": 0} for row in source.table("fact_term_deposit") if not row["settlement_date"]]
+    open_deposits = [row for row in source.table("fact_term_deposit") if not row["settlement_date"]]
+    rows += [{**row, "remaining_principal": 0} for row in open_deposits]
     for company, due in grouped((row for row in rows if row["maturity_date"]), "company_id").items():
         running, months = 0, grouped(due, lambda row: max(month_of(row["maturity_date"]), date(2026, 7, 1)))
         for month in sorted(months):

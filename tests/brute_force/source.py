@@ -25,7 +25,8 @@ def total(rows, name):
 
 
 def date_of(row):
-    return next((row[name] for name in ("posting_date", "snapshot_date", "month", "reporting_date") if name in row), None)
+    names = ("posting_date", "snapshot_date", "month", "reporting_date")
+    return next((row[name] for name in names if name in row), None)
 
 
 @dataclass

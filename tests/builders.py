@@ -73,7 +73,8 @@ class InputFolder:
         """Register a batch, created on day ``batch_id`` unless ``day`` is given, and archive its sheets."""
         batch, created_at = {"batch_id": batch_id, "company_id": company_id, "feed": feed}, on_day(day or batch_id)
         entry = {"raw_path": f"old/{batch_id}.xlsx", "file_md5": "0" * 32, "file_date": created_at.date()}
-        self.add("batch_registry", [batch | entry | {"status": status, "created_at": created_at, "updated_at": created_at}])
+        state = {"status": status, "created_at": created_at, "updated_at": created_at}
+        self.add("batch_registry", [batch | entry | state])
         tabs = [*((f"Sheet{place}", rows) for place, rows in enumerate(sheets)), *named_sheets.items()]
         self.add(
             "sheet_rows",
@@ -96,7 +97,8 @@ def workbook(*sheets):
         texts = "".join(f'<c t="inlineStr"><is><t>{escape(text or "")}</t></is></c>' for text in cells)
         return f'<row r="{row_no}">{texts}</row>'
 
-    return workbook_from_xml({f"Sheet{n}": "".join(row_xml(*row) for row in rows.items()) for n, rows in enumerate(sheets)})
+    contents = ["".join(row_xml(*row) for row in rows.items()) for rows in sheets]
+    return workbook_from_xml({f"Sheet{place}": content for place, content in enumerate(contents)})
 
 
 def workbook_from_xml(sheets, shared_strings="", styles="", settings=""):
@@ -104,7 +106,9 @@ def workbook_from_xml(sheets, shared_strings="", styles="", settings=""):
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets):
-        items = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = [
+            f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        ]
         namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 

@@ -30,4 +30,4 @@ def assert_same_rows(frame, expected):
 
     for row, other in zip(sorted(actual, key=order), sorted(expected, key=order)):
         for place in doubles:
-            assert row[place] is None or math.isclose(row[place], other[place], rel_tol=1e-9, abs_tol=1e-9), (row, other)
+            assert math.isclose(row[place] or 0, other[place] or 0, rel_tol=1e-9, abs_tol=1e-9), (row, other)

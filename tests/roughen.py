@@ -25,7 +25,8 @@ ODD_DATES = [
 ]
 ODD_TEXTS = [
     *["Tài khoản: 1121x - Tiền", " TÀI KHOẢN:\t1_a", "Tài khoản 1111", "Tổng cộng", " TỔNG ", "Total", "A", "b", "AB"],
-    *["Tại ngày 30 tháng 2 năm 2026", "tại ngày 3  tháng 4 năm 2026", "Kỳ kế toán tháng 13 năm 2026", "tháng 2 năm 2026"],
+    *["Tại ngày 30 tháng 2 năm 2026", "tại ngày 3  tháng 4 năm 2026"],
+    *["Kỳ kế toán tháng 13 năm 2026", "tháng 2 năm 2026"],
     *["Từ ngày 1/1/2026 đến ngày 31/4/2026", "HMTD ngan han", "hmtd DÀI HẠN", " ngân hàng", "Mã", "T3", "C - Khác"],
     *["IV. Khác", "VIII. Khác", "- Khác", "KẾT QUẢ HOẠT ĐỘNG KINH DOANH", "ß😀'\\${x}", "x" * 600],
 ]

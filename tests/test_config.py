@@ -49,7 +49,8 @@ def test_transforms_may_not_look_each_other_up():
 
 def test_feeds_are_chosen_by_name_or_report_group(spark, inputs):
     config = Workspace(spark, inputs.path).config
-    assert [feed.name for feed in config.choose(["fact_loan", "goods"])] == ["dim_warehouse", "dim_product", "fact_loan"]
+    chosen = config.choose(["fact_loan", "goods"])
+    assert [feed.name for feed in chosen] == ["dim_warehouse", "dim_product", "fact_loan"]
     assert len(config.choose()) == 22
     with pytest.raises(ConfigError, match="fact_loans"):
         config.choose(["fact_loans"])

@@ -89,7 +89,8 @@ def test_model_is_as_accurate_as_the_first_two_words(spark, source, warehouse_di
     baseline = sum(by_opening.get(opening(row), overall) == row["label"] for row in held_out) / len(held_out)
 
     suggested = rows_of(counter_account_model(spark, source.folder, warehouse_dir=warehouse_dir))
-    assert Counter(row[:3] for row in suggested) == Counter((r["row_key"], r["company_id"], r["label"]) for r in split[False])
+    untrained = [(row["row_key"], row["company_id"], row["label"]) for row in split[False]]
+    assert Counter(row[:3] for row in suggested) == Counter(untrained)
     assert {row[3] for row in suggested} <= {row["label"] for row in split[True]}
     accuracy = sum(booked == predicted for _, _, booked, predicted in suggested) / len(held_out)
     assert accuracy >= baseline - 0.01
@@ -101,7 +102,8 @@ def test_model_ignores_spelling_and_the_booked_account(spark, inputs):
     lines = [(old, "Trả lương tháng 9", "334"), (old, "Thu tiền", "131"), (old, "Thu nợ", "131")]
     lines += [(new, " TRA\N{COMBINING HOOK ABOVE}\t LƯƠNG khác", "131"), (new, None, None), (None, "Mới lạ", "999")]
     names = ("posting_date", "description", "reciprocal_account")
-    inputs.add("stored_ledger", ({"row_key": n, "company_id": 1, **dict(zip(names, line))} for n, line in enumerate(lines)))
+    ledger = [{"row_key": n, "company_id": 1, **dict(zip(names, line))} for n, line in enumerate(lines)]
+    inputs.add("stored_ledger", ledger)
     expected = [(3, 1, "131", "334"), (4, 1, None, "131"), (5, 1, "999", "131")]
     assert sorted(rows_of(counter_account_model(spark, inputs.path))) == expected
     untrained = counter_account_model(spark, inputs.path, train_before=date(2020, 1, 1))

@@ -109,7 +109,12 @@ def test_one_report_type_does_not_replace_the_other(work, inputs):
     inputs.add_batch(2, "dim_report_item_b02", below_row(8, ["1. Doanh thu", "01"]))
     assert_same_rows(
         work.load(["dim_report_item_b02"]).read("dim_report_item").select("item_id", "parent_id"),
-        [("B01-DN_100", None), ("B01-DN_NODE_I_2", "B01-DN_100"), ("B01-DN_111", "B01-DN_NODE_I_2"), ("B02-DN_01", None)],
+        [
+            ("B01-DN_100", None),
+            ("B01-DN_NODE_I_2", "B01-DN_100"),
+            ("B01-DN_111", "B01-DN_NODE_I_2"),
+            ("B02-DN_01", None),
+        ],
     )
 
 
@@ -176,7 +181,8 @@ def test_a_merge_reaches_stored_years_in_which_no_batch_has_rows(spark, inputs,
 
 def test_failed_constraints_are_logged_with_their_rows(spark, source, warehouse_dir):
     outcomes = ledger.atomic_checked_load(spark, source.folder, warehouse_dir=warehouse_dir)
-    warehouse, failed = Warehouse(spark, warehouse_dir), rows_of(outcomes.where("bad_rows > 0").select("batch_id", "bad_rows"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    failed = rows_of(outcomes.where("bad_rows > 0").select("batch_id", "bad_rows"))
     assert failed
     assert_same_rows(warehouse.read("checked_accounts_payable_rejected_rows").groupBy("batch_id").count(), failed)
     logged = warehouse.read("load_results").where("error_msg RLIKE 'posting_date is null|is longer than'")
@@ -203,7 +209,8 @@ def test_a_rollback_holds_until_a_newer_batch_comes(work, inputs):
     state = work.load([feed, CASH])
     assert_same_rows(state.read(feed).select("company_id", "warehouse_code"), [(1, "old"), (3, "new")])
     assert_same_rows(state.read(CASH).select("voucher_no"), [("old",), ("undated",), ("undated",), ("later",)])
-    assert_same_rows(state.read("load_log").select("batch_id", "status"), [(1, "success"), (2, "error"), (3, "success")])
+    logged = state.read("load_log").select("batch_id", "status")
+    assert_same_rows(logged, [(1, "success"), (2, "error"), (3, "success")])
 
     roll_back(work, date(2026, 1, 10), [feed])
     inputs.add_batch(40, feed, list_sheet(feed, ["newest"]), company_id=2)

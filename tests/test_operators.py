@@ -47,7 +47,7 @@ def test_a_hot_group_is_cut_into_slices(spark):
 def test_a_range_over_centuries_is_spelled_out_only_where_there_are_rows(spark):
     days = {1: [date(2026, 3, 1), date(2026, 3, 3)], 2: [date(26, 12, 31), date(9026, 1, 1)], 3: [date(2026, 3, 3)]}
     loads = spark.createDataFrame(
-        [(1, "cash", batch_id, on_day(batch_id), True, periods, int(batch_id == 1)) for batch_id, periods in days.items()],
+        [(1, "cash", batch, on_day(batch), True, periods, int(batch == 1)) for batch, periods in days.items()],
         """company_id long, feed string, batch_id long, created_at timestamp_ntz, is_new boolean,
         periods array<date>, undated_rows long""",
     )
@@ -82,7 +82,8 @@ def test_similar_names_in_crowded_and_tiled_buckets(spark, no_broadcast, monkeyp
     monkeypatch.setattr(similarity, "NAMES_PER_TILE", 5)
     chance = random.Random(2)
     names = {"công ty tnhh một thành viên thương mại " + "".join(chance.choices("abcdeghi", k=9)) for _ in range(200)}
-    names |= {f"{min(names)} - cn {n}" for n in range(30)} | {"ab", "aaa", "aaaa", "abcdef", "abcdefg", "😀bcdef", "😀bcdef😀"}
+    names |= {f"{min(names)} - cn {n}" for n in range(30)}
+    names |= {"ab", "aaa", "aaaa", "abcdef", "abcdefg", "😀bcdef", "😀bcdef😀"}
     found = similarity.similar_pairs(spark.createDataFrame([(name,) for name in names], "name string"))
     found, true_pairs = rows_of(found), set(reports.similar_names(names))
     assert len(found) == len(set(found)) and set(found) <= true_pairs

@@ -34,7 +34,8 @@ def test_uploads_get_fresh_ids_and_paths_and_are_never_repeated(work, inputs, ru
     inputs.add_batch(5, "dim_bank", list_sheet("dim_bank"))
     inputs.add("load_log", [{"log_id": 1, "batch_id": 8}])
     # The bytes of the statement are made up and no workbook.
-    contents = {"Danh_sach_kho (2).xlsx": depots("A"), FILE: depots("B"), "B01_DN.xlsx": b"\x00\xff", "~$B01_DN.xlsx": b""}
+    contents = {"Danh_sach_kho (2).xlsx": depots("A"), FILE: depots("B")}
+    contents |= {"B01_DN.xlsx": b"\x00\xff", "~$B01_DN.xlsx": b""}
     for day, (name, content) in enumerate([*contents.items()] * 2):
         inputs.add_file(name, content, day=10 + day % 4)
     assert {row.change_kind for row in run(refresh.upload_changed_files).collect()} == {"new"}
