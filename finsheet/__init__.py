@@ -2,7 +2,7 @@
 
 from finsheet.config import Config, ConfigError, Feed, Field, Sheet
 from finsheet.plans.workspace import Workspace
-from finsheet.sources.landing import read_landing_folder
+from finsheet.sources.landing import LandingFolder
 from finsheet.sources.warehouse import Warehouse
 from finsheet.transforms import Context, transform
 
@@ -12,9 +12,9 @@ __all__ = [
     "Context",
     "Feed",
     "Field",
+    "LandingFolder",
     "Sheet",
     "Warehouse",
     "Workspace",
-    "read_landing_folder",
     "transform",
 ]

@@ -17,7 +17,7 @@ from finsheet.plans.workspace import Workspace
 from finsheet.reports.inspection import dry_run
 from finsheet.session import session_builder
 from finsheet.sources.inputs import read_yaml_config
-from finsheet.sources.landing import COMPANY_IN_PATH, read_landing_folder
+from finsheet.sources.landing import COMPANY_IN_PATH, LandingFolder
 from finsheet.streaming.runner import Pace
 
 # How a parameter of a job becomes an option, by its type annotation.
@@ -84,7 +84,7 @@ def _run(
     if config:
         settings["config"] = read_yaml_config(spark, config)
     if landing:
-        settings["landing"] = read_landing_folder(spark, landing, int(company) if company.isdigit() else company)
+        settings["landing"] = LandingFolder(landing, int(company) if company.isdigit() else company)
     if command in WORKSPACE_COMMANDS:
         return command(Workspace(spark, source, **settings), **parameters)
     return command(spark, source, **parameters, **settings)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.config import Feed
 from finsheet.functions.sql import named, with_values
 from finsheet.functions.text import norm
 from finsheet.operators.sheets import typed
-from finsheet.plans.loader import load_new_batches
 from finsheet.plans.tables import feeds_needed_for
 from finsheet.plans.workspace import Workspace
 from finsheet.transforms import Context, transform
@@ -28,8 +25,7 @@ def backfill_feed(work: Workspace, feed: Feed, archived_for: str) -> DataFrame:
     with work.warehouse.transaction() as tx:
         if lookups := [name for name in feeds_needed_for(work.config, feed.target_table) if name != feed.name]:
             work.load_within(tx, lookups)
-        history = work.archive(tx).read_as(feed.name, archived_for)
-        load_new_batches(tx, replace(history, batches=history.not_failed([feed])), [feed])
+        work.load_within(tx, [feed.name], work.archive(tx).read_as(feed.name, archived_for))
         return tx.read(feed.target_table)
 
 

@@ -11,8 +11,8 @@ from finsheet.config import Field
 from finsheet.functions.sql import named
 from finsheet.functions.text import norm
 from finsheet.operators.ordered import before_each_row
+from finsheet.plans.placement import LOAD_ORDER
 from finsheet.plans.workspace import Workspace
-from finsheet.plans.writer import LOAD_ORDER
 from finsheet.sources.partitions import COMPANY_GROUP
 
 CUSTOMER_FEED = "dim_partner_khach_hang"

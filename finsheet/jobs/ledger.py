@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.config import Feed
 from finsheet.functions.sql import literal, named
+from finsheet.plans.placement import import_table
 from finsheet.plans.results import LOAD_RESULTS
 from finsheet.plans.tables import target_tables
 from finsheet.plans.workspace import Workspace
-from finsheet.plans.writer import import_table
 from finsheet.session import union_all
 from finsheet.sources.warehouse import Transaction
 

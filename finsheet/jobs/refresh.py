@@ -138,7 +138,7 @@ def decode_workbooks(spark: SparkSession, source_dir: str, **settings) -> DataFr
     """Read every version of every landing file into the table ``decoded_rows``, with all cells as text.
 
     Files that are no readable workbook go to ``unreadable_files`` with the reason. To read a nested folder of
-    files, pass ``landing=read_landing_folder(...)``.
+    files, pass ``landing=LandingFolder(path)``.
     """
     work = Workspace(spark, source_dir, **settings)
     files = work.landing.where(f"NOT {IS_IGNORED}").dropDuplicates(VERSION)

@@ -1,8 +1,7 @@
 """Load the star schema from the archive, whole or table by table.
 
-Every job validates its batches, applies those that its table hasn't seen, and returns the business columns of
-the written table. What became of each batch is in the table ``load_results``. Running a job again on the same
-warehouse changes nothing.
+A table's job validates its batches, applies those that the table hasn't seen, and returns the business columns
+of the written table; running it again changes nothing. What became of each batch is in ``load_results``.
 """
 
 from __future__ import annotations
@@ -10,18 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.functions.sql import literal, named
+from finsheet.plans.loader import forget_loads
 from finsheet.plans.tables import feeds_needed_for, target_tables
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 
 
 def rebuild_warehouse(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
-    """Load all tables in one commit, and count per company what each written table holds."""
+    """Build all tables afresh from the archive, and count per company what each written table holds.
+
+    They take the place of the old ones in one commit. Rollbacks are undone, and rows of purged batches are gone.
+    """
     work = Workspace(spark, source_dir, **settings)
-    state = work.load()
+    tables = target_tables(work.config)
+    with work.warehouse.transaction() as tx:
+        forget_loads(tx, list(tables.values()))
+        work.load_within(tx)
+    state = work.warehouse.snapshot()
     origins = union_all(
-        state.read(name).selectExpr("company_id", f"{literal(name)} AS target_table", "batch_id")
-        for name in target_tables(work.config)
+        state.read(name).selectExpr("company_id", f"{literal(name)} AS target_table", "batch_id") for name in tables
     )
     totals = named(
         row_count="sum(count)", batch_count="count(*)", last_batch_id="max(struct(created_at, batch_id)).batch_id"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from finsheet.functions.sql import named
+from finsheet.session import union_all
 
 OWNER = ["company_id", "feed"]
 WHOLE_TABLE = "DATE'1970-01-01'"
@@ -27,15 +28,16 @@ def period_of(load_mode: str, date_column: str | None) -> str:
     return periods.get(load_mode, "date(NULL)")
 
 
-def period_owners(loads: DataFrame, load_mode: str, occupied_years: DataFrame | None = None) -> DataFrame:
+def period_owners(loads: DataFrame, by_range: bool, occupied_years: DataFrame | None = None) -> DataFrame:
     """The last claim on each period: company_id, feed, period, batch_id and is_new.
 
     ``loads`` has one row per batch: company_id, feed, batch_id, created_at, is_new, its distinct ``periods``
-    and ``undated_rows``. Undated rows are a null period that only their own batch claims. ``occupied_years``
-    (company_id, feed, year) names years with stored rows that came from none of these batches.
+    and ``undated_rows``. A batch claims those periods or, ``by_range``, all days from the first to the last.
+    Undated rows are a null period that only their own batch claims. ``occupied_years`` (company_id, feed, year)
+    names years with stored rows that came from none of these batches.
     """
     loads = loads.selectExpr(*OWNER, "periods", "undated_rows", "struct(created_at, batch_id, is_new) AS claim")
-    if load_mode == "range":
+    if by_range:
         claims = _claimed_days(loads, occupied_years)
     else:
         claims = _explode_claims(loads, "periods", "period").drop("periods")
@@ -78,7 +80,7 @@ def _claimed_days(loads: DataFrame, occupied_years: DataFrame | None) -> DataFra
         "year IS NULL OR exists(periods, day -> year(day) = year) AS has_rows",
     )
     if occupied_years is not None:
-        ranges = ranges.unionByName(occupied_years.selectExpr("*", "true AS has_rows"), allowMissingColumns=True)
+        ranges = union_all([ranges, occupied_years.selectExpr(*OWNER, "year", "true AS has_rows")])
     year = [*OWNER, "year", "only_for"]
     return (
         ranges.groupBy(*year, "first_day", "last_day")

@@ -139,14 +139,17 @@ def field_text(feeds: Sequence[Feed], target_column: str) -> str:
     return cell(by_feed(feeds, position))
 
 
-def record_cells(body: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """``body_rows`` in long form: each record and field, with ``field_no`` counting the fields of all feeds."""
-    before = feed_setting(feeds, lambda feed: str(sum(len(each.fields) for each in feeds[: feeds.index(feed)])))
-    return (
-        body.where(f"exists(positions, place -> {cell('place')} IS NOT NULL)")
-        .selectExpr(*ORIGIN, "cells", f"{before} AS fields_before", "positions")
-        .selectExpr("*", "posexplode(positions) AS (nth, place)")
-        .selectExpr(*ORIGIN, "fields_before + nth AS field_no", f"{cell('place')} AS text")
+def record_texts(body: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The records among ``body_rows`` of several feeds, with their fields as the array ``texts``.
+
+    ``first_field`` is the place of the feed's first field among the fields of all these feeds.
+    """
+    first = feed_setting(feeds, lambda feed: str(sum(len(each.fields) for each in feeds[: feeds.index(feed)])))
+    texts = f"transform(positions, place -> {cell('place')})"
+    # As a generator, the test for a record is not pushed down to compute the texts a second time.
+    if_record = f"explode(filter(array({texts}), texts -> exists(texts, text -> text IS NOT NULL)))"
+    return body.selectExpr(*ORIGIN, f"{first} AS first_field", "cells", "positions").selectExpr(
+        *ORIGIN, "first_field", f"{if_record} AS texts"
     )
 
 

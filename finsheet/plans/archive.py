@@ -15,13 +15,15 @@ from finsheet.operators.periods import is_kept, kept_periods, period_owners
 from finsheet.operators.sheets import ORIGIN, body_rows, is_record, typed, with_fields
 from finsheet.operators.validation import valid_batches
 from finsheet.plans.tables import Table, target_tables
-from finsheet.session import union_all
+from finsheet.session import Stage, materialize, union_all
 from finsheet.transforms import Context, transform_of
 from finsheet.transforms.registry import WARNING, TableLookup
 
 LINE = "_line"
 SHEET_LINES = "_sheet_lines"
 
+MAX_SEPARATE_SCANS = 3
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -40,6 +42,13 @@ class Archive:
         """The archive cut down to these batches, before any of their rows is shuffled."""
         return replace(self, batches=batches, sheet_rows=self.sheet_rows.join(batches, "batch_id", "left_semi"))
 
+    def sorted_by_feed(self, feeds: Sequence[Feed], stage: Stage = materialize) -> Archive:
+        """Each feed scans the sheet rows once. For many feeds, one pass first gives each a folder of its own."""
+        if self.is_stored_by_feed or len(feeds) <= MAX_SEPARATE_SCANS:
+            return self
+        rows = self.sheet_rows.where(is_in("feed", [feed.name for feed in feeds]))
+        return replace(self, sheet_rows=stage(rows, partition_by="feed"), is_stored_by_feed=True)
+
     def read_as(self, feed: str, archived_for: str) -> Archive:
         """The workbooks that were archived for one feed, offered to another feed that reads the same files."""
 
@@ -111,7 +120,12 @@ class Archive:
             is_new="true",
         )
         loads = rows.groupBy("batch_id").agg(*summary).where("size(periods) > 0 AND bad_rows = 0")
-        kept = kept_periods(period_owners(loads.join(self.admitted(table.feeds), "batch_id"), table.load_mode))
+        owners = period_owners(loads.join(self.admitted(table.feeds), "batch_id"), by_range=table.load_mode == "range")
+        if table.load_mode == "replace":
+            kept = owners.selectExpr("batch_id", "company_id", "array(period) AS kept")
+        else:
+            kept = kept_periods(owners)
+        # With company_id taken from the registry, both passes need the same columns and share one shuffle.
         loaded = rows.drop("company_id").join(kept, "batch_id").where(is_kept(table.period))
         loaded = loaded.select(*ORIGIN, *table.columns)
         if not table.link:

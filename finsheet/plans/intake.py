@@ -29,7 +29,7 @@ from finsheet.plans.uploads import (
 )
 from finsheet.plans.workspace import Workspace
 from finsheet.session import concurrently, union_all
-from finsheet.sources.landing import FILE_NAME, VERSION
+from finsheet.sources.landing import FILE_NAME, VERSION, with_bytes
 from finsheet.sources.partitions import BATCH_GROUP, FEED_AND_UPLOAD_MONTH
 from finsheet.sources.warehouse import Transaction, partition_labels
 
@@ -100,8 +100,7 @@ def upload(
             f"{literal(created_at)} AS updated_at",
         )
     )
-    contents = landing.select(*VERSION, "file_bytes").join(batches, VERSION, "left_semi").dropDuplicates(VERSION)
-    archived = batches.drop("status", "updated_at").join(contents, VERSION)
+    archived = with_bytes(batches.drop("status", "updated_at"), landing)
     registered = batches.select(*registry.columns)
     if "batch_registry" not in tx:
         registered = registry.unionByName(registered)
@@ -122,7 +121,7 @@ def load_uploads(tx: Transaction, work: Workspace, feeds: Sequence[Feed], only:
     """Load and record the open batches that this warehouse archived itself, or ``only`` these of them."""
     decode_uploads(tx)
     if only is None:
-        only = tx.stage(_open_batches(tx, work, feeds).where(f"batch_id >= {tx.marks[FIRST_BATCH_ID]}"))
+        only = _open_batches(tx, work, feeds).where(f"batch_id >= {tx.marks[FIRST_BATCH_ID]}")
     decoded = tx.read(ARCHIVED_ROWS, partition_labels(only, FEED_AND_UPLOAD_MONTH))
     archive = Archive(work.config, with_read_errors(only, decoded), readable(decoded), is_stored_by_feed=True)
     return _load_and_record(tx, work, archive, feeds)

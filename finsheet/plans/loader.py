@@ -1,7 +1,7 @@
 """Load any number of batches into their tables inside one transaction.
 
 1. Check the sheets of all batches, and stage the typed rows of each table.
-2. Give each batch its verdict, for all tables in one pass.
+2. Give each batch its verdict, its periods and its keys, for all tables in one pass.
 3. Write each table once, with the net effect of its good batches, rewriting only the partitions they reach.
 4. Link the tables that depend on what changed.
 """
@@ -17,15 +17,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from finsheet.config import Feed
-from finsheet.functions.sql import literal, named
+from finsheet.functions.sql import is_in, literal, named
 from finsheet.operators.constraints import BROKEN, KEYLESS, constraints
-from finsheet.operators.ordered import sliced
 from finsheet.operators.sheets import ORIGIN, feed_setting
 from finsheet.operators.validation import check_batches
-from finsheet.plans.archive import Archive
+from finsheet.plans.archive import MAX_SEPARATE_SCANS, Archive
+from finsheet.plans.placement import KEYS_USED, key_mark, place_batches, sliced_for_keys
 from finsheet.plans.results import LOAD_RESULTS, batch_results, row_outline
 from finsheet.plans.tables import Table, lookups_first
-from finsheet.plans.writer import KEYS_USED, LOAD_ORDER, TableLoad, link_table
+from finsheet.plans.writer import link_table, write_table
 from finsheet.session import concurrently, no_rows, union_all
 from finsheet.sources.partitions import COMPANY_GROUP, month_label
 from finsheet.sources.warehouse import Transaction, partition_labels
@@ -34,9 +34,6 @@ log = logging.getLogger(__name__)
 
 REJECTED_ROWS = "rejected_rows"
 
-# Each feed scans the archive once. For more feeds than this, one pass first sorts their rows by feed.
-MAX_SEPARATE_SCANS = 3
-
 
 def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -> DataFrame:
     """Apply the archive's batches of these feeds that their table hasn't seen. Returns every batch's result."""
@@ -56,12 +53,11 @@ def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -
 
 def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clear: bool = False) -> DataFrame:
     """Apply all the archive's batches of these feeds and return their rows of ``load_results``."""
-    for name in {feed.target_table for feed in feeds}:
-        tx.declare(name, archive.tables[name].schema())
     if len(feeds) > MAX_SEPARATE_SCANS:
-        archive, feeds = _sorted_by_feed(tx, archive, feeds)
-    else:
-        archive = archive.only(archive.batches)
+        archive = replace(archive, batches=tx.stage(archive.batches))
+        with_batches = partition_labels(archive.batches, "feed")
+        feeds = [feed for feed in feeds if feed.name in with_batches] or feeds[:1]
+    archive = archive.only(archive.batches).sorted_by_feed(feeds, tx.stage)
     results = []
     for tables in lookups_first(archive.tables[feed.target_table] for feed in feeds):
         their_feeds = [feed for table in tables for feed in table.feeds if feed in feeds]
@@ -69,13 +65,15 @@ def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clea
     return union_all(results)
 
 
-def _sorted_by_feed(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -> tuple[Archive, Sequence[Feed]]:
-    """The batches' rows in one folder per feed, and the feeds that have any batch."""
-    archive = archive.only(tx.stage(archive.batches))
-    present = partition_labels(archive.batches, "feed")
-    if not archive.is_stored_by_feed:
-        archive = replace(archive, sheet_rows=tx.stage(archive.sheet_rows, partition_by="feed"))
-    return archive, [feed for feed in feeds if feed.name in present] or feeds[:1]
+def forget_loads(tx: Transaction, tables: Sequence[Table]) -> None:
+    """Make it as if no batch had ever been loaded into these tables."""
+    for table in tables:
+        tx.drop(table.name)
+        tx.drop(table.loaded_name)
+        tx.marks.pop(key_mark(table), None)
+    if LOAD_RESULTS in tx:
+        is_theirs = is_in("target_table", [table.name for table in tables])
+        tx.overwrite(LOAD_RESULTS, tx.read(LOAD_RESULTS).where(f"NOT {is_theirs}"))
 
 
 def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds: list[Feed], clear: bool) -> DataFrame:
@@ -91,21 +89,25 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
     checked, *staged = concurrently(tx.spark, [stage_checks, *(partial(stage_rows, table) for table in tables)])
     earlier = tx.read(LOAD_RESULTS) if LOAD_RESULTS in tx else None
     results = batch_results(checked, union_all(map(row_outline, staged, tables)), feeds, clear)
-    key_order = [] if all(table.restarts_key for table in tables) else ["target_table", *LOAD_ORDER]
-    results = tx.write(LOAD_RESULTS, sliced(results.selectExpr("*", f"{literal(tx.now)} AS loaded_at"), key_order))
+    results = results.selectExpr("*", f"{literal(tx.now)} AS loaded_at")
+    results = tx.write(LOAD_RESULTS, sliced_for_keys(results, tables))
+    totals, placed = concurrently(
+        tx.spark, [partial(_totals, results), lambda: tx.stage(place_batches(tx, tables, results, earlier))]
+    )
 
-    totals = _totals(results)
-    loads, writes = [], []
+    writes, changed = [], {}
     for table, rows in zip(tables, staged):
         own = [total for total in totals if total.target_table == table.name]
+        if not own:
+            continue
         _log_totals(table, own)
+        tx.declare(table.name, table.schema())
         if reach := [total for total in own if total.changes]:
-            loads.append(TableLoad(table, rows, results, earlier, reach))
+            changed[table.name] = {total.company_group for total in reach}
+            writes.append(partial(write_table, tx, table, rows, placed, reach))
         if any(constraints(feed) for feed in table.feeds):
             writes.append(partial(_write_rejected_rows, tx, table, rows))
-    concurrently(tx.spark, [*(partial(load.write, tx) for load in loads), *writes])
-
-    changed = {load.table.name: {total.company_group for total in load.reach} for load in loads}
+    concurrently(tx.spark, writes)
     linked = [table for table in archive.tables.values() if table.link]
     concurrently(tx.spark, [partial(link_table, tx, archive, table, changed) for table in linked])
     return results
@@ -137,7 +139,7 @@ def _log_totals(table: Table, totals: list[Row]) -> None:
                 counts[name.replace("_", " ")] += total[name]
     counts = +counts
     level = logging.INFO if set(counts) <= {"batches", "rows loaded"} else logging.WARNING
-    summary = ", ".join(f"{count} {what}" for what, count in sorted(counts.items())) or "nothing to load"
+    summary = ", ".join(f"{count} {what}" for what, count in sorted(counts.items()))
     log.log(level, "%s: %s (details in %s)", table.name, summary, LOAD_RESULTS)
 
 

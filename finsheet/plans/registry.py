@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from finsheet.config import Feed, Sheet
 from finsheet.functions.sql import literal
-from finsheet.operators.ordered import accumulate
+from finsheet.operators.ordered import before_each_row
 from finsheet.operators.sheets import by_feed
 from finsheet.plans.workspace import Workspace
 from finsheet.session import concurrently
@@ -66,13 +66,14 @@ def append_to_log(tx: Transaction, work: Workspace, results: DataFrame) -> None:
     """One ``load_log`` entry per batch and sheet, numbered on from the last entry."""
     if _LAST_LOG_ID not in tx.marks:
         tx.marks[_LAST_LOG_ID] = work.starting_state("load_log").selectExpr("coalesce(max(log_id), 0)").first()[0]
-    entries = per_sheet(results, work.config.feeds).drop("sheets", "periods")
-    numbered = accumulate(entries, [], ["batch_id", "sheet_label"], entries_before=("sum", "1"))
+    copied = ["batch_id", "company_id", "feed", "sheet_label", "target_table"]
+    entries = per_sheet(results, work.config.feeds).select(*copied, "rows_loaded", "outcome", "error_msg")
+    numbered = before_each_row(entries, [], ["batch_id", "sheet_label"], tx.stage, entries_before=("sum", "1"))
     written = tx.write(
         "load_log",
         numbered.selectExpr(
             f"{tx.marks[_LAST_LOG_ID]} + entries_before + 1 AS log_id",
-            *["batch_id", "company_id", "feed", "sheet_label", "target_table"],
+            *copied,
             "try_cast(rows_loaded AS int) AS rows_loaded",
             "outcome AS status",
             "error_msg",

@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 from finsheet.config import Config, Feed
 from finsheet.plans.archive import Archive
 from finsheet.plans.loader import load_new_batches
+from finsheet.plans.tables import feeds_needed_for
 from finsheet.plans.uploads import ARCHIVED_FILES, uploaded_sheet_rows
 from finsheet.session import concurrently, no_rows
 from finsheet.sources.files import Folder
-from finsheet.sources.inputs import SCHEMAS, read_config, read_input
+from finsheet.sources.inputs import SCHEMAS, read_config, read_input, stream_input
+from finsheet.sources.landing import LandingFolder
 from finsheet.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
@@ -25,7 +27,7 @@ class Workspace:
     - ``warehouse_dir``: where tables are written. Without it, each run gets a new folder in the shared folder.
       With it, a job goes on from what is stored there, and reports read the loaded tables.
     - ``config``: takes the place of the configuration tables in ``source_dir``.
-    - ``landing``: takes the place of the table ``landing_files``, see ``sources.landing.read_landing_folder``.
+    - ``landing``: a folder of workbooks that takes the place of the table ``landing_files``.
 
     The input folder is only read. Its registry, statuses, log and sheet rows are the state that the warehouse
     starts from.
@@ -37,11 +39,12 @@ class Workspace:
         source_dir: str,
         warehouse_dir: str | None = None,
         config: Config | None = None,
-        landing: DataFrame | None = None,
+        landing: LandingFolder | None = None,
     ):
         self.spark = spark
         self.source_dir = str(source_dir).rstrip("/")
         self.warehouse = Warehouse(spark, warehouse_dir)
+        self._source = Folder(spark, self.source_dir)
         self._config = config
         self._landing = landing
 
@@ -51,7 +54,7 @@ class Workspace:
 
     @cached_property
     def landing(self) -> DataFrame:
-        return self.input("landing_files") if self._landing is None else self._landing
+        return self._landing.read(self.spark.read) if self._landing else self.input("landing_files")
 
     def with_feed(self, feed: Feed) -> Workspace:
         """The same input and warehouse, with one feed added to the configuration or changed in it."""
@@ -60,10 +63,14 @@ class Workspace:
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.source_dir, name)
 
+    def stream(self, name: str, **options) -> DataFrame:
+        if name == "landing_files" and self._landing:
+            return self._landing.read(self.spark.readStream.options(**options))
+        return stream_input(self.spark, self.source_dir, name, **options)
+
     def starting_state(self, name: str) -> DataFrame:
         """A control table of the input folder; a new installation has none, which reads as no rows."""
-        folder = Folder(self.spark, self.source_dir)
-        is_absent = folder.exists(".") and not folder.exists(f"{name}.parquet")
+        is_absent = self._source.exists(".") and not self._source.exists(f"{name}.parquet")
         return no_rows(self.spark, StructType.fromDDL(SCHEMAS[name])) if is_absent else self.input(name)
 
     def control(self, name: str, state: Snapshot | None = None) -> DataFrame:
@@ -81,7 +88,8 @@ class Workspace:
 
     def archive(self, state: Snapshot | None = None) -> Archive:
         state = state or self.warehouse.snapshot()
-        return Archive(self.config, self.control("batch_registry", state), self.sheet_rows(state))
+        is_stored_by_feed = self._source.has_match("sheet_rows.parquet/feed=*")
+        return Archive(self.config, self.control("batch_registry", state), self.sheet_rows(state), is_stored_by_feed)
 
     def star(self) -> Star:
         state = self.warehouse.snapshot()
@@ -93,9 +101,11 @@ class Workspace:
             self.load_within(tx, feeds)
         return self.warehouse.snapshot()
 
-    def load_within(self, tx: Transaction, feeds: Iterable[str] | None = None) -> None:
-        """``load`` as one step of a larger transaction."""
-        chosen, archive = self.config.choose(feeds), self.archive(tx)
+    def load_within(self, tx: Transaction, feeds: Iterable[str] | None = None, archive: Archive | None = None) -> None:
+        """``load`` as one step of a larger transaction, from this workspace's archive unless another is given."""
+        chosen, archive = self.config.choose(feeds), archive or self.archive(tx)
+        for name in {feed.target_table for feed in chosen}:
+            tx.declare(name, archive.tables[name].schema())
         load_new_batches(tx, replace(archive, batches=archive.not_failed(chosen)), chosen)
 
 
@@ -110,5 +120,8 @@ class Star:
         return self.state.read(name) if name in self.state else self.archive.table(name)
 
     def tables(self, *names: str) -> list[DataFrame]:
-        """Several tables, whose files are listed and plans analysed side by side."""
-        return concurrently(self.state.spark, [partial(self.table, name) for name in names])
+        """Several tables. Those that are derived share a pass over the archive, and all are planned side by side."""
+        config = self.archive.config
+        feeds = {feed for name in names if name not in self.state for feed in feeds_needed_for(config, name)}
+        star = replace(self, archive=self.archive.sorted_by_feed([config.feed(feed) for feed in sorted(feeds)]))
+        return concurrently(self.state.spark, [partial(star.table, name) for name in names])

@@ -1,123 +1,82 @@
-"""Write the net effect of many batches on one table: surrogate keys, lineage and the table's load mode."""
+"""Write the net effect of many batches on one table, rewriting only the partitions that they reach."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from finsheet.functions.sql import literal
 from finsheet.operators.constraints import KEYLESS, last_write_per_key
-from finsheet.operators.ordered import accumulate
-from finsheet.operators.periods import OWNER, is_kept, kept_periods, period_owners
+from finsheet.operators.periods import OWNER, is_kept
 from finsheet.plans.archive import LINE, Archive
+from finsheet.plans.placement import key_mark
 from finsheet.plans.tables import Table
-from finsheet.session import no_rows, union_all
+from finsheet.session import concurrently, no_rows, union_all
 from finsheet.sources.warehouse import Transaction
 from finsheet.transforms.registry import WARNING
 
 log = logging.getLogger(__name__)
 
-LOAD_ORDER = ["created_at", "batch_id"]
-KEYS_USED = "aggregate(sheets, 0L, (used, sheet) -> used + sheet.lines)"
 LOGGED_WARNINGS = 20
 
 
-@dataclass(frozen=True)
-class TableLoad:
-    """A table's staged ``rows``, the ``results`` of this load and of ``earlier`` ones, and the load's totals
-    per company group that it changes (``reach``)."""
-
-    table: Table
-    rows: DataFrame
-    results: DataFrame
-    earlier: DataFrame | None
-    reach: list[Row]
-
-    def write(self, tx: Transaction) -> None:
-        table = self.table
-        accepted = self._accepted_with_keys(tx)
-        if table.load_mode == "append":
-            tx.save(table.loaded_name, self._incoming(tx, accepted, "true"), table.partition, sort_by=["row_key"])
-        elif table.load_mode == "upsert":
-            key = ["company_id", *table.upsert_key]
-            touched = self._touched_partitions(tx)
-            writes = [self._incoming(tx, accepted, f"NOT {KEYLESS}"), *self._stored(tx, touched)]
-            tx.save(table.loaded_name, last_write_per_key(union_all(writes), key), table.partition, touched)
-        else:
-            self._replace_periods(tx, accepted)
-
-    def _own(self, results: DataFrame) -> DataFrame:
-        return results.where(f"target_table = {literal(self.table.name)}")
-
-    def _accepted_with_keys(self, tx: Transaction) -> DataFrame:
-        """Keys run on in load order, so a batch needs only the number of rows before it: a sum over batches."""
-        accepted = self._own(self.results).where("outcome = 'success'")
-        if self.table.restarts_key:
-            return accepted.selectExpr("*", "0L AS last_key")
-        last_key = tx.marks.get(key_mark(self.table), 0)
-        tx.marks[key_mark(self.table)] = last_key + sum(total.keys_used for total in self.reach)
-        counted = accumulate(accepted, ["target_table"], LOAD_ORDER, rows_before=("sum", KEYS_USED))
-        return counted.selectExpr("*", f"{last_key} + rows_before AS last_key")
-
-    def _incoming(self, tx: Transaction, batches: DataFrame, keep: str) -> DataFrame:
-        """The staged rows of these batches as they are stored. ``keep`` may use the batch's columns as _batch."""
-        sheets_before = "aggregate(_batch.sheets, 0L, (n, s) -> n + if(s.sheet_idx < sheet_idx, s.lines, 0))"
-        stamps = {
-            "row_key": f"_batch.last_key + if(sheet_idx = 0, 0, {sheets_before}) + {LINE}",
-            "source_file": "_batch.source_file",
-            "loaded_at": literal(tx.now),
-            "written_at": "_batch.created_at",
-            "first_written_at": "_batch.created_at",
-            "first_batch_id": "batch_id",
-            "write_count": "1L",
-        }
-        stored = [f"{stamps.get(name, f'`{name}`')} AS `{name}`" for name in self.table.stored_columns(linked=False)]
-        per_batch = batches.selectExpr("batch_id", "struct(*) AS _batch")
-        return self.rows.join(per_batch, "batch_id").where(keep).selectExpr(*stored)
-
-    def _replace_periods(self, tx: Transaction, accepted: DataFrame) -> None:
-        table = self.table
-        touched = self._touched_partitions(tx)
-        stored = self._stored(tx, touched)
-        years = [rows.selectExpr(*OWNER, f"year({table.period}) AS year") for rows in stored]
-        won = period_owners(self._claims(), table.load_mode, *years).where("is_new")
-        if stored:
-            won = tx.stage(won)
-        keeping = accepted.join(kept_periods(won).drop("company_id"), "batch_id")
-        replaced = won.selectExpr(*OWNER, "period AS _period")
-        surviving = [
-            rows.selectExpr("*", f"{table.period} AS _period").join(replaced, replaced.columns, "left_anti")
-            for rows in stored
-        ]
-        rows = union_all([self._incoming(tx, keeping, is_kept(table.period, "_batch.kept")), *surviving])
-        tx.save(table.loaded_name, rows.drop("_period"), table.partition, touched, sort_by=["company_id", "row_key"])
-
-    def _claims(self) -> DataFrame:
-        """This load's batches with the earlier ones of the same companies, which may come later in load order."""
-        new = self._own(self.results).selectExpr("*", "true AS is_new")
-        if self.earlier is not None:
-            rivals = self._own(self.earlier).join(new.select(*OWNER).distinct(), OWNER, "left_semi")
-            new = new.unionByName(rivals.selectExpr("*", "false AS is_new"))
-        return new.where("size(periods) > 0")
-
-    def _stored(self, tx: Transaction, partitions: list[str]) -> list[DataFrame]:
-        return [tx.read(self.table.loaded_name, partitions)] if partitions else []
-
-    def _touched_partitions(self, tx: Transaction) -> list[str]:
-        def is_reached(label: str, total: Row) -> bool:
-            group, _, month = label.partition("-")
-            by_month = month and self.table.date_column
-            return group == total.company_group and (not by_month or total.first_month <= month <= total.last_month)
-
-        labels = tx.partitions(self.table.loaded_name)
-        return [label for label in labels if any(is_reached(label, total) for total in self.reach)]
-
-
-def key_mark(table: Table) -> str:
-    return f"row_key:{table.name}"
+def write_table(tx: Transaction, table: Table, rows: DataFrame, placed: DataFrame, reach: list[Row]) -> None:
+    """Write the staged ``rows`` of the ``placed`` batches. ``reach`` has the load's totals per company group."""
+    batches = placed.where(f"target_table = {literal(table.name)}")
+    touched = [label for label in tx.partitions(table.loaded_name) if _is_reached(table, label, reach)]
+    written = _as_stored(table, rows, batches, tx.now)
+    if touched:
+        replaced = batches.selectExpr(*OWNER, "explode(kept) AS _period")
+        stored = tx.read(table.loaded_name, touched).selectExpr("*", f"{table.period} AS _period")
+        written = union_all([written, stored.join(replaced, replaced.columns, "left_anti").drop("_period")])
+    if table.load_mode == "upsert":
+        written = last_write_per_key(written, ["company_id", *table.upsert_key])
+    tx.save(table.loaded_name, written, table.partition, replacing=touched, sort_by=["company_id", "row_key"])
+    tx.marks[key_mark(table)] = tx.marks.get(key_mark(table), 0) + sum(total.keys_used for total in reach)
+
+
+def _is_reached(table: Table, label: str, reach: list[Row]) -> bool:
+    """Whether the load may remove rows from the partition with this label."""
+    group, _, month = label.partition("-")
+    totals = [total for total in reach if total.company_group == group]
+    if table.load_mode == "append":
+        return False
+    if month and table.date_column:
+        return any(total.first_month <= month <= total.last_month for total in totals)
+    return bool(totals)
+
+
+def _as_stored(table: Table, rows: DataFrame, batches: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The rows that the good batches keep, with surrogate key and lineage."""
+    on_earlier_sheets = "aggregate(sheets, 0L, (n, s) -> n + if(s.sheet_idx < sheet.sheet_idx, s.lines, 0))"
+    sheets = (
+        batches.where("outcome = 'success'")
+        .selectExpr("*", "explode(sheets) AS sheet")
+        .selectExpr(
+            "batch_id",
+            "sheet.sheet_idx",
+            f"last_key + {on_earlier_sheets} AS _last_key",
+            *[f"{name} AS _{name}" for name in ("source_file", "created_at", "kept")],
+        )
+    )
+    stamps = {
+        "row_key": f"_last_key + {LINE}",
+        "source_file": "_source_file",
+        "loaded_at": literal(loaded_at),
+        "written_at": "_created_at",
+        "first_written_at": "_created_at",
+        "first_batch_id": "batch_id",
+        "write_count": "1L",
+    }
+    return (
+        rows.join(sheets, ["batch_id", "sheet_idx"])
+        .where(f"{is_kept(table.period, '_kept')} AND NOT {KEYLESS}")
+        .selectExpr(*[f"{stamps.get(name, f'`{name}`')} AS `{name}`" for name in table.stored_columns(linked=False)])
+    )
 
 
 def link_table(tx: Transaction, archive: Archive, table: Table, changed: Mapping[str, set[str]]) -> None:
@@ -133,19 +92,11 @@ def link_table(tx: Transaction, archive: Archive, table: Table, changed: Mapping
         return tx.read(name, in_groups(name)) if name in tx else no_rows(tx.spark, archive.tables[name].schema())
 
     linked = table.link.apply(lookup(table.loaded_name), lookup, archive.config)
+    save = partial(tx.save, table.name, linked.select(*table.stored_columns()), table.partition, in_groups(table.name))
+    concurrently(tx.spark, [save, partial(_log_warnings, table, linked)])
+
+
+def _log_warnings(table: Table, linked: DataFrame) -> None:
     if WARNING in linked.columns:
-        linked = tx.stage(linked)
         for text, count in linked.where(f"{WARNING} IS NOT NULL").groupBy(WARNING).count().take(LOGGED_WARNINGS):
             log.warning("%s: %s (%d rows)", table.name, text, count)
-    tx.save(table.name, linked.select(*table.stored_columns()), table.partition, in_groups(table.name))
-
-
-def import_table(tx: Transaction, table: Table, rows: DataFrame) -> None:
-    """Start a table from rows that were stored elsewhere, with their ``row_key``, unless it exists already.
-
-    They count as rows of the table's first feed that are older than any batch.
-    """
-    if table.name not in tx:
-        imported = rows.selectExpr("*", f"{literal(table.feeds[0].name)} AS feed")
-        tx.save(table.name, imported, table.partition, sort_by=["company_id", "row_key"])
-        tx.marks[key_mark(table)] = rows.selectExpr("coalesce(max(row_key), 0)").first()[0]

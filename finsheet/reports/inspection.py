@@ -18,7 +18,7 @@ from finsheet.plans.archive import LINE, Archive
 from finsheet.plans.uploads import readable, with_read_errors
 from finsheet.plans.workspace import Workspace
 from finsheet.session import materialize, new_folder
-from finsheet.sources.landing import IS_IGNORED, VERSION, matching_feeds, per_feed
+from finsheet.sources.landing import IS_IGNORED, VERSION, matching_feeds, newest_versions, per_feed, with_bytes
 from finsheet.sources.workbooks import decode
 
 log = logging.getLogger(__name__)
@@ -108,11 +108,9 @@ def validate_landing_files(spark: SparkSession, source_dir: str, **settings) ->
 
 def _landing_as_archive(work: Workspace, feeds: Iterable[str] | None = None) -> Archive:
     """The newest landing files as if they were batches. They are decoded into the scratch folder only."""
-    newest = work.landing.groupBy("file_path").agg(*named(modified_at="max(modified_at)"))
-    files = work.landing.join(newest, VERSION, "left_semi").dropDuplicates(VERSION)
-    files = per_feed(files, work.config.choose(feeds)).selectExpr("*", "monotonically_increasing_id() AS batch_id")
-    files = materialize(files)
-    decoded = materialize(decode(files.select("batch_id", *OWNER, "file_bytes")))
+    files = per_feed(newest_versions(work.landing), work.config.choose(feeds))
+    files = materialize(files.selectExpr("*", "monotonically_increasing_id() AS batch_id"))
+    decoded = materialize(decode(with_bytes(files, work.landing).select("batch_id", *OWNER, "file_bytes")))
     batches = files.selectExpr("batch_id", *OWNER, "file_path", "modified_at created_at", "date(modified_at) file_date")
     return Archive(work.config, with_read_errors(batches, decoded), readable(decoded))
 

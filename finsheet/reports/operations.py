@@ -47,6 +47,7 @@ def load_period_audit(spark: SparkSession, source_dir: str, **settings) -> DataF
     """
     archive = Workspace(spark, source_dir, **settings).archive()
     feeds = [feed for feed in archive.config.feeds if feed.load_mode == "range"]
+    archive = archive.sorted_by_feed(feeds)
     per_batch = named(
         min_date="min(day)",
         max_date="max(day)",

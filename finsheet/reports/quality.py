@@ -13,7 +13,7 @@ from finsheet.functions.sketches import distinct_estimate, distinct_sketch
 from finsheet.functions.sql import case, is_in, literal_array, literal_map, named
 from finsheet.functions.text import norm
 from finsheet.operators.periods import OWNER
-from finsheet.operators.sheets import field_text, record_cells
+from finsheet.operators.sheets import field_text, record_texts
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 
@@ -39,26 +39,30 @@ def quarantine_bad_cells(spark: SparkSession, source_dir: str, **settings) -> Da
     """
     work = Workspace(spark, source_dir, **settings)
     feeds = [feed for feed in work.config.feeds if feed.fields]
-    kinds = sorted({each.column_type for feed in feeds for each in feed.fields} - {"string"})
-    unreadable = [
-        (f"kind = '{kind}'", f"if({read_as('text', kind)} IS NULL, '{_PROBLEM_OF.get(kind, 'bad_number')}', NULL)")
-        for kind in kinds
-    ]
-    problem = case(unreadable, "if(length(text) > max_length, 'too_long', NULL)")
+    finding = f"named_struct('field_no', first_field + nth, 'problem', {_cell_problem(feeds)}, 'raw_value', text)"
+    findings = f"filter(transform(texts, (text, nth) -> {finding}), finding -> finding.problem IS NOT NULL)"
+    target_column = f"{_of_field(feeds, lambda each: each.target_column)}[field_no] AS target_column"
     with work.warehouse.transaction() as tx:
-        cells = record_cells(work.archive(tx).bodies(feeds), feeds).where("text IS NOT NULL")
-        cells = cells.selectExpr(
-            "*",
-            f"{_of_field(feeds, lambda each: each.column_type)} AS kind",
-            f"{_of_field(feeds, lambda each: each.max_length, 'int')} AS max_length",
-        )
-        target_column = f"{_of_field(feeds, lambda each: each.target_column)} AS target_column"
-        bad = cells.selectExpr(*_PLACE, target_column, *OWNER, f"{problem} AS problem", "text AS raw_value")
-        bad = tx.overwrite("bad_cells", bad.where("problem IS NOT NULL"))
+        records = record_texts(work.archive(tx).bodies(feeds), feeds)
+        bad = records.selectExpr(*_PLACE, *OWNER, f"inline({findings})")
+        bad = tx.overwrite("bad_cells", bad.selectExpr(*_PLACE, target_column, *OWNER, "problem", "raw_value"))
         tx.overwrite("bad_cell_counts", bad.groupBy("feed", "target_column", "problem").agg(*named(cells="count(*)")))
     return bad
 
 
+def _cell_problem(feeds: Sequence[Feed]) -> str:
+    """What is wrong with the ``text`` of a record's ``nth`` field, or null."""
+    kinds = sorted({"string", *(each.column_type for feed in feeds for each in feed.fields)}, reverse=True)
+    max_length = f"{_of_field(feeds, lambda each: each.max_length, 'int')}[first_field + nth]"
+    checks = {
+        kind: f"if({read_as('text', kind)} IS NULL, '{_PROBLEM_OF.get(kind, 'bad_number')}', NULL)" for kind in kinds
+    }
+    checks["string"] = f"if(length(text) > {max_length}, 'too_long', NULL)"
+    kind_no = f"{_of_field(feeds, lambda each: kinds.index(each.column_type), 'int')}[first_field + nth]"
+    by_kind = [(f"{kind_no} = {kinds.index(kind)}", check) for kind, check in checks.items()]
+    return case([("text IS NULL", "NULL"), *by_kind])
+
+
 def approx_column_profile(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Per feed and field: records, blank cells, the longest text, and an estimate of the distinct texts."""
     archive = Workspace(spark, source_dir, **settings).archive()
@@ -70,19 +74,21 @@ def approx_column_profile(spark: SparkSession, source_dir: str, **settings) -> D
         distinct_values=distinct_estimate(distinct_sketch("text")),
     )
     return (
-        record_cells(archive.bodies(feeds), feeds)
-        .groupBy("feed", "field_no")
+        record_texts(archive.bodies(feeds), feeds)
+        .selectExpr("first_field", "posexplode(texts) AS (nth, text)")
+        .groupBy(*named(field_no="first_field + nth"))
         .agg(*profile)
         .selectExpr(
-            "feed",
-            f"{_of_field(feeds, lambda each: each.target_column)} AS target_column",
+            f"{literal_array(feed.name for feed in feeds for _ in feed.fields)}[field_no] AS feed",
+            f"{_of_field(feeds, lambda each: each.target_column)}[field_no] AS target_column",
             *["record_count", "blank_count", "max_length", "distinct_values"],
         )
     )
 
 
 def _of_field(feeds: Sequence[Feed], value: Callable[[Field], object], kind: str = "string") -> str:
-    return f"{literal_array([value(each) for feed in feeds for each in feed.fields], kind)}[field_no]"
+    """An array with one value per field of all the feeds."""
+    return literal_array([value(each) for feed in feeds for each in feed.fields], kind)
 
 
 def dropped_ledger_rows(spark: SparkSession, source_dir: str, **settings) -> DataFrame:

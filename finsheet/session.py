@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-Stage = Callable[[DataFrame], DataFrame]
-"""Writes a DataFrame to shared storage and reads it back, which cuts its lineage."""
+Stage = Callable[..., DataFrame]
+"""A function like ``materialize``: it writes a DataFrame to shared storage and reads it back."""
 
 CONCURRENT_ACTIONS = 8
 
@@ -57,10 +57,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/finsheet/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage, so that reuse is cheap and survives lost executors."""
     path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -24,6 +24,9 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._at(name))
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._at(pattern)))
+
     def children(self, name: str) -> list[str]:
         if not self.exists(name):
             return []

@@ -44,11 +44,9 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_input(spark: SparkSession, source_dir: str, name: str, **options) -> DataFrame:
     """Read an input table as a stream of the Parquet files that appear in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # The file source takes a folder or a glob, so a table that is a single file is named by a glob.
     is_file = Folder(spark, source_dir).is_file(f"{name}.parquet")
     return reader.parquet(f"{source_dir}/{name}[.]parquet" if is_file else f"{source_dir}/{name}.parquet")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from finsheet.config import Feed
 from finsheet.functions.sql import literal, named
@@ -19,24 +21,34 @@ IS_IGNORED = f"(startswith({FILE_NAME}, '~$') OR startswith({FILE_NAME}, '.'))"
 
 COMPANY_IN_PATH = r"/c([0-9]+)/"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_landing_folder(spark: SparkSession, folder: str, company: int | str = COMPANY_IN_PATH) -> DataFrame:
-    """Read a file, or all files under a nested folder, in the shape of the ``landing_files`` table.
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """A workbook, or a nested folder of them, read in the shape of the ``landing_files`` table.
 
     ``company`` is the id of the company that all files belong to, or a regular expression whose first group
     finds the id in a file's path. A path without an id fails the job rather than being loaded for nobody.
+    Spark does not list empty files, nor those whose name starts with ``.`` or ``_``.
     """
-    company_id = str(company)
-    if isinstance(company, str):
-        found = f"try_cast(regexp_extract(path, {literal(company)}, 1) AS bigint)"
-        company_id = f"coalesce({found}, raise_error(concat('no company id in the path ', path)))"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.selectExpr(
-        "path AS file_path",
-        f"bigint({company_id}) AS company_id",
-        "TIMESTAMP_NTZ'1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND AS modified_at",
-        "content AS file_bytes",
-    )
+
+    path: str
+    company: int | str = COMPANY_IN_PATH
+
+    def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The files through ``spark.read``, or, through ``spark.readStream``, each new path as it appears."""
+        company_id = str(self.company)
+        if isinstance(self.company, str):
+            found = f"try_cast(regexp_extract(path, {literal(self.company)}, 1) AS bigint)"
+            company_id = f"coalesce({found}, raise_error(concat('no company id in the path ', path)))"
+        reader = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+        return reader.load(str(self.path)).selectExpr(
+            "path AS file_path",
+            f"bigint({company_id}) AS company_id",
+            "TIMESTAMP_NTZ'1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND AS modified_at",
+            "content AS file_bytes",
+        )
 
 
 def matching_feeds(feeds: Sequence[Feed]) -> str:
@@ -66,3 +78,9 @@ def newest_versions(landing: DataFrame) -> DataFrame:
 def per_feed(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per file and feed that it matches."""
     return files.selectExpr("*", f"explode({matching_feeds(feeds)}) AS feed")
+
+
+def with_bytes(files: DataFrame, landing: DataFrame) -> DataFrame:
+    """Add ``file_bytes`` to these versions, once however often each was sighted."""
+    wanted = landing.select(*VERSION, "file_bytes").join(files, VERSION, "left_semi")
+    return files.join(wanted.dropDuplicates(VERSION), VERSION)

@@ -91,6 +91,10 @@ class Transaction(Snapshot):
         merged = StructType(list(known.values()))
         self._tables[table] = {"schema": merged.jsonValue(), "partitions": self.partitions(table)}
 
+    def drop(self, table: str) -> None:
+        """Leave a table out of the next commit. Its files stay, for readers of earlier ones."""
+        self._tables.pop(table, None)
+
     def save(
         self,
         table: str,

@@ -7,10 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.functions.money import total
-from finsheet.functions.sql import named
+from finsheet.functions.sql import literal, named
 from finsheet.functions.text import norm
 from finsheet.plans.intake import FILE_OUTCOME, UPLOAD, load_uploads, upload, with_predecessors
-from finsheet.plans.loader import load_new_batches
 from finsheet.plans.workspace import Workspace
 from finsheet.sources.landing import VERSION, per_feed, versions
 from finsheet.sources.warehouse import Transaction
@@ -47,11 +46,11 @@ def follow_registry(work: Workspace, feed_name: str, pace: Pace = DEFAULT_PACE)
     feed = work.config.feed(feed_name)
 
     def load(tx: Transaction, registered: DataFrame) -> None:
-        archive = replace(work.archive(tx), batches=registered)
-        load_new_batches(tx, replace(archive, batches=tx.stage(archive.not_failed([feed]))), [feed])
+        work.load_within(tx, [feed.name], replace(work.archive(tx), batches=tx.stage(registered)))
 
     stream = Stream(work, f"follow_{feed.name}", pace)
-    return stream.run(stream.read("batch_registry"), load).read(feed.target_table)
+    registrations = stream.read("batch_registry").where(f"feed = {literal(feed.name)}")
+    return stream.run(registrations, load).read(feed.target_table)
 
 
 def stream_purchase_loads(spark: SparkSession, source_dir: str, pace: Pace = DEFAULT_PACE, **settings) -> DataFrame:

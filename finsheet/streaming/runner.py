@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 
 from finsheet.plans.workspace import Workspace
 from finsheet.session import no_rows
-from finsheet.sources.inputs import stream_input
 from finsheet.sources.warehouse import Snapshot, Transaction
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How much a micro-batch reads, and, with ``poll_every`` such as '5 minutes', that the stream never ends."""
+    """By default a stream reads all waiting files at once and ends. With ``poll_every='5 minutes'`` it runs on."""
 
-    files_per_trigger: int = 1000
+    files_per_trigger: int | None = None
     poll_every: str | None = None
 
 
@@ -33,7 +32,8 @@ class Stream:
     pace: Pace
 
     def read(self, table: str) -> DataFrame:
-        return stream_input(self.work.spark, self.work.source_dir, table, self.pace.files_per_trigger)
+        limit = {"maxFilesPerTrigger": self.pace.files_per_trigger} if self.pace.files_per_trigger else {}
+        return self.work.stream(table, **limit)
 
     def run(self, rows: DataFrame, apply: Callable[[Transaction, DataFrame], None], mode: str = "append") -> Snapshot:
         """Call ``apply`` in one transaction per micro-batch, and return the tables afterwards.

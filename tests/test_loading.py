@@ -216,3 +216,20 @@ def test_a_rollback_holds_until_a_newer_batch_comes(work, inputs):
     inputs.add_batch(40, feed, list_sheet(feed, ["newest"]), company_id=2)
     expected = [(1, "old"), (2, "newest"), (3, "new")]
     assert_same_rows(work.load([feed]).read(feed).select("company_id", "warehouse_code"), expected)
+
+
+def test_a_rebuild_undoes_a_rollback_in_one_commit(spark, work, inputs, stopped):
+    def rebuild():
+        return star_schema.rebuild_warehouse(spark, inputs.path, warehouse_dir=work.warehouse.path)
+
+    def vouchers():
+        return work.warehouse.read(CASH).select("row_key", "voucher_no")
+
+    inputs.add_batch(1, CASH, ledger_sheet(["1/1/2026", "old"]))
+    inputs.add_batch(9, CASH, ledger_sheet(["1/1/2026", "new"]))
+    roll_back(work, date(2026, 1, 5), [CASH])
+    stopped(rebuild)
+    assert_same_rows(vouchers(), [(1, "old")])
+    assert_same_rows(rebuild(), [(1, CASH, 1, 1, 9)])
+    assert_same_rows(vouchers(), [(2, "new")])
+    assert star_schema.load_table(work, "fact_loan").isEmpty()

@@ -53,7 +53,7 @@ def test_a_range_over_centuries_is_spelled_out_only_where_there_are_rows(spark):
     )
     expected = {date(2026, 1, 1) + timedelta(days=n): 2 for n in range(365)} | dict.fromkeys(days[2], 2)
     expected |= {date(2026, 3, 3): 3, None: 1}
-    assert_same_rows(period_owners(loads, "range").select("period", "batch_id"), expected.items())
+    assert_same_rows(period_owners(loads, by_range=True).select("period", "batch_id"), expected.items())
 
 
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, no_broadcast):

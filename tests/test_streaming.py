@@ -6,7 +6,7 @@ from functools import partial
 import duckdb
 import pytest
 
-from finsheet import Warehouse, duckdb_sql
+from finsheet import LandingFolder, Warehouse, duckdb_sql
 from finsheet.streaming import loads, monitors
 from finsheet.streaming.runner import Pace
 from tests.brute_force import jobs
@@ -80,3 +80,12 @@ def test_content_that_changes_back_is_loaded_again_but_a_repeated_sighting_is_no
     assert land((2, "A"), (4, "B"), (5, "A")) == [1, 3, 5]
     table = Warehouse(spark, warehouse_dir).read("dim_warehouse")
     assert_same_rows(table.select("batch_id", "warehouse_code"), [(3, "A")])
+
+
+def test_a_folder_of_workbooks_can_be_watched(spark, inputs, tmp_path, warehouse_dir):
+    (tmp_path / "drop/c3").mkdir(parents=True)
+    (tmp_path / "drop/c3/Danh_sach_kho bản 1.xlsx").write_bytes(workbook(list_sheet("dim_warehouse", ["A"])))
+    settings = {"warehouse_dir": warehouse_dir, "landing": LandingFolder(str(tmp_path / "drop"))}
+    ingested = loads.stream_landing_ingest(spark, inputs.path, **settings)
+    found = ingested.selectExpr("substring_index(file_path, '/', -1)", "company_id", "outcome", "rows_loaded")
+    assert_same_rows(found, [("Danh_sach_kho bản 1.xlsx", 3, "success", 1)])

@@ -1,6 +1,6 @@
 import pytest
 
-from finsheet import Warehouse, read_landing_folder
+from finsheet import LandingFolder, Warehouse
 from finsheet.jobs.refresh import decode_workbooks
 from finsheet.sources.xlsx import Workbook
 from tests.builders import below_row, workbook, workbook_from_xml
@@ -65,7 +65,7 @@ def test_a_nested_folder_is_decoded_and_unreadable_files_are_listed(spark, input
     for name, content in files.items():
         (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "landing" / name).write_bytes(content)
-    landing = read_landing_folder(spark, tmp_path / "landing")
+    landing = LandingFolder(str(tmp_path / "landing"))
     rows = decode_workbooks(spark, inputs.path, warehouse_dir=warehouse_dir, landing=landing)
     expected = [(7, 0, 3, [None, "x"]), *((7, 1, *row) for row in long_sheet.items())]
     assert_same_rows(rows.select("company_id", "sheet_idx", "row_no", "cells"), expected)
