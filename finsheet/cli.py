@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.catalog import entry_points
 from finsheet.config import ConfigError
-from finsheet.jobs.housekeeping import create_tables, table_definitions
+from finsheet.jobs.housekeeping import compact_tables, create_tables, table_definitions
 from finsheet.plans.workspace import Workspace
 from finsheet.reports.inspection import dry_run
 from finsheet.session import session_builder
@@ -48,7 +48,7 @@ def unused_folders(work: Workspace) -> list[str]:
     return work.warehouse.unused_folders()
 
 
-WORKSPACE_COMMANDS = (create_tables, dry_run, show_table, show_definitions, unused_folders)
+WORKSPACE_COMMANDS = (create_tables, compact_tables, dry_run, show_table, show_definitions, unused_folders)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

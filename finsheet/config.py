@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from finsheet.functions.cells import BLANK_TOKENS
+
 PERIOD_MODES = ("range", "day", "month")
 LOAD_MODES = ("replace", *PERIOD_MODES, "append", "upsert")
 
@@ -149,11 +151,15 @@ class Feed:
 
 @dataclass(frozen=True)
 class Config:
-    """The feeds in load order, and the word lists (term to mapped value, in order) that transforms use."""
+    """The feeds in load order, and the word lists (term to mapped value, in order) that transforms use.
+
+    A field whose trimmed cell is one of the ``blank_tokens`` reads as null.
+    """
 
     feeds: tuple[Feed, ...]
     terms: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     plan_year: int = 2026
+    blank_tokens: Sequence[str] = BLANK_TOKENS
 
     def __post_init__(self):
         _check_distinct([feed.name for feed in self.feeds], "feed names")

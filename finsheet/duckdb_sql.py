@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what some jobs return, kept in the ``sql`` folder beside their code.
+"""Plain DuckDB statements of what some jobs return, kept as .sql files beside their code.
 
 They read the input tables as views and serve as an independent check of the Spark jobs.
 """
@@ -10,4 +10,4 @@ from pathlib import Path
 
 def statements() -> dict[str, str]:
     """Each statement by the name of the job whose result it states."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/*.sql"))}

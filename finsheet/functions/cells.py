@@ -5,6 +5,8 @@ A cell that is not of the wanted type reads as null. Nothing here raises, whatev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from finsheet.functions.sql import case, is_in, let
 from finsheet.functions.text import WHITE_SPACE, trim
 
@@ -13,8 +15,6 @@ BLANK_TOKENS = ("", "N/A", "NULL", "null", "None", "nan", "-")
 TRUE_TOKENS = ("true", "True", "1")
 FALSE_TOKENS = ("false", "False", "0")
 
-_BLANK_STARTS = sorted({ord(text[0]) if text else 0 for text in (*BLANK_TOKENS, *WHITE_SPACE)})
-
 # Spark's casts accept more than a sheet should ("1d", "Infinity", "2026"), so the shape is checked first.
 _PLAIN_NUMBER = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?\z"
@@ -22,15 +22,16 @@ _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][
 _DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 
-def unless_blank(text: str) -> str:
+def unless_blank(text: str, blank_tokens: Sequence[str] = BLANK_TOKENS) -> str:
     """The text as written, or null if it is blank. Its first character mostly settles that without a trim."""
-    is_blank = f"{is_in('ascii(_cell)', _BLANK_STARTS)} AND {is_in(trim('_cell'), BLANK_TOKENS)}"
+    starts = sorted({ord(token[0]) if token else 0 for token in (*blank_tokens, *WHITE_SPACE)})
+    is_blank = f"{is_in('ascii(_cell)', starts)} AND {is_in(trim('_cell'), blank_tokens)}"
     return let("_cell", text, f"if({is_blank}, NULL, _cell)")
 
 
-def cell(position: str | int) -> str:
+def cell(position: str | int, blank_tokens: Sequence[str] = BLANK_TOKENS) -> str:
     """The cell of the row's ``cells`` at a position from 0; null if it is blank or past the row's end."""
-    return unless_blank(f"get(cells, {position})")
+    return unless_blank(f"get(cells, {position})", blank_tokens)
 
 
 def trimmed_cells(cells: str) -> str:

@@ -10,11 +10,8 @@ from pyspark.sql.types import StringType
 
 from finsheet.functions.sql import any_of, let, literal
 
-# The code points with the Unicode White_Space property.
-_WHITE_SPACE_CODES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
-_WHITE_SPACE_CODES += (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+# The characters with the Unicode White_Space property: Python's spaces less four control codes.
+WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 SPACE = r"\p{IsWhite_Space}"
 
 

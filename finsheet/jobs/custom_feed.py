@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finsheet.config import Feed
 from finsheet.functions.sql import named, with_values
 from finsheet.functions.text import norm
+from finsheet.operators.lookup import splittable
 from finsheet.operators.sheets import typed
 from finsheet.plans.tables import feeds_needed_for
 from finsheet.plans.workspace import Workspace
@@ -42,7 +43,7 @@ def unit_prices(records: DataFrame, context: Context) -> DataFrame:
     lines = lines.where("voucher_no IS NOT NULL AND product_code IS NOT NULL AND outward_quantity > 0")
     return (
         with_values(lines, product_code=norm("product_code"), unit_price="try_divide(outward_value, outward_quantity)")
-        .join(products.agg(*first_listed), ["company_id", "product_code"], "left")
+        .join(splittable(products.agg(*first_listed)), ["company_id", "product_code"], "left")
         .select("*", "product.*")
     )
 

@@ -82,8 +82,8 @@ def bookmark_extract(spark: SparkSession, source_dir: str, **settings) -> DataFr
         calendar = tx.stage(_running_calendar(ledger, windows))
         lines = lines.join(calendar.where("is_covered"), ["company_id", "posting_date"], "left_semi")
         steps = [
-            partial(tx.write, "extracted_lines", lines.select(*ledger.columns)),
-            partial(tx.write, "extract_totals", _window_totals(windows, calendar)),
+            partial(tx.save, "extracted_lines", lines.select(*ledger.columns)),
+            partial(tx.save, "extract_totals", _window_totals(windows, calendar)),
         ]
         concurrently(spark, steps)
         _store_bookmarks(tx, new)

@@ -1,4 +1,4 @@
-"""Upkeep of the warehouse: creating its tables, syncing statuses from the log, and retention."""
+"""Upkeep of the warehouse: creating and compacting its tables, syncing statuses from the log, and retention."""
 
 from __future__ import annotations
 
@@ -36,6 +36,12 @@ def create_tables(work: Workspace) -> None:
             tx.declare(name, table.schema())
 
 
+def compact_tables(work: Workspace, max_folders: int = 16) -> None:
+    """Merge the folders that each run adds to the logs and the archive, where a partition has too many."""
+    with work.warehouse.transaction() as tx:
+        concurrently(work.spark, [partial(tx.compact, table, max_folders) for table in tx.tables()])
+
+
 def setup_warehouse_tables(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """Create all tables, and list the columns that the tables ``feed_sheets`` and ``feed_fields`` map."""
     work = Workspace(spark, source_dir, **settings)

@@ -28,7 +28,7 @@ def ledger_period_merge(spark: SparkSession, source_dir: str, **settings) -> Dat
     feed = replace(work.config.feed("fact_cashflow"), target_table="merged_ledger")
     with work.warehouse.transaction() as tx:
         before, after = _load_onto_stored_ledger(tx, work, feed)
-        tx.write("ledger_merge_counts", _merge_counts(before, after, literal(tx.now)))
+        tx.save("ledger_merge_counts", _merge_counts(before, after, literal(tx.now)))
     return after.selectExpr(
         f"if({_IS_IMPORTED}, 'stored', 'new') AS origin",
         "company_id",

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.functions.sql import case, literal, named
+from finsheet.operators.lookup import splittable
 from finsheet.operators.periods import OWNER
 from finsheet.operators.requests import chosen_feeds
 from finsheet.operators.sheets import feed_setting
@@ -82,7 +83,7 @@ def scheduled_refresh(
         report = tx.overwrite("last_refresh", report)
         counts = {f"{kind}_count": f"count_if(outcome = '{kind}')" for kind in REFRESH_OUTCOMES}
         totals = named(run_at=literal(tx.now), **counts, total_rows="coalesce(sum(rows_loaded), 0)")
-        tx.write("refresh_summary", report.agg(*totals))
+        tx.save("refresh_summary", report.agg(*totals))
     return report
 
 
@@ -120,7 +121,8 @@ def forced_reload(spark: SparkSession, source_dir: str, **settings) -> DataFrame
             requests = requests.join(tx.read("reload_results"), "request_id", "left_anti")
         wanted = tx.stage(chosen_feeds(requests, "reload", feeds))
         files = per_feed(newest_versions(work.landing), feeds)
-        files = with_predecessors(tx, work, files.join(wanted.select(*OWNER).distinct(), OWNER, "left_semi"))
+        files = files.join(splittable(wanted.select(*OWNER).distinct()), OWNER, "left_semi")
+        files = with_predecessors(tx, work, files)
         batches = upload(tx, work, files, work.landing)
         results = load_uploads(tx, work, feeds, only=batches).select("batch_id", "outcome", "rows_loaded")
         loaded = files.join(batches.select("batch_id", *UPLOAD), UPLOAD).join(results, "batch_id")
@@ -130,7 +132,7 @@ def forced_reload(spark: SparkSession, source_dir: str, **settings) -> DataFrame
             f"{FILE_OUTCOME} AS outcome",
             "rows_loaded",
         )
-        tx.write("reload_results", report)
+        tx.save("reload_results", report)
     return work.warehouse.read("reload_results")
 
 

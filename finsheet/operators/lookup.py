@@ -1,4 +1,4 @@
-"""Left joins to a table with unique keys, for rows of which a large share may have the same key."""
+"""Joins to a table with unique keys, for rows of which a large share may have the same key."""
 
 from __future__ import annotations
 
@@ -26,7 +26,6 @@ class Lookup:
             for name, kind in table.dtypes
         ]
         size = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-        self.is_empty = size == 0
         self._is_small = size <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, on: str, spread_by: Sequence[str], **values: str) -> DataFrame:
@@ -42,3 +41,11 @@ class Lookup:
         salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(SALTS))).otherwise(0))
         copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
         return salted.join(copies, [on, "_salt"], "left").drop("_salt")
+
+
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """An aggregated join side for which adaptive execution can split the other side's hot keys.
+
+    Spark does that only if both sides come straight from a shuffle, which an aggregate on the join key does not.
+    """
+    return aggregated.hint("rebalance")

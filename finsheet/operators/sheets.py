@@ -118,10 +118,10 @@ def body_rows(sheet_rows: DataFrame, feeds: Sequence[Feed], facts: Mapping[str,
     )
 
 
-def with_fields(body: DataFrame, feed: Feed) -> DataFrame:
+def with_fields(body: DataFrame, feed: Feed, blank_tokens: Sequence[str]) -> DataFrame:
     """Add one text column per field of the feed, null where the cell is blank."""
-    texts = [f"{cell(f'positions[{place}]')} AS `{each.target_column}`" for place, each in enumerate(feed.fields)]
-    return body.selectExpr("*", *texts)
+    texts = {each.target_column: cell(f"positions[{nth}]", blank_tokens) for nth, each in enumerate(feed.fields)}
+    return with_values(body, **texts)
 
 
 def is_record(feed: Feed) -> str:
@@ -129,23 +129,23 @@ def is_record(feed: Feed) -> str:
     return any_of(f"`{each.target_column}` IS NOT NULL" for each in feed.required_fields or feed.fields)
 
 
-def field_text(feeds: Sequence[Feed], target_column: str) -> str:
+def field_text(feeds: Sequence[Feed], target_column: str, blank_tokens: Sequence[str]) -> str:
     """The text of one field in ``body_rows`` of several feeds; null for feeds without that field."""
 
     def position(feed: Feed) -> str:
         names = [each.target_column for each in feed.fields]
         return f"positions[{names.index(target_column)}]" if target_column in names else "-1"
 
-    return cell(by_feed(feeds, position))
+    return cell(by_feed(feeds, position), blank_tokens)
 
 
-def record_texts(body: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def record_texts(body: DataFrame, feeds: Sequence[Feed], blank_tokens: Sequence[str]) -> DataFrame:
     """The records among ``body_rows`` of several feeds, with their fields as the array ``texts``.
 
     ``first_field`` is the place of the feed's first field among the fields of all these feeds.
     """
     first = feed_setting(feeds, lambda feed: str(sum(len(each.fields) for each in feeds[: feeds.index(feed)])))
-    texts = f"transform(positions, place -> {cell('place')})"
+    texts = f"transform(positions, place -> {cell('place', blank_tokens)})"
     # As a generator, the test for a record is not pushed down to compute the texts a second time.
     if_record = f"explode(filter(array({texts}), texts -> exists(texts, text -> text IS NOT NULL)))"
     return body.selectExpr(*ORIGIN, f"{first} AS first_field", "cells", "positions").selectExpr(

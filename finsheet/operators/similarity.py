@@ -8,6 +8,8 @@ tiles for separate tasks. No bucket is capped, and every candidate is verified e
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,10 +20,10 @@ from finsheet.functions.sql import named
 from finsheet.operators.lookup import Lookup
 from finsheet.session import materialize
 
-THRESHOLD = "0.8"
+THRESHOLD = Decimal("0.8")
 
-# A pair right at the threshold shares no band with probability (1 - 0.8 ** 10) ** 64, under 0.1 percent.
-BANDS = 64
+# A pair right at the threshold shares no band with probability (1 - 0.8 ** 10) ** 48, under 0.5 percent.
+BANDS = 48
 HASHES_PER_BAND = 10
 CROWDED_BUCKET = 64
 NAMES_PER_TILE = 512
@@ -30,14 +32,12 @@ NAMES_PER_TILE = 512
 def similar_pairs(names: DataFrame) -> DataFrame:
     """name_a, name_b and similarity for a DataFrame of distinct ``name`` values; name_a sorts first."""
     sets = materialize(_trigram_sets(names))
-    members = materialize(sets.select("id", F.size("grams").alias("size"), F.explode(_bands("grams")).alias("bucket")))
-    crowded = _buckets_larger_than(members, CROWDED_BUCKET)
-    if crowded.is_empty:
-        members = members.selectExpr("*", "1 AS tiles")
-    else:
-        members = materialize(_split_by_rare_trigrams(members, crowded, sets))
-        members = _buckets_larger_than(members, NAMES_PER_TILE).attach(members, "bucket", ["id"], names="names")
-        members = members.selectExpr("id", "size", "bucket", f"int(coalesce(ceil(names / {NAMES_PER_TILE}), 1)) tiles")
+    buckets = F.explode(_bands("grams")).alias("bucket")
+    members = _shared_buckets(sets.select("id", F.size("grams").alias("size"), buckets))
+    is_crowded = F.col("names") > CROWDED_BUCKET
+    if not members.where(is_crowded).isEmpty():
+        split = _shared_buckets(_split_by_rare_trigrams(members.where(is_crowded), sets))
+        members = members.where(~is_crowded).unionByName(split)
     return _verify(_candidates(members), sets)
 
 
@@ -65,16 +65,16 @@ def _bands(grams: str) -> Column:
     return bands(F.expr(f"transform({grams}, gram -> xxhash64(gram))"))
 
 
-def _buckets_larger_than(members: DataFrame, size: int) -> Lookup:
-    sizes = members.groupBy("bucket").agg(*named(names="count(*)"))
-    return Lookup(materialize(sizes.where(f"names > {size}")), "bucket")
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of the few buckets that hold several ``names``, with that number."""
+    members = materialize(members)
+    sizes = Lookup(materialize(members.groupBy("bucket").count().where("count > 1")), "bucket")
+    return materialize(sizes.attach(members, "bucket", ["id"], names="count").where("names IS NOT NULL"))
 
 
-def _split_by_rare_trigrams(members: DataFrame, crowded: Lookup, sets: DataFrame) -> DataFrame:
+def _split_by_rare_trigrams(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Similar sets share one of the first n - ceil(0.8 n) + 1 trigrams of each, in any common order."""
-    members = crowded.attach(members, "bucket", ["id"], is_crowded="true")
-    to_split = members.where("is_crowded")
-    grams = sets.join(to_split, "id", "left_semi").selectExpr("id", "explode(grams) AS gram")
+    grams = sets.join(members, "id", "left_semi").selectExpr("id", "explode(grams) AS gram")
     frequency = Lookup(materialize(grams.groupBy("gram").agg(*named(uses="count(*)"))), "gram")
     rarest = (
         frequency.attach(grams, "gram", ["id"], uses="uses")
@@ -82,11 +82,13 @@ def _split_by_rare_trigrams(members: DataFrame, crowded: Lookup, sets: DataFrame
         .agg(*named(grams="sort_array(collect_list(struct(uses, gram))).gram"))
         .selectExpr("id", f"slice(grams, 1, size(grams) - int(ceil({THRESHOLD} * size(grams))) + 1) AS rarest")
     )
-    split = to_split.join(rarest, "id").selectExpr("id", "size", "explode(transform(rarest, g -> xxhash64(bucket, g)))")
-    return members.where("is_crowded IS NULL").select("id", "size", "bucket").union(split)
+    return members.join(rarest, "id").selectExpr(
+        "id", "size", "explode(transform(rarest, gram -> xxhash64(bucket, gram))) AS bucket"
+    )
 
 
 def _candidates(members: DataFrame) -> DataFrame:
+    members = members.selectExpr("*", f"int(ceil(names / {NAMES_PER_TILE})) AS tiles")
     left = members.selectExpr("bucket", "pmod(hash(id), tiles) AS tile", "id AS id_a", "size AS size_a")
     right = members.selectExpr("bucket", "explode(sequence(0, tiles - 1)) AS tile", "id AS id_b", "size AS size_b")
     return (

@@ -84,7 +84,8 @@ class Archive:
         """
         transform, table = transform_of(feed), self.tables[feed.target_table]
         sheet_rows = self.sheet_rows.where(f"feed = {literal(feed.name)}")
-        records = with_fields(body_rows(sheet_rows, [feed], transform.facts and transform.facts(self.config)), feed)
+        facts = transform.facts(self.config) if transform.facts else None
+        records = with_fields(body_rows(sheet_rows, [feed], facts), feed, self.config.blank_tokens)
         if not transform.all_rows:
             records = records.where(is_record(feed))
         context = Context(feed, self.config, self.batches, sheet_rows, lookup or self.table)

@@ -48,7 +48,7 @@ def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -
         return latest
     # The id range reaches the Parquet scan, which then skips the files of older batches.
     recent_rows = archive.sheet_rows.where(f"batch_id BETWEEN {first_id} AND {last_id}")
-    return apply_batches(tx, replace(archive, batches=new, sheet_rows=recent_rows), feeds).unionByName(latest)
+    return union_all([apply_batches(tx, replace(archive, batches=new, sheet_rows=recent_rows), feeds), latest])
 
 
 def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clear: bool = False) -> DataFrame:

@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from finsheet.functions.sql import case, is_in, literal
+from finsheet.functions.sql import case, is_in, literal, named
+from finsheet.operators.lookup import splittable
 from finsheet.operators.ordered import accumulate, sliced
 from finsheet.operators.periods import OWNER, kept_periods, period_owners
 from finsheet.plans.tables import Table
@@ -85,13 +86,16 @@ def _with_last_key(state: Snapshot, tables: Sequence[Table], results: DataFrame)
 
 
 def _claims(results: DataFrame, earlier: DataFrame | None, table_names: list[str]) -> DataFrame:
+    """The new batches that claim periods, and the earlier ones whose periods may overlap theirs."""
     has_claim = f"{_is_for(table_names)} AND size(periods) > 0"
     claims = results.where(has_claim).selectExpr("*", "true AS is_new")
     if earlier is None:
         return claims
-    contested = claims.select("target_table", *OWNER).distinct()
-    rivals = earlier.where(has_claim).join(contested, contested.columns, "left_semi")
-    return claims.unionByName(rivals.selectExpr("*", "false AS is_new"))
+    owner = ["target_table", *OWNER]
+    span = named(first_day="min(array_min(periods))", last_day="max(array_max(periods))")
+    rivals = earlier.where(has_claim).join(splittable(claims.groupBy(*owner).agg(*span)), owner)
+    rivals = rivals.where("array_min(periods) <= last_day AND array_max(periods) >= first_day")
+    return union_all([claims, rivals.selectExpr("*", "false AS is_new")])
 
 
 def _is_for(table_names: list[str]) -> str:

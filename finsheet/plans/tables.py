@@ -32,6 +32,7 @@ UPSERT_COLUMNS = {
     "first_batch_id": "bigint",
     "write_count": "bigint",
 }
+RESERVED_COLUMNS = {*KEY_COLUMNS, *LINEAGE_COLUMNS, *UPSERT_COLUMNS, "cells", "positions", "kept"}
 
 
 @dataclass(frozen=True)
@@ -127,7 +128,7 @@ def _table(name: str, feeds: list[Feed]) -> Table:
     columns = {}
     for column, kind in mapped + derived:
         columns.setdefault(column, kind)
-    if reserved := {column.lower() for column in columns} & {*KEY_COLUMNS, *LINEAGE_COLUMNS, *UPSERT_COLUMNS}:
+    if reserved := {column.lower() for column in columns} & RESERVED_COLUMNS:
         raise ConfigError(f"{name}: the column names {sorted(reserved)} are reserved")
     if unknown := {*first.upsert_key, first.date_column} - {*columns, None}:
         raise ConfigError(f"{name}: has no columns {sorted(unknown)}")

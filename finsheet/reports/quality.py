@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ def quarantine_bad_cells(spark: SparkSession, source_dir: str, **settings) -> Da
     findings = f"filter(transform(texts, (text, nth) -> {finding}), finding -> finding.problem IS NOT NULL)"
     target_column = f"{_of_field(feeds, lambda each: each.target_column)}[field_no] AS target_column"
     with work.warehouse.transaction() as tx:
-        records = record_texts(work.archive(tx).bodies(feeds), feeds)
+        records = record_texts(work.archive(tx).bodies(feeds), feeds, work.config.blank_tokens)
         bad = records.selectExpr(*_PLACE, *OWNER, f"inline({findings})")
         bad = tx.overwrite("bad_cells", bad.selectExpr(*_PLACE, target_column, *OWNER, "problem", "raw_value"))
         tx.overwrite("bad_cell_counts", bad.groupBy("feed", "target_column", "problem").agg(*named(cells="count(*)")))
@@ -74,7 +75,7 @@ def approx_column_profile(spark: SparkSession, source_dir: str, **settings) -> D
         distinct_values=distinct_estimate(distinct_sketch("text")),
     )
     return (
-        record_texts(archive.bodies(feeds), feeds)
+        record_texts(archive.bodies(feeds), feeds, archive.config.blank_tokens)
         .selectExpr("first_field", "posexplode(texts) AS (nth, text)")
         .groupBy(*named(field_no="first_field + nth"))
         .agg(*profile)
@@ -98,15 +99,16 @@ def dropped_ledger_rows(spark: SparkSession, source_dir: str, **settings) -> Dat
     """
     work = Workspace(spark, source_dir, **settings)
     feeds = [feed for feed in work.config.feeds if feed.name in REQUIRED_FIELDS]
+    text_of = partial(field_text, feeds, blank_tokens=work.config.blank_tokens)
     blanks = []
     for name in sorted({name for names in REQUIRED_FIELDS.values() for name in names}):
         is_required = is_in("feed", [feed for feed, names in REQUIRED_FIELDS.items() if name in names])
-        blanks.append(f"if({is_required} AND {field_text(feeds, name)} IS NULL, '{name}', NULL)")
+        blanks.append(f"if({is_required} AND {text_of(name)} IS NULL, '{name}', NULL)")
     with work.warehouse.transaction() as tx:
         bodies = work.archive(tx).bodies(feeds)
         lines = bodies.selectExpr(
             "*",
-            f"{field_text(feeds, 'posting_date')} AS date_text",
+            f"{text_of('posting_date')} AS date_text",
             f"concat_ws(',', {', '.join(blanks)}) AS blank_fields",
         )
         dropped = lines.where("blank_fields != ''").selectExpr(

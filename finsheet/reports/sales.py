@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from finsheet.functions.money import money, total
 from finsheet.functions.sql import case, literal, named
 from finsheet.functions.text import norm
+from finsheet.operators.lookup import splittable
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 
@@ -45,7 +46,7 @@ def sales_by_category(spark: SparkSession, source_dir: str, **settings) -> DataF
             f"{norm('voucher_no')} AS voucher_no",
             f"{_SALES_VALUE} AS value",
         )
-        .join(categories, ["company_id", "product_code"], "left")
+        .join(splittable(categories), ["company_id", "product_code"], "left")
         .selectExpr("*", "explode(array(coalesce(category, '(unknown)'), '(all)')) AS product_category")
         .groupBy("company_id", "month", "product_category")
         .agg(*named(line_count="count(*)", voucher_count="count(DISTINCT voucher_no)", revenue=total("value")))

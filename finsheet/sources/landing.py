@@ -81,6 +81,12 @@ def per_feed(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def with_bytes(files: DataFrame, landing: DataFrame) -> DataFrame:
-    """Add ``file_bytes`` to these versions, once however often each was sighted."""
-    wanted = landing.select(*VERSION, "file_bytes").join(files, VERSION, "left_semi")
+    """Add ``file_bytes`` to these versions, once however often each was sighted.
+
+    Sightings are picked by a hash of their version. They are then merged before a shuffle of their own, so the
+    sightings of one version need never meet in one task.
+    """
+    version_hash = f"xxhash64({', '.join(VERSION)}) AS version_hash"
+    sightings = landing.selectExpr(*VERSION, "file_bytes", version_hash)
+    wanted = sightings.join(files.selectExpr(version_hash), "version_hash", "left_semi").drop("version_hash")
     return files.join(wanted.dropDuplicates(VERSION), VERSION)

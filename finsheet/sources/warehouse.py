@@ -58,6 +58,11 @@ class Snapshot:
         schema = self.schema(table)
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def create_views(self) -> None:
+        """Make each table a temporary view of the same name, for ``spark.sql``."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
+
 
 class Transaction(Snapshot):
     """Changes that become visible together. Reads see the transaction's own writes."""
@@ -89,7 +94,7 @@ class Transaction(Snapshot):
                     f"{table}.{column.name} is {stored_type.simpleString()}, not {column.dataType.simpleString()}"
                 )
         merged = StructType(list(known.values()))
-        self._tables[table] = {"schema": merged.jsonValue(), "partitions": self.partitions(table)}
+        self._tables.setdefault(table, {"partitions": {}})["schema"] = merged.jsonValue()
 
     def drop(self, table: str) -> None:
         """Leave a table out of the next commit. Its files stay, for readers of earlier ones."""
@@ -109,6 +114,7 @@ class Transaction(Snapshot):
         ``partition`` is a SQL expression for a row's partition label: letters, digits, ``_`` and ``-``.
         """
         self.declare(table, rows.schema)
+        self._tables[table]["layout"] = {"partition": partition, "sort_by": list(sort_by), "options": options}
         folder = f"tables/{table}/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         if partition is None:
@@ -165,6 +171,11 @@ class Transaction(Snapshot):
 
         return self.merge(table, changes, partition, replace_by_key, initial)
 
+    def compact(self, table: str, max_folders: int) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders`` folders."""
+        if spread := [label for label, folders in self.partitions(table).items() if len(folders) > max_folders]:
+            self.save(table, self.read(table, spread), replacing=spread, **self._tables[table]["layout"])
+
     def commit(self) -> None:
         if self._describe() != self._opened_as:
             self._folder.publish_text(_commit_name(self.version + 1), self._describe())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.functions.sql import named
 from finsheet.operators.load_log import SHEET, latest_entries
+from finsheet.operators.lookup import Lookup
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 from finsheet.sources.partitions import BATCH_GROUP, COMPANY_GROUP
@@ -106,7 +107,7 @@ def stream_upload_to_load(spark: SparkSession, source_dir: str, pace: Pace = DEF
     def update(tx: Transaction, events: DataFrame) -> None:
         waits = tx.merge(stream.name, tx.stage(events), BATCH_GROUP, _match_loads)
         rewritten = partition_labels(waits, BATCH_GROUP) if "overdue_batches" in tx else []
-        tx.write("overdue_batches", _describe_waits(waits).where("overdue"), BATCH_GROUP, replacing=rewritten)
+        tx.save("overdue_batches", _describe_waits(waits).where("overdue"), BATCH_GROUP, replacing=rewritten)
 
     return _describe_waits(stream.run(union_all([uploads, loads]), update).read(stream.name))
 
@@ -117,9 +118,10 @@ def _match_loads(stored: DataFrame, new: DataFrame) -> DataFrame:
     batches = events.where("created_at IS NOT NULL").drop("finished_at")
     loads = events.where("finished_at IS NOT NULL").select("batch_id", "finished_at")
     is_timely = f"finished_at BETWEEN created_at AND created_at + {LOAD_DEADLINE}"
-    matched = loads.join(batches, "batch_id", "left").where(f"created_at IS NULL OR {is_timely}")
+    of_batch = {name: name for name in ("company_id", "feed", "created_at")}
+    matched = Lookup(batches, "batch_id").attach(loads, "batch_id", ["finished_at"], **of_batch)
     return (
-        union_all([batches, matched])
+        union_all([batches, matched.where(f"created_at IS NULL OR {is_timely}")])
         .groupBy(*batches.columns, *named(waiting_since="if(created_at IS NULL, finished_at, NULL)"))
         .agg(*named(finished_at="min(finished_at)"))
         .drop("waiting_since")

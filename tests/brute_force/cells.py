@@ -2,10 +2,12 @@
 
 import math
 import re
+import unicodedata
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
-SPACES = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
+SEPARATORS = "".join(each for each in map(chr, range(0x10000)) if unicodedata.category(each).startswith("Z"))
+SPACES = "\t\n\v\f\r\x85" + SEPARATORS
 WIDE = Context(prec=200, rounding=ROUND_HALF_UP)
 
 

@@ -56,6 +56,12 @@ def test_feeds_are_chosen_by_name_or_report_group(spark, inputs):
         config.choose(["fact_loans"])
 
 
+def test_blank_texts_are_a_setting(spark, inputs):
+    inputs.add_batch(1, "depots", below_row(1, ["Code"], [" không có "], ["N/A"], [" "]))
+    archive = Workspace(spark, inputs.path, config=Config((DEPOTS,), blank_tokens=("", "không có"))).archive()
+    assert_same_rows(archive.table("depots").select("code"), [("N/A",)])
+
+
 def test_setup_creates_all_tables_empty(spark, inputs, warehouse_dir):
     work = Workspace(spark, inputs.path, warehouse_dir)
     assert "  bank_code STRING," in table_definitions(work.config)["dim_account_number"]
