@@ -113,7 +113,15 @@ class Archive:
         table = self.tables[name]
         if table.load_mode not in ("replace", *PERIOD_MODES):
             raise ConfigError(f"{name}: a table with load mode {table.load_mode!r} must be loaded to be read")
-        rows = union_all(self.rows(feed) for feed in table.feeds)
+        # Feeds are united last: Spark 4.1 can lose track of a union's partitioning, and then fails a join on it.
+        loaded = union_all(self._surviving_rows(feed, table) for feed in table.feeds)
+        if not table.link:
+            return loaded
+        return table.link.apply(loaded, self.table, self.config).select(*loaded.columns, *table.link.adds)
+
+    def _surviving_rows(self, feed: Feed, table: Table) -> DataFrame:
+        """One pass finds the periods that each batch claims, and a second keeps the rows in those that it won."""
+        rows = self.rows(feed)
         summary = named(
             periods=f"collect_set({table.period})",
             undated_rows=f"count_if({table.period} IS NULL)",
@@ -121,14 +129,11 @@ class Archive:
             is_new="true",
         )
         loads = rows.groupBy("batch_id").agg(*summary).where("size(periods) > 0 AND bad_rows = 0")
-        owners = period_owners(loads.join(self.admitted(table.feeds), "batch_id"), by_range=table.load_mode == "range")
+        owners = period_owners(loads.join(self.admitted([feed]), "batch_id"), by_range=table.load_mode == "range")
         if table.load_mode == "replace":
             kept = owners.selectExpr("batch_id", "company_id", "array(period) AS kept")
         else:
             kept = kept_periods(owners)
         # With company_id taken from the registry, both passes need the same columns and share one shuffle.
-        loaded = rows.drop("company_id").join(kept, "batch_id").where(is_kept(table.period))
-        loaded = loaded.select(*ORIGIN, *table.columns)
-        if not table.link:
-            return loaded
-        return table.link.apply(loaded, self.table, self.config).select(*loaded.columns, *table.link.adds)
+        surviving = rows.drop("company_id").join(kept, "batch_id").where(is_kept(table.period))
+        return surviving.select(*ORIGIN, *table.columns)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finsheet.config import Feed
 from finsheet.functions.sql import named
 from finsheet.operators.load_log import latest_entries
 from finsheet.operators.ordered import before_each_row
 from finsheet.operators.periods import OWNER, days_of_year
+from finsheet.plans.archive import Archive
 from finsheet.plans.workspace import Workspace
 from finsheet.session import materialize, union_all
 
@@ -48,19 +50,7 @@ def load_period_audit(spark: SparkSession, source_dir: str, **settings) -> DataF
     archive = Workspace(spark, source_dir, **settings).archive()
     feeds = [feed for feed in archive.config.feeds if feed.load_mode == "range"]
     archive = archive.sorted_by_feed(feeds)
-    per_batch = named(
-        min_date="min(day)",
-        max_date="max(day)",
-        rows_inserted="sum(count)",
-        undated_rows="sum(if(day IS NULL, count, 0))",
-        rows_by_day="map_from_entries(collect_list(if(day IS NULL, NULL, struct(day, count))))",
-    )
-    days = union_all(
-        archive.rows(feed).groupBy("batch_id", *named(day=archive.tables[feed.target_table].period)).count()
-        for feed in feeds
-    )
-    loads = days.groupBy("batch_id").agg(*per_batch).where("min_date IS NOT NULL")
-    loads = materialize(loads.join(archive.admitted(feeds).select("batch_id", *OWNER, "created_at"), "batch_id"))
+    loads = materialize(union_all(_dated_batches(archive, feed) for feed in feeds))
 
     latest_first = [F.desc("created_at"), F.desc("batch_id")]
     next_batch = ("min", "struct(created_at, batch_id)")
@@ -75,6 +65,26 @@ def load_period_audit(spark: SparkSession, source_dir: str, **settings) -> DataF
     )
 
 
+def _dated_batches(archive: Archive, feed: Feed) -> DataFrame:
+    """The feed's usable batches that have dated rows, with their range and their number of ``rows_by_day``."""
+    summary = named(
+        min_date="min(day)",
+        max_date="max(day)",
+        rows_inserted="sum(count)",
+        undated_rows="sum(if(day IS NULL, count, 0))",
+        rows_by_day="map_from_entries(collect_list(if(day IS NULL, NULL, struct(day, count))))",
+    )
+    return (
+        archive.rows(feed)
+        .groupBy("batch_id", *named(day=archive.tables[feed.target_table].period))
+        .count()
+        .groupBy("batch_id")
+        .agg(*summary)
+        .where("min_date IS NOT NULL")
+        .join(archive.admitted([feed]).select("batch_id", *OWNER, "created_at"), "batch_id")
+    )
+
+
 def _covered_days(loads: DataFrame) -> DataFrame:
     """Each batch and day of its range with its ``day_rows``, leaving out years in which the feed has no rows."""
     years = loads.selectExpr("*", "explode(sequence(year(min_date), year(max_date))) AS year")

@@ -39,11 +39,12 @@ class Workbook:
     def rows(self) -> Iterator[tuple[int, str, int, list[str | None]]]:
         """(sheet_idx, sheet_name, row_no, cells) of every row with a value; cells end at the last value."""
         for sheet_idx, (sheet_name, path) in enumerate(self._tabs):
-            row_no = 0
+            row_no, seen = 0, set()
             for row in self._elements(path, "row"):
-                previous, row_no = row_no, int(row.get("r", row_no + 1))
-                if not previous < row_no <= MAX_ROWS:
-                    raise ValueError(f"row {row_no} of sheet {sheet_name!r} is out of place")
+                row_no = int(row.get("r", row_no + 1))
+                if row_no in seen or not 1 <= row_no <= MAX_ROWS:
+                    raise ValueError(f"row {row_no} of sheet {sheet_name!r} is repeated or out of range")
+                seen.add(row_no)
                 if cells := self._cells(row):
                     yield sheet_idx, sheet_name, row_no, cells
 

@@ -56,3 +56,9 @@ def test_an_archive_partitioned_by_feed_is_pruned(spark, source, inputs, capsys)
     assert archive.is_stored_by_feed
     assert re.search(r"PartitionFilters: \[[^\]]*= fact_loan", final_plan(loans, capsys))
     assert_same_rows(loans, source.table("fact_loan"))
+
+
+@pytest.mark.parametrize("name", ["dim_report_item", "dim_partner"])
+def test_a_table_of_several_feeds_is_derived_without_broadcasts(spark, source, name):
+    derived = Workspace(spark, source.folder).archive().table(name)
+    assert_same_rows(derived.select("company_id", "batch_id", "row_no"), source.table(name))
