@@ -78,6 +78,7 @@ def _run(
     config: str | None,
     landing: str | None,
     company: str,
+    as_feed: str | None,
     **parameters,
 ) -> DataFrame | list[str] | None:
     settings = {"warehouse_dir": warehouse}
@@ -85,6 +86,8 @@ def _run(
         settings["config"] = read_yaml_config(spark, config)
     if landing:
         settings["landing"] = LandingFolder(landing, int(company) if company.isdigit() else company)
+    if as_feed:
+        settings["config"] = Workspace(spark, source, **settings).config.sending_all_files_to(as_feed)
     if command in WORKSPACE_COMMANDS:
         return command(Workspace(spark, source, **settings), **parameters)
     return command(spark, source, **parameters, **settings)
@@ -97,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--config", metavar="FILE", help="YAML configuration to use instead of the feed_ tables")
     common.add_argument("--landing", metavar="PATH", help="workbook or folder to use instead of landing_files")
     common.add_argument("--company", default=COMPANY_IN_PATH, help="its company id, or a pattern finding it in paths")
+    common.add_argument("--as-feed", metavar="NAME", help="read landing files as this feed, whatever their names")
     common.add_argument("--output", metavar="DIR", help="write the result to this new folder as Parquet")
     common.add_argument("--show", type=int, default=20, metavar="N", help="otherwise print this many rows")
 

@@ -186,6 +186,12 @@ class Config:
         feeds = {each.name: each for each in self.feeds} | {feed.name: feed}
         return replace(self, feeds=tuple(feeds.values()))
 
+    def sending_all_files_to(self, name: str) -> Config:
+        """A configuration in which every file name matches this feed and no other."""
+        chosen = self.feed(name)
+        feeds = tuple(replace(feed, file_pattern="*" if feed is chosen else "") for feed in self.feeds)
+        return replace(self, feeds=feeds)
+
     @classmethod
     def from_dict(cls, document: Mapping) -> Config:
         """Build a configuration from parsed YAML or JSON whose keys are the attribute names used here."""

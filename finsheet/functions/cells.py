@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from finsheet.functions.sql import case, is_in, let
-from finsheet.functions.text import WHITE_SPACE, trim
+from finsheet.functions.text import trim
 
 # Texts that stand for "no value", and the exact spellings of the two booleans.
 BLANK_TOKENS = ("", "N/A", "NULL", "null", "None", "nan", "-")
@@ -24,8 +24,9 @@ _DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 def unless_blank(text: str, blank_tokens: Sequence[str] = BLANK_TOKENS) -> str:
     """The text as written, or null if it is blank. Its first character mostly settles that without a trim."""
-    starts = sorted({ord(token[0]) if token else 0 for token in (*blank_tokens, *WHITE_SPACE)})
-    is_blank = f"{is_in('ascii(_cell)', starts)} AND {is_in(trim('_cell'), blank_tokens)}"
+    starts = sorted({ord(token[0]) for token in blank_tokens if token})
+    may_be_blank = f"ascii(_cell) <= 32 OR ascii(_cell) >= 128 OR {is_in('ascii(_cell)', starts)}"
+    is_blank = f"({may_be_blank}) AND {is_in(trim('_cell'), blank_tokens)}"
     return let("_cell", text, f"if({is_blank}, NULL, _cell)")
 
 

@@ -12,4 +12,5 @@ def distinct_sketch(text: str) -> str:
 
 
 def distinct_estimate(sketch: str) -> str:
-    return f"hll_sketch_estimate({sketch})"
+    """An unmerged sketch's estimate depends on the order of its input; merging it with itself removes that."""
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"

@@ -40,10 +40,11 @@ def upload_changed_files(
 ) -> DataFrame:
     """Archive and register the newest version of each landing file whose bytes differ from its feed's last batch.
 
-    Returns each file and feed with its hash and ``change_kind``. ``force`` uploads unchanged files too.
+    Returns each file and feed with its hash and ``change_kind``. ``force`` uploads unchanged files too, unless
+    they still wait to be loaded.
     """
     uploads = _upload_changes(Workspace(spark, source_dir, **settings), feeds, force, file_date)
-    return uploads.drop("modified_at")
+    return uploads.drop("modified_at", "is_uploaded")
 
 
 def scheduled_refresh(
@@ -72,8 +73,7 @@ def scheduled_refresh(
             loaded = tx.read(ARCHIVED_FILES).join(results, "batch_id").groupBy(*UPLOAD)
             last = loaded.agg(*named(last="max(struct(batch_id, outcome, rows_loaded))")).select(*UPLOAD, "last.*")
             files = files.join(last, UPLOAD, "left")
-        is_skipped = f"change_kind = 'unchanged' AND NOT {force}"
-        outcome = case([("outcome IS NOT NULL", FILE_OUTCOME), (is_skipped, "'skipped'")], "'uploaded'")
+        outcome = case([("outcome IS NOT NULL", FILE_OUTCOME), ("is_uploaded", "'uploaded'")], "'skipped'")
         report = files.selectExpr(
             *["file_path", "feed", "company_id"],
             f"{feed_setting(chosen, lambda feed: literal(feed.target_table))} AS target_table",
@@ -154,7 +154,7 @@ def decode_workbooks(spark: SparkSession, source_dir: str, **settings) -> DataFr
 
 def _upload_changes(work: Workspace, feeds: Iterable[str] | None, force: bool, file_date: date | None) -> DataFrame:
     with work.warehouse.transaction() as tx:
-        is_uploaded = f"change_kind != 'unchanged' OR {force}"
+        is_uploaded = f"change_kind != 'unchanged' OR ({force} AND is_open IS NOT TRUE)"
         new_date = f"coalesce({literal(file_date)}, date(modified_at))"
         changes = find_changes(tx, work, per_feed(newest_versions(work.landing), work.config.choose(feeds))).selectExpr(
             *["file_path", "feed", "company_id", "file_md5"],
@@ -162,7 +162,8 @@ def _upload_changes(work: Workspace, feeds: Iterable[str] | None, force: bool, f
             "change_kind",
             f"if({is_uploaded}, {new_date}, last_batch.file_date) AS file_date",
             "modified_at",
+            f"{is_uploaded} AS is_uploaded",
         )
         changes = tx.overwrite("last_upload", changes)
-        upload(tx, work, changes.where(is_uploaded), work.landing, file_date)
+        upload(tx, work, changes.where("is_uploaded"), work.landing, file_date)
     return changes

@@ -124,9 +124,10 @@ def with_fields(body: DataFrame, feed: Feed, blank_tokens: Sequence[str]) -> Dat
     return with_values(body, **texts)
 
 
-def is_record(feed: Feed) -> str:
-    """Whether a row of ``with_fields`` has a field that isn't blank."""
-    return any_of(f"`{each.target_column}` IS NOT NULL" for each in feed.required_fields or feed.fields)
+def is_record(feed: Feed, blank_tokens: Sequence[str]) -> str:
+    """Whether one of the ``body_rows`` has a field that isn't blank; optional fields count only if all are."""
+    deciding = [nth for nth, each in enumerate(feed.fields) if not each.optional or not feed.required_fields]
+    return f"exists({literal_array(deciding, 'int')}, nth -> {cell('positions[nth]', blank_tokens)} IS NOT NULL)"
 
 
 def field_text(feeds: Sequence[Feed], target_column: str, blank_tokens: Sequence[str]) -> str:

@@ -85,9 +85,10 @@ class Archive:
         transform, table = transform_of(feed), self.tables[feed.target_table]
         sheet_rows = self.sheet_rows.where(f"feed = {literal(feed.name)}")
         facts = transform.facts(self.config) if transform.facts else None
-        records = with_fields(body_rows(sheet_rows, [feed], facts), feed, self.config.blank_tokens)
+        body = body_rows(sheet_rows, [feed], facts)
         if not transform.all_rows:
-            records = records.where(is_record(feed))
+            body = body.where(is_record(feed, self.config.blank_tokens))
+        records = with_fields(body, feed, self.config.blank_tokens)
         context = Context(feed, self.config, self.batches, sheet_rows, lookup or self.table)
         rows = typed(transform.apply(records, context), feed.fields)
         present, kinds = set(rows.columns), {**table.columns, WARNING: "string"}.items()

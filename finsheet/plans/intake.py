@@ -59,16 +59,18 @@ def find_changes(tx: Transaction, work: Workspace, files: DataFrame) -> DataFram
     """Add ``change_kind``: 'new' without an earlier batch, 'unchanged' if its bytes were the same, else 'changed'.
 
     A version that this warehouse has archived is unchanged too. Otherwise two files of one feed would take
-    turns at looking changed, on every run.
+    turns at looking changed, on every run. ``is_open`` tells that its batch still waits to be loaded.
     """
     files = with_predecessors(tx, work, files)
-    is_unchanged = "last_batch.file_md5 = file_md5"
     if ARCHIVED_FILES in tx:
-        archived = tx.read(ARCHIVED_FILES).selectExpr(*UPLOAD, "file_md5", "true AS is_archived").distinct()
-        files = files.join(archived, [*UPLOAD, "file_md5"], "left")
-        is_unchanged += " OR is_archived"
+        statuses = work.control("batch_registry", tx).select("batch_id", "status")
+        archived = tx.read(ARCHIVED_FILES).join(statuses, "batch_id").groupBy(*UPLOAD, "file_md5")
+        files = files.join(archived.agg(*named(is_open="max(status = 'uploaded')")), [*UPLOAD, "file_md5"], "left")
+    else:
+        files = files.selectExpr("*", "boolean(NULL) AS is_open")
+    is_unchanged = "last_batch.file_md5 = file_md5 OR is_open IS NOT NULL"
     kind = case([(is_unchanged, "'unchanged'"), ("last_batch IS NULL", "'new'")], "'changed'")
-    return files.selectExpr("*", f"{kind} AS change_kind").drop("is_archived", "preceding_file")
+    return files.selectExpr("*", f"{kind} AS change_kind")
 
 
 def upload(

@@ -8,6 +8,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree import ElementTree
 
 # Built-in number formats that show a date or time (ECMA-376 part 1, 18.8.30).
@@ -35,6 +36,7 @@ class Workbook:
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
         shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
         self._strings = [_text(item) for item in shared]
+        self._position_of, self._date_of = cache(_column_position), cache(self._date_text)
 
     def rows(self) -> Iterator[tuple[int, str, int, list[str | None]]]:
         """(sheet_idx, sheet_name, row_no, cells) of every row with a value; cells end at the last value."""
@@ -49,26 +51,25 @@ class Workbook:
                     yield sheet_idx, sheet_name, row_no, cells
 
     def _cells(self, row: ElementTree.Element) -> list[str | None]:
-        namespace = row.tag.removesuffix("row")
+        cell_tag, value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
         values, position = {}, -1
-        for cell in row.findall(f"{namespace}c"):
-            position = _column_position(cell.get("r")) if cell.get("r") else position + 1
-            if value := self._value(cell, namespace):
+        for cell in row.iter(cell_tag):
+            address, kind = cell.get("r"), cell.get("t", "n")
+            position = self._position_of(address.rstrip("0123456789")) if address else position + 1
+            stored = "".join(map(_text, cell.iter(inline_tag))) if kind == "inlineStr" else cell.findtext(value_tag)
+            if value := self._value(stored, kind, cell.get("s", "0")):
                 values[position] = value
-        return [values.get(position) for position in range(max(values, default=-1) + 1)]
+        return list(map(values.get, range(max(values, default=-1) + 1)))
 
-    def _value(self, cell: ElementTree.Element, namespace: str) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-        if kind == "inlineStr":
-            return "".join(_text(item) for item in cell.findall(f"{namespace}is"))
+    def _value(self, stored: str | None, kind: str, style: str) -> str | None:
         if not stored or kind == "e":
             return None
         if kind == "s":
             return self._strings[int(stored)]
         if kind == "b":
             return str(stored.strip() in ("1", "true"))
-        if kind == "d" or (kind == "n" and int(cell.get("s", 0)) in self._date_styles):
-            return self._date_text(stored, is_iso=kind == "d")
+        if kind == "d" or (kind == "n" and style in self._date_styles):
+            return self._date_of(stored, kind == "d")
         return stored
 
     def _date_text(self, stored: str, is_iso: bool) -> str:
@@ -90,9 +91,10 @@ class Workbook:
 
     def _elements(self, path: str, name: str) -> Iterator[ElementTree.Element]:
         """The elements of one name in a large part, each freed after use."""
+        suffix = "}" + name
         with self._zip.open(path) as part:
             for _, element in ElementTree.iterparse(part):
-                if element.tag.rpartition("}")[2] == name:
+                if element.tag.endswith(suffix):
                     yield element
                     element.clear()
 
@@ -110,13 +112,13 @@ def _link_id(tab: ElementTree.Element) -> str:
     return {name.rpartition("}")[2]: value for name, value in tab.items()}["id"]
 
 
-def _date_styles(styles: ElementTree.Element) -> set[int]:
+def _date_styles(styles: ElementTree.Element) -> set[str]:
     is_date = dict.fromkeys(DATE_FORMAT_IDS, True)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
         codes = _FORMAT_LITERALS.sub("", custom.get("formatCode", ""))
         is_date[int(custom.get("numFmtId"))] = bool(_DATE_CODES.search(codes))
     formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
-    return {number for number, format_id in enumerate(formats) if is_date.get(format_id)}
+    return {str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
 def _text(item: ElementTree.Element) -> str:
@@ -126,10 +128,10 @@ def _text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _column_position(address: str) -> int:
+def _column_position(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= MAX_COLUMNS:
-        raise ValueError(f"cell address {address!r} is out of range")
+        raise ValueError(f"column {letters!r} is out of range")
     return number - 1

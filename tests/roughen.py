@@ -10,6 +10,10 @@ import pyarrow.parquet as pq
 
 from finsheet.sources.inputs import SCHEMAS
 
+# Ids far enough apart to fall into several partitions of the warehouse.
+HOT_COMPANY = 5000
+BATCH_ID_SPREAD = 3001
+
 NBSP, EM_SPACE, ZERO_WIDTH = "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{ZERO WIDTH SPACE}"
 
 ODD_BLANKS = [None, "", f"{EM_SPACE}\n", f"{NBSP}nan", "None\t", "NaN", "none", "--", ZERO_WIDTH]
@@ -48,7 +52,9 @@ def roughen(source, target, seed=7):
 
 def _roughen_row(table, row, chance):
     if row.get("company_id", 1) % 3 == 0:
-        row["company_id"] = 5000
+        row["company_id"] = HOT_COMPANY
+    if "batch_id" in row:
+        row["batch_id"] *= BATCH_ID_SPREAD
     if table == "sheet_rows" and chance.random() < 0.15:
         row["cells"] = [_roughen_cell(text, chance) for text in row["cells"]]
     if table == "batch_registry" and chance.random() < 0.3:

@@ -14,6 +14,11 @@ feeds:
     fields:
       - {source_header: Ngày, target_column: paid_on, dtype: date}
       - {source_header: Phí, target_column: fee, dtype: "numeric(10,2)", nullable: false}
+  - name: days
+    file_pattern: days.xlsx
+    target_table: dim_day
+    sheets: [{label: index_0, header_row: 2}]
+    fields: [{source_header: Ngày, target_column: day, dtype: date}]
 """
 
 
@@ -40,6 +45,11 @@ def test_one_workbook_from_file_to_table(run):
     assert "not_found" in run("rollback_warehouse", "--target-date", "2026-05-30")
 
 
+def test_a_file_can_be_read_as_a_feed_that_its_name_does_not_match(run):
+    shown = run("validate_landing_files", "--as-feed", "days").replace(" ", "")
+    assert "|days|index_0|4|ok|" in shown and "|fees|" not in shown
+
+
 def test_an_unknown_feed_is_a_usage_error(run):
     with pytest.raises(SystemExit, match="2"):
         run("scheduled_refresh", "--feeds", "taxes")

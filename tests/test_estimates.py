@@ -75,6 +75,14 @@ def test_sketches_hold_for_a_company_with_many_partners(spark, inputs):
     assert_quantiles_hold(rows_of(approx_payment_quantiles(spark, inputs.path)), ledger)
 
 
+def test_partner_estimates_depend_only_on_the_set_of_partners(spark, inputs):
+    ledger = [{"company_id": 1, "posting_date": date(2026, 1, 1), "partner_code": f"P{n}"} for n in range(20_000)]
+    inputs.add("stored_ledger", ledger)
+    before = approx_active_partners(spark, inputs.path).first().asDict()
+    inputs.add("stored_ledger", [{**row, "partner_code": f" {row['partner_code'].lower()}"} for row in ledger[::-1]])
+    assert approx_active_partners(spark, inputs.path).first().asDict() == {**before, "line_count": 40_000}
+
+
 def test_model_is_as_accurate_as_the_first_two_words(spark, source, warehouse_dir):
     def opening(row):
         return tuple((name_key(row["description"]) or "").split(" ")[:2])

@@ -70,7 +70,7 @@ def test_a_stopped_refresh_is_finished_by_the_next_one(work, inputs, run, stoppe
     assert_same_rows(summary, [(1, 0, 1, 2), (0, 2, 0, 0)])
 
 
-def test_refresh_options_and_the_load_step_alone(work, inputs, run):
+def test_refresh_options_and_the_load_step_alone(work, inputs, run, stopped):
     inputs.add_file(FILE, depots("A"), day=1)
     inputs.add_file("Danh_sach_ngan_hang.xlsx", workbook(list_sheet("dim_bank", ["VD"])), day=1)
     uploaded = run(refresh.scheduled_refresh, feeds=["goods"], skip_load=True, file_date=date(2025, 12, 31))
@@ -78,7 +78,9 @@ def test_refresh_options_and_the_load_step_alone(work, inputs, run):
     assert_same_rows(run(inspection.validate_sheet_columns).select("verdict"), [("ok",)])
     assert_same_rows(run(refresh.load_pending_batches).select("rows_loaded", "batch_status"), [(1, "loaded")])
     assert run(refresh.load_pending_batches).isEmpty()
-    assert_same_rows(run(refresh.scheduled_refresh, feeds=[FEED], force=True).select("outcome"), [("success",)])
+    forced = partial(run, refresh.scheduled_refresh, feeds=[FEED], force=True)
+    stopped(forced, commits=1)
+    assert_same_rows(forced().select("outcome"), [("success",)])
     assert_same_rows(work.warehouse.read(FEED).select("batch_id"), [(2,)])
     roll_back(work, date(2025, 12, 31))
     assert_same_rows(work.warehouse.read(FEED).select("batch_id"), [(1,)])
