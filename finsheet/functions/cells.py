@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from finsheet.functions.sql import case, is_in, let
+from finsheet.functions.sql import case, is_in, let, literal_array
 from finsheet.functions.text import trim
 
 # Texts that stand for "no value", and the exact spellings of the two booleans.
@@ -25,9 +25,8 @@ _DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 def unless_blank(text: str, blank_tokens: Sequence[str] = BLANK_TOKENS) -> str:
     """The text as written, or null if it is blank. Its first character mostly settles that without a trim."""
     starts = sorted({ord(token[0]) for token in blank_tokens if token})
-    may_be_blank = f"ascii(_cell) <= 32 OR ascii(_cell) >= 128 OR {is_in('ascii(_cell)', starts)}"
-    is_blank = f"({may_be_blank}) AND {is_in(trim('_cell'), blank_tokens)}"
-    return let("_cell", text, f"if({is_blank}, NULL, _cell)")
+    may_be_blank = f"ascii({text}) <= 32 OR ascii({text}) >= 128 OR {is_in(f'ascii({text})', starts)}"
+    return f"if(({may_be_blank}) AND array_contains({literal_array(blank_tokens)}, {trim(text)}), NULL, {text})"
 
 
 def cell(position: str | int, blank_tokens: Sequence[str] = BLANK_TOKENS) -> str:
@@ -50,15 +49,18 @@ def read_as(text: str, column_type: str) -> str:
         return text
     if column_type == "boolean":
         return case([(is_in(text, TRUE_TOKENS), "true"), (is_in(text, FALSE_TOKENS), "false")])
-    readers = {
-        "date": _moment,
-        "timestamp_ntz": _moment,
-        "int": _whole_number,
-        "bigint": _whole_number,
-        "float": _floating,
-        "double": _floating,
-    }
-    return let("_trimmed", trim(text), readers.get(column_type, _decimal)("_trimmed", column_type))
+    return let("_trimmed", trim(text), read_trimmed("_trimmed", column_type))
+
+
+def read_trimmed(column: str, column_type: str) -> str:
+    """``read_as`` for a date or number whose trimmed text is a column already, so that Spark can compile it."""
+    if column_type in ("date", "timestamp_ntz"):
+        return _moment(column, column_type)
+    if column_type in ("int", "bigint"):
+        return _whole_number(column, column_type)
+    if column_type in ("float", "double"):
+        return _floating(column, column_type)
+    return _decimal(column, column_type)
 
 
 def _moment(text: str, column_type: str) -> str:
@@ -73,7 +75,7 @@ def _moment(text: str, column_type: str) -> str:
 
 def _floating(text: str, column_type: str) -> str:
     value = f"try_cast(if({text} RLIKE r'{_NUMBER}', {text}, NULL) AS {column_type})"
-    return let("_value", value, "if(abs(_value) < double('infinity'), _value, NULL)")
+    return f"if(abs({value}) < double('infinity'), {value}, NULL)"
 
 
 def _decimal(text: str, column_type: str) -> str:

@@ -46,11 +46,7 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once.
-
-    Spark runs the body as ready-made JVM code. Spelled out instead, the cell rules of a dozen fields become
-    one generated method that is too long for the JVM to compile, and is slower by a quarter.
-    """
+    """``body`` with ``name`` standing for ``value``, which is computed once. Spark interprets the body."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -13,9 +13,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from finsheet.config import Feed, Field, Sheet
-from finsheet.functions.cells import cell, read_as, trimmed_cells
+from finsheet.functions.cells import cell, read_as, read_trimmed, trimmed_cells, unless_blank
 from finsheet.functions.headers import two_row_header
 from finsheet.functions.sql import any_of, case, is_in, literal, literal_array, with_values
+from finsheet.functions.text import trim
 
 ORIGIN = ["company_id", "feed", "batch_id", "sheet_idx", "sheet_name", "row_no"]
 
@@ -124,10 +125,13 @@ def with_fields(body: DataFrame, feed: Feed, blank_tokens: Sequence[str]) -> Dat
     return with_values(body, **texts)
 
 
-def is_record(feed: Feed, blank_tokens: Sequence[str]) -> str:
+def is_record(feeds: Sequence[Feed], blank_tokens: Sequence[str]) -> str:
     """Whether one of the ``body_rows`` has a field that isn't blank; optional fields count only if all are."""
-    deciding = [nth for nth, each in enumerate(feed.fields) if not each.optional or not feed.required_fields]
-    return f"exists({literal_array(deciding, 'int')}, nth -> {cell('positions[nth]', blank_tokens)} IS NOT NULL)"
+
+    def deciding(feed: Feed) -> str:
+        return literal_array(map(feed.fields.index, feed.required_fields or feed.fields), "int")
+
+    return f"exists({feed_setting(feeds, deciding)}, nth -> {cell('positions[nth]', blank_tokens)} IS NOT NULL)"
 
 
 def field_text(feeds: Sequence[Feed], target_column: str, blank_tokens: Sequence[str]) -> str:
@@ -140,26 +144,30 @@ def field_text(feeds: Sequence[Feed], target_column: str, blank_tokens: Sequence
     return cell(by_feed(feeds, position), blank_tokens)
 
 
-def record_texts(body: DataFrame, feeds: Sequence[Feed], blank_tokens: Sequence[str]) -> DataFrame:
-    """The records among ``body_rows`` of several feeds, with their fields as the array ``texts``.
+def record_cells(body: DataFrame, feeds: Sequence[Feed], blank_tokens: Sequence[str]) -> DataFrame:
+    """``body_rows`` of several feeds in long form: the ``text`` of each record and field, null if it is blank.
 
-    ``first_field`` is the place of the feed's first field among the fields of all these feeds.
+    ``field_no`` is the field's place among the fields of all these feeds.
     """
     first = feed_setting(feeds, lambda feed: str(sum(len(each.fields) for each in feeds[: feeds.index(feed)])))
-    texts = f"transform(positions, place -> {cell('place', blank_tokens)})"
-    # As a generator, the test for a record is not pushed down to compute the texts a second time.
-    if_record = f"explode(filter(array({texts}), texts -> exists(texts, text -> text IS NOT NULL)))"
-    return body.selectExpr(*ORIGIN, f"{first} AS first_field", "cells", "positions").selectExpr(
-        *ORIGIN, "first_field", f"{if_record} AS texts"
+    return (
+        body.where(is_record(feeds, blank_tokens))
+        .selectExpr(*ORIGIN, f"{first} AS first_field", "transform(positions, place -> get(cells, place)) AS texts")
+        .selectExpr(*ORIGIN, "first_field", "posexplode(texts) AS (nth, text)")
+        .selectExpr(*ORIGIN, "first_field + nth AS field_no", f"{unless_blank('text', blank_tokens)} AS text")
     )
 
 
 def typed(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Read the fields that are still text as their configured types."""
     texts = {name for name, kind in records.dtypes if kind == "string"}
-    untyped = [each for each in fields if each.target_column in texts and each.column_type != "string"]
-    values = {each.target_column: read_as(f"`{each.target_column}`", each.column_type) for each in untyped}
-    return with_values(records, **values) if values else records
+    kinds = {each.target_column: each.column_type for each in fields if each.target_column in texts}
+    flags = {name: read_as(f"`{name}`", kind) for name, kind in kinds.items() if kind == "boolean"}
+    parsed = {name: kind for name, kind in kinds.items() if kind not in ("string", "boolean")}
+    if flags or parsed:
+        records = with_values(records, **flags, **{name: trim(f"`{name}`") for name in parsed})
+        records = with_values(records, **{name: read_trimmed(f"`{name}`", kind) for name, kind in parsed.items()})
+    return records
 
 
 def _choice(branches: list[tuple[str, str]]) -> str:

@@ -16,7 +16,7 @@ from finsheet.operators.sheets import ORIGIN, body_rows, is_record, typed, with_
 from finsheet.operators.validation import valid_batches
 from finsheet.plans.tables import Table, target_tables
 from finsheet.session import Stage, materialize, union_all
-from finsheet.transforms import Context, transform_of
+from finsheet.transforms import Context, Transform, transform_of
 from finsheet.transforms.registry import WARNING, TableLookup
 
 LINE = "_line"
@@ -87,22 +87,15 @@ class Archive:
         facts = transform.facts(self.config) if transform.facts else None
         body = body_rows(sheet_rows, [feed], facts)
         if not transform.all_rows:
-            body = body.where(is_record(feed, self.config.blank_tokens))
+            body = body.where(is_record([feed], self.config.blank_tokens))
         records = with_fields(body, feed, self.config.blank_tokens)
         context = Context(feed, self.config, self.batches, sheet_rows, lookup or self.table)
-        rows = typed(transform.apply(records, context), feed.fields)
-        present, kinds = set(rows.columns), {**table.columns, WARNING: "string"}.items()
-        if absent := {*ORIGIN, *transform.adds} - present:
+        rows = transform.apply(records, context)
+        if absent := {*ORIGIN, *transform.adds} - set(rows.columns):
             raise ConfigError(f"the transform of {feed.name} must return the columns {sorted(absent)}")
-        in_sheet = f"PARTITION BY batch_id, sheet_idx ORDER BY {', '.join(transform.row_order)}"
-        lines = rows.selectExpr(
-            *ORIGIN,
-            *[f"try_cast({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in kinds],
-            f"row_number() OVER ({in_sheet}) AS {LINE}",
-            f"count(*) OVER ({in_sheet} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {SHEET_LINES}",
-        )
-        numbering = {transform.numbered: LINE} if transform.numbered else {}
-        return with_values(lines, **numbering, **constraint_checks(feed))
+        # Numbering between reading and typing also splits their generated code into methods that the JVM compiles.
+        rows = typed(_numbered(rows, transform), feed.fields)
+        return with_values(_as_declared(rows, table, transform), **constraint_checks(feed))
 
     def yields(self, feed_name: str) -> DataFrame:
         """The rows of each usable batch of a feed on its own, whether or not later batches replace them."""
@@ -138,3 +131,23 @@ class Archive:
         # With company_id taken from the registry, both passes need the same columns and share one shuffle.
         surviving = rows.drop("company_id").join(kept, "batch_id").where(is_kept(table.period))
         return surviving.select(*ORIGIN, *table.columns)
+
+
+def _numbered(rows: DataFrame, transform: Transform) -> DataFrame:
+    in_sheet = f"PARTITION BY batch_id, sheet_idx ORDER BY {', '.join(transform.row_order)}"
+    return rows.selectExpr(
+        "*",
+        f"row_number() OVER ({in_sheet}) AS {LINE}",
+        f"count(*) OVER ({in_sheet} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {SHEET_LINES}",
+    )
+
+
+def _as_declared(rows: DataFrame, table: Table, transform: Transform) -> DataFrame:
+    """The table's columns with their declared types; those that only its other feeds fill are null."""
+    values = {name: f"`{name}`" for name in rows.columns}
+    values.update({name: f"coalesce(`{name}`, 0)" for name in transform.zero_if_missing})
+    if transform.numbered:
+        values[transform.numbered] = LINE
+    kinds = {**table.columns, WARNING: "string"}
+    declared = [f"try_cast({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in kinds.items()]
+    return rows.selectExpr(*ORIGIN, *declared, LINE, SHEET_LINES)

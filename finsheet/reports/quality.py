@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.config import Feed, Field
-from finsheet.functions.cells import read_as
+from finsheet.functions.cells import read_as, read_trimmed
 from finsheet.functions.money import money
 from finsheet.functions.sketches import distinct_estimate, distinct_sketch
 from finsheet.functions.sql import case, is_in, literal_array, literal_map, named
-from finsheet.functions.text import norm
+from finsheet.functions.text import norm, trim
 from finsheet.operators.periods import OWNER
-from finsheet.operators.sheets import field_text, record_texts
+from finsheet.operators.sheets import field_text, record_cells
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 
@@ -40,28 +40,34 @@ def quarantine_bad_cells(spark: SparkSession, source_dir: str, **settings) -> Da
     """
     work = Workspace(spark, source_dir, **settings)
     feeds = [feed for feed in work.config.feeds if feed.fields]
-    finding = f"named_struct('field_no', first_field + nth, 'problem', {_cell_problem(feeds)}, 'raw_value', text)"
-    findings = f"filter(transform(texts, (text, nth) -> {finding}), finding -> finding.problem IS NOT NULL)"
     target_column = f"{_of_field(feeds, lambda each: each.target_column)}[field_no] AS target_column"
     with work.warehouse.transaction() as tx:
-        records = record_texts(work.archive(tx).bodies(feeds), feeds, work.config.blank_tokens)
-        bad = records.selectExpr(*_PLACE, *OWNER, f"inline({findings})")
-        bad = tx.overwrite("bad_cells", bad.selectExpr(*_PLACE, target_column, *OWNER, "problem", "raw_value"))
+        cells = record_cells(work.archive(tx).bodies(feeds), feeds, work.config.blank_tokens)
+        bad = _with_problems(cells, feeds).selectExpr(*_PLACE, target_column, *OWNER, "problem", "text AS raw_value")
+        bad = tx.overwrite("bad_cells", bad)
         tx.overwrite("bad_cell_counts", bad.groupBy("feed", "target_column", "problem").agg(*named(cells="count(*)")))
     return bad
 
 
-def _cell_problem(feeds: Sequence[Feed]) -> str:
-    """What is wrong with the ``text`` of a record's ``nth`` field, or null."""
-    kinds = sorted({"string", *(each.column_type for feed in feeds for each in feed.fields)}, reverse=True)
-    max_length = f"{_of_field(feeds, lambda each: each.max_length, 'int')}[first_field + nth]"
-    checks = {
-        kind: f"if({read_as('text', kind)} IS NULL, '{_PROBLEM_OF.get(kind, 'bad_number')}', NULL)" for kind in kinds
-    }
-    checks["string"] = f"if(length(text) > {max_length}, 'too_long', NULL)"
-    kind_no = f"{_of_field(feeds, lambda each: kinds.index(each.column_type), 'int')}[first_field + nth]"
-    by_kind = [(f"{kind_no} = {kinds.index(kind)}", check) for kind, check in checks.items()]
-    return case([("text IS NULL", "NULL"), *by_kind])
+def _with_problems(cells: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The cells that break their field's type, with the ``problem``."""
+    kinds = sorted({each.column_type for feed in feeds for each in feed.fields}, reverse=True)
+    max_length = f"{_of_field(feeds, lambda each: each.max_length, 'int')}[field_no]"
+
+    def check(kind: str) -> str:
+        if kind == "string":
+            return f"if(length(text) > {max_length}, 'too_long', NULL)"
+        value = read_as("text", kind) if kind == "boolean" else read_trimmed("trimmed", kind)
+        return f"if({value} IS NULL, '{_PROBLEM_OF.get(kind, 'bad_number')}', NULL)"
+
+    kind = f"{_of_field(feeds, lambda each: each.column_type)}[field_no]"
+    found = case([("text IS NULL", "NULL"), *((f"kind = '{each}'", check(each)) for each in kinds)])
+    # A filter would be pushed down and trim the text once per check; exploding at most one problem is not.
+    return (
+        cells.selectExpr("*", f"{kind} AS kind", f"if({kind} = 'string', NULL, {trim('text')}) AS trimmed")
+        .selectExpr("*", f"{found} AS found")
+        .selectExpr("*", "explode(if(found IS NULL, NULL, array(found))) AS problem")
+    )
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
@@ -75,9 +81,8 @@ def approx_column_profile(spark: SparkSession, source_dir: str, **settings) -> D
         distinct_values=distinct_estimate(distinct_sketch("text")),
     )
     return (
-        record_texts(archive.bodies(feeds), feeds, archive.config.blank_tokens)
-        .selectExpr("first_field", "posexplode(texts) AS (nth, text)")
-        .groupBy(*named(field_no="first_field + nth"))
+        record_cells(archive.bodies(feeds), feeds, archive.config.blank_tokens)
+        .groupBy("field_no")
         .agg(*profile)
         .selectExpr(
             f"{literal_array(feed.name for feed in feeds for _ in feed.fields)}[field_no] AS feed",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from finsheet.functions.sql import with_values
 from finsheet.functions.text import SPACE, trim
 from finsheet.functions.titles import stock_snapshot_date
-from finsheet.operators.sheets import fill_down, typed
+from finsheet.operators.sheets import fill_down
 from finsheet.transforms.registry import WARNING, Context, transform
 
 # A ledger heading in lower case: "account:" and its code.
@@ -31,16 +31,15 @@ def stock_movements(records: DataFrame, context: Context) -> DataFrame:
     return records.where("voucher_no IS NOT NULL AND product_code IS NOT NULL")
 
 
-@transform("fact_accounts_receivable", numbered="id")
+@transform("fact_accounts_receivable", numbered="id", zero_if_missing=DEBT_AMOUNTS)
 def customer_debts(records: DataFrame, context: Context) -> DataFrame:
     """Any date or document number makes a line, even one that turns out to be a label."""
-    lines = records.where("coalesce(posting_date, voucher_no, invoice_no, invoice_date) IS NOT NULL")
-    return zero_if_missing(lines, context, DEBT_AMOUNTS)
+    return records.where("coalesce(posting_date, voucher_no, invoice_no, invoice_date) IS NOT NULL")
 
 
-@transform("fact_accounts_payable", numbered="id")
+@transform("fact_accounts_payable", numbered="id", zero_if_missing=DEBT_AMOUNTS)
 def supplier_debts(records: DataFrame, context: Context) -> DataFrame:
-    return zero_if_missing(records.where("partner_code IS NOT NULL AND voucher_no IS NOT NULL"), context, DEBT_AMOUNTS)
+    return records.where("partner_code IS NOT NULL AND voucher_no IS NOT NULL")
 
 
 @transform(
@@ -59,8 +58,3 @@ def stock_snapshot(records: DataFrame, context: Context) -> DataFrame:
         snapshot_date="coalesce(title.day, file_date)",
         **{WARNING: "if(title IS NULL, 'the title gives no date, the file date is used', NULL)"},
     )
-
-
-def zero_if_missing(records: DataFrame, context: Context, amounts: tuple[str, ...]) -> DataFrame:
-    """Type the fields, with 0 for those amounts that are blank or unreadable."""
-    return with_values(typed(records, context.feed.fields), **{name: f"coalesce({name}, 0)" for name in amounts})

@@ -40,6 +40,7 @@ class Transform:
     - ``side_sheets``: further sheets that it reads from ``Context.sheet_rows``; a missing one gives a warning.
     - ``row_order``: columns that order the rows made from one sheet.
     - ``numbered``: name of a column that is to number the rows of each sheet from 1.
+    - ``zero_if_missing``: amounts that are 0 where their cell is blank or unreadable.
     """
 
     apply: Callable[[DataFrame, Context], DataFrame]
@@ -50,6 +51,7 @@ class Transform:
     side_sheets: tuple[str, ...] = ()
     row_order: tuple[str, ...] = ("row_no",)
     numbered: str | None = None
+    zero_if_missing: tuple[str, ...] = ()
 
     @property
     def derived_columns(self) -> dict[str, str]:

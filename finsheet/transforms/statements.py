@@ -11,7 +11,6 @@ from finsheet.functions.sql import case, is_in, literal, with_values
 from finsheet.functions.text import contains_any, first_word, is_all_capitals, trim
 from finsheet.functions.titles import balance_sheet_date, income_statement_date
 from finsheet.operators.sheets import DOWN_TO_HERE, ROWS_ABOVE, reached, typed
-from finsheet.transforms.ledgers import zero_if_missing
 from finsheet.transforms.registry import Context, transform
 
 BALANCE_SHEET = "B01-DN"
@@ -47,12 +46,16 @@ TREE_COLUMNS = {
 _LINE_CODE = rf"regexp_replace({trim('indicator_code')}, r'\.0\z', '')"
 
 
-@transform("fact_balance_sheet", adds={"reporting_date": "date"}, facts=lambda config: {"title": balance_sheet_date()})
+@transform(
+    "fact_balance_sheet",
+    adds={"reporting_date": "date"},
+    facts=lambda config: {"title": balance_sheet_date()},
+    zero_if_missing=("ending_balance", "beginning_balance"),
+)
 def balance_sheet(records: DataFrame, context: Context) -> DataFrame:
     """Lines with a code of three or more digits, dated by the title."""
     lines = records.where(rf"{_LINE_CODE} RLIKE r'^[0-9]{{3,}}\z'")
-    lines = with_values(lines, indicator_code=f"concat('{BALANCE_SHEET}_', {_LINE_CODE})", reporting_date="title.day")
-    return zero_if_missing(lines, context, ("ending_balance", "beginning_balance"))
+    return with_values(lines, indicator_code=f"concat('{BALANCE_SHEET}_', {_LINE_CODE})", reporting_date="title.day")
 
 
 @transform(
