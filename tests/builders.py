@@ -54,7 +54,7 @@ def list_sheet(feed, *entries):
 
 
 class InputFolder:
-    """Each ``add`` writes one more Parquet file, as an upstream system would."""
+    """Each ``add`` publishes one more whole Parquet file, as an upstream system would."""
 
     def __init__(self, folder, config_from):
         self.folder, self.path, self._files = folder, str(folder), 0
@@ -67,7 +67,9 @@ class InputFolder:
         columns = [column.split() for column in " ".join(SCHEMAS[table].split()).split(", ")]
         schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
         self._files += 1
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), self.folder / f"{table}.parquet/{self._files}.parquet")
+        draft = self.folder / "draft"
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+        draft.rename(self.folder / f"{table}.parquet/{self._files}.parquet")
 
     def add_batch(self, batch_id, feed, *sheets, day=None, company_id=1, status="loaded", **named_sheets):
         """Register a batch, created on day ``batch_id`` unless ``day`` is given, and archive its sheets."""

@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut, ordered, stopped and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import duckdb
@@ -89,3 +91,17 @@ def test_a_folder_of_workbooks_can_be_watched(spark, inputs, tmp_path, warehouse
     ingested = loads.stream_landing_ingest(spark, inputs.path, **settings)
     found = ingested.selectExpr("substring_index(file_path, '/', -1)", "company_id", "outcome", "rows_loaded")
     assert_same_rows(found, [("Danh_sach_kho bản 1.xlsx", 3, "success", 1)])
+
+
+def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, inputs, warehouse_dir):
+    warehouse, deadline = Warehouse(spark, warehouse_dir), time.monotonic() + 300
+    run = partial(monitors.stream_daily_load_counts, spark, inputs.path, warehouse_dir=warehouse_dir)
+    with ThreadPoolExecutor(1) as pool:
+        counts = pool.submit(run, Pace(poll_every="1 second"))
+        for version in (1, 2):
+            inputs.add("load_log", [{"feed": "dim_bank", "status": "error", "finished_at": on_day(1)}])
+            while warehouse.snapshot().version < version and not counts.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        assert_same_rows(counts.result().select("attempt_count", "error_count"), [(2, 2)])
