@@ -1,57 +1,78 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 Each step merges every node into its least neighbour under a fresh pseudo-random order. That shrinks the graph
-by a constant factor on average, so a chain of n nodes takes about log n steps, and no step gathers a component
-or a node's neighbours in one task. Every step is written to shared storage.
+by a constant factor on average, so a chain of n nodes takes about log n steps, and no task holds more than a
+fixed number of edges, however large a component is. Every step is written to shared storage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from finsheet.functions.sql import named
 from finsheet.operators.lookup import Lookup
-from finsheet.session import materialize
+from finsheet.session import materialize, ship_library
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame, step: int = 0) -> DataFrame:
-    """A written table that gives each ``node`` of the edges (a, b: strings) one node of its ``component``."""
-    stars = materialize(_flatten_batches(edges.where("a != b").distinct(), step))
-    ends = stars.selectExpr("explode(array(a, b)) AS node", f"struct(xxhash64(b, {step}) AS place, b) AS root")
-    parents = materialize(ends.groupBy("node").agg(*named(component="min(root).b")))
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, step: int = 0) -> DataFrame:
+    """A written table that gives each ``node`` of the edges (a, b) one node of its ``component``.
+
+    Edges with a null end, and those from a node to itself, are ignored.
+    """
+    edges = materialize(edges.where("a != b").select("a", "b"))
+    if edges.count() <= edges_per_task:
+        stars = _stars(edges.coalesce(1), edges_per_task, step)
+        return materialize(stars.selectExpr("a AS node", "b AS component"))
+    stars = materialize(_stars(edges.distinct(), edges_per_task, step))
+    roots = stars.selectExpr("a AS node", f"struct(xxhash64(b, {step}) AS place, b) AS root")
+    parents = materialize(roots.groupBy("node").agg(*named(component="min(root).b")))
     parent_of = Lookup(parents, "node")
     merged = parent_of.attach(stars, "a", ["b"], new_a="component")
-    merged = parent_of.attach(merged, "b", ["a"], new_b="component")
-    remaining = materialize(merged.where("new_a != new_b").selectExpr("new_a AS a", "new_b AS b"))
-    if remaining.isEmpty():
-        return parents
-    final = Lookup(connected_components(remaining, step + 1), "node")
+    merged = parent_of.attach(merged, "b", ["a"], new_b="component").selectExpr("new_a AS a", "new_b AS b")
+    final = Lookup(connected_components(merged, edges_per_task, step + 1), "node")
     resolved = final.attach(parents, "component", ["node"], final="component")
     return materialize(resolved.selectExpr("node", "coalesce(final, component) AS component"))
 
 
-def _flatten_batches(edges: DataFrame, step: int) -> DataFrame:
-    """Pre-aggregate: within each Arrow batch, link every node (a) straight to the least one (b) it reaches."""
+def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes 0 to ``size - 1``, the least node that the edges (a, b) lead to."""
+    least = np.arange(size)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := least[least], least):
+            least = further
+        apart = least[a] != least[b]
+        a, b = least[a[apart]], least[b[apart]]
+    return least
+
 
-    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
+def _stars(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
+    """Pre-aggregate: within each run of edges, link every node (a) straight to the least one (b) that it reaches."""
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+    def flatten(run: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, place_a, place_b = pa.concat_batches(run).columns
+        ends, places = pa.concat_arrays([a, b]).dictionary_encode(), np.concatenate([place_a, place_b])
+        codes = ends.indices.to_numpy()
+        by_place = np.argsort(places[np.unique(codes, return_index=True)[1]])
+        ranks, nodes = np.argsort(by_place)[codes], ends.dictionary.take(by_place)
+        return pa.record_batch([nodes, nodes.take(least_reachable(len(nodes), *np.split(ranks, 2)))], ["a", "b"])
 
+    def flatten_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
         for batch in batches:
-            parent.clear()
-            for a, b, place_a, place_b in batch.itertuples(index=False):
-                least, other = sorted([root((place_a, a)), root((place_b, b))])
-                parent[other] = least
-            links = [(node[1], root(node)[1]) for node in parent if root(node) != node]
-            yield pd.DataFrame(links, columns=["a", "b"])
+            run.append(batch)
+            if sum(map(len, run)) >= edges_per_task:
+                yield flatten(run)
+                run = []
+        if run:
+            yield flatten(run)
 
+    ship_library(edges.sparkSession)
     placed = edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS place_a", f"xxhash64(b, {step}) AS place_b")
-    return placed.mapInPandas(flatten, "a string, b string")
+    return placed.mapInArrow(flatten_runs, edges.schema)

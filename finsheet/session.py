@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from finsheet.sources.files import Folder
+
 T = TypeVar("T")
 
 Stage = Callable[..., DataFrame]
@@ -34,6 +41,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def session_builder(app_name: str = "finsheet") -> SparkSession.Builder:
     """A builder with the recommended settings. The master and its resources come from spark-submit."""
@@ -67,6 +77,27 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks need no installed copy of it."""
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to:
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            _add_sources(archive, resources.files("finsheet"), "finsheet")
+        folder = Folder(spark, new_folder(spark, "library"))
+        folder.publish("finsheet-tasks.zip", content.getvalue())
+        spark.sparkContext.addPyFile(folder.uri("finsheet-tasks.zip"))
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
+def _add_sources(archive: zipfile.ZipFile, package: Traversable, name: str) -> None:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it vanish."""
     nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]

@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._at(name)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -39,12 +43,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):

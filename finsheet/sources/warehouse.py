@@ -178,7 +178,7 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         if self._describe() != self._opened_as:
-            self._folder.publish_text(_commit_name(self.version + 1), self._describe())
+            self._folder.publish(_commit_name(self.version + 1), self._describe().encode())
 
     def _describe(self) -> str:
         return json.dumps({"tables": self._tables, "marks": self.marks}, sort_keys=True)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finsheet.operators import lookup, similarity
+from finsheet.operators.components import connected_components
 from finsheet.operators.ordered import SLICE, before_each_row, sliced
 from finsheet.operators.periods import period_owners
 from finsheet.reports.partners import identity_groups
@@ -65,6 +66,15 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, no_broadcast):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
+def test_components_contract_until_a_task_can_hold_them(spark, as_on_a_cluster):
+    chains = [(n, n + 3) for n in range(900)]
+    star = [(-1, -n) for n in range(2, 400)]
+    edges = spark.createDataFrame([*chains, *star, (5000, 5000), (5001, None)], "a long, b long")
+    found = connected_components(edges, edges_per_task=400).groupBy("component").agg(F.collect_list("node")).collect()
+    expected = [list(range(-399, 0)), *(list(range(start, 903, 3)) for start in range(3))]
+    assert sorted(sorted(nodes) for _, nodes in found) == expected
+
+
 def test_identity_groups_follow_long_chains_and_hot_names(spark, no_broadcast):
     chain = [(f"tax {n // 2}", f"Firm {(n + 1) // 2}") for n in range(150)]
     hot = [(f"other {n}", "Khách  LẺ" if n % 2 else " khách lẻ") for n in range(150)]
