@@ -15,7 +15,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from finsheet.functions.sql import named
 from finsheet.llm.batches import computed, to_lists, to_matrix, whole_text

@@ -15,7 +15,7 @@ from finsheet.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip,
 from finsheet.llm.tokenizing import text_encoder
 from tests.llm.corpus import ODD_TEXTS, odd_rows, prose
 
-TRICKY = st.sampled_from([*" \n\t  　\u0085'sd1Σé́.", "  ", "'ll", "<|endoftext|>", "the"])
+TRICKY = st.sampled_from([*" \n\t  　\u0085'sd1Σé́.", "  ", "'ll", "<|endoftext|>", "The", "ß,", "É!"])
 TEXTS = st.lists(st.lists(TRICKY | st.characters(codec="utf-8"), max_size=30).map("".join), min_size=1, max_size=5)
 
 
@@ -102,5 +102,6 @@ def test_query_digests(spark, data_dir, library):
         ids = packed(library, doc.text)
         expected.append((doc.doc_id, len(ids) // 4, *(hashlib.sha256(x).hexdigest() for x in (ids, doc.text.encode()))))
     result = bpe_round_trip(spark, folder)
-    assert result.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "string", "string"]
     assert sorted(map(tuple, result.collect())) == sorted(expected)

@@ -28,7 +28,8 @@ def held_out_accuracy(spark, fit, examples, **options):
 def test_machine_sums_all_pairs():
     chance = np.random.default_rng(0)
     parameters, features = chance.normal(size=(6, 4)) / 2, chance.random((5, 6))
-    pairs = sum(parameters[i, 1:] @ parameters[j, 1:] * features[:, i] * features[:, j] for i, j in combinations(range(6), 2))
+    factors = parameters[:, 1:]
+    pairs = sum(factors[i] @ factors[j] * features[:, i] * features[:, j] for i, j in combinations(range(6), 2))
     expected = 1 / (1 + np.exp(-(0.3 + features @ parameters[:, 0] + pairs)))
     assert FactorizationMachine(0.3, parameters).probabilities(features) == pytest.approx(expected)
 

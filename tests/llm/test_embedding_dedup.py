@@ -53,7 +53,8 @@ def test_links_are_true_and_nearly_complete_with_a_hot_group(spark):
     assert (found[true > 0] / true[true > 0]).mean() > 0.95
     assert result[0].audited_recall == pytest.approx(found.sum() / true.sum(), abs=0.02)
     groups = components(len(rows), zip(*np.nonzero(links)))
-    assert all(row.component_id in group and row.kept == (row.vec_id == row.component_id) for row, group in zip(result, groups))
+    assert all(row.component_id in group for row, group in zip(result, groups))
+    assert all(row.kept == (row.vec_id == row.component_id) for row in result)
     assert np.mean([row.component_id == min(group) for row, group in zip(result, groups)]) > 0.97
 
 

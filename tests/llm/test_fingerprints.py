@@ -14,20 +14,24 @@ def shingles(text):
 
 
 def estimates(spark, pairs, k):
-    frame = spark.createDataFrame(pairs, "a string, b string")
-    frame, a, b = frame.select(*(fingerprints.sketch(F.col(name), k).alias(name) for name in "ab")), F.col("a"), F.col("b")
-    estimated = fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k), fingerprints.distinct_shingles(a, k)
-    return np.array(frame.select(*estimated).collect(), float)
+    a, b = F.col("a"), F.col("b")
+    sketches = {"a": fingerprints.sketch(a, k), "b": fingerprints.sketch(b, k)}
+    frame = spark.createDataFrame(pairs, "a string, b string").withColumns(sketches)
+    shares = fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k)
+    return np.array(frame.select(*shares, fingerprints.distinct_shingles(a, k)).collect(), float)
 
 
 def exact(pairs):
-    sets = [(shingles(a), shingles(b)) for a, b in pairs]
-    return np.array([(len(a & b) / len(a | b) if a | b else 1, len(a & b) / len(a) if a else 1, len(a)) for a, b in sets])
+    def measures(a, b):
+        return len(a & b) / len(a | b) if a | b else 1, len(a & b) / len(a) if a else 1, len(a)
+
+    return np.array([measures(shingles(a), shingles(b)) for a, b in pairs])
 
 
 def test_sketches_that_are_not_full_are_exact(spark):
     text = prose(0, 40)
-    pairs = [(text, text + " more words"), (text.upper(), text.replace(" ", " \t")), (None, " "), ("", text), (text, None)]
+    pairs = [(text, text + " more words"), (text.upper(), text.replace(" ", " \t"))]
+    pairs += [(None, " "), ("", text), (text, None)]
     pairs += [("two words", "Two  words"), ("two words", "words two"), ("again " * 999, "again " * 5)]
     assert estimates(spark, pairs, 64) == pytest.approx(exact(pairs))
 

@@ -32,8 +32,8 @@ def test_every_id_lies_in_exactly_one_piece(odd_docs, path, capacity, classes):
             own = enumerate(ids[piece.offset : offset], piece.start)
             found.update((piece.doc_id, piece.doc_tokens, place, token) for place, token in own)
         assert 0 < offset == sequence.n_tokens == len(ids) <= capacity
-        if sequence.size_class not in (None, classes):
-            assert [capacity // piece.length for piece in sequence.pieces] == [sequence.size_class] * sequence.size_class
+        if (k := sequence.size_class) not in (None, classes):
+            assert [capacity // piece.length for piece in sequence.pieces] == [k] * k
     assert found == expected
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
 
