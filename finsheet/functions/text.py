@@ -10,6 +10,9 @@ from pyspark.sql.types import StringType
 
 from finsheet.functions.sql import any_of, let, literal
 
+# Text of Latin letters alone, with or without precomposed accents, is in NFC already.
+_MAY_COMPOSE = r"[^\x{0}-\x{2FF}\x{1E00}-\x{1EFF}]"
+
 # The characters with the Unicode White_Space property: Python's spaces less four control codes.
 WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 SPACE = r"\p{IsWhite_Space}"
@@ -43,5 +46,7 @@ def is_all_capitals(text: str) -> str:
 
 
 def nfc(column: str | Column) -> Column:
-    """Compose accents (Unicode NFC). Spark has no function for it, so this one is an Arrow-batched Column."""
-    return F.pandas_udf(lambda texts: texts.str.normalize("NFC"), StringType())(column)
+    """Compose accents (Unicode NFC). Spark has no function for it, so text that may change goes to Python."""
+    text = F.col(column) if isinstance(column, str) else column
+    compose = F.pandas_udf(lambda texts: texts.str.normalize("NFC"), StringType())
+    return F.coalesce(compose(F.when(text.rlike(_MAY_COMPOSE), text)), text)

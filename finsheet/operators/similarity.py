@@ -57,11 +57,13 @@ def _bands(grams: str) -> Column:
     random = np.random.default_rng(0)
     factors, offsets, weights = random.integers(2**64, size=(3, BANDS * HASHES_PER_BAND), dtype=np.uint64) | 1
 
-    def buckets(hashes: np.ndarray) -> np.ndarray:
-        least = (hashes.view(np.uint64)[:, None] * factors + offsets).min(axis=0)
-        return (least * weights).reshape(BANDS, HASHES_PER_BAND).sum(axis=1).view(np.int64)
+    def buckets(sets: pd.Series) -> pd.Series:
+        hashes, starts = np.concatenate(sets.to_list()).view(np.uint64), np.r_[0, sets.map(len).cumsum()][:-1]
+        least = [np.minimum.reduceat(hashes * factor + offset, starts) for factor, offset in zip(factors, offsets)]
+        weighted = (np.column_stack(least) * weights).reshape(len(sets), BANDS, HASHES_PER_BAND)
+        return pd.Series(list(weighted.sum(axis=2).view(np.int64)))
 
-    bands = F.pandas_udf(lambda sets: pd.Series([buckets(each) for each in sets]), ArrayType(LongType()))
+    bands = F.pandas_udf(buckets, ArrayType(LongType()))
     return bands(F.expr(f"transform({grams}, gram -> xxhash64(gram))"))
 
 

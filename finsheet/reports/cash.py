@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finsheet.functions.money import money, total
 from finsheet.functions.sql import named
 from finsheet.functions.text import norm, trim
+from finsheet.operators.lookup import splittable
 from finsheet.plans.workspace import Workspace
 from finsheet.session import materialize, union_all
 
@@ -62,7 +63,7 @@ def account_tree_totals(spark: SparkSession, source_dir: str, **settings) -> Dat
     beginnings = "transform(filter(lengths, n -> n <= length(code)), n -> left(code, n))"
     under = (
         codes.withColumnRenamed("account_no", "code")
-        .join(lengths, "company_id")
+        .join(splittable(lengths), "company_id")
         .selectExpr("*", f"explode({beginnings}) AS account_no")
         .join(chart, chart.columns, "left_semi")
     )

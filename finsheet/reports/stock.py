@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finsheet.functions.money import money, total
 from finsheet.functions.sql import named
 from finsheet.functions.text import norm
+from finsheet.operators.lookup import splittable
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 
@@ -42,7 +43,9 @@ def stock_roll_forward(spark: SparkSession, source_dir: str, **settings) -> Data
     )
     return (
         union_all([stock.selectExpr("*", "true AS is_snapshot"), *movements])
-        .join(calendar, ["company_id", "day"])
+        .groupBy("company_id", "day", "warehouse_code", "product_code", "is_snapshot")
+        .agg(*named(**{name: total(name) for name in ("held", "bought", "sold")}))
+        .join(splittable(calendar), ["company_id", "day"])
         .where("warehouse_code IS NOT NULL AND (is_snapshot OR NOT is_opening)")
         .groupBy("company_id", "snapshot_date", "warehouse_code", "product_code")
         .agg(*quantities)
@@ -97,6 +100,7 @@ def moving_average_cost(spark: SparkSession, source_dir: str, **settings) -> Dat
         .where("posting_date IS NOT NULL")
         .groupBy("company_id", "product_code", "posting_date")
         .agg(*named(bought=total("bought"), sold=total("sold"), paid=total("inward_value")))
+        .repartition("company_id", "product_code")
         .selectExpr("*", f"{money(f'sum(bought - sold) {product_days}')} AS net")
         .selectExpr("*", f"{money(f'net - least(min(net) {product_days}, 0)')} AS closing_quantity")
     )
@@ -111,7 +115,10 @@ def moving_average_cost(spark: SparkSession, source_dir: str, **settings) -> Dat
 
 
 def _with_unit_cost(days: DataFrame) -> DataFrame:
-    """The one true recurrence: each cost depends on the last. Sorted rows stream by, with one number as state."""
+    """The one true recurrence: each cost depends on the last. Sorted rows stream by, with one number as state.
+
+    The days must be partitioned by company and product.
+    """
 
     def carry_cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cost = None
@@ -125,6 +132,5 @@ def _with_unit_cost(days: DataFrame) -> DataFrame:
                 costs.append(cost)
             yield batch.drop_columns("step").append_column("unit_cost", pa.array(costs, pa.float64()))
 
-    # The preceding windows have already put each product's days into one partition.
     ordered = days.sortWithinPartitions("company_id", "product_code", "posting_date")
     return ordered.mapInArrow(carry_cost, days.drop("step").schema.add("unit_cost", "double"))

@@ -84,9 +84,9 @@ def ship_library(spark: SparkSession) -> None:
             return
         with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
             _add_sources(archive, resources.files("finsheet"), "finsheet")
-        folder = Folder(spark, new_folder(spark, "library"))
-        folder.publish("finsheet-tasks.zip", content.getvalue())
-        spark.sparkContext.addPyFile(folder.uri("finsheet-tasks.zip"))
+        folder, name = Folder(spark, new_folder(spark, "library")), f"finsheet-{uuid.uuid4().hex}.zip"
+        folder.publish(name, content.getvalue())
+        spark.sparkContext.addPyFile(folder.uri(name))
         _shipped_to.add(spark.sparkContext.applicationId)
 
 

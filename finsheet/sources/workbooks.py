@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from finsheet.session import ship_library
 from finsheet.sources import xlsx
 
-# The reader travels with the task, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(xlsx)
-
 ROWS_PER_CHUNK = 10_000
+HELD_BYTES = 64 * 2**20
 
 _DECODED = "sheet_idx int, sheet_name string, row_no int, cells array<string>, read_error string"
 _DECODED_ROW = pa.struct(
@@ -33,28 +31,37 @@ def decode(files: DataFrame) -> DataFrame:
     """Turn each row's ``file_bytes`` into sheet rows that carry the row's other columns.
 
     A file that cannot be read to its end gives one row with the reason in ``read_error`` and nothing else.
-    A task holds the rows of one workbook at a time.
+    A task holds at most ``HELD_BYTES`` of rows: a larger workbook is read once to check it, and once to pass it on.
     """
-    carried = files.drop("file_bytes").schema
+    carried, held_bytes = files.drop("file_bytes").schema, HELD_BYTES
     names = carried.fieldNames()
 
-    def read_chunks(content: bytes) -> list[pa.StructArray]:
-        # Damaged files fail in zipfile, zlib, the XML parser or on a missing part, with no common base class.
-        try:
-            rows, chunks = xlsx.Workbook(content).rows(), []
-            while chunk := [(*row, None) for row in islice(rows, ROWS_PER_CHUNK)]:
-                chunks.append(pa.array(chunk, _DECODED_ROW))
-            return chunks
-        except MemoryError:
-            raise
-        except Exception as error:
-            return [pa.array([{"read_error": f"{type(error).__name__}: {error}"}], _DECODED_ROW)]
-
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, content in enumerate(batch["file_bytes"]):
-                for chunk in read_chunks(content.as_py()):
+                for chunk in _checked_chunks(content.as_py(), held_bytes):
                     repeated = [pa.repeat(batch[name][place], len(chunk)) for name in names]
                     yield pa.record_batch(repeated + chunk.flatten(), names + [each.name for each in chunk.type])
 
+    ship_library(files.sparkSession)
     return files.mapInArrow(decode_batches, StructType([*carried, *StructType.fromDDL(_DECODED)]))
+
+
+def _checked_chunks(content: bytes, held_bytes: int) -> Iterable[pa.StructArray]:
+    held, size = [], 0
+    # Damaged files fail in zipfile, zlib, the XML parser or on a missing part, with no common base class.
+    try:
+        for chunk in _chunks(content):
+            if (size := size + chunk.nbytes) <= held_bytes:
+                held.append(chunk)
+    except MemoryError:
+        raise
+    except Exception as error:
+        return [pa.array([{"read_error": f"{type(error).__name__}: {error}"}], _DECODED_ROW)]
+    return held if size <= held_bytes else _chunks(content)
+
+
+def _chunks(content: bytes) -> Iterator[pa.StructArray]:
+    rows = xlsx.Workbook(content).rows()
+    while chunk := [(*row, None) for row in islice(rows, ROWS_PER_CHUNK)]:
+        yield pa.array(chunk, _DECODED_ROW)

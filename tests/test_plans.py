@@ -7,7 +7,7 @@ import pytest
 from finsheet import Workspace
 from finsheet.functions.sql import named
 from finsheet.operators.lookup import splittable
-from finsheet.reports import cash, operations, sales
+from finsheet.reports import cash, operations, sales, stock
 from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -28,6 +28,12 @@ def test_both_passes_over_a_feed_share_one_scan_and_shuffle(spark, source, capsy
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python", plan)
 
 
+def test_the_cost_recurrence_gets_whole_products_from_one_shuffle(spark, source, capsys):
+    above_days = final_plan(stock.moving_average_cost(spark, source.folder), capsys).split("Aggregate")[0]
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\), (\w+)", re.sub(r"#\w+", "", above_days))
+    assert shuffles == [("company_id, product_code, 8", "REPARTITION_BY_COL")]
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, source, capsys):
     assert re.search("WindowGroupLimit.*Partial", final_plan(operations.batch_history(spark, source.folder), capsys))
 
