@@ -1,4 +1,7 @@
-"""Command line: ``python -m finsheet JOB --source DIR [--warehouse DIR] [options of the job]``."""
+"""Command line: ``python -m finsheet JOB --source DIR [--warehouse DIR] [options of the job]``.
+
+The exit status is 1 if the run refused any batch, in a load, a retry or a rollback, and 2 for a usage error.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from finsheet.catalog import entry_points
 from finsheet.config import ConfigError
 from finsheet.jobs.housekeeping import compact_tables, create_tables, table_definitions
+from finsheet.plans.loader import REFUSED_BATCHES
 from finsheet.plans.workspace import Workspace
 from finsheet.reports.inspection import dry_run
 from finsheet.session import session_builder
 from finsheet.sources.inputs import read_yaml_config
 from finsheet.sources.landing import COMPANY_IN_PATH, LandingFolder
+from finsheet.sources.warehouse import Warehouse
 from finsheet.streaming.runner import Pace
 
 # How a parameter of a job becomes an option, by its type annotation.
@@ -32,9 +37,14 @@ OPTION_KINDS = {
 }
 
 
-def show_table(work: Workspace, table: str) -> DataFrame:
-    """Read a table of the warehouse."""
-    return work.warehouse.read(table)
+def show_table(work: Workspace, table: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Read a table of the warehouse, or a span of days of a dated target table."""
+    if table in ("batch_registry", "batch_sheets", "load_log"):
+        return work.control(table)
+    star = work.star()
+    if table not in star.archive.tables or table not in star.state:
+        return star.state.read(table)
+    return star.table(table, (first_day or date.min, last_day or date.max) if first_day or last_day else None)
 
 
 def show_definitions(work: Workspace, feeds: Iterable[str] | None = None) -> list[str]:
@@ -57,8 +67,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("finsheet").setLevel(logging.INFO)
     output, shown = options.pop("output"), options.pop("show")
+    spark = spark or session_builder().getOrCreate()
+    warehouse = Warehouse(spark, options.pop("warehouse"))
+    refused_before = warehouse.snapshot().marks.get(REFUSED_BATCHES, 0)
     try:
-        result = _run(spark or session_builder().getOrCreate(), **options)
+        result = _run(spark, warehouse=warehouse.path, **options)
     except ConfigError as error:
         parser.exit(2, f"configuration error: {error}\n")
     if not isinstance(result, DataFrame):
@@ -68,20 +81,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.write.parquet(output)
     else:
         result.show(shown, truncate=60)
+    if refused := warehouse.snapshot().marks.get(REFUSED_BATCHES, 0) - refused_before:
+        parser.exit(1, f"batches refused: {refused}; see the table load_results in {warehouse.path}\n")
 
 
 def _run(
     spark: SparkSession,
     command: Callable,
     source: str,
-    warehouse: str | None,
+    warehouse: str,
     config: str | None,
     landing: str | None,
     company: str,
     as_feed: str | None,
+    companies: Sequence[int],
     **parameters,
 ) -> DataFrame | list[str] | None:
-    settings = {"warehouse_dir": warehouse}
+    settings = {"warehouse_dir": warehouse, "companies": companies}
     if config:
         settings["config"] = read_yaml_config(spark, config)
     if landing:
@@ -101,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--landing", metavar="PATH", help="workbook or folder to use instead of landing_files")
     common.add_argument("--company", default=COMPANY_IN_PATH, help="its company id, or a pattern finding it in paths")
     common.add_argument("--as-feed", metavar="NAME", help="read landing files as this feed, whatever their names")
+    common.add_argument("--companies", default=(), help="report only on these", **OPTION_KINDS["Sequence[int]"])
     common.add_argument("--output", metavar="DIR", help="write the result to this new folder as Parquet")
     common.add_argument("--show", type=int, default=20, metavar="N", help="otherwise print this many rows")
 

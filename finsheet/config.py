@@ -9,7 +9,11 @@ from dataclasses import dataclass, field, replace
 from finsheet.functions.cells import BLANK_TOKENS
 
 PERIOD_MODES = ("range", "day", "month")
-LOAD_MODES = ("replace", *PERIOD_MODES, "append", "upsert")
+LOAD_MODES = ("replace", *PERIOD_MODES, "condition", "append", "upsert")
+SURROGATE_KEYS = ("continue", "restart", "shared")
+
+# How a delete condition names the least and the greatest date of the batch, with or without quotes.
+BATCH_DATES = re.compile(r"'?\{(min_date|max_date)\}'?")
 
 # Configured type names without parameters, and the Spark type that each is stored as.
 PLAIN_TYPES = {
@@ -69,7 +73,8 @@ class Field:
     """A sheet column that is read into a table column.
 
     A sheet may lack the header of an ``optional`` field, and such a field does not make a row a record.
-    A null in a field that isn't ``nullable`` fails the whole batch.
+    A null in a field that isn't ``nullable`` fails the whole batch. Where a sheet lacks ``source_header``, any of
+    the ``other_headers`` serves instead.
     """
 
     source_header: str
@@ -77,6 +82,7 @@ class Field:
     dtype: str
     optional: bool = False
     nullable: bool = True
+    other_headers: Sequence[str] = ()
 
     def __post_init__(self):
         _check_identifier(self.target_column)
@@ -110,10 +116,14 @@ class Feed:
     """One kind of workbook and the table that it is loaded into.
 
     ``load_mode`` says which earlier rows of the same company and feed a batch removes: all (``replace``),
-    those from its first to its last date (``range``), those of its ``day`` or ``month``, those with the same
-    ``upsert_key`` (``upsert``) or none (``append``). ``transform`` names a registered transform and defaults
-    to the one named like the feed, if any. With ``check_lengths``, text longer than its ``varchar(n)`` fails
-    the whole batch.
+    those from its first to its last date (``range``), those of its ``day`` or ``month``, those for which the SQL
+    ``delete_condition`` is true (``condition``; it may use ``{min_date}`` and ``{max_date}`` of the batch), those
+    with the same ``upsert_key`` (``upsert``) or none (``append``). ``transform`` names a registered transform and
+    defaults to the one named like the feed, if any. With ``check_lengths``, text longer than its ``varchar(n)``
+    fails the whole batch.
+
+    ``surrogate_key`` says how ``row_key`` is drawn: each company's keys ``continue`` from 1 and are never used
+    again, or ``restart`` at 1 whenever its rows are replaced, or all companies draw from one ``shared`` sequence.
     """
 
     name: str
@@ -129,6 +139,8 @@ class Feed:
     date_column: str | None = None
     upsert_key: tuple[str, ...] = ()
     check_lengths: bool = False
+    delete_condition: str | None = None
+    surrogate_key: str = "continue"
 
     def __post_init__(self):
         _check_identifier(self.name)
@@ -143,6 +155,17 @@ class Feed:
             raise ConfigError(f"{self.name}: header_depth must be 1 or 2")
         if (self.load_mode == "upsert") != bool(self.upsert_key):
             raise ConfigError(f"{self.name}: load mode 'upsert' and upsert_key go together")
+        if (self.load_mode == "condition") != bool(self.delete_condition):
+            raise ConfigError(f"{self.name}: load mode 'condition' and delete_condition go together")
+        if self.surrogate_key not in SURROGATE_KEYS:
+            raise ConfigError(f"{self.name}: surrogate_key must be one of {SURROGATE_KEYS}")
+        if self.surrogate_key == "restart" and self.load_mode != "replace":
+            raise ConfigError(f"{self.name}: only load mode 'replace' can restart the surrogate key")
+
+    @property
+    def needs_dates(self) -> bool:
+        """Whether a batch must have a dated row to know what it replaces."""
+        return self.load_mode in PERIOD_MODES or bool(BATCH_DATES.search(self.delete_condition or ""))
 
     @property
     def required_fields(self) -> tuple[Field, ...]:
@@ -186,6 +209,20 @@ class Config:
         feeds = {each.name: each for each in self.feeds} | {feed.name: feed}
         return replace(self, feeds=tuple(feeds.values()))
 
+    def with_table(self, table: str, **settings) -> Config:
+        """A configuration in which all feeds of this target table have these settings."""
+        feeds = tuple(replace(feed, **settings) if feed.target_table == table else feed for feed in self.feeds)
+        return replace(self, feeds=feeds)
+
+    def accepting_suffix(self, suffix: str) -> Config:
+        """A configuration in which every field also accepts its header with this suffix."""
+
+        def widened(each: Field) -> Field:
+            return replace(each, other_headers=(*each.other_headers, each.source_header + suffix))
+
+        feeds = tuple(replace(feed, fields=tuple(map(widened, feed.fields))) for feed in self.feeds)
+        return replace(self, feeds=feeds)
+
     def sending_all_files_to(self, name: str) -> Config:
         """A configuration in which every file name matches this feed and no other."""
         chosen = self.feed(name)

@@ -13,7 +13,7 @@ from finsheet.functions.text import norm
 from finsheet.operators.ordered import before_each_row
 from finsheet.plans.placement import LOAD_ORDER
 from finsheet.plans.workspace import Workspace
-from finsheet.sources.partitions import COMPANY_GROUP
+from finsheet.sources.partitions import company_group
 
 CUSTOMER_FEED = "dim_partner_khach_hang"
 
@@ -74,7 +74,7 @@ def customer_history(spark: SparkSession, source_dir: str, **settings) -> DataFr
             "ending.created_at AS valid_to",
             "ending.kind AS ended_by",
         )
-        return tx.overwrite("customer_history", history, COMPANY_GROUP)
+        return tx.overwrite("customer_history", history, company_group(tx))
 
 
 def _changes(entries: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from finsheet.functions.sql import named
 from finsheet.operators.ordered import before_each_row
 from finsheet.plans.workspace import Workspace
 from finsheet.session import Stage, concurrently, materialize, union_all
-from finsheet.sources.partitions import COMPANY_GROUP
+from finsheet.sources.partitions import company_group
 from finsheet.sources.warehouse import Transaction
 
 WINDOWS = "export_windows"
@@ -113,7 +113,7 @@ def _add_new_windows(tx: Transaction, work: Workspace) -> DataFrame:
 def _store_bookmarks(tx: Transaction, windows: DataFrame) -> None:
     last = named(bookmark="max(struct(requested_at, export_id, bookmark_after)).bookmark_after")
     bookmarks = windows.groupBy("company_id").agg(*last).where("bookmark IS NOT NULL")
-    tx.upsert(BOOKMARKS, bookmarks, ["company_id"], COMPANY_GROUP)
+    tx.upsert(BOOKMARKS, bookmarks, ["company_id"], company_group(tx))
 
 
 def _running_calendar(ledger: DataFrame, windows: DataFrame) -> DataFrame:

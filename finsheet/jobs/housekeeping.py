@@ -5,22 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from finsheet.config import Config
 from finsheet.functions.sql import case, literal, named
 from finsheet.operators.load_log import SHEET, latest_entries
-from finsheet.operators.lookup import Lookup
-from finsheet.operators.ordered import before_each_row
-from finsheet.operators.periods import OWNER
 from finsheet.plans.registry import set_batch_statuses, set_sheet_statuses
+from finsheet.plans.retention import KEEP_BATCHES, purge
 from finsheet.plans.tables import target_tables
-from finsheet.plans.uploads import ARCHIVED_FILES, ARCHIVED_ROWS
 from finsheet.plans.workspace import Workspace
 from finsheet.session import concurrently
-from finsheet.sources.partitions import BATCH_GROUP, FEED_AND_UPLOAD_MONTH
-
-KEEP_BATCHES = 12
 
 
 def table_definitions(config: Config) -> dict[str, str]:
@@ -37,7 +30,7 @@ def create_tables(work: Workspace) -> None:
 
 
 def compact_tables(work: Workspace, max_folders: int = 16) -> None:
-    """Merge the folders that each run adds to the logs and the archive, where a partition has too many."""
+    """Merge the folders that runs add to logs and archive, and fold status changes, where a partition has too many."""
     with work.warehouse.transaction() as tx:
         concurrently(work.spark, [partial(tx.compact, table, max_folders) for table in tx.tables()])
 
@@ -94,7 +87,7 @@ def sheet_status_upsert(spark: SparkSession, source_dir: str, **settings) -> Dat
         merged = tx.overwrite("last_status_sync", merged)
         changes = merged.where("change_kind != 'kept'").select(*SHEET, *from_log)
         batches = merged.groupBy("batch_id", *named(status="batch_status")).agg(*named(updated_at="max(updated_at)"))
-        steps = [partial(set_sheet_statuses, tx, work, changes), partial(set_batch_statuses, tx, work, batches)]
+        steps = [partial(set_sheet_statuses, tx, changes), partial(set_batch_statuses, tx, work, batches)]
         concurrently(spark, steps)
     return merged
 
@@ -106,32 +99,6 @@ def retention_purge(spark: SparkSession, source_dir: str, keep: int = KEEP_BATCH
     that storage; workbooks in the warehouse's own archive tables are dropped from them. Returns every batch
     with its fate.
     """
-    if keep < 1:
-        raise ValueError("at least the newest batch must be kept")
     work = Workspace(spark, source_dir, **settings)
     with work.warehouse.transaction() as tx:
-        registry, sheets = work.control("batch_registry", tx), work.control("batch_sheets", tx)
-        newest_first = [F.desc("created_at"), F.desc("batch_id")]
-        ranked = before_each_row(registry, OWNER, newest_first, tx.stage, newer=("sum", "1"))
-        ranked = tx.stage(ranked.selectExpr("*", "int(newer + 1) AS version_no", f"newer >= {keep} AS purged"))
-        purged = ranked.where("purged")
-        unshared = ranked.groupBy("raw_path").agg(*named(is_free="min(purged)")).where("is_free").select("raw_path")
-
-        def report() -> DataFrame:
-            to_delete = Lookup(tx.write("paths_to_delete", unshared), "raw_path")
-            fates = to_delete.attach(ranked, "raw_path", ["batch_id"], is_free="true").selectExpr(
-                *["batch_id", *OWNER, "raw_path", "version_no", "purged"], "is_free IS NOT NULL AS delete_file"
-            )
-            return tx.overwrite("last_purge", fates)
-
-        def without_purged(rows: DataFrame, gone: DataFrame) -> DataFrame:
-            return rows.join(gone, "batch_id", "left_anti")
-
-        steps = [
-            report,
-            partial(tx.merge, "batch_registry", purged, BATCH_GROUP, without_purged, registry),
-            partial(tx.merge, "batch_sheets", purged, BATCH_GROUP, without_purged, sheets),
-        ]
-        own_archive = [name for name in (ARCHIVED_FILES, ARCHIVED_ROWS) if name in tx]
-        steps += [partial(tx.merge, name, purged, FEED_AND_UPLOAD_MONTH, without_purged) for name in own_archive]
-        return concurrently(spark, steps)[0]
+        return purge(tx, work, keep).drop("file_md5")

@@ -73,7 +73,7 @@ def atomic_checked_load(spark: SparkSession, source_dir: str, **settings) -> Dat
 
 def _load_onto_stored_ledger(tx: Transaction, work: Workspace, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """The feed's table before and after the load."""
-    work = work.with_feed(feed)
+    work = work.with_feed(replace(feed, surrogate_key="shared"))
     import_table(tx, target_tables(work.config)[feed.target_table], work.input("stored_ledger"))
     before = tx.read(feed.target_table)
     work.load_within(tx, [feed.name])

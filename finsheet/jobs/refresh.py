@@ -7,24 +7,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finsheet.config import Feed
 from finsheet.functions.sql import case, literal, named
 from finsheet.operators.lookup import splittable
 from finsheet.operators.periods import OWNER
 from finsheet.operators.requests import chosen_feeds
-from finsheet.operators.sheets import feed_setting
 from finsheet.plans.intake import (
     FILE_OUTCOME,
     UPLOAD,
     find_changes,
+    hashed_files,
     load_pending,
     load_uploads,
+    open_uploads,
     upload,
     with_predecessors,
 )
 from finsheet.plans.registry import per_sheet
+from finsheet.plans.results import target_table
+from finsheet.plans.retention import KEEP_BATCHES, purge
 from finsheet.plans.uploads import ARCHIVED_FILES
 from finsheet.plans.workspace import Workspace
-from finsheet.sources.landing import IS_IGNORED, VERSION, newest_versions, per_feed
+from finsheet.sources.landing import VERSION, per_feed
+from finsheet.sources.warehouse import Transaction
 from finsheet.sources.workbooks import decode
 
 REFRESH_OUTCOMES = ("success", "skipped", "failed", "uploaded")
@@ -43,8 +48,30 @@ def upload_changed_files(
     Returns each file and feed with its hash and ``change_kind``. ``force`` uploads unchanged files too, unless
     they still wait to be loaded.
     """
-    uploads = _upload_changes(Workspace(spark, source_dir, **settings), feeds, force, file_date)
-    return uploads.drop("modified_at", "is_uploaded")
+    work = Workspace(spark, source_dir, **settings)
+    with work.warehouse.transaction() as tx:
+        files, _ = _upload_changes(tx, work, work.config.choose(feeds), force, file_date)
+    return files.drop("modified_at", "is_uploaded")
+
+
+def upload_with_retention(
+    spark: SparkSession, source_dir: str, feeds: Iterable[str] | None = None, keep: int = KEEP_BATCHES, **settings
+) -> DataFrame:
+    """Upload changed files and, in the same commit, trim each feed that got a new batch to its newest ``keep``.
+
+    Returns every batch with its fate: an old one by id and archive path, a new one by its landing path.
+    """
+    work = Workspace(spark, source_dir, **settings)
+    with work.warehouse.transaction() as tx:
+        _, batches = _upload_changes(tx, work, work.config.choose(feeds))
+        fates = purge(tx, work, keep, after=batches).join(batches.select("batch_id", "file_path"), "batch_id", "left")
+        report = fates.selectExpr(
+            *[*OWNER, "version_no"],
+            "if(file_path IS NULL, batch_id, NULL) AS old_batch_id",
+            "coalesce(file_path, raw_path) AS source_path",
+            *["file_md5", "purged", "delete_file"],
+        )
+        return tx.overwrite("last_trimming_upload", report)
 
 
 def scheduled_refresh(
@@ -54,29 +81,34 @@ def scheduled_refresh(
     force: bool = False,
     skip_load: bool = False,
     file_date: date | None = None,
+    keep: int | None = None,
     **settings,
 ) -> DataFrame:
     """Upload what changed in the landing folder and load it. ``feeds`` names feeds or report groups.
 
     Returns each file and feed as 'skipped', 'success' or 'failed' ('uploaded' with ``skip_load``), and adds the
     run's totals to ``refresh_summary``. Upload and load commit separately; batches that a stopped run left
-    open are loaded by the next one.
+    open are loaded by the next one. With ``keep``, each feed that got a batch is trimmed to that many, after the load.
     """
     work = Workspace(spark, source_dir, **settings)
     chosen = work.config.choose(feeds)
-    files = _upload_changes(work, [feed.name for feed in chosen], force, file_date)
     with work.warehouse.transaction() as tx:
-        if skip_load:
+        files, _ = _upload_changes(tx, work, chosen, force, file_date)
+    with work.warehouse.transaction() as tx:
+        batches = open_uploads(tx, chosen)
+        if skip_load or batches.isEmpty():
             files = files.selectExpr("*", "string(NULL) AS outcome", "0L AS rows_loaded")
         else:
-            results = load_uploads(tx, work, chosen).select("batch_id", "outcome", "rows_loaded")
-            loaded = tx.read(ARCHIVED_FILES).join(results, "batch_id").groupBy(*UPLOAD)
+            results = load_uploads(tx, work, chosen, batches).select("batch_id", "outcome", "rows_loaded")
+            loaded = batches.join(results, "batch_id").groupBy(*UPLOAD)
             last = loaded.agg(*named(last="max(struct(batch_id, outcome, rows_loaded))")).select(*UPLOAD, "last.*")
             files = files.join(last, UPLOAD, "left")
+        if keep is not None and not batches.isEmpty():
+            purge(tx, work, keep, after=batches)
         outcome = case([("outcome IS NOT NULL", FILE_OUTCOME), ("is_uploaded", "'uploaded'")], "'skipped'")
         report = files.selectExpr(
             *["file_path", "feed", "company_id"],
-            f"{feed_setting(chosen, lambda feed: literal(feed.target_table))} AS target_table",
+            f"{target_table(chosen)} AS target_table",
             f"{outcome} AS outcome",
             "coalesce(rows_loaded, 0) AS rows_loaded",
         )
@@ -120,11 +152,11 @@ def forced_reload(spark: SparkSession, source_dir: str, **settings) -> DataFrame
         if "reload_results" in tx:
             requests = requests.join(tx.read("reload_results"), "request_id", "left_anti")
         wanted = tx.stage(chosen_feeds(requests, "reload", feeds))
-        files = per_feed(newest_versions(work.landing), feeds)
+        files = per_feed(work.landing.newest_versions(), feeds)
         files = files.join(splittable(wanted.select(*OWNER).distinct()), OWNER, "left_semi")
-        files = with_predecessors(tx, work, files)
+        files = with_predecessors(tx, work, hashed_files(tx, work.landing, files, feeds))
         batches = upload(tx, work, files, work.landing)
-        results = load_uploads(tx, work, feeds, only=batches).select("batch_id", "outcome", "rows_loaded")
+        results = load_uploads(tx, work, feeds, batches).select("batch_id", "outcome", "rows_loaded")
         loaded = files.join(batches.select("batch_id", *UPLOAD), UPLOAD).join(results, "batch_id")
         report = wanted.join(loaded, OWNER).selectExpr(
             *["request_id", "feed", "file_path", "company_id"],
@@ -143,27 +175,32 @@ def decode_workbooks(spark: SparkSession, source_dir: str, **settings) -> DataFr
     files, pass ``landing=LandingFolder(path)``.
     """
     work = Workspace(spark, source_dir, **settings)
-    files = work.landing.where(f"NOT {IS_IGNORED}").dropDuplicates(VERSION)
     with work.warehouse.transaction() as tx:
-        decoded = tx.overwrite("decoded_rows", decode(files.select(*VERSION, "company_id", "file_bytes")))
+        decoded = tx.overwrite("decoded_rows", decode(work.landing.files()))
         unreadable = decoded.where("read_error IS NOT NULL")
         tx.overwrite("unreadable_files", unreadable.select(*VERSION, "company_id", "read_error"))
     rows = decoded.where("read_error IS NULL")
     return rows.select(*VERSION, "sheet_idx", "row_no", "company_id", "sheet_name", "cells")
 
 
-def _upload_changes(work: Workspace, feeds: Iterable[str] | None, force: bool, file_date: date | None) -> DataFrame:
-    with work.warehouse.transaction() as tx:
-        is_uploaded = f"change_kind != 'unchanged' OR ({force} AND is_open IS NOT TRUE)"
-        new_date = f"coalesce({literal(file_date)}, date(modified_at))"
-        changes = find_changes(tx, work, per_feed(newest_versions(work.landing), work.config.choose(feeds))).selectExpr(
-            *["file_path", "feed", "company_id", "file_md5"],
-            "last_batch.batch_id AS previous_batch_id",
-            "change_kind",
-            f"if({is_uploaded}, {new_date}, last_batch.file_date) AS file_date",
-            "modified_at",
-            f"{is_uploaded} AS is_uploaded",
-        )
-        changes = tx.overwrite("last_upload", changes)
-        upload(tx, work, changes.where("is_uploaded"), work.landing, file_date)
-    return changes
+def _upload_changes(
+    tx: Transaction, work: Workspace, feeds: Sequence[Feed], force: bool = False, file_date: date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Each landing file and feed with its verdict, and the batches that were made of them."""
+    files = hashed_files(tx, work.landing, per_feed(work.landing.newest_versions(), feeds), feeds)
+    files, is_forced = find_changes(tx, work, files), literal(force)
+    if force and ARCHIVED_FILES in tx:
+        waiting = open_uploads(tx, feeds).selectExpr(*UPLOAD, "true AS is_waiting").distinct()
+        files, is_forced = files.join(waiting, UPLOAD, "left"), "is_waiting IS NULL"
+    is_uploaded = f"change_kind != 'unchanged' OR {is_forced}"
+    new_date = f"coalesce({literal(file_date)}, date(modified_at))"
+    changes = files.selectExpr(
+        *["file_path", "feed", "company_id", "file_md5"],
+        "last_batch.batch_id AS previous_batch_id",
+        "change_kind",
+        f"if({is_uploaded}, {new_date}, last_batch.file_date) AS file_date",
+        "modified_at",
+        f"{is_uploaded} AS is_uploaded",
+    )
+    changes = tx.overwrite("last_upload", changes)
+    return changes, upload(tx, work, changes.where("is_uploaded"), work.landing, file_date)

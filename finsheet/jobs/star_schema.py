@@ -77,7 +77,9 @@ def dim_partner_load(spark: SparkSession, source_dir: str, **settings) -> DataFr
 def dim_warehouse_load(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
     """The warehouses: a feed that needs configuration only. Its surrogate key restarts with each list."""
     columns = "company_id row_key batch_id row_no warehouse_code warehouse_name"
-    return _load(Workspace(spark, source_dir, **settings), "dim_warehouse", columns)
+    work = Workspace(spark, source_dir, **settings)
+    restarting = work.config.with_table("dim_warehouse", surrogate_key="restart")
+    return _load(work.with_config(restarting), "dim_warehouse", columns)
 
 
 def dim_product_load(spark: SparkSession, source_dir: str, **settings) -> DataFrame:

@@ -24,6 +24,7 @@ def period_of(load_mode: str, date_column: str | None) -> str:
         "range": f"date(`{date_column}`)",
         "day": f"date(`{date_column}`)",
         "month": f"trunc(`{date_column}`, 'MM')",
+        "condition": f"date(`{date_column}`)" if date_column else "date(NULL)",
     }
     return periods.get(load_mode, "date(NULL)")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from finsheet.config import Feed, Field, Sheet
 from finsheet.functions.cells import cell, read_as, read_trimmed, trimmed_cells, unless_blank
 from finsheet.functions.headers import two_row_header
-from finsheet.functions.sql import any_of, case, is_in, literal, literal_array, with_values
+from finsheet.functions.sql import any_of, case, is_in, let, literal, literal_array, literal_map, with_values
 from finsheet.functions.text import trim
 
 ORIGIN = ["company_id", "feed", "batch_id", "sheet_idx", "sheet_name", "row_no"]
@@ -82,10 +82,22 @@ def header_rows(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def header_names(feeds: Sequence[Feed], upper: str, lower: str) -> str:
-    """A sheet's header per column, from the cells of its header row and of the row after it."""
+    """A sheet's header per column, from the cells of its header row and of the row after it.
+
+    One of a field's other headers reads as its source header, unless the sheet has that too.
+    """
+
+    def stand_ins(feed: Feed) -> str:
+        return literal_map({other: each.source_header for each in feed.fields for other in each.other_headers})
+
     depths = sorted({feed.header_depth for feed in feeds})
     forms = {1: trimmed_cells(upper), 2: two_row_header(upper, lower)}
-    return _choice([(f"header_depth = {depth}", forms[depth]) for depth in depths])
+    names = _choice([(f"header_depth = {depth}", forms[depth]) for depth in depths])
+    if not any(each.other_headers for feed in feeds for each in feed.fields):
+        return names
+    meant = "if(_meant IS NULL OR array_contains(_names, _meant), _name, _meant)"
+    meant = let("_meant", f"{feed_setting(feeds, stand_ins)}[_name]", meant)
+    return let("_names", names, f"transform(_names, _name -> {meant})")
 
 
 def required_headers(feeds: Sequence[Feed]) -> str:

@@ -15,7 +15,7 @@ from finsheet.operators.periods import is_kept, kept_periods, period_owners
 from finsheet.operators.sheets import ORIGIN, body_rows, is_record, typed, with_fields
 from finsheet.operators.validation import valid_batches
 from finsheet.plans.tables import Table, target_tables
-from finsheet.session import Stage, materialize, union_all
+from finsheet.session import Stage, union_all
 from finsheet.transforms import Context, Transform, transform_of
 from finsheet.transforms.registry import WARNING, TableLookup
 
@@ -42,7 +42,7 @@ class Archive:
         """The archive cut down to these batches, before any of their rows is shuffled."""
         return replace(self, batches=batches, sheet_rows=self.sheet_rows.join(batches, "batch_id", "left_semi"))
 
-    def sorted_by_feed(self, feeds: Sequence[Feed], stage: Stage = materialize) -> Archive:
+    def sorted_by_feed(self, feeds: Sequence[Feed], stage: Stage) -> Archive:
         """Each feed scans the sheet rows once. For many feeds, one pass first gives each a folder of its own."""
         if self.is_stored_by_feed or len(feeds) <= MAX_SEPARATE_SCANS:
             return self
@@ -76,6 +76,15 @@ class Archive:
         """The raw rows below the headers in all usable batches of these feeds, from one pass over the archive."""
         return body_rows(self.only(self.admitted(feeds)).sheet_rows, feeds)
 
+    def records(self, feed: Feed) -> DataFrame:
+        """What the feed's transform gets of every sheet with its headers: raw cells, fields as text, and facts."""
+        transform = transform_of(feed)
+        facts = transform.facts(self.config) if transform.facts else None
+        body = body_rows(self.sheet_rows, [feed], facts)
+        if not transform.all_rows:
+            body = body.where(is_record([feed], self.config.blank_tokens))
+        return with_fields(body, feed, self.config.blank_tokens)
+
     def rows(self, feed: Feed, lookup: TableLookup | None = None) -> DataFrame:
         """The typed rows that the feed makes of every sheet with its headers, whatever the state of the batch.
 
@@ -83,14 +92,8 @@ class Archive:
         constraint checks.
         """
         transform, table = transform_of(feed), self.tables[feed.target_table]
-        sheet_rows = self.sheet_rows.where(f"feed = {literal(feed.name)}")
-        facts = transform.facts(self.config) if transform.facts else None
-        body = body_rows(sheet_rows, [feed], facts)
-        if not transform.all_rows:
-            body = body.where(is_record([feed], self.config.blank_tokens))
-        records = with_fields(body, feed, self.config.blank_tokens)
-        context = Context(feed, self.config, self.batches, sheet_rows, lookup or self.table)
-        rows = transform.apply(records, context)
+        sheet_rows, lookup = self.sheet_rows.where(f"feed = {literal(feed.name)}"), lookup or self.table
+        rows = transform.apply(self.records(feed), Context(feed, self.config, self.batches, sheet_rows, lookup))
         if absent := {*ORIGIN, *transform.adds} - set(rows.columns):
             raise ConfigError(f"the transform of {feed.name} must return the columns {sorted(absent)}")
         # Numbering between reading and typing also splits their generated code into methods that the JVM compiles.

@@ -20,8 +20,8 @@ from finsheet.plans.registry import next_in_load_order, record_loads
 from finsheet.plans.uploads import (
     ARCHIVED_FILES,
     ARCHIVED_ROWS,
-    FIRST_BATCH_ID,
     LAST_BATCH_ID,
+    OWN_IDS,
     archive_files,
     decode_uploads,
     readable,
@@ -29,13 +29,33 @@ from finsheet.plans.uploads import (
 )
 from finsheet.plans.workspace import Workspace
 from finsheet.session import concurrently, union_all
-from finsheet.sources.landing import FILE_NAME, VERSION, with_bytes
-from finsheet.sources.partitions import BATCH_GROUP, FEED_AND_UPLOAD_MONTH
+from finsheet.sources.landing import FILE_NAME, VERSION, Landing
+from finsheet.sources.partitions import BATCH_GROUP, FEED_AND_UPLOAD_MONTH, MODIFIED_MONTH
 from finsheet.sources.warehouse import Transaction, partition_labels
 
 UPLOAD = [*VERSION, "feed"]
 FILE_OUTCOME = "if(outcome = 'success', 'success', 'failed')"
 
+SEEN_VERSIONS = "seen_versions"
+"""Every version of a file that an upload has judged for a feed, with its hash. Retention leaves this table alone."""
+
+_SEEN_KEY = [*UPLOAD, "listed_size"]
+
+
+def hashed_files(tx: Transaction, landing: Landing, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add ``file_md5`` and ``is_seen`` to each version and feed, and remember it as seen from now on.
+
+    Only the bytes of versions that were not seen before are read.
+    """
+    unseen, known = tx.stage(files), []
+    if SEEN_VERSIONS in tx:
+        seen = tx.read(SEEN_VERSIONS, partition_labels(unseen, MODIFIED_MONTH)).drop("company_id")
+        files = tx.stage(unseen.join(seen, _SEEN_KEY, "left"))
+        unseen = files.where("file_md5 IS NULL").drop("file_md5")
+        known = [files.where("file_md5 IS NOT NULL").selectExpr("*", "true AS is_seen")]
+    hashed = tx.write(SEEN_VERSIONS, landing.with_hashes(unseen, feeds), MODIFIED_MONTH)
+    return union_all([hashed.selectExpr("*", "false AS is_seen"), *known])
+
 
 def with_predecessors(tx: Transaction, work: Workspace, files: DataFrame) -> DataFrame:
     """Add to each hashed file and feed the company's ``last_batch`` of that feed, and the ``preceding_file``.
@@ -58,23 +78,17 @@ def with_predecessors(tx: Transaction, work: Workspace, files: DataFrame) -> Dat
 def find_changes(tx: Transaction, work: Workspace, files: DataFrame) -> DataFrame:
     """Add ``change_kind``: 'new' without an earlier batch, 'unchanged' if its bytes were the same, else 'changed'.
 
-    A version that this warehouse has archived is unchanged too. Otherwise two files of one feed would take
-    turns at looking changed, on every run. ``is_open`` tells that its batch still waits to be loaded.
+    A version that was seen before is unchanged too. Otherwise the files of one feed would take turns at looking
+    changed, and an old one would set its table back.
     """
     files = with_predecessors(tx, work, files)
-    if ARCHIVED_FILES in tx:
-        statuses = work.control("batch_registry", tx).select("batch_id", "status")
-        archived = tx.read(ARCHIVED_FILES).join(statuses, "batch_id").groupBy(*UPLOAD, "file_md5")
-        files = files.join(archived.agg(*named(is_open="max(status = 'uploaded')")), [*UPLOAD, "file_md5"], "left")
-    else:
-        files = files.selectExpr("*", "boolean(NULL) AS is_open")
-    is_unchanged = "last_batch.file_md5 = file_md5 OR is_open IS NOT NULL"
+    is_unchanged = "last_batch.file_md5 = file_md5 OR is_seen"
     kind = case([(is_unchanged, "'unchanged'"), ("last_batch IS NULL", "'new'")], "'changed'")
     return files.selectExpr("*", f"{kind} AS change_kind")
 
 
 def upload(
-    tx: Transaction, work: Workspace, files: DataFrame, landing: DataFrame, file_date: date | None = None
+    tx: Transaction, work: Workspace, files: DataFrame, landing: Landing, file_date: date | None = None
 ) -> DataFrame:
     """Archive and register one 'uploaded' batch per hashed file and feed. Returns the files with their batch.
 
@@ -84,11 +98,11 @@ def upload(
     registry, feeds = work.control("batch_registry", tx), work.config.feeds
     feed_no = feed_setting(feeds, lambda feed: str(feeds.index(feed)))
     files = files.selectExpr(*UPLOAD, "company_id", "file_md5", f"{feed_no} AS feed_no")
-    numbered, last_id, created_at = concurrently(
+    last_id = tx.marks.get(LAST_BATCH_ID, OWN_IDS)
+    numbered, created_at = concurrently(
         tx.spark,
         [
             partial(before_each_row, files, [], ["feed_no", "modified_at", "file_path"], tx.stage, n=("sum", "1")),
-            partial(_last_batch_id, tx, work),
             partial(next_in_load_order, tx, registry, tx.now),
         ],
     )
@@ -102,37 +116,39 @@ def upload(
             f"{literal(created_at)} AS updated_at",
         )
     )
-    archived = with_bytes(batches.drop("status", "updated_at"), landing)
-    registered = batches.select(*registry.columns)
-    if "batch_registry" not in tx:
-        registered = registry.unionByName(registered)
     count, *_ = concurrently(
         tx.spark,
         [
             batches.count,
-            partial(archive_files, tx, archived),
-            partial(tx.save, "batch_registry", registered, BATCH_GROUP),
+            lambda: archive_files(tx, landing.with_bytes(batches.drop("status", "updated_at"))),
+            partial(tx.upsert, "batch_registry", batches.select(*registry.columns), ["batch_id"], BATCH_GROUP),
         ],
     )
-    tx.marks.setdefault(FIRST_BATCH_ID, last_id + 1)
     tx.marks[LAST_BATCH_ID] = last_id + count
     return batches
 
 
-def load_uploads(tx: Transaction, work: Workspace, feeds: Sequence[Feed], only: DataFrame | None = None) -> DataFrame:
-    """Load and record the open batches that this warehouse archived itself, or ``only`` these of them."""
+def open_uploads(tx: Transaction, feeds: Sequence[Feed]) -> DataFrame:
+    """The batches that this warehouse archived itself and has not loaded yet, each with its landing file."""
+    is_chosen = is_in("feed", [feed.name for feed in feeds])
+    batches = tx.stage(tx.read("batch_registry").where(f"status = 'uploaded' AND {is_chosen}"))
+    files = tx.read(ARCHIVED_FILES, partition_labels(batches, FEED_AND_UPLOAD_MONTH))
+    return tx.stage(batches.join(files.select("batch_id", *VERSION), "batch_id"))
+
+
+def load_uploads(tx: Transaction, work: Workspace, feeds: Sequence[Feed], batches: DataFrame) -> DataFrame:
+    """Load and record these batches, which the warehouse archived itself."""
     decode_uploads(tx)
-    if only is None:
-        only = _open_batches(tx, work, feeds).where(f"batch_id >= {tx.marks[FIRST_BATCH_ID]}")
-    decoded = tx.read(ARCHIVED_ROWS, partition_labels(only, FEED_AND_UPLOAD_MONTH))
-    archive = Archive(work.config, with_read_errors(only, decoded), readable(decoded), is_stored_by_feed=True)
+    decoded = tx.read(ARCHIVED_ROWS, partition_labels(batches, FEED_AND_UPLOAD_MONTH))
+    archive = Archive(work.config, with_read_errors(batches, decoded), readable(decoded), is_stored_by_feed=True)
     return _load_and_record(tx, work, archive, feeds)
 
 
 def load_pending(tx: Transaction, work: Workspace, feeds: Sequence[Feed], batch_ids: Sequence[int] = ()) -> DataFrame:
     """Load and record all batches that are still 'uploaded', or those of them with the given ids."""
     decode_uploads(tx)
-    batches = _open_batches(tx, work, feeds)
+    is_chosen = is_in("feed", [feed.name for feed in feeds])
+    batches = work.control("batch_registry", tx).where(f"status = 'uploaded' AND {is_chosen}")
     if batch_ids:
         batches = batches.where(is_in("batch_id", batch_ids))
     if ARCHIVED_ROWS in tx:
@@ -140,21 +156,7 @@ def load_pending(tx: Transaction, work: Workspace, feeds: Sequence[Feed], batch_
     return _load_and_record(tx, work, replace(work.archive(tx), batches=batches), feeds)
 
 
-def _open_batches(tx: Transaction, work: Workspace, feeds: Sequence[Feed]) -> DataFrame:
-    is_chosen = is_in("feed", [feed.name for feed in feeds])
-    return work.control("batch_registry", tx).where(f"status = 'uploaded' AND {is_chosen}")
-
-
 def _load_and_record(tx: Transaction, work: Workspace, archive: Archive, feeds: Sequence[Feed]) -> DataFrame:
     results = load_new_batches(tx, archive, feeds)
     record_loads(tx, work, results)
     return results
-
-
-def _last_batch_id(tx: Transaction, work: Workspace) -> int:
-    """Purged batches leave sheet rows and log entries behind, so their ids must not be given out again."""
-    if LAST_BATCH_ID in tx.marks:
-        return tx.marks[LAST_BATCH_ID]
-    tables = ("batch_registry", "load_log", "sheet_rows")
-    ids = union_all(work.starting_state(name).select("batch_id") for name in tables)
-    return ids.selectExpr("coalesce(max(batch_id), 0)").first()[0]

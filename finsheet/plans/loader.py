@@ -1,8 +1,8 @@
 """Load any number of batches into their tables inside one transaction.
 
-1. Check the sheets of all batches, and stage the typed rows of each table.
+1. Check the sheets of all batches, and outline their rows: counts, dates and broken constraints only.
 2. Give each batch its verdict, its periods and its keys, for all tables in one pass.
-3. Write each table once, with the net effect of its good batches, rewriting only the partitions they reach.
+3. Type the rows of just the batches that keep any, and write each table once, in only the partitions they reach.
 4. Link the tables that depend on what changed.
 """
 
@@ -17,30 +17,38 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from finsheet.config import Feed
-from finsheet.functions.sql import is_in, literal, named
+from finsheet.functions.sql import case, literal, named
 from finsheet.operators.constraints import BROKEN, KEYLESS, constraints
-from finsheet.operators.sheets import ORIGIN, feed_setting
+from finsheet.operators.sheets import ORIGIN
 from finsheet.operators.validation import check_batches
 from finsheet.plans.archive import MAX_SEPARATE_SCANS, Archive
 from finsheet.plans.placement import KEYS_USED, key_mark, place_batches, sliced_for_keys
-from finsheet.plans.results import LOAD_RESULTS, batch_results, row_outline
+from finsheet.plans.results import (
+    LOAD_RESULTS,
+    batch_outlines,
+    batch_results,
+    earlier_results,
+    results_partition,
+    target_table,
+)
 from finsheet.plans.tables import Table, lookups_first
 from finsheet.plans.writer import link_table, write_table
 from finsheet.session import concurrently, no_rows, union_all
-from finsheet.sources.partitions import COMPANY_GROUP, month_label
+from finsheet.sources.partitions import company_group
 from finsheet.sources.warehouse import Transaction, partition_labels
 
 log = logging.getLogger(__name__)
 
 REJECTED_ROWS = "rejected_rows"
+REFUSED_BATCHES = "batches:refused"
+"""The mark that counts every batch that a load has ever refused."""
 
 
 def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -> DataFrame:
     """Apply the archive's batches of these feeds that their table hasn't seen. Returns every batch's result."""
-    if LOAD_RESULTS not in tx:
+    if (earlier := earlier_results(tx, archive.batches, feeds)) is None:
         return apply_batches(tx, archive, feeds)
-    is_own_table = f"target_table = {feed_setting(feeds, lambda feed: literal(feed.target_table))}"
-    earlier = tx.read(LOAD_RESULTS).where(is_own_table).join(archive.batches, ["batch_id", "feed"], "left_semi")
+    earlier = earlier.where(f"target_table = {target_table(feeds)}").join(archive.batches, ["batch_id", "feed"], "semi")
     latest = earlier.groupBy("batch_id").agg(*named(result="max_by(struct(*), loaded_at)")).select("result.*")
     new = tx.stage(archive.batches.join(earlier, "batch_id", "left_anti"))
     first_id, last_id = new.selectExpr("min(batch_id)", "max(batch_id)").first()
@@ -72,8 +80,9 @@ def forget_loads(tx: Transaction, tables: Sequence[Table]) -> None:
         tx.drop(table.loaded_name)
         tx.marks.pop(key_mark(table), None)
     if LOAD_RESULTS in tx:
-        is_theirs = is_in("target_table", [table.name for table in tables])
-        tx.overwrite(LOAD_RESULTS, tx.read(LOAD_RESULTS).where(f"NOT {is_theirs}"))
+        names = {table.name for table in tables}
+        theirs = [label for label in tx.partitions(LOAD_RESULTS) if label.partition("-")[0] in names]
+        tx.save(LOAD_RESULTS, tx.read(LOAD_RESULTS, []), results_partition(tx), replacing=theirs)
 
 
 def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds: list[Feed], clear: bool) -> DataFrame:
@@ -83,20 +92,20 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
     def stage_checks() -> DataFrame:
         return tx.stage(check_batches(archive.batches, archive.sheet_rows, feeds).drop("verdicts"))
 
-    def stage_rows(table: Table) -> DataFrame:
-        return tx.stage(union_all(archive.rows(feed, lookup) for feed in table.feeds if feed in feeds))
+    def read_and_outline(table: Table) -> tuple[DataFrame, DataFrame]:
+        per_feed = [archive.rows(feed, lookup) for feed in table.feeds if feed in feeds]
+        return union_all(per_feed), tx.stage(union_all(batch_outlines(rows, table) for rows in per_feed))
 
-    checked, *staged = concurrently(tx.spark, [stage_checks, *(partial(stage_rows, table) for table in tables)])
-    earlier = tx.read(LOAD_RESULTS) if LOAD_RESULTS in tx else None
-    results = batch_results(checked, union_all(map(row_outline, staged, tables)), feeds, clear)
+    steps = [stage_checks, partial(earlier_results, tx, archive.batches, feeds)]
+    checked, earlier, *read = concurrently(tx.spark, [*steps, *(partial(read_and_outline, table) for table in tables)])
+    results = batch_results(checked, union_all(outlines for _, outlines in read), feeds, clear)
     results = results.selectExpr("*", f"{literal(tx.now)} AS loaded_at")
-    results = tx.write(LOAD_RESULTS, sliced_for_keys(results, tables))
-    totals, placed = concurrently(
-        tx.spark, [partial(_totals, results), lambda: tx.stage(place_batches(tx, tables, results, earlier))]
-    )
+    placed = tx.stage(place_batches(tx, tables, tx.stage(sliced_for_keys(results, tables)), earlier))
+    results, totals = placed.select(*results.columns), _totals(tx, tables, placed)
+    tx.marks[REFUSED_BATCHES] = tx.marks.get(REFUSED_BATCHES, 0) + sum(each.batches for each in totals if each.reason)
 
-    writes, changed = [], {}
-    for table, rows in zip(tables, staged):
+    writes, changed = [partial(tx.save, LOAD_RESULTS, results, results_partition(tx))], {}
+    for table, (rows, _) in zip(tables, read):
         own = [total for total in totals if total.target_table == table.name]
         if not own:
             continue
@@ -104,7 +113,10 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
         tx.declare(table.name, table.schema())
         if reach := [total for total in own if total.changes]:
             changed[table.name] = {total.company_group for total in reach}
-            writes.append(partial(write_table, tx, table, rows, placed, reach))
+            reached = {label for total in reach for label in total.partitions}
+            writes.append(partial(write_table, tx, table, rows, placed, reached, earlier))
+        if table.surrogate_key != "restart":
+            tx.marks[key_mark(table)] = tx.marks.get(key_mark(table), 0) + sum(total.keys_used for total in reach)
         if any(constraints(feed) for feed in table.feeds):
             writes.append(partial(_write_rejected_rows, tx, table, rows))
     concurrently(tx.spark, writes)
@@ -113,8 +125,15 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
     return results
 
 
-def _totals(results: DataFrame) -> list[Row]:
-    """Counts and months reached per table, company group and reason: a number of rows fixed by the configuration."""
+def _totals(tx: Transaction, tables: list[Table], placed: DataFrame) -> list[Row]:
+    """Counts and partitions reached per table, company group and reason: rows of a number and size fixed beforehand."""
+    labels = [
+        (f"target_table = {literal(table.name)}", f"transform(kept, day -> {table.partition(tx, 'day')})")
+        for table in tables
+        if table.date_column
+    ]
+    # Undated rows are only ever added, so their partition is not reached.
+    reached = f"filter(array_distinct({case(labels, f'array({company_group(tx)})')}), p -> p NOT LIKE '%-undated')"
     totals = named(
         batches="count(*)",
         changes="count_if(size(periods) > 0 OR rows_loaded > 0)",
@@ -123,10 +142,9 @@ def _totals(results: DataFrame) -> list[Row]:
         undated_rows="sum(undated_rows)",
         skipped_sheets="sum(size(skipped_sheets))",
         warnings="sum(size(warnings))",
-        first_month=month_label("min(array_min(periods))"),
-        last_month=month_label("max(array_max(periods))"),
+        partitions=f"array_distinct(flatten(collect_set(sort_array({reached}))))",
     )
-    return results.groupBy("target_table", "reason", *named(company_group=COMPANY_GROUP)).agg(*totals).collect()
+    return placed.groupBy("target_table", "reason", *named(company_group=company_group(tx))).agg(*totals).collect()
 
 
 def _log_totals(table: Table, totals: list[Row]) -> None:

@@ -22,15 +22,18 @@ LOAD_ORDER = ["created_at", "batch_id"]
 KEYS_USED = "aggregate(sheets, 0L, (used, sheet) -> used + sheet.lines)"
 IMPORTED_YEARS = "imported_years"
 
+_SEQUENCE = ["target_table", "key_owner"]
+
 
 def key_mark(table: Table) -> str:
-    """The name of the mark that holds the table's last surrogate key."""
+    """The name of the mark that counts a table's keys, and so holds the last shared one. A restart removes it."""
     return f"row_key:{table.name}"
 
 
 def sliced_for_keys(results: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Batch results in the slices that ``place_batches`` needs them written in."""
-    return results if all(table.restarts_key for table in tables) else sliced(results, ["target_table", *LOAD_ORDER])
+    shares_keys = _is_for([table.name for table in tables if table.surrogate_key == "shared"])
+    return sliced(results.selectExpr("*", f"if({shares_keys}, 0, company_id) AS key_owner"), [*_SEQUENCE, *LOAD_ORDER])
 
 
 def place_batches(state: Snapshot, tables: Sequence[Table], results: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -38,7 +41,7 @@ def place_batches(state: Snapshot, tables: Sequence[Table], results: DataFrame,
 
     ``earlier`` are the results of earlier loads, whose batches may come later in load order.
     """
-    placed = _with_last_key(state, tables, results)
+    placed = _with_last_key(state, tables, results, earlier)
     by_range = [table.name for table in tables if table.load_mode == "range"]
     by_own_periods = [table.name for table in tables if table.load_mode in ("replace", "day", "month")]
     owners = []
@@ -49,8 +52,7 @@ def place_batches(state: Snapshot, tables: Sequence[Table], results: DataFrame,
         owners.append(period_owners(_claims(results, earlier, by_range), by_range=True, occupied_years=imported))
     if owners:
         placed = placed.join(kept_periods(union_all(owners).where("is_new")).drop("company_id"), "batch_id", "left")
-    kept = "kept" if owners else "array(date(NULL)) AS kept"
-    return placed.selectExpr("target_table", *OWNER, *LOAD_ORDER, "outcome", "source_file", "sheets", "last_key", kept)
+    return placed if owners else placed.selectExpr("*", "CAST(NULL AS array<date>) AS kept")
 
 
 def import_table(tx: Transaction, table: Table, rows: DataFrame) -> None:
@@ -73,16 +75,18 @@ def import_table(tx: Transaction, table: Table, rows: DataFrame) -> None:
     tx.marks[key_mark(table)] = last_key[0]
 
 
-def _with_last_key(state: Snapshot, tables: Sequence[Table], results: DataFrame) -> DataFrame:
+def _with_last_key(
+    state: Snapshot, tables: Sequence[Table], results: DataFrame, earlier: DataFrame | None
+) -> DataFrame:
     """Keys run on in load order, so a batch needs only the number of rows before it: a sum over batches."""
-    running_on = [
-        (_is_for([table.name]), f"{state.marks.get(key_mark(table), 0)} + rows_before")
-        for table in tables
-        if not table.restarts_key
-    ]
-    if running_on:
-        results = accumulate(results, ["target_table"], LOAD_ORDER, rows_before=("sum", KEYS_USED))
-    return results.selectExpr("*", f"{case(running_on, '0L')} AS last_key")
+    results, used = accumulate(results, _SEQUENCE, LOAD_ORDER, rows_before=("sum", KEYS_USED)), "0"
+    if earlier is not None:
+        per_company = earlier.groupBy("target_table", "company_id").agg(*named(used=f"sum({KEYS_USED})"))
+        results = results.join(splittable(per_company), ["target_table", "company_id"], "left")
+        used = "coalesce(used, 0)"
+    sharing = [table for table in tables if table.surrogate_key == "shared"]
+    start = case([(_is_for([table.name]), f"{state.marks.get(key_mark(table), 0)}L") for table in sharing], used)
+    return results.selectExpr("*", f"{start} + rows_before AS last_key")
 
 
 def _claims(results: DataFrame, earlier: DataFrame | None, table_names: list[str]) -> DataFrame:

@@ -9,16 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from finsheet.config import Feed, Sheet
-from finsheet.functions.sql import literal
+from finsheet.functions.sql import literal, with_values
+from finsheet.operators.load_log import SHEET
 from finsheet.operators.ordered import before_each_row
 from finsheet.operators.sheets import by_feed
+from finsheet.plans.uploads import OWN_IDS
 from finsheet.plans.workspace import Workspace
 from finsheet.session import concurrently
 from finsheet.sources.partitions import BATCH_GROUP
 from finsheet.sources.warehouse import Transaction
 
+LAST_LOG_ID = "log_id:last"
+
 _CLOCK = "created_at:last"
-_LAST_LOG_ID = "log_id:last"
 _EPOCH = datetime(1970, 1, 1)
 _TICK = timedelta(microseconds=1)
 
@@ -31,6 +34,16 @@ def next_in_load_order(tx: Transaction, registry: DataFrame, not_before: datetim
     return moment
 
 
+def last_in_load_order(tx: Transaction, registry: DataFrame, batches: DataFrame) -> DataFrame:
+    """The batches, written, with a ``created_at`` that keeps their order but puts them after everything so far."""
+    moment = next_in_load_order(tx, registry)
+    ranked = before_each_row(batches, [], ["created_at", "batch_id"], tx.stage, earlier=("sum", "1"))
+    moved = with_values(ranked, created_at=f"{literal(moment)} + earlier * INTERVAL 1 MICROSECOND")
+    moved = tx.stage(moved.drop("earlier"))
+    tx.marks[_CLOCK] += moved.count()
+    return moved
+
+
 def per_sheet(results: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Batch results as one row per sheet that the feed lists. A feed's only sheet stands for the whole batch."""
 
@@ -47,32 +60,29 @@ def per_sheet(results: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return results.selectExpr(*others, f"explode({by_feed(feeds, counts)}) AS (sheet_label, rows_loaded)")
 
 
-def record_loads(tx: Transaction, work: Workspace, results: DataFrame) -> None:
+def record_loads(tx: Transaction, work: Workspace, results: DataFrame, with_batch_statuses: bool = True) -> None:
     """Write the log entries, sheet statuses and batch statuses that go with these batch results."""
     status = "if(outcome = 'success', 'loaded', 'failed') AS status"
     updated_at = f"{literal(tx.now)} AS updated_at"
     sheets = per_sheet(results, work.config.feeds).selectExpr(
         "batch_id", "sheet_label", status, "try_cast(rows_loaded AS int) AS rows_loaded", updated_at
     )
-    steps = [
-        partial(append_to_log, tx, work, results),
-        partial(set_sheet_statuses, tx, work, sheets),
-        partial(set_batch_statuses, tx, work, results.selectExpr("batch_id", status, updated_at)),
-    ]
+    steps = [partial(append_to_log, tx, work, results), partial(set_sheet_statuses, tx, sheets)]
+    if with_batch_statuses:
+        steps.append(partial(set_batch_statuses, tx, work, results.selectExpr("batch_id", status, updated_at)))
     concurrently(tx.spark, steps)
 
 
 def append_to_log(tx: Transaction, work: Workspace, results: DataFrame) -> None:
     """One ``load_log`` entry per batch and sheet, numbered on from the last entry."""
-    if _LAST_LOG_ID not in tx.marks:
-        tx.marks[_LAST_LOG_ID] = work.starting_state("load_log").selectExpr("coalesce(max(log_id), 0)").first()[0]
+    tx.marks.setdefault(LAST_LOG_ID, OWN_IDS)
     copied = ["batch_id", "company_id", "feed", "sheet_label", "target_table"]
     entries = per_sheet(results, work.config.feeds).select(*copied, "rows_loaded", "outcome", "error_msg")
     numbered = before_each_row(entries, [], ["batch_id", "sheet_label"], tx.stage, entries_before=("sum", "1"))
     written = tx.write(
         "load_log",
         numbered.selectExpr(
-            f"{tx.marks[_LAST_LOG_ID]} + entries_before + 1 AS log_id",
+            f"{tx.marks[LAST_LOG_ID]} + entries_before + 1 AS log_id",
             *copied,
             "try_cast(rows_loaded AS int) AS rows_loaded",
             "outcome AS status",
@@ -81,21 +91,16 @@ def append_to_log(tx: Transaction, work: Workspace, results: DataFrame) -> None:
             f"{literal(tx.clock())} AS finished_at",
         ),
     )
-    tx.marks[_LAST_LOG_ID] += written.count()
+    tx.marks[LAST_LOG_ID] += written.count()
 
 
-def set_sheet_statuses(tx: Transaction, work: Workspace, statuses: DataFrame) -> None:
-    key = ["batch_id", "sheet_label"]
-    tx.upsert("batch_sheets", statuses, key, BATCH_GROUP, initial=work.starting_state("batch_sheets"))
+def set_sheet_statuses(tx: Transaction, statuses: DataFrame) -> None:
+    tx.upsert("batch_sheets", statuses, SHEET, BATCH_GROUP)
 
 
 def set_batch_statuses(tx: Transaction, work: Workspace, statuses: DataFrame) -> None:
-    """Give batches a new ``status`` and ``updated_at``; the others keep theirs."""
-
-    def update(registry: DataFrame, changes: DataFrame) -> DataFrame:
-        changes = changes.selectExpr("batch_id", "status AS new_status", "updated_at AS changed_at")
-        values = {"status": "coalesce(new_status, status)", "updated_at": "greatest(changed_at, updated_at)"}
-        updated = [f"{values.get(name, name)} AS {name}" for name in registry.columns]
-        return registry.join(changes, "batch_id", "left").selectExpr(*updated)
-
-    tx.merge("batch_registry", statuses, BATCH_GROUP, update, initial=work.starting_state("batch_registry"))
+    """Give batches a new ``status`` and ``updated_at``. Only their own rows are written."""
+    changes = statuses.selectExpr("batch_id", "status AS new_status", "updated_at AS changed_at")
+    changed = work.control("batch_registry", tx).join(changes, "batch_id")
+    changed = with_values(changed, status="new_status", updated_at="greatest(changed_at, updated_at)")
+    tx.upsert("batch_registry", changed.drop("new_status", "changed_at"), ["batch_id"], BATCH_GROUP)

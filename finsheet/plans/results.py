@@ -11,25 +11,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from finsheet.config import PERIOD_MODES, Feed
+from finsheet.config import Feed
 from finsheet.functions.sql import case, is_in, literal, literal_array, named
 from finsheet.operators.constraints import BROKEN, KEYLESS
 from finsheet.operators.periods import WHOLE_TABLE
 from finsheet.operators.sheets import feed_setting
 from finsheet.plans.archive import LINE, SHEET_LINES
 from finsheet.plans.tables import Table
+from finsheet.sources.partitions import company_group
+from finsheet.sources.warehouse import Snapshot, partition_labels
 from finsheet.transforms import transform_of
 from finsheet.transforms.registry import WARNING
 
 LOAD_RESULTS = "load_results"
 
 
-def row_outline(rows: DataFrame, table: Table) -> DataFrame:
-    """What the verdict needs to know of each row, in the same columns for all tables."""
+def results_partition(state: Snapshot) -> str:
+    return f"concat(target_table, '-', {company_group(state)})"
+
+
+def target_table(feeds: Sequence[Feed]) -> str:
+    return feed_setting(feeds, lambda feed: literal(feed.target_table))
+
+
+def earlier_results(state: Snapshot, batches: DataFrame, feeds: Sequence[Feed]) -> DataFrame | None:
+    """The stored results for the tables and company groups of these batches; None before the first load."""
+    if LOAD_RESULTS not in state:
+        return None
+    targeted = batches.selectExpr("company_id", f"{target_table(feeds)} AS target_table")
+    return state.read(LOAD_RESULTS, partition_labels(targeted, results_partition(state)))
+
+
+def batch_outlines(rows: DataFrame, table: Table) -> DataFrame:
+    """What the verdict needs to know of each batch's rows, in the same columns for all tables."""
     is_undated = f"`{table.date_column}` IS NULL" if table.date_column else "false"
     sheet = f"if({LINE} = 1, struct(sheet_idx, sheet_name, {SHEET_LINES} AS lines), NULL)"
-    outline = [f"{sheet} AS sheet", f"{table.period} AS period", f"{is_undated} AS is_undated"]
-    return rows.selectExpr("batch_id", *outline, BROKEN, KEYLESS, WARNING)
+    summary = named(
+        sheets=f"sort_array(collect_list({sheet}))",
+        row_count=f"count_if(NOT {KEYLESS})",
+        undated_rows=f"count_if({is_undated})",
+        bad_rows=f"count({BROKEN})",
+        periods=f"sort_array(collect_set({table.period}))",
+        broken=f"sort_array(collect_set({BROKEN}))",
+        warnings=f"sort_array(collect_set({WARNING}))",
+    )
+    return rows.groupBy("batch_id").agg(*summary)
 
 
 def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed], clear: bool) -> DataFrame:
@@ -38,7 +64,7 @@ def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed]
     ``reason`` is 'invalid' (sheets or headers are missing), 'constraint' or 'no_date' (a period load with only
     undated rows). With ``clear``, a batch of a fully replaced table claims it even if it brings no rows.
     """
-    by_period = is_in("feed", [feed.name for feed in feeds if feed.load_mode in PERIOD_MODES])
+    by_period = is_in("feed", [feed.name for feed in feeds if feed.needs_dates])
     clears = is_in("feed", [feed.name for feed in feeds if clear and feed.load_mode == "replace"])
     unreadable = "concat('not a readable workbook: ', read_error)" if "read_error" in checked.columns else "NULL"
     errors = [
@@ -50,13 +76,13 @@ def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed]
     missing_side_sheets = f"transform(array_except({side_sheets}, sheet_names), name -> concat('no sheet ', name))"
     periods = case([(clears, f"array({WHOLE_TABLE})"), ("reason IS NULL", "periods")])
     return (
-        checked.join(_summarise(outlines), "batch_id", "left")
+        checked.join(outlines, "batch_id", "left")
         .selectExpr("*", f"{case((test, reason) for test, reason, _ in errors)} AS reason")
         .selectExpr(
             "batch_id",
             "company_id",
             "feed",
-            f"{feed_setting(feeds, lambda feed: literal(feed.target_table))} AS target_table",
+            f"{target_table(feeds)} AS target_table",
             "raw_path AS source_file",
             "created_at",
             "if(reason IS NULL, 'success', 'error') AS outcome",
@@ -71,16 +97,3 @@ def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed]
             "coalesce(if(reason IS NULL, sheets, NULL), array()) AS sheets",
         )
     )
-
-
-def _summarise(outlines: DataFrame) -> DataFrame:
-    summary = named(
-        sheets="sort_array(collect_list(sheet))",
-        row_count=f"count_if(NOT {KEYLESS})",
-        undated_rows="count_if(is_undated)",
-        bad_rows=f"count({BROKEN})",
-        periods="sort_array(collect_set(period))",
-        broken=f"sort_array(collect_set({BROKEN}))",
-        warnings=f"sort_array(collect_set({WARNING}))",
-    )
-    return outlines.groupBy("batch_id").agg(*summary)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import date
 from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql.types import StructType
 
 from finsheet.config import PERIOD_MODES, Config, ConfigError, Feed
 from finsheet.operators.periods import period_of
-from finsheet.sources.partitions import COMPANY_GROUP, company_group_and_month
+from finsheet.sources.partitions import company_group, company_group_and_month, month_of
+from finsheet.sources.warehouse import Snapshot
 from finsheet.transforms import Link, link_of, transform_of
 
 # A table is dated by the first of these columns that it has, unless its feed names another.
@@ -52,13 +54,12 @@ class Table:
         return period_of(self.load_mode, self.date_column)
 
     @property
-    def partition(self) -> str:
-        return company_group_and_month(f"date(`{self.date_column}`)") if self.date_column else COMPANY_GROUP
+    def surrogate_key(self) -> str:
+        return self.feeds[0].surrogate_key
 
     @property
-    def restarts_key(self) -> bool:
-        """Where one batch replaces all of a company's rows, its surrogate keys start again at 1."""
-        return self.load_mode == "replace" and len(self.feeds) == 1
+    def delete_condition(self) -> str | None:
+        return self.feeds[0].delete_condition
 
     @property
     def looks_up(self) -> set[str]:
@@ -73,9 +74,15 @@ class Table:
         """Where batches are loaded. A linked table keeps its rows as loaded too, so that it can be linked again."""
         return f"{self.name}_as_loaded" if self.link else self.name
 
+    def partition(self, state: Snapshot, day: str | None = None) -> str:
+        """The label of a row's partition, or of its company's partition for another ``day``."""
+        if not self.date_column:
+            return company_group(state)
+        return company_group_and_month(state, day or f"date(`{self.date_column}`)")
+
     def stored_columns(self, linked: bool = True) -> dict[str, str]:
         from_link = self.link.adds if self.link and linked else {}
-        history = UPSERT_COLUMNS if self.load_mode == "upsert" else {}
+        history = {"upsert": UPSERT_COLUMNS, "condition": {"written_at": "timestamp_ntz"}}.get(self.load_mode, {})
         return {**KEY_COLUMNS, **self.columns, **from_link, **LINEAGE_COLUMNS, **history}
 
     def schema(self) -> StructType:
@@ -87,6 +94,17 @@ class Table:
         return f"CREATE TABLE IF NOT EXISTS {self.name} (\n{lines}\n) USING parquet"
 
 
+def partitions_within(
+    state: Snapshot, table: str, groups: Collection[str] | None, days: tuple[date, date] | None = None
+) -> list[str]:
+    """The labels of a target table's partitions that can hold rows of these company groups and this span of days."""
+
+    def can_hold(group: str, _: str, month: str) -> bool:
+        return (groups is None or group in groups) and (not days or month_of(days[0]) <= month <= month_of(days[1]))
+
+    return [label for label in state.partitions(table) if can_hold(*label.partition("-"))]
+
+
 def target_tables(config: Config) -> dict[str, Table]:
     """All target tables by name. Raises ``ConfigError`` if feeds contradict each other or their transforms."""
     names = dict.fromkeys(feed.target_table for feed in config.feeds)
@@ -121,8 +139,9 @@ def lookups_first(tables: Iterable[Table]) -> Iterator[list[Table]]:
 
 def _table(name: str, feeds: list[Feed]) -> Table:
     first = feeds[0]
-    if len({(feed.load_mode, feed.date_column, feed.upsert_key) for feed in feeds}) > 1:
-        raise ConfigError(f"{name}: its feeds must agree on load mode, date column and upsert key")
+    for setting in ("load_mode", "date_column", "upsert_key", "delete_condition", "surrogate_key"):
+        if len({getattr(feed, setting) for feed in feeds}) > 1:
+            raise ConfigError(f"{name}: its feeds must agree on {setting.replace('_', ' ')}")
     mapped = [(each.target_column, each.column_type) for feed in feeds for each in feed.fields]
     derived = [column for feed in feeds for column in transform_of(feed).derived_columns.items()]
     columns = {}
@@ -133,9 +152,9 @@ def _table(name: str, feeds: list[Feed]) -> Table:
     if unknown := {*first.upsert_key, first.date_column} - {*columns, None}:
         raise ConfigError(f"{name}: has no columns {sorted(unknown)}")
     date_column = None
-    if first.load_mode in (*PERIOD_MODES, "append"):
+    if first.load_mode in (*PERIOD_MODES, "condition", "append"):
         date_column = first.date_column or next((column for column in DATE_COLUMNS if column in columns), None)
-    if first.load_mode in PERIOD_MODES and not date_column:
+    if first.needs_dates and not date_column:
         raise ConfigError(f"{name}: load mode {first.load_mode!r} needs a date column")
     if date_column and columns[date_column] not in ("date", "timestamp_ntz"):
         raise ConfigError(f"{name}: its date column {date_column} must be a date or timestamp")

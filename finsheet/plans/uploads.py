@@ -17,8 +17,10 @@ from finsheet.sources.workbooks import decode
 ARCHIVED_FILES = "archived_files"
 ARCHIVED_ROWS = "archived_rows"
 
-# Marks: the batch ids that this warehouse has given out, and up to which of them workbooks are decoded.
-FIRST_BATCH_ID = "batch_id:first"
+# The warehouse numbers its batches and log entries on from here, far beyond any id that the input will reach.
+OWN_IDS = 9 * 10**18
+
+# Marks: the last batch id that this warehouse has given out, and up to which of them workbooks are decoded.
 LAST_BATCH_ID = "batch_id:last"
 DECODED_BATCH_ID = "batch_id:decoded"
 

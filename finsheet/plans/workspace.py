@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from finsheet.config import Config, Feed
+from finsheet.config import Config, ConfigError, Feed
+from finsheet.functions.sql import is_in, literal, literal_array
+from finsheet.operators.load_log import SHEET
+from finsheet.operators.lookup import splittable
 from finsheet.plans.archive import Archive
-from finsheet.plans.loader import load_new_batches
-from finsheet.plans.tables import feeds_needed_for
+from finsheet.plans.loader import REFUSED_BATCHES, load_new_batches
+from finsheet.plans.tables import partitions_within
 from finsheet.plans.uploads import ARCHIVED_FILES, uploaded_sheet_rows
-from finsheet.session import concurrently, no_rows
+from finsheet.plans.writer import restart_keys
+from finsheet.session import concurrently, no_rows, union_all
 from finsheet.sources.files import Folder
-from finsheet.sources.inputs import SCHEMAS, read_config, read_input, stream_input
-from finsheet.sources.landing import LandingFolder
-from finsheet.sources.warehouse import Snapshot, Transaction, Warehouse
+from finsheet.sources.inputs import SCHEMAS, read_config, read_input
+from finsheet.sources.landing import Landing, LandingFolder
+from finsheet.sources.partitions import company_group
+from finsheet.sources.warehouse import Snapshot, Transaction, Warehouse, partition_labels
+
+PURGED_BATCHES = "purged_batches"
+
+_CONTROL_KEYS = {"batch_registry": ["batch_id"], "batch_sheets": SHEET}
 
 
 class Workspace:
@@ -28,9 +38,10 @@ class Workspace:
       With it, a job goes on from what is stored there, and reports read the loaded tables.
     - ``config``: takes the place of the configuration tables in ``source_dir``.
     - ``landing``: a folder of workbooks that takes the place of the table ``landing_files``.
+    - ``companies``: the ids of the only companies that reports on the star schema read.
 
-    The input folder is only read. Its registry, statuses, log and sheet rows are the state that the warehouse
-    starts from.
+    The input folder is only read, and may keep growing. The warehouse's own registrations, status changes, purges
+    and log entries are laid over it.
     """
 
     def __init__(
@@ -40,34 +51,36 @@ class Workspace:
         warehouse_dir: str | None = None,
         config: Config | None = None,
         landing: LandingFolder | None = None,
+        companies: Sequence[int] = (),
     ):
         self.spark = spark
         self.source_dir = str(source_dir).rstrip("/")
         self.warehouse = Warehouse(spark, warehouse_dir)
+        self.landing_folder = landing
         self._source = Folder(spark, self.source_dir)
         self._config = config
-        self._landing = landing
+        self._companies = companies
 
     @cached_property
     def config(self) -> Config:
         return self._config or read_config(self.spark, self.source_dir)
 
     @cached_property
-    def landing(self) -> DataFrame:
-        return self._landing.read(self.spark.read) if self._landing else self.input("landing_files")
+    def landing(self) -> Landing:
+        folder = self.landing_folder
+        return Landing(folder.sightings(self.spark) if folder else self.input("landing_files"), folder)
+
+    def with_config(self, config: Config) -> Workspace:
+        """The same input and warehouse under another configuration."""
+        return Workspace(self.spark, self.source_dir, self.warehouse.path, config, self.landing_folder, self._companies)
 
     def with_feed(self, feed: Feed) -> Workspace:
         """The same input and warehouse, with one feed added to the configuration or changed in it."""
-        return Workspace(self.spark, self.source_dir, self.warehouse.path, self.config.with_feed(feed), self._landing)
+        return self.with_config(self.config.with_feed(feed))
 
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.source_dir, name)
 
-    def stream(self, name: str, **options) -> DataFrame:
-        if name == "landing_files" and self._landing:
-            return self._landing.read(self.spark.readStream.options(**options))
-        return stream_input(self.spark, self.source_dir, name, **options)
-
     def starting_state(self, name: str) -> DataFrame:
         """A control table of the input folder; a new installation has none, which reads as no rows."""
         is_absent = self._source.exists(".") and not self._source.exists(f"{name}.parquet")
@@ -75,10 +88,11 @@ class Workspace:
 
     def control(self, name: str, state: Snapshot | None = None) -> DataFrame:
         """The current ``batch_registry``, ``batch_sheets`` or ``load_log``."""
-        state = state or self.warehouse.snapshot()
-        if name not in state:
-            return self.starting_state(name)
-        return self.starting_state(name).unionByName(state.read(name)) if name == "load_log" else state.read(name)
+        state, given = state or self.warehouse.snapshot(), self.starting_state(name)
+        if key := _CONTROL_KEYS.get(name):
+            for table, on in ((PURGED_BATCHES, ["batch_id"]), (name, key)):
+                given = given.join(state.read(table), on, "left_anti") if table in state else given
+        return given.unionByName(state.read(name)) if name in state else given
 
     def sheet_rows(self, state: Snapshot | None = None) -> DataFrame:
         """The rows of all archived workbooks: those of the input folder and those uploaded since."""
@@ -91,9 +105,9 @@ class Workspace:
         is_stored_by_feed = self._source.has_match("sheet_rows.parquet/feed=*")
         return Archive(self.config, self.control("batch_registry", state), self.sheet_rows(state), is_stored_by_feed)
 
-    def star(self) -> Star:
-        state = self.warehouse.snapshot()
-        return Star(state, self.archive(state))
+    def star(self, state: Snapshot | None = None) -> Star:
+        state = state or self.warehouse.snapshot()
+        return Star(state, self.archive(state), self._companies)
 
     def load(self, feeds: Iterable[str] | None = None) -> Snapshot:
         """Bring the tables of these feeds up to date with all their batches that haven't failed."""
@@ -101,11 +115,19 @@ class Workspace:
             self.load_within(tx, feeds)
         return self.warehouse.snapshot()
 
+    def catch_up(self, feeds: Iterable[str] | None = None) -> None:
+        """``load`` as the ground for a rollback or retry. Batches that it refuses are not that job's failures."""
+        with self.warehouse.transaction() as tx:
+            refused = tx.marks.get(REFUSED_BATCHES, 0)
+            self.load_within(tx, feeds)
+            tx.marks[REFUSED_BATCHES] = refused
+
     def load_within(self, tx: Transaction, feeds: Iterable[str] | None = None, archive: Archive | None = None) -> None:
         """``load`` as one step of a larger transaction, from this workspace's archive unless another is given."""
         chosen, archive = self.config.choose(feeds), archive or self.archive(tx)
         for name in {feed.target_table for feed in chosen}:
             tx.declare(name, archive.tables[name].schema())
+            restart_keys(tx, archive.tables[name])
         load_new_batches(tx, replace(archive, batches=archive.not_failed(chosen)), chosen)
 
 
@@ -115,13 +137,35 @@ class Star:
 
     state: Snapshot
     archive: Archive
-
-    def table(self, name: str) -> DataFrame:
-        return self.state.read(name) if name in self.state else self.archive.table(name)
+    companies: Sequence[int] = ()
+
+    def table(self, name: str, days: tuple[date, date] | None = None) -> DataFrame:
+        """A table, or its rows from one day to another. Only the folders of those months and companies are read."""
+        if days and not self.archive.tables[name].date_column:
+            raise ConfigError(f"{name} has no date column")
+        if name in self.state:
+            rows = self.state.read(name, partitions_within(self.state, name, self._company_groups(), days))
+        else:
+            rows = self.archive.table(name)
+        if days:
+            day = f"date(`{self.archive.tables[name].date_column}`)"
+            rows = rows.where(f"{day} >= {literal(days[0])} AND {day} <= {literal(days[1])}")
+        return rows.where(is_in("company_id", self.companies)) if self.companies else rows
 
     def tables(self, *names: str) -> list[DataFrame]:
-        """Several tables. Those that are derived share a pass over the archive, and all are planned side by side."""
-        config = self.archive.config
-        feeds = {feed for name in names if name not in self.state for feed in feeds_needed_for(config, name)}
-        star = replace(self, archive=self.archive.sorted_by_feed([config.feed(feed) for feed in sorted(feeds)]))
-        return concurrently(self.state.spark, [partial(star.table, name) for name in names])
+        """Several tables, planned side by side."""
+        return concurrently(self.state.spark, [partial(self.table, name) for name in names])
+
+    def with_table_rows(self, report: DataFrame) -> DataFrame:
+        """Add to each row the number of ``table_rows`` that its company has in its ``target_table``."""
+        names, owner = list(self.archive.tables), ["company_id", "target_table"]
+        tables = zip(names, self.tables(*names))
+        rows = union_all(rows.selectExpr("company_id", f"{literal(name)} AS target_table") for name, rows in tables)
+        counted = report.join(splittable(rows.groupBy(*owner).count()), owner, "left")
+        return counted.selectExpr(*report.columns, "coalesce(count, 0) AS table_rows")
+
+    def _company_groups(self) -> list[str] | None:
+        if not self.companies:
+            return None
+        ids = self.state.spark.sql(f"SELECT explode({literal_array(self.companies, 'bigint')}) AS company_id")
+        return partition_labels(ids, company_group(self.state))

@@ -7,61 +7,93 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from finsheet.functions.sql import literal
+from finsheet.config import PERIOD_MODES
+from finsheet.functions.sql import literal, named, with_values
 from finsheet.operators.constraints import KEYLESS, last_write_per_key
 from finsheet.operators.periods import OWNER, is_kept
+from finsheet.operators.sheets import feed_setting
 from finsheet.plans.archive import LINE, Archive
+from finsheet.plans.conditions import deletions, surviving
 from finsheet.plans.placement import key_mark
-from finsheet.plans.tables import Table
+from finsheet.plans.tables import Table, partitions_within
 from finsheet.session import concurrently, no_rows, union_all
-from finsheet.sources.warehouse import Transaction
+from finsheet.sources.partitions import company_group
+from finsheet.sources.warehouse import Transaction, partition_labels
 from finsheet.transforms.registry import WARNING
 
 log = logging.getLogger(__name__)
 
-LOGGED_WARNINGS = 20
+CONDITION_COUNTS = "condition_load_counts"
+LINK_WARNINGS = "link_warnings"
 
 
-def write_table(tx: Transaction, table: Table, rows: DataFrame, placed: DataFrame, reach: list[Row]) -> None:
-    """Write the staged ``rows`` of the ``placed`` batches. ``reach`` has the load's totals per company group."""
-    batches = placed.where(f"target_table = {literal(table.name)}")
-    touched = [label for label in tx.partitions(table.loaded_name) if _is_reached(table, label, reach)]
-    written = _as_stored(table, rows, batches, tx.now)
+def write_table(
+    tx: Transaction, table: Table, rows: DataFrame, placed: DataFrame, reached: set[str], earlier: DataFrame | None
+) -> None:
+    """Write the ``rows`` that the ``placed`` batches keep. ``reached`` labels the partitions of the periods won."""
+    is_loaded = f"target_table = {literal(table.name)} AND rows_loaded > 0"
+    written = _as_stored(table, rows, placed.where(is_loaded), tx.now)
+    if table.load_mode == "condition":
+        loads = placed if earlier is None else union_all([placed, earlier])
+        _delete_and_insert(tx, table, tx.stage(written), loads.where(is_loaded))
+        return
+    touched = [] if table.load_mode == "append" else sorted(reached & tx.partitions(table.loaded_name).keys())
     if touched:
-        replaced = batches.selectExpr(*OWNER, "explode(kept) AS _period")
+        replaced = placed.where(f"target_table = {literal(table.name)}").selectExpr(*OWNER, "explode(kept) AS _period")
         stored = tx.read(table.loaded_name, touched).selectExpr("*", f"{table.period} AS _period")
         written = union_all([written, stored.join(replaced, replaced.columns, "left_anti").drop("_period")])
     if table.load_mode == "upsert":
         written = last_write_per_key(written, ["company_id", *table.upsert_key])
-    tx.save(table.loaded_name, written, table.partition, replacing=touched, sort_by=["company_id", "row_key"])
-    tx.marks[key_mark(table)] = tx.marks.get(key_mark(table), 0) + sum(total.keys_used for total in reach)
+    _save(tx, table, table.loaded_name, written, touched)
+
+
+def restart_keys(tx: Transaction, table: Table) -> None:
+    """Renumber a whole table whose keys are now to restart, if it was last loaded with keys that went on."""
+    if table.surrogate_key == "restart" and tx.marks.pop(key_mark(table), None):
+        _save(tx, table, table.name, tx.read(table.name), list(tx.partitions(table.name)))
+
+
+def _save(tx: Transaction, table: Table, name: str, rows: DataFrame, replacing: list[str]) -> None:
+    if table.surrogate_key == "restart" and name == table.name:
+        # A company has one workbook per feed in such a table, which bounds this window.
+        feed_no = feed_setting(table.feeds, lambda feed: str(table.feeds.index(feed)))
+        order = ", ".join([*(table.link.key_order if table.link else ()), feed_no, "row_key"])
+        rows = with_values(rows, row_key=f"bigint(row_number() OVER (PARTITION BY company_id ORDER BY {order}))")
+    tx.save(name, rows, table.partition(tx), replacing, sort_by=["company_id", "row_key"])
 
 
-def _is_reached(table: Table, label: str, reach: list[Row]) -> bool:
-    """Whether the load may remove rows from the partition with this label."""
-    group, _, month = label.partition("-")
-    totals = [total for total in reach if total.company_group == group]
-    if table.load_mode == "append":
-        return False
-    if month and table.date_column:
-        return any(total.first_month <= month <= total.last_month for total in totals)
-    return bool(totals)
+def _delete_and_insert(tx: Transaction, table: Table, inserted: DataFrame, loads: DataFrame) -> None:
+    """A condition can reach any month, so all of the companies' are read, but only those that lose rows rewritten."""
+
+    def with_stored(labels: list[str]) -> DataFrame:
+        return union_all([inserted, tx.read(table.loaded_name, labels)]) if labels else inserted
+
+    theirs = partitions_within(tx, table.loaded_name, partition_labels(inserted, company_group(tx)))
+    removed = deletions(table, with_stored(theirs), loads, table.partition(tx), tx.stage)
+    touched = sorted(set(theirs).intersection(partition_labels(removed, "partition")))
+    _save(tx, table, table.loaded_name, surviving(table, with_stored(touched), removed), touched)
+
+    changes = [inserted.selectExpr("batch_id", "1 AS added"), removed.selectExpr("deleted_by AS batch_id", "count")]
+    counts = named(rows_deleted="coalesce(sum(count), 0)", rows_inserted="count(added)", loaded_at=literal(tx.now))
+    per_batch = union_all(changes).groupBy(*named(target_table=literal(table.name)), "batch_id")
+    tx.save(CONDITION_COUNTS, per_batch.agg(*counts))
 
 
 def _as_stored(table: Table, rows: DataFrame, batches: DataFrame, loaded_at: datetime) -> DataFrame:
     """The rows that the good batches keep, with surrogate key and lineage."""
     on_earlier_sheets = "aggregate(sheets, 0L, (n, s) -> n + if(s.sheet_idx < sheet.sheet_idx, s.lines, 0))"
-    sheets = (
-        batches.where("outcome = 'success'")
-        .selectExpr("*", "explode(sheets) AS sheet")
-        .selectExpr(
-            "batch_id",
-            "sheet.sheet_idx",
-            f"last_key + {on_earlier_sheets} AS _last_key",
-            *[f"{name} AS _{name}" for name in ("source_file", "created_at", "kept")],
-        )
+    claims_periods = table.load_mode in ("replace", *PERIOD_MODES)
+    if claims_periods:
+        # Spark applies this to the raw sheet rows, so a batch that keeps nothing is neither shuffled nor typed.
+        batches = batches.where("kept IS NOT NULL")
+        rows = rows.join(batches, "batch_id", "left_semi")
+    sheets = batches.selectExpr("*", "explode(sheets) AS sheet").selectExpr(
+        "batch_id",
+        "sheet.sheet_idx",
+        f"last_key + {on_earlier_sheets} AS _last_key",
+        *[f"{name} AS _{name}" for name in ("source_file", "created_at", "kept")],
     )
     stamps = {
         "row_key": f"_last_key + {LINE}",
@@ -74,7 +106,7 @@ def _as_stored(table: Table, rows: DataFrame, batches: DataFrame, loaded_at: dat
     }
     return (
         rows.join(sheets, ["batch_id", "sheet_idx"])
-        .where(f"{is_kept(table.period, '_kept')} AND NOT {KEYLESS}")
+        .where(f"{is_kept(table.period, '_kept') if claims_periods else 'true'} AND NOT {KEYLESS}")
         .selectExpr(*[f"{stamps.get(name, f'`{name}`')} AS `{name}`" for name in table.stored_columns(linked=False)])
     )
 
@@ -85,18 +117,20 @@ def link_table(tx: Transaction, archive: Archive, table: Table, changed: Mapping
     if not groups or table.loaded_name not in tx:
         return
 
-    def in_groups(name: str) -> list[str]:
-        return [label for label in tx.partitions(name) if label.partition("-")[0] in groups]
-
     def lookup(name: str) -> DataFrame:
-        return tx.read(name, in_groups(name)) if name in tx else no_rows(tx.spark, archive.tables[name].schema())
+        if name not in tx:
+            return no_rows(tx.spark, archive.tables[name].schema())
+        return tx.read(name, partitions_within(tx, name, groups))
 
     linked = table.link.apply(lookup(table.loaded_name), lookup, archive.config)
-    save = partial(tx.save, table.name, linked.select(*table.stored_columns()), table.partition, in_groups(table.name))
-    concurrently(tx.spark, [save, partial(_log_warnings, table, linked)])
+    replaced = partitions_within(tx, table.name, groups)
+    save = partial(_save, tx, table, table.name, linked.select(*table.stored_columns()), replaced)
+    concurrently(tx.spark, [save, partial(_store_warnings, tx, table, linked)])
 
 
-def _log_warnings(table: Table, linked: DataFrame) -> None:
+def _store_warnings(tx: Transaction, table: Table, linked: DataFrame) -> None:
     if WARNING in linked.columns:
-        for text, count in linked.where(f"{WARNING} IS NOT NULL").groupBy(WARNING).count().take(LOGGED_WARNINGS):
-            log.warning("%s: %s (%d rows)", table.name, text, count)
+        kind = named(target_table=literal(table.name), warning=WARNING, loaded_at=literal(tx.now))
+        warned = linked.where(f"{WARNING} IS NOT NULL").groupBy("company_id", "batch_id", *kind)
+        if count := tx.write(LINK_WARNINGS, warned.agg(*named(row_count="count(*)"))).count():
+            log.warning("%s: %d warnings (details in %s)", table.name, count, LINK_WARNINGS)

@@ -14,11 +14,11 @@ from finsheet.operators.ordered import before_each_row
 from finsheet.operators.periods import OWNER
 from finsheet.operators.sheets import feed_setting, header_rows
 from finsheet.operators.validation import check_batches, sheet_catalog
-from finsheet.plans.archive import LINE, Archive
+from finsheet.plans.archive import LINE, SHEET_LINES, Archive
 from finsheet.plans.uploads import readable, with_read_errors
 from finsheet.plans.workspace import Workspace
 from finsheet.session import materialize, new_folder
-from finsheet.sources.landing import IS_IGNORED, VERSION, matching_feeds, newest_versions, per_feed, with_bytes
+from finsheet.sources.landing import IS_IGNORED, matching_feeds, per_feed
 from finsheet.sources.workbooks import decode
 
 log = logging.getLogger(__name__)
@@ -29,8 +29,7 @@ def detect_landing_files(spark: SparkSession, source_dir: str, **settings) -> Da
     work = Workspace(spark, source_dir, **settings)
     state = case([(IS_IGNORED, "'ignored'"), ("feeds != ''", "'matched'")], "'unmatched'")
     return (
-        work.landing.selectExpr(*VERSION, "company_id", "bigint(length(file_bytes)) AS size_bytes")
-        .distinct()
+        work.landing.sizes()
         .groupBy("file_path")
         .agg(*named(newest="max(struct(modified_at, company_id, size_bytes))", version_count="count(*)"))
         .selectExpr(
@@ -108,9 +107,9 @@ def validate_landing_files(spark: SparkSession, source_dir: str, **settings) ->
 
 def _landing_as_archive(work: Workspace, feeds: Iterable[str] | None = None) -> Archive:
     """The newest landing files as if they were batches. They are decoded into the scratch folder only."""
-    files = per_feed(newest_versions(work.landing), work.config.choose(feeds))
+    files = per_feed(work.landing.newest_versions(), work.config.choose(feeds))
     files = materialize(files.selectExpr("*", "monotonically_increasing_id() AS batch_id"))
-    decoded = materialize(decode(with_bytes(files, work.landing).select("batch_id", *OWNER, "file_bytes")))
+    decoded = materialize(decode(work.landing.with_bytes(files).select("batch_id", *OWNER, "file_bytes")))
     batches = files.selectExpr("batch_id", *OWNER, "file_path", "modified_at created_at", "date(modified_at) file_date")
     return Archive(work.config, with_read_errors(batches, decoded), readable(decoded))
 
@@ -173,10 +172,12 @@ def dry_run(work: Workspace, feed_name: str, rows: int = 3, from_landing: bool =
     newest = of_feed.agg(*named(batch="max_by(struct(*), struct(created_at, batch_id))")).select("batch.*")
     archive = archive.only(newest)
     checked = check_batches(newest, archive.sheet_rows, [feed])
-    lines = archive.rows(feed, star.table).selectExpr(
+    # Only the top of each sheet goes into the window over its whole workbook.
+    tops = archive.rows(feed, star.table).where(f"{LINE} <= {max(int(rows), 1)}")
+    lines = tops.selectExpr(
         "batch_id",
         "true AS is_valid",
-        "count(*) OVER (PARTITION BY batch_id) AS row_count",
+        f"sum(if({LINE} = 1, {SHEET_LINES}, 0)) OVER (PARTITION BY batch_id) AS row_count",
         f"row_number() OVER (PARTITION BY batch_id ORDER BY sheet_idx, {LINE}) AS line_no",
         *[f"`{name}`" for name in table.columns],
     )

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finsheet.config import Feed
-from finsheet.functions.sql import named
+from finsheet.functions.money import money, total
+from finsheet.functions.sql import case, named
+from finsheet.functions.text import norm
 from finsheet.operators.load_log import latest_entries
 from finsheet.operators.ordered import before_each_row
 from finsheet.operators.periods import OWNER, days_of_year
 from finsheet.plans.archive import Archive
 from finsheet.plans.workspace import Workspace
-from finsheet.session import materialize, union_all
+from finsheet.session import concurrently, materialize, union_all
+
+# The amounts of a ledger line, and the sign with which each counts.
+SIGNED_AMOUNTS = {"outward_value": "+", "inward_value": "+", "debit_amount": "+", "credit_amount": "-"}
 
 
 def batch_history(spark: SparkSession, source_dir: str, limit: int = 20, **settings) -> DataFrame:
@@ -48,10 +55,7 @@ def load_period_audit(spark: SparkSession, source_dir: str, **settings) -> DataF
     A batch's rows of one day are deleted by the next batch that covers the day, so no load is replayed.
     """
     archive = Workspace(spark, source_dir, **settings).archive()
-    feeds = [feed for feed in archive.config.feeds if feed.load_mode == "range"]
-    archive = archive.sorted_by_feed(feeds)
-    loads = materialize(union_all(_dated_batches(archive, feed) for feed in feeds))
-
+    loads = _dated_batches(archive, _ledger_totals(archive, by_voucher=False))
     latest_first = [F.desc("created_at"), F.desc("batch_id")]
     next_batch = ("min", "struct(created_at, batch_id)")
     covered = before_each_row(_covered_days(loads), [*OWNER, "day"], latest_first, next=next_batch)
@@ -65,24 +69,63 @@ def load_period_audit(spark: SparkSession, source_dir: str, **settings) -> DataF
     )
 
 
-def _dated_batches(archive: Archive, feed: Feed) -> DataFrame:
-    """The feed's usable batches that have dated rows, with their range and their number of ``rows_by_day``."""
+def restated_vouchers(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
+    """The vouchers that each ledger export 'added', 'removed' or 'changed' on days that an earlier export had covered.
+
+    A voucher is compared, by its number of lines and their sum, with the last export before that covers its day.
+    """
+    archive = Workspace(spark, source_dir, **settings).archive()
+    vouchers = _ledger_totals(archive, by_voucher=True)
+    in_order, last_batch = ["created_at", "batch_id"], ("max", "struct(created_at, batch_id)")
+    days = before_each_row(_covered_days(_dated_batches(archive, vouchers)), [*OWNER, "day"], in_order, last=last_batch)
+    sides = days.where("last IS NOT NULL").selectExpr(
+        *[*OWNER, "batch_id AS new_batch_id", "last.batch_id AS previous_batch_id", "date_from_unix_date(day) AS day"],
+        "explode(array(batch_id, last.batch_id)) AS batch_id",
+    )
+    is_side = {"old": "batch_id = previous_batch_id", "new": "batch_id = new_batch_id"}
+    sums = {f"{side}_lines": f"sum(if({is_it}, lines, 0))" for side, is_it in is_side.items()}
+    sums |= {f"{side}_amount": total(f"if({is_it}, amount, 0)") for side, is_it in is_side.items()}
+    kind = case([("old_lines = 0", "'added'"), ("new_lines = 0", "'removed'")], "'changed'")
+    return (
+        sides.join(vouchers, ["batch_id", "day"])
+        .groupBy("new_batch_id", "day", "voucher_no", *OWNER, "previous_batch_id")
+        .agg(*named(**sums))
+        .where("old_lines != new_lines OR old_amount != new_amount")
+        .selectExpr(
+            *["new_batch_id AS batch_id", "day AS posting_date", "voucher_no", *OWNER, "previous_batch_id"],
+            *[f"{kind} AS change_kind", *sums],
+        )
+    )
+
+
+def _ledger_totals(archive: Archive, by_voucher: bool) -> DataFrame:
+    """Written: the ``lines`` of each usable range batch per ``day``, or with their ``amount`` per day and voucher."""
+
+    def totals(feed: Feed) -> DataFrame:
+        table = archive.tables[feed.target_table]
+        keys, sums = {"day": table.period}, {"lines": "count(*)"}
+        if by_voucher:
+            signs = {name: sign for name, sign in SIGNED_AMOUNTS.items() if name in table.columns}
+            keys["voucher_no"] = f"coalesce({norm('voucher_no')}, '')" if "voucher_no" in table.columns else "''"
+            sums["amount"] = total("0" + "".join(f" {sign} coalesce({money(name)}, 0)" for name, sign in signs.items()))
+        return archive.yields(feed.name).groupBy("batch_id", *named(**keys)).agg(*named(**sums))
+
+    ledgers = [partial(totals, feed) for feed in archive.config.feeds if feed.load_mode == "range"]
+    return materialize(union_all(concurrently(archive.batches.sparkSession, ledgers)))
+
+
+def _dated_batches(archive: Archive, totals: DataFrame) -> DataFrame:
+    """Written: the batches that have dated rows, with their range and their number of ``rows_by_day``."""
     summary = named(
         min_date="min(day)",
         max_date="max(day)",
-        rows_inserted="sum(count)",
-        undated_rows="sum(if(day IS NULL, count, 0))",
-        rows_by_day="map_from_entries(collect_list(if(day IS NULL, NULL, struct(day, count))))",
-    )
-    return (
-        archive.rows(feed)
-        .groupBy("batch_id", *named(day=archive.tables[feed.target_table].period))
-        .count()
-        .groupBy("batch_id")
-        .agg(*summary)
-        .where("min_date IS NOT NULL")
-        .join(archive.admitted([feed]).select("batch_id", *OWNER, "created_at"), "batch_id")
+        rows_inserted="sum(lines)",
+        undated_rows="sum(if(day IS NULL, lines, 0))",
+        rows_by_day="map_from_entries(collect_list(if(day IS NULL, NULL, struct(day, lines))))",
     )
+    per_batch = totals.groupBy("batch_id", "day").agg(*named(lines="sum(lines)")).groupBy("batch_id").agg(*summary)
+    registered = archive.batches.select("batch_id", *OWNER, "created_at")
+    return materialize(per_batch.where("min_date IS NOT NULL").join(registered, "batch_id"))
 
 
 def _covered_days(loads: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from finsheet.functions.money import money, total
 from finsheet.functions.sql import named
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
-from finsheet.sources.partitions import COMPANY_GROUP
+from finsheet.sources.partitions import company_group
 from finsheet.transforms.statements import BALANCE_SHEET, INCOME_STATEMENT, TREE_LEVELS
 
 
@@ -37,7 +37,7 @@ def report_item_ancestors(spark: SparkSession, source_dir: str, **settings) -> D
             *[*tree, "sort_index", "ancestor.ancestor_sort_index", "item_id", "ancestor.ancestor_id", "distance"],
             "ancestor.next IS NULL AS is_root",
         )
-        return tx.overwrite("report_item_ancestors", pairs, COMPANY_GROUP)
+        return tx.overwrite("report_item_ancestors", pairs, company_group(tx))
 
 
 def balance_sheet_tree_check(spark: SparkSession, source_dir: str, **settings) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -51,6 +51,16 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
+        self._rename(draft, name)
+
+    def publish_rows(self, name: str, rows: DataFrame) -> None:
+        """Like ``publish``, for a folder of Parquet files."""
+        draft = f"drafts/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{draft}")
+        self._fs.mkdirs(self._at(name).getParent())
+        self._rename(self._at(draft), name)
+
+    def _rename(self, draft, name: str) -> None:
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 

@@ -31,9 +31,10 @@ SCHEMAS = {
     # The columns after load_mode and after dtype may be absent; they then take the defaults of Feed and Field.
     "feed_sheets": """spec_no bigint, feed string, file_pattern string, report_group string, sheet_label string,
         all_sheets boolean, header_row int, header_depth int, target_table string, load_mode string,
-        transform string, date_column string, upsert_key array<string>, check_lengths boolean""",
+        transform string, date_column string, upsert_key array<string>, check_lengths boolean,
+        delete_condition string, surrogate_key string""",
     "feed_fields": """field_no bigint, feed string, source_header string, target_column string, dtype string,
-        optional boolean, nullable boolean""",
+        optional boolean, nullable boolean, other_headers array<string>""",
     "feed_terms": "term_no bigint, list_name string, term string, mapped_to string",
 }
 
@@ -47,9 +48,10 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def stream_input(spark: SparkSession, source_dir: str, name: str, **options) -> DataFrame:
     """Read an input table as a stream of the Parquet files that appear in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
-    # The file source takes a folder or a glob, so a table that is a single file is named by a glob.
-    is_file = Folder(spark, source_dir).is_file(f"{name}.parquet")
-    return reader.parquet(f"{source_dir}/{name}[.]parquet" if is_file else f"{source_dir}/{name}.parquet")
+    # The file source takes a folder or a glob, so a table that is a single file, or not there yet, is named by a glob.
+    source = Folder(spark, source_dir)
+    is_folder = source.exists(f"{name}.parquet") and not source.is_file(f"{name}.parquet")
+    return reader.parquet(f"{source_dir}/{name}.parquet" if is_folder else f"{source_dir}/{name}[.]parquet")
 
 
 def read_config(spark: SparkSession, source_dir: str) -> Config:
@@ -62,9 +64,8 @@ def read_config(spark: SparkSession, source_dir: str) -> Config:
     for row in sheet_rows:
         specs[row.feed].append(row)
     for row in field_rows:
-        fields[row.feed].append(
-            Field(row.source_header, row.target_column, row.dtype, bool(row.optional), row.nullable is not False)
-        )
+        options = bool(row.optional), row.nullable is not False, tuple(row.other_headers or ())
+        fields[row.feed].append(Field(row.source_header, row.target_column, row.dtype, *options))
     for row in term_rows:
         terms[row.list_name].setdefault(row.term, row.mapped_to)
     return Config(tuple(_feed(rows, fields[name]) for name, rows in specs.items()), dict(terms))
@@ -103,4 +104,6 @@ def _feed(specs: list[Row], fields: list[Field]) -> Feed:
         date_column=first.date_column,
         upsert_key=tuple(first.upsert_key or ()),
         check_lengths=bool(first.check_lengths),
+        delete_condition=first.delete_condition,
+        surrogate_key=first.surrogate_key or Feed.surrogate_key,
     )

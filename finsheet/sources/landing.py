@@ -1,18 +1,23 @@
-"""Landing files: reading a folder of workbooks, their versions, and the feeds that their names match."""
+"""Landing files: a folder or a table of workbooks, their versions, and the feeds that their names match."""
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.config import Feed
-from finsheet.functions.sql import literal, named
+from finsheet.functions.sql import literal, named, with_values
+from finsheet.session import Stage, materialize, ship_library, union_all
 
 VERSION = ["file_path", "modified_at"]
+SIGHTING = "file_path string, company_id bigint, modified_at timestamp_ntz, listed_size bigint"
 
 FILE_NAME = "substring_index(file_path, '/', -1)"
 
@@ -21,34 +26,133 @@ IS_IGNORED = f"(startswith({FILE_NAME}, '~$') OR startswith({FILE_NAME}, '.'))"
 
 COMPANY_IN_PATH = r"/c([0-9]+)/"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = "file_path string, modified_at timestamp_ntz, listed_size bigint, is_file boolean"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A workbook, or a nested folder of them, read in the shape of the ``landing_files`` table.
+    """A workbook, or a nested folder of them: a path that all executors have mounted, or a URI that pyarrow opens.
 
-    ``company`` is the id of the company that all files belong to, or a regular expression whose first group
-    finds the id in a file's path. A path without an id fails the job rather than being loaded for nobody.
-    Spark does not list empty files, nor those whose name starts with ``.`` or ``_``.
+    Tasks list and read the files, because Spark's own listing is held in one place and skips empty files and names
+    that start with ``_``. ``company`` is the id of the company that all files belong to, or a regular expression
+    whose first group finds the id in a file's path. A path without an id fails the job, unless its file is ignored.
     """
 
     path: str
     company: int | str = COMPANY_IN_PATH
 
-    def read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The files through ``spark.read``, or, through ``spark.readStream``, each new path as it appears."""
-        company_id = str(self.company)
-        if isinstance(self.company, str):
-            found = f"try_cast(regexp_extract(path, {literal(self.company)}, 1) AS bigint)"
-            company_id = f"coalesce({found}, raise_error(concat('no company id in the path ', path)))"
-        reader = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-        return reader.load(str(self.path)).selectExpr(
-            "path AS file_path",
-            f"bigint({company_id}) AS company_id",
-            "TIMESTAMP_NTZ'1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND AS modified_at",
-            "content AS file_bytes",
-        )
+    def sightings(self, spark: SparkSession, stage: Stage = materialize) -> DataFrame:
+        """Every file as it is now, in the columns ``SIGHTING``. Each level of folders is listed side by side."""
+        files, root = self._open()
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+                itself = files.get_file_info(path)
+                found = [itself] if itself.is_file else files.get_file_info(fs.FileSelector(path))
+                if found := [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]:
+                    yield pa.RecordBatch.from_pylist([_listed(entry) for entry in found])
+
+        ship_library(spark)
+        levels, folders = [], spark.range(1).selectExpr(f"{literal(root)} AS file_path")
+        while not folders.isEmpty():
+            levels.append(stage(_spread(folders).mapInArrow(list_folders, _ENTRY)))
+            folders = levels[-1].where("NOT is_file")
+        listed = union_all(levels).where("is_file")
+        return listed.selectExpr("file_path", f"{self._company_id()} AS company_id", "modified_at", "listed_size")
+
+    def contents(self, versions: DataFrame) -> DataFrame:
+        """These versions with their ``file_bytes``, except those that were overwritten or removed since."""
+        files, _ = self._open()
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for version in (version for batch in batches for version in batch.to_pylist()):
+                try:
+                    with files.open_input_file(version["file_path"]) as file:
+                        content = file.read()
+                except FileNotFoundError:
+                    continue
+                if version.items() <= _listed(files.get_file_info(version["file_path"])).items():
+                    yield pa.RecordBatch.from_pylist([version | {"file_bytes": content}])
+
+        ship_library(versions.sparkSession)
+        wanted = _spread(versions.select(*VERSION)).distinct()
+        return wanted.mapInArrow(read, "file_path string, modified_at timestamp_ntz, file_bytes binary")
+
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        if re.match(r"\w+:/", str(self.path)):
+            return fs.FileSystem.from_uri(self.path)
+        return fs.LocalFileSystem(), os.path.abspath(self.path)
+
+    def _company_id(self) -> str:
+        if isinstance(self.company, int):
+            return f"{self.company}L"
+        found = f"try_cast(regexp_extract(file_path, {literal(self.company)}, 1) AS bigint)"
+        return f"coalesce({found}, if({IS_IGNORED}, NULL, raise_error('no company id in the path ' || file_path)))"
+
+
+def _listed(entry: fs.FileInfo) -> dict:
+    modified_at = datetime(1970, 1, 1) + timedelta(microseconds=(entry.mtime_ns or 0) // 1000)
+    return dict(file_path=entry.path, modified_at=modified_at, listed_size=entry.size or 0, is_file=entry.is_file)
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """Paths are small but stand for much work, so adaptive execution must not gather them in one task."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Sightings of files: rows of ``landing_files``, which hold their bytes, or the listing of a ``folder``."""
+
+    sightings: DataFrame
+    folder: LandingFolder | None = None
+
+    def versions(self) -> DataFrame:
+        """Each version once, in the columns ``SIGHTING``, without reading any bytes. A table lists no size: -1."""
+        size = "listed_size" if self.folder else "-1L AS listed_size"
+        return self.sightings.selectExpr("file_path", "company_id", "modified_at", size).distinct()
+
+    def newest_versions(self) -> DataFrame:
+        newest = named(newest="max(struct(modified_at, company_id, listed_size))")
+        return self.versions().groupBy("file_path").agg(*newest).select("file_path", "newest.*")
+
+    def sizes(self) -> DataFrame:
+        """Each version once, with its ``size_bytes``."""
+        size = "listed_size" if self.folder else "bigint(length(file_bytes))"
+        return self.sightings.selectExpr(*VERSION, "company_id", f"{size} AS size_bytes").distinct()
+
+    def files(self) -> DataFrame:
+        """Each version that is not ignored once, with its ``file_bytes``."""
+        wanted = self.sightings.where(f"NOT {IS_IGNORED}").dropDuplicates(VERSION)
+        return (self.with_bytes(wanted) if self.folder else wanted).select(*VERSION, "company_id", "file_bytes")
+
+    def with_hashes(self, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """Add ``file_md5`` to versions that match these feeds. Bytes are hashed where they are read, never shuffled.
+
+        A version that was overwritten or removed since its sighting is left out.
+        """
+        matching = self._contents(files).where(f"size({matching_feeds(feeds)}) > 0")
+        return files.join(matching.selectExpr(*VERSION, "md5(file_bytes) AS file_md5").distinct(), VERSION)
+
+    def with_bytes(self, files: DataFrame) -> DataFrame:
+        """Add ``file_bytes`` to these versions, once however often each was sighted. Fails if one is gone.
+
+        Sightings are picked by a hash of their version. They are then merged before a shuffle of their own, so the
+        sightings of one version need never meet in one task.
+        """
+        wanted, version_hash = self._contents(files), f"xxhash64({', '.join(VERSION)}) AS version_hash"
+        if not self.folder:
+            wanted = wanted.selectExpr("*", version_hash).join(files.selectExpr(version_hash), "version_hash", "semi")
+            wanted = wanted.drop("version_hash").dropDuplicates(VERSION)
+        gone = "raise_error(file_path || ' changed while it was being read; run the job again')"
+        return with_values(files.join(wanted, VERSION, "left"), file_bytes=f"coalesce(file_bytes, {gone})")
+
+    def _contents(self, files: DataFrame) -> DataFrame:
+        """The bytes of at least these versions. Their span of time reaches a table's scan, and none skips it."""
+        if self.folder:
+            return self.folder.contents(files)
+        first, last = map(literal, files.selectExpr("min(modified_at)", "max(modified_at)").first())
+        return self.sightings.where(f"modified_at >= {first} AND modified_at <= {last}").select(*VERSION, "file_bytes")
 
 
 def matching_feeds(feeds: Sequence[Feed]) -> str:
@@ -60,33 +164,6 @@ def matching_feeds(feeds: Sequence[Feed]) -> str:
     return f"filter(array({', '.join(fits)}), name -> name IS NOT NULL AND NOT {IS_IGNORED})"
 
 
-def versions(landing: DataFrame) -> DataFrame:
-    """One row per version with its hash and size. Bytes are hashed where they are read and never shuffled."""
-    hashed = landing.selectExpr(
-        *VERSION, "company_id", "md5(file_bytes) AS file_md5", "bigint(length(file_bytes)) AS size_bytes"
-    )
-    return hashed.distinct()
-
-
-def newest_versions(landing: DataFrame) -> DataFrame:
-    """The newest version of each path, with its hash."""
-    hashed = landing.selectExpr(*VERSION, "company_id", "md5(file_bytes) AS file_md5")
-    newest = hashed.groupBy("file_path").agg(*named(newest="max(struct(modified_at, company_id, file_md5))"))
-    return newest.select("file_path", "newest.*")
-
-
 def per_feed(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per file and feed that it matches."""
     return files.selectExpr("*", f"explode({matching_feeds(feeds)}) AS feed")
-
-
-def with_bytes(files: DataFrame, landing: DataFrame) -> DataFrame:
-    """Add ``file_bytes`` to these versions, once however often each was sighted.
-
-    Sightings are picked by a hash of their version. They are then merged before a shuffle of their own, so the
-    sightings of one version need never meet in one task.
-    """
-    version_hash = f"xxhash64({', '.join(VERSION)}) AS version_hash"
-    sightings = landing.selectExpr(*VERSION, "file_bytes", version_hash)
-    wanted = sightings.join(files.selectExpr(version_hash), "version_hash", "left_semi").drop("version_hash")
-    return files.join(wanted.dropDuplicates(VERSION), VERSION)

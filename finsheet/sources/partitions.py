@@ -1,28 +1,43 @@
-"""Partition labels of warehouse tables, as SQL expressions. Each scheme has a fixed greatest number of labels.
-
-Neighbouring ids share a group, so a small warehouse has few files while a large one rewrites only the groups
-that a load touches.
-"""
+"""Partition labels of warehouse tables, as SQL expressions. Each scheme has a fixed greatest number of labels."""
 
 from __future__ import annotations
 
-COMPANIES_PER_GROUP = 1024
-COMPANY_GROUPS = 64
+from datetime import date
+
+from finsheet.sources.warehouse import Snapshot
+
+COMPANY_GROUPS_SETTING, DEFAULT_COMPANY_GROUPS = "spark.finsheet.companyGroups", 4
 BATCHES_PER_GROUP = 1_000_000
 BATCH_GROUPS = 1024
+# Mistyped years fall into the first or last month of the century.
+FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2099, 12, 31)
 
-COMPANY_GROUP = f"concat('g', pmod(company_id div {COMPANIES_PER_GROUP}, {COMPANY_GROUPS}))"
 BATCH_GROUP = f"concat('b', pmod(batch_id div {BATCHES_PER_GROUP}, {BATCH_GROUPS}))"
 
 
+def company_group(state: Snapshot) -> str:
+    """Companies are hashed into groups. A warehouse keeps the number of them that was set when it first needed one."""
+    if "company_groups" not in state.marks:
+        if "load_results" in state:
+            raise RuntimeError("this warehouse has the layout of version 0.1; rebuild it into a new folder")
+        state.marks["company_groups"] = int(state.spark.conf.get(COMPANY_GROUPS_SETTING, str(DEFAULT_COMPANY_GROUPS)))
+    return f"concat('g', pmod(xxhash64(bigint(company_id)), {state.marks['company_groups']}))"
+
+
 def month_label(day: str) -> str:
-    """``yyyy-MM`` or ``undated``. Mistyped years fall into the first or last month of the century."""
-    clamped = f"least(greatest({day}, DATE'2000-01-01'), DATE'2099-12-31')"
+    """``yyyy-MM`` or ``undated``."""
+    clamped = f"least(greatest({day}, DATE'{FIRST_DAY}'), DATE'{LAST_DAY}')"
     return f"if({day} IS NULL, 'undated', left(string({clamped}), 7))"
 
 
-def company_group_and_month(day: str) -> str:
-    return f"concat({COMPANY_GROUP}, '-', {month_label(day)})"
+def month_of(day: date) -> str:
+    """The ``month_label`` of a known day."""
+    return f"{min(max(day, FIRST_DAY), LAST_DAY):%Y-%m}"
+
+
+def company_group_and_month(state: Snapshot, day: str) -> str:
+    return f"concat({company_group(state)}, '-', {month_label(day)})"
 
 
 FEED_AND_UPLOAD_MONTH = f"concat(feed, '-', {month_label('date(created_at)')})"
+MODIFIED_MONTH = month_label("date(modified_at)")

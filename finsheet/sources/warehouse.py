@@ -22,6 +22,7 @@ from finsheet.sources.files import Folder, ScratchFolder
 
 _PART = "_part"
 _UNPARTITIONED = "all"
+_CHANGE_NO, _REMOVED = "_change_no", "_removed"
 
 
 class Snapshot:
@@ -53,10 +54,16 @@ class Snapshot:
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the partitions with these labels."""
         stored = self.partitions(table)
-        labels = stored if partitions is None else partitions
+        labels = list(stored if partitions is None else partitions)
         paths = [f"{self._folder.path}/{folder}" for label in labels for folder in stored.get(label, ())]
         schema = self.schema(table)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        if "key" not in self._tables[table]:
+            return rows
+        if any(len(stored.get(label, ())) > 1 for label in labels):
+            latest_first = f"PARTITION BY {', '.join(self._tables[table]['key'])} ORDER BY {_CHANGE_NO} DESC"
+            rows = rows.selectExpr("*", f"row_number() OVER ({latest_first}) AS _age").where("_age = 1")
+        return rows.where(f"{_REMOVED} IS NOT TRUE").drop(_CHANGE_NO, _REMOVED, "_age")
 
     def create_views(self) -> None:
         """Make each table a temporary view of the same name, for ``spark.sql``."""
@@ -144,32 +151,23 @@ class Transaction(Snapshot):
         return self.write(table, rows, partition, replacing=self.partitions(table))
 
     def merge(
-        self,
-        table: str,
-        changes: DataFrame,
-        partition: str,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        initial: DataFrame | None = None,
-    ) -> DataFrame:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(their rows, changes)``, and return them.
-
-        A table that doesn't exist yet starts from ``initial``, or from no rows.
+        self, table: str, changes: DataFrame, partition: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the partitions that ``changes`` fall in as ``combine(their rows, changes)``."""
+        touched = partition_labels(changes, partition) if table in self else []
+        stored = self.read(table, touched) if table in self else no_rows(self.spark, changes.schema)
+        self.save(table, combine(stored, changes), partition, replacing=touched)
+
+    def upsert(self, table: str, changes: DataFrame, key: list[str], partition: str, removed: str = "false") -> None:
+        """Let each change take the place of the row with its key, or remove it if its column ``removed`` is true.
+
+        Nothing is rewritten: changes are appended, reads take each key's latest, and ``compact`` folds them.
+        The partition must follow from the key.
         """
-        if table not in self:
-            stored = no_rows(self.spark, changes.schema) if initial is None else initial
-            return self.write(table, combine(stored, changes), partition)
-        touched = partition_labels(changes, partition)
-        return self.write(table, combine(self.read(table, touched), changes), partition, replacing=touched)
-
-    def upsert(
-        self, table: str, changes: DataFrame, key: list[str], partition: str, initial: DataFrame | None = None
-    ) -> DataFrame:
-        """``merge`` in which each change takes the place of the stored row with its key."""
-
-        def replace_by_key(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new, key, "left_anti"))
-
-        return self.merge(table, changes, partition, replace_by_key, initial)
+        number = self.marks[f"changes:{table}"] = self.marks.get(f"changes:{table}", 0) + 1
+        numbered = changes.selectExpr("*", f"{number}L AS {_CHANGE_NO}", f"{removed} AS {_REMOVED}")
+        self.save(table, numbered.drop(removed), partition)
+        self._tables[table]["key"] = key
 
     def compact(self, table: str, max_folders: int) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders`` folders."""

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from finsheet.functions.money import total
 from finsheet.functions.sql import literal, named
 from finsheet.functions.text import norm
-from finsheet.plans.intake import FILE_OUTCOME, UPLOAD, load_uploads, upload, with_predecessors
+from finsheet.plans.intake import FILE_OUTCOME, UPLOAD, hashed_files, load_uploads, upload, with_predecessors
 from finsheet.plans.workspace import Workspace
-from finsheet.sources.landing import VERSION, per_feed, versions
+from finsheet.sources.landing import Landing, per_feed
 from finsheet.sources.warehouse import Transaction
 from finsheet.streaming.runner import DEFAULT_PACE, Pace, Stream
 
@@ -25,14 +25,13 @@ def stream_landing_ingest(spark: SparkSession, source_dir: str, pace: Pace = DEF
     work = Workspace(spark, source_dir, **settings)
     feeds = work.config.feeds
 
-    def ingest(tx: Transaction, landing: DataFrame) -> None:
-        arrived = versions(landing)
-        if "seen_versions" in tx:
-            arrived = arrived.join(tx.read("seen_versions"), VERSION, "left_anti")
-        files = with_predecessors(tx, work, per_feed(tx.write("seen_versions", arrived), feeds))
+    def ingest(tx: Transaction, sightings: DataFrame) -> None:
+        landing = Landing(sightings, work.landing_folder)
+        arrived = hashed_files(tx, landing, per_feed(landing.versions(), feeds), feeds).where("NOT is_seen")
+        files = with_predecessors(tx, work, arrived)
         changed = files.where("file_md5 IS DISTINCT FROM coalesce(preceding_file.file_md5, last_batch.file_md5)")
         batches = upload(tx, work, changed, landing)
-        results = load_uploads(tx, work, feeds, only=batches)
+        results = load_uploads(tx, work, feeds, batches)
         results = results.selectExpr("batch_id", f"{FILE_OUTCOME} AS outcome", "rows_loaded")
         ingested = batches.select("batch_id", *UPLOAD, "company_id", "file_md5").join(results, "batch_id")
         tx.save("ingested_files", ingested)

@@ -2,7 +2,7 @@
 
 Entries come days late and must still count, so no watermark can ever close a group. Only the daily counts,
 which have one group per feed and day, therefore live in Spark's state store. The other monitors keep their
-state in partitioned tables, and a micro-batch rewrites just the partitions that it touches.
+state in tables, and a micro-batch writes just the batches, or the company groups, that it touches.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from finsheet.operators.load_log import SHEET, latest_entries
 from finsheet.operators.lookup import Lookup
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
-from finsheet.sources.partitions import BATCH_GROUP, COMPANY_GROUP
+from finsheet.sources.partitions import BATCH_GROUP, company_group
 from finsheet.sources.warehouse import Transaction, partition_labels
 from finsheet.streaming.runner import DEFAULT_PACE, Pace, Stream
 
@@ -44,7 +44,11 @@ def stream_batch_status(spark: SparkSession, source_dir: str, pace: Pace = DEFAU
     stream = Stream(Workspace(spark, source_dir, **settings), "batch_statuses", pace)
 
     def update(tx: Transaction, entries: DataFrame) -> None:
-        tx.merge(stream.name, _batch_statuses(tx.stage(latest_entries(entries))), BATCH_GROUP, _merge_statuses)
+        sheets = tx.stage(latest_entries(entries))
+        if stream.name in tx:
+            both = sheets.unionByName(_stored_for(tx, stream.name, sheets).selectExpr("batch_id", "inline(sheets)"))
+            sheets = both.groupBy(*SHEET).agg(*named(latest="max(latest)", attempts="sum(attempts)"))
+        tx.upsert(stream.name, _batch_statuses(sheets), ["batch_id"], BATCH_GROUP)
 
     return stream.run(stream.read("load_log"), update).read(stream.name).drop("sheets")
 
@@ -61,9 +65,10 @@ def _batch_statuses(sheets: DataFrame) -> DataFrame:
     return sheets.groupBy("batch_id").agg(*status)
 
 
-def _merge_statuses(stored: DataFrame, new: DataFrame) -> DataFrame:
-    sheets = stored.unionByName(new).selectExpr("batch_id", "inline(sheets)")
-    return _batch_statuses(sheets.groupBy(*SHEET).agg(*named(latest="max(latest)", attempts="sum(attempts)")))
+def _stored_for(tx: Transaction, table: str, events: DataFrame) -> DataFrame:
+    """A table's rows for the batches that these events are about."""
+    stored = tx.read(table, partition_labels(events, BATCH_GROUP))
+    return stored.join(events.select("batch_id").distinct(), "batch_id", "left_semi")
 
 
 def stream_load_sessions(spark: SparkSession, source_dir: str, pace: Pace = DEFAULT_PACE, **settings) -> DataFrame:
@@ -76,7 +81,7 @@ def stream_load_sessions(spark: SparkSession, source_dir: str, pace: Pace = DEFA
     def update(tx: Transaction, entries: DataFrame) -> None:
         span = named(first_at="min(finished_at)", last_at="max(finished_at)", **_COUNTS)
         pieces = entries.groupBy("company_id", *half_hour).agg(*span).drop("day", "slot")
-        tx.merge(stream.name, tx.stage(pieces), COMPANY_GROUP, _merge_sessions)
+        tx.merge(stream.name, tx.stage(pieces), company_group(tx), _merge_sessions)
 
     return stream.run(stream.read("load_log"), update).read(stream.name)
 
@@ -105,33 +110,25 @@ def stream_upload_to_load(spark: SparkSession, source_dir: str, pace: Pace = DEF
     loads = stream.read("load_log").where("status = 'success'").select("batch_id", "finished_at")
 
     def update(tx: Transaction, events: DataFrame) -> None:
-        waits = tx.merge(stream.name, tx.stage(events), BATCH_GROUP, _match_loads)
-        rewritten = partition_labels(waits, BATCH_GROUP) if "overdue_batches" in tx else []
-        tx.save("overdue_batches", _describe_waits(waits).where("overdue"), BATCH_GROUP, replacing=rewritten)
+        events = tx.stage(events)
+        tx.save("upload_events", events, BATCH_GROUP)
+        waits = tx.stage(_waits(tx.stage(_stored_for(tx, "upload_events", events))))
+        tx.upsert(stream.name, waits, ["batch_id"], BATCH_GROUP)
+        alerts = waits.selectExpr("*", "NOT overdue AS is_cleared")
+        tx.upsert("overdue_batches", alerts, ["batch_id"], BATCH_GROUP, removed="is_cleared")
 
-    return _describe_waits(stream.run(union_all([uploads, loads]), update).read(stream.name))
+    return stream.run(union_all([uploads, loads]), update).read(stream.name)
 
 
-def _match_loads(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Each batch with its first timely load, and the loads that still wait for their batch (no created_at)."""
-    events = stored.unionByName(new)
+def _waits(events: DataFrame) -> DataFrame:
+    """Each uploaded batch with its first timely load. A load whose upload has not arrived yet gives no row."""
     batches = events.where("created_at IS NOT NULL").drop("finished_at")
     loads = events.where("finished_at IS NOT NULL").select("batch_id", "finished_at")
-    is_timely = f"finished_at BETWEEN created_at AND created_at + {LOAD_DEADLINE}"
-    of_batch = {name: name for name in ("company_id", "feed", "created_at")}
-    matched = Lookup(batches, "batch_id").attach(loads, "batch_id", ["finished_at"], **of_batch)
-    return (
-        union_all([batches, matched.where(f"created_at IS NULL OR {is_timely}")])
-        .groupBy(*batches.columns, *named(waiting_since="if(created_at IS NULL, finished_at, NULL)"))
-        .agg(*named(finished_at="min(finished_at)"))
-        .drop("waiting_since")
-    )
-
-
-def _describe_waits(waits: DataFrame) -> DataFrame:
-    return waits.where("created_at IS NOT NULL").selectExpr(
-        *["batch_id", "company_id", "feed", "created_at"],
-        "finished_at AS first_loaded_at",
-        "(finished_at - created_at) div INTERVAL 1 SECOND AS wait_seconds",
-        "finished_at IS NULL AS overdue",
+    matched = Lookup(batches, "batch_id").attach(loads, "batch_id", ["finished_at"], created_at="created_at")
+    timely = matched.where(f"finished_at BETWEEN created_at AND created_at + {LOAD_DEADLINE}")
+    first_loads = timely.groupBy("batch_id").agg(*named(first_loaded_at="min(finished_at)"))
+    return batches.join(first_loads, "batch_id", "left").selectExpr(
+        "*",
+        "(first_loaded_at - created_at) div INTERVAL 1 SECOND AS wait_seconds",
+        "first_loaded_at IS NULL AS overdue",
     )

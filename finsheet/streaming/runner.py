@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from finsheet.functions.sql import literal
+from finsheet.plans.registry import LAST_LOG_ID
+from finsheet.plans.uploads import LAST_BATCH_ID, OWN_IDS
 from finsheet.plans.workspace import Workspace
 from finsheet.session import no_rows
+from finsheet.sources.files import Folder
+from finsheet.sources.inputs import SCHEMAS, stream_input
+from finsheet.sources.landing import SIGHTING, VERSION
 from finsheet.sources.warehouse import Snapshot, Transaction
 
+# Spark ignores files that are older than this beside the newest one, and moved or restored files keep their times.
+ANY_AGE = "1000000d"
+
+# Per table that the warehouse adds to: the column that numbers its own rows, and the mark of the last one.
+_OWN_ROWS = {"batch_registry": ("batch_id", LAST_BATCH_ID), "load_log": ("log_id", LAST_LOG_ID)}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,15 +38,25 @@ DEFAULT_PACE = Pace()
 
 @dataclass(frozen=True)
 class Stream:
-    """A named stream into a warehouse. Its checkpoint lies in the warehouse, next to the tables it belongs to."""
+    """A named stream into a warehouse. Its checkpoint lies in the warehouse, next to the tables it belongs to.
+
+    Spark's file source sees each path once and knows nothing of commits. So what changes in place, the landing
+    folder and the warehouse's own tables, is polled into an inbox of numbered pieces, and the inbox is streamed.
+    """
 
     work: Workspace
     name: str
     pace: Pace
+    _polls: list[Callable[[], None]] = field(default_factory=list, init=False)
 
     def read(self, table: str) -> DataFrame:
-        limit = {"maxFilesPerTrigger": self.pace.files_per_trigger} if self.pace.files_per_trigger else {}
-        return self.work.stream(table, **limit)
+        """The rows of an input table as they appear, and those that the warehouse itself adds to it."""
+        if table == "landing_files" and self.work.landing_folder:
+            return self._polled(table, SIGHTING, self._poll_landing_folder)
+        given = stream_input(self.work.spark, self.work.source_dir, table, **self._options())
+        if table not in _OWN_ROWS:
+            return given
+        return given.unionByName(self._polled(table, SCHEMAS[table], self._poll_own_rows))
 
     def run(self, rows: DataFrame, apply: Callable[[Transaction, DataFrame], None], mode: str = "append") -> Snapshot:
         """Call ``apply`` in one transaction per micro-batch, and return the tables afterwards.
@@ -51,12 +74,55 @@ class Stream:
                     # Stateful operators commit their state only if the batch is computed.
                     batch.write.format("noop").mode("overwrite").save()
 
+        self._poll()
         trigger = {"processingTime": self.pace.poll_every} if self.pace.poll_every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_once).trigger(**trigger)
-        writer.option("checkpointLocation", f"{warehouse.path}/streams/{self.name}").start().awaitTermination()
+        query = writer.option("checkpointLocation", f"{warehouse.path}/streams/{self.name}").start()
+        try:
+            while self.pace.poll_every and not query.awaitTermination(self._seconds_between_polls()):
+                self._poll()
+            query.awaitTermination()
+        finally:
+            query.stop()
         with warehouse.transaction() as tx:
             if mark not in tx.marks:
                 # No input has arrived yet, but the tables are to exist.
                 apply(tx, no_rows(self.work.spark, rows.schema))
                 tx.marks[mark] = -1
         return warehouse.snapshot()
+
+    def _options(self) -> dict:
+        limit = {"maxFilesPerTrigger": self.pace.files_per_trigger} if self.pace.files_per_trigger else {}
+        return {"maxFileAge": ANY_AGE, **limit}
+
+    def _seconds_between_polls(self) -> float:
+        interval = self.work.spark.sql(f"SELECT INTERVAL {literal(self.pace.poll_every)}").first()[0]
+        return max(interval.total_seconds(), 1)
+
+    def _poll(self) -> None:
+        for poll in self._polls:
+            poll()
+
+    def _polled(self, table: str, schema: str, poll: Callable[[Folder, str], None]) -> DataFrame:
+        inbox = Folder(self.work.spark, f"{self.work.warehouse.path}/inboxes/{self.name}")
+        self._polls.append(partial(poll, inbox, table))
+        return self.work.spark.readStream.schema(schema).options(**self._options()).parquet(f"{inbox.path}/{table}/*")
+
+    def _poll_own_rows(self, inbox: Folder, table: str) -> None:
+        """A piece is named after the last id in it."""
+        state, (number, mark) = self.work.warehouse.snapshot(), _OWN_ROWS[table]
+        delivered, last = max(map(int, inbox.children(table)), default=OWN_IDS), state.marks.get(mark, OWN_IDS)
+        if last > delivered:
+            new_rows = state.read(table).where(f"{number} > {delivered} AND {number} <= {last}")
+            inbox.publish_rows(f"{table}/{last}", new_rows)
+
+    def _poll_landing_folder(self, inbox: Folder, table: str) -> None:
+        """A piece holds the files that have a path, a time or a size that no earlier piece has."""
+        spark, pieces = self.work.spark, inbox.children(table)
+        with self.work.warehouse.transaction() as tx:
+            sightings = self.work.landing_folder.sightings(spark, tx.stage)
+            if pieces:
+                delivered = spark.read.schema(SIGHTING).parquet(f"{inbox.path}/{table}/*")
+                sightings = sightings.join(delivered, [*VERSION, "listed_size"], "left_anti")
+            if not sightings.isEmpty():
+                inbox.publish_rows(f"{table}/{len(pieces)}", sightings.hint("rebalance"))

@@ -72,7 +72,7 @@ def suppliers(records: DataFrame, context: Context) -> DataFrame:
     return records.selectExpr("*", f"{literal(SUPPLIER)} AS partner_group")
 
 
-@link("dim_partner")
+@link("dim_partner", key_order=(f"partner_group = {literal(CUSTOMER_AND_SUPPLIER)}",))
 def merge_partner_lists(partners: DataFrame, lookup: TableLookup, config: Config) -> DataFrame:
     """A code in both lists keeps only its supplier rows, marked as both. A group spans at most two sheets."""
     same_code = f"OVER (PARTITION BY company_id, {norm('partner_code')})"

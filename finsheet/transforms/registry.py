@@ -60,11 +60,15 @@ class Transform:
 
 @dataclass(frozen=True)
 class Link:
-    """Finishes a table from its loaded rows and other tables of the same company, whichever arrived first."""
+    """Finishes a table from its loaded rows and other tables of the same company, whichever arrived first.
+
+    ``key_order`` are SQL expressions that order a company's finished rows where their surrogate key restarts.
+    """
 
     apply: Callable[[DataFrame, TableLookup, Config], DataFrame]
     adds: Mapping[str, str] = field(default_factory=dict)
     looks_up: tuple[str, ...] = ()
+    key_order: tuple[str, ...] = ()
 
 
 _TRANSFORMS: dict[str, Transform] = {"none": Transform(lambda records, context: records)}
