@@ -1,9 +1,11 @@
 """Expected results of the reports that inspect workbooks and check data quality."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
-from tests.brute_force.cells import cell, norm, trim
-from tests.brute_force.feeds import limit_sections
+from finsheet.reports.load_checks import MESSAGES
+from tests.brute_force.cells import cell, norm, rounded, trim
+from tests.brute_force.feeds import TITLE_DATES, TOTALS, limit_sections
 from tests.brute_force.source import grouped
 
 
@@ -138,3 +140,60 @@ def load_period_audit(source):
             deleted = len(before) + inserted - len(tables[batch.company_id])
             counts = (inserted, inserted - len(batch.dates), deleted, left[batch.batch_id])
             yield batch.batch_id, batch.company_id, feed, batch.dates[0], batch.dates[-1], *counts
+
+
+def load_warnings(source):
+    with_banks = {row["company_id"] for row in source.table("dim_bank")}
+    for batch in source.usable():
+        spec, is_limits = batch.specs[0], batch.feed == "fact_credit_limit_summary"
+        labels = {(trim(row["text"]["stt"]) or "").lower() for row in batch.records} if is_limits else set()
+        applies = {
+            "no_total_row": is_limits and not labels.intersection(TOTALS),
+            "no_summary_sheet": is_limits and not batch.sheet("Tổng hợp"),
+            "no_title_date": batch.feed in TITLE_DATES and not TITLE_DATES[batch.feed](batch),
+            "no_rows": not batch.yields,
+            "no_banks": batch.feed == "dim_account_number" and batch.company_id not in with_banks,
+        }
+        skipped = [sheet for sheet in batch.sheets if spec["all_sheets"] and batch.missing(sheet, spec)]
+        found = [(warning, "") for warning in applies if applies[warning]]
+        for warning, sheet_name in found + [("skipped_sheet", sheet.name) for sheet in skipped]:
+            yield batch.batch_id, warning, sheet_name, batch.company_id, batch.feed, MESSAGES[warning]
+
+
+def ledger_batches(source):
+    return [batch for batch in source.usable() if batch.specs[0]["load_mode"] == "range"]
+
+
+def restated_vouchers(source):
+    def amount(row):
+        plus, minus = ("outward_value", "inward_value", "debit_amount"), "credit_amount"
+        return sum(rounded(row.get(name)) or 0 for name in plus) - (rounded(row.get(minus)) or 0)
+
+    for owner, batches in grouped(ledger_batches(source), lambda batch: (batch.company_id, batch.feed)).items():
+        rows = [row for batch in batches for row in batch.yields if row["posting_date"]]
+        for (day, voucher), lines in grouped(rows, lambda r: (r["posting_date"], norm(r["voucher_no"]) or "")).items():
+            covering = [batch.batch_id for batch in batches if batch.dates and batch.dates[0] <= day <= batch.dates[-1]]
+            for before, after in pairwise(covering):
+                old, new = ([amount(row) for row in lines if row["batch_id"] == side] for side in (before, after))
+                if (len(old), sum(old)) != (len(new), sum(new)):
+                    kind = "added" if not old else "removed" if not new else "changed"
+                    yield after, day, voucher, *owner, before, kind, len(old), len(new), sum(old), sum(new)
+
+
+def control_total_check(source):
+    def is_total(row):
+        label = "CỘNG PHÁT SINH" if row["feed"] == "fact_cashflow" else "TỔNG CỘNG"
+        cells = (row["text"].get(name) for name in ("posting_date", "voucher_no", "description"))
+        return row["posting_date"] is None and label in map(norm, cells)
+
+    for batch in ledger_batches(source):
+        lines, totals = [row for row in batch.yields if not is_total(row)], list(filter(is_total, batch.records))
+        for name in (each["target_column"] for each in batch.fields):
+            if name in ("outward_value", "inward_value", "debit_amount", "credit_amount"):
+                line_total = sum(rounded(row[name]) or 0 for row in lines)
+                printed = [value for row in totals if (value := rounded(row[name])) is not None]
+                result = (None, None, "no_total")
+                if printed:
+                    difference = line_total - sum(printed)
+                    result = (sum(printed), difference, "differs" if difference else "balanced")
+                yield batch.batch_id, name, batch.company_id, batch.feed, len(lines), line_total, *result

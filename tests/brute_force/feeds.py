@@ -133,16 +133,39 @@ def debts(batch):
     return numbered(zeroed(row, *amounts) for row in rows)
 
 
-def fact_inventory_balance(batch):
+def stock_date(batch):
     days = [matched_date(form.search(text)) for text in title_cells(batch, 10) for form in (UP_TO, MONTH)]
-    day = next(filter(None, days), batch.file_date)
+    return next(filter(None, days), None)
+
+
+def balance_sheet_date(batch):
+    return matched_date(next(filter(None, map(AS_AT.search, title_cells(batch, 15))), None))
+
+
+def income_statement_date(batch):
+    matches = []
+    for text in title_cells(batch, 15):
+        matches.append(("kỳ kế toán" in text or "từ ngày" in text) and UP_TO.search(text))
+        matches.append("kỳ kế toán" in text and MONTH.search(text))
+    return matched_date(next(filter(None, matches), None))
+
+
+TITLE_DATES = {
+    "fact_inventory_balance": stock_date,
+    "fact_balance_sheet": balance_sheet_date,
+    "fact_income_statement": income_statement_date,
+}
+
+
+def fact_inventory_balance(batch):
+    day = stock_date(batch) or batch.file_date
     codes = ("warehouse_code", "product_code")
     rows = [row for row in batch.records if all(row[name] for name in codes)]
     return numbered({**row, **{name: trim(row[name]) for name in codes}, "snapshot_date": day} for row in rows)
 
 
 def fact_balance_sheet(batch):
-    day = matched_date(next(filter(None, map(AS_AT.search, title_cells(batch, 15))), None))
+    day = balance_sheet_date(batch)
     for row in batch.records:
         code = (trim(row["indicator_code"]) or "").removesuffix(".0")
         if len(code) >= 3 and set(code) <= set("0123456789"):
@@ -151,11 +174,7 @@ def fact_balance_sheet(batch):
 
 
 def fact_income_statement(batch):
-    matches = []
-    for text in title_cells(batch, 15):
-        matches.append(("kỳ kế toán" in text or "từ ngày" in text) and UP_TO.search(text))
-        matches.append("kỳ kế toán" in text and MONTH.search(text))
-    day = matched_date(next(filter(None, matches), None))
+    day = income_statement_date(batch)
     for row in batch.records:
         if row["indicator_code"]:
             code = trim(row["indicator_code"]).removesuffix(".0")

@@ -1,10 +1,11 @@
 """Expected results of the jobs that load, roll back and export."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 from tests.brute_force.cells import cell, moment, norm, rounded, typed
-from tests.brute_force.source import grouped, load, total
+from tests.brute_force.landing import chosen_feeds
+from tests.brute_force.source import Batch, date_of, grouped, load, total
 
 ROLLBACK_DATE = date(2026, 5, 30)
 CUSTOMERS = "dim_partner_khach_hang"
@@ -34,15 +35,102 @@ def current_on_rollback_date(source, feed):
     return {batch.company_id: batch for batch in batches if batch.file_date <= ROLLBACK_DATE}
 
 
-def rollback_warehouse(source):
+def outcome_of(batch):
+    return ("success", len(batch.yields)) if batch.is_valid and not batch.is_rejected else ("error", 0)
+
+
+def rolled_back(source, picks):
+    """The rows of each company and feed after loading everything and then applying these batches again."""
+    rows = source.loaded_feeds()
+    for batch in picks:
+        is_cleared = batch.specs[0]["load_mode"] == "replace"
+        rows[batch.company_id, batch.feed] = batch.apply_to([] if is_cleared else rows[batch.company_id, batch.feed])
+    return rows
+
+
+def table_rows(source, loaded_feeds):
+    tables = set(map(source.target_of, source.specs))
+    return Counter((row["company_id"], name) for name in tables for row in source.finished(name, loaded_feeds))
+
+
+def rollback_warehouse(source, was_loaded=False):
     for feed in source.specs:
         picks = current_on_rollback_date(source, feed)
         for company_id in {entry["company_id"] for entry in source.registry}:
-            result = ("not_found", None, 0)
+            result = ("not_found", None, 0, 0)
             if batch := picks.get(company_id):
-                is_good = batch.is_valid and not batch.is_rejected
-                result = ("success" if is_good else "error", batch.batch_id, len(batch.yields) * is_good)
-            yield company_id, feed, ROLLBACK_DATE, *result, 0
+                outcome, rows_loaded = outcome_of(batch)
+                doubles = was_loaded and rows_loaded > 0 and batch.specs[0]["load_mode"] != "replace"
+                result = (outcome, batch.batch_id, rows_loaded, doubles * list(map(date_of, batch.yields)).count(None))
+            yield company_id, feed, ROLLBACK_DATE, *result
+
+
+def serve_rollback_requests(source):
+    not_failed = [batch for batch in source.batches if batch.entry["status"] != "failed"]
+    histories = grouped(sorted(not_failed, key=lambda batch: batch.file_date), lambda b: (b.company_id, b.feed))
+    requests, winners = list(chosen_feeds(source, "rollback")), {}
+    for request in sorted(requests, key=lambda request: (request["requested_at"], request["request_id"])):
+        owner, day = (request["company_id"], request["feed"]), request["target_date"] or request["requested_at"].date()
+        request.update(target_date=day, pick=next((b for b in histories[owner][::-1] if b.file_date <= day), None))
+        if request["pick"]:
+            winners[owner] = request
+    counts = table_rows(source, rolled_back(source, [winner["pick"] for winner in winners.values()]))
+    for request in requests:
+        company_id, feed, pick = request["company_id"], request["feed"], request["pick"]
+        winner, table = winners.get((company_id, feed)), source.target_of(feed)
+        outcome, rows_loaded = outcome_of(pick) if request is winner else ("superseded" if pick else "not_found", 0)
+        found = pick and pick.batch_id, outcome, winner and winner["request_id"], rows_loaded, counts[company_id, table]
+        yield request["request_id"], feed, company_id, table, request["target_date"], *found
+
+
+def retry_failed_batches(source):
+    rows, outcomes = source.loaded_feeds(), []
+    standing = {(batch.company_id, batch.feed): batch for batch in source.usable() if batch.yields}
+    for place, batch in enumerate(source.batches):
+        owner = (batch.company_id, batch.feed)
+        if not batch.specs or (batch.is_valid and batch.entry["status"] != "failed"):
+            continue
+        if batch.specs[0]["load_mode"] == "replace" and standing.get(owner) in source.batches[place:]:
+            outcomes.append((batch, "outdated", 0))
+            continue
+        batch = Batch(source, batch.entry, batch.sheet_rows, header_suffix=" (mới)")
+        outcome = "invalid" if not batch.is_valid else "no_date" if batch.is_rejected else "success"
+        outcomes.append((batch, outcome, outcome_of(batch)[1]))
+        rows[owner] = batch.apply_to(rows[owner])
+    counts = table_rows(source, rows)
+    for batch, *result in outcomes:
+        table = source.target_of(batch.feed)
+        yield batch.batch_id, batch.company_id, batch.feed, table, *result, counts[batch.company_id, table]
+
+
+def delete_condition_load(source):
+    def deletes(batch, row):
+        if batch.feed == "fact_inventory_inward":
+            return row["posting_date"] and date(2026, 6, 1) <= row["posting_date"] <= date(2026, 6, 30)
+        day = row["posting_date"] or row["invoice_date"]
+        return day and batch.dates[0] <= day <= batch.dates[-1]
+
+    rows = defaultdict(list)
+    for batch in source.usable("fact_inventory_outward", "fact_inventory_inward"):
+        if batch.dates or (batch.yields and batch.feed == "fact_inventory_inward"):
+            owner = (batch.company_id, batch.feed)
+            rows[owner] = [row for row in rows[owner] if not deletes(batch, row)] + batch.yields
+    return [row for own in rows.values() for row in own]
+
+
+def key_restart_load(source):
+    groups = ["Khách hàng", "Nhà cung cấp", "Khách hàng / Nhà cung cấp"]
+    settings = {
+        "dim_partner": ("partner_code", lambda row: (groups.index(row["partner_group"]), row["row_no"])),
+        "dim_report_item": ("item_id", lambda row: (row["report_type"], row["row_no"])),
+        "dim_warehouse": ("warehouse_code", lambda row: row["row_no"]),
+    }
+    drawn = Counter(batch.company_id for batch in source.usable("dim_warehouse") for _ in batch.yields)
+    for table, (code, order) in settings.items():
+        for (company_id,), rows in grouped(source.table(table), "company_id").items():
+            used = drawn[company_id] - len(rows) if table == "dim_warehouse" else 0
+            for row_key, row in enumerate(sorted(rows, key=order), used + 1):
+                yield company_id, table, row_key, row["batch_id"], row["row_no"], row[code]
 
 
 def rollback_loans(source):

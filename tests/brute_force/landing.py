@@ -135,6 +135,20 @@ def upload_changed_files(source):
             }
 
 
+def upload_with_retention(source):
+    files = [file for file in upload_changed_files(source) if file["change_kind"] != "unchanged"]
+    files.sort(key=lambda file: (file["modified_at"], file["file_path"]))
+    new = [file | {"old_batch_id": None, "source_path": file["file_path"], "raw_path": object()} for file in files]
+    old = [entry | {"old_batch_id": entry["batch_id"], "source_path": entry["raw_path"]} for entry in source.registry]
+    batches = [
+        batch | {"version_no": version_no, "purged": version_no > 12 and own[-1]["old_batch_id"] is None}
+        for own in grouped(old + new, "company_id feed").values()
+        for version_no, batch in enumerate(reversed(own), 1)
+    ]
+    needed = {batch["raw_path"] for batch in batches if not batch["purged"]}
+    return [batch | {"delete_file": batch["raw_path"] not in needed} for batch in batches]
+
+
 def scheduled_refresh(source):
     for file in upload_changed_files(source):
         file["target_table"] = source.specs[file["feed"]][0]["target_table"]

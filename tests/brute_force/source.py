@@ -34,8 +34,13 @@ class Sheet:
     index: int
     name: str
     rows: dict = field(default_factory=dict)
+    renamed: dict = field(default_factory=dict)
 
     def headers(self, spec):
+        names = self._headers_as_written(spec)
+        return [name if self.renamed.get(name) in [*names, None] else self.renamed[name] for name in names]
+
+    def _headers_as_written(self, spec):
         upper, lower = (self.rows.get(spec["header_row"] + offset, []) for offset in (0, 1))
         if spec["header_depth"] == 1:
             return [trim(cell(upper, at)) for at in range(len(upper))]
@@ -54,14 +59,15 @@ class Sheet:
 
 
 class Batch:
-    def __init__(self, source, entry, sheet_rows):
+    def __init__(self, source, entry, sheet_rows, header_suffix=""):
         self.source, self.entry = source, entry
         self.batch_id, self.company_id, self.feed = entry["batch_id"], entry["company_id"], entry["feed"]
         self.file_date = entry["file_date"]
         self.specs, self.fields = source.specs.get(self.feed, []), source.fields.get(self.feed, [])
-        sheets = {}
+        self.sheet_rows, sheets = sheet_rows, {}
+        renamed = {each["source_header"] + header_suffix: each["source_header"] for each in self.fields}
         for row in sheet_rows:
-            sheet = sheets.setdefault(row["sheet_idx"], Sheet(row["sheet_idx"], row["sheet_name"]))
+            sheet = sheets.setdefault(row["sheet_idx"], Sheet(row["sheet_idx"], row["sheet_name"], renamed=renamed))
             sheet.rows[row["row_no"]] = row["cells"]
         self.sheets = [sheets[index] for index in sorted(sheets)]
 
@@ -160,12 +166,25 @@ class Source:
 
     def table(self, name):
         if name not in self._tables:
-            feeds = [feed for feed, specs in self.specs.items() if specs[0]["target_table"] == name]
-            rows = [row for feed in feeds for row in load(self.usable(feed))]
-            finish = {"dim_partner": self._merge_partners, "dim_account_number": self._find_banks}.get(name, list)
-            self._tables[name] = list(finish(rows))
+            self._tables[name] = self.finished(name, self.loaded_feeds())
         return self._tables[name]
 
+    def loaded_feeds(self):
+        """The rows of each company and feed after loading all usable batches."""
+        rows = defaultdict(list)
+        for batch in self.usable():
+            rows[batch.company_id, batch.feed] = batch.apply_to(rows[batch.company_id, batch.feed])
+        return rows
+
+    def target_of(self, feed):
+        return self.specs[feed][0]["target_table"]
+
+    def finished(self, name, loaded_feeds):
+        """A table, from the rows of its feeds."""
+        rows = [row for (_, feed), own in loaded_feeds.items() if self.target_of(feed) == name for row in own]
+        finish = {"dim_partner": self._merge_partners, "dim_account_number": self._find_banks}.get(name, list)
+        return list(finish(rows))
+
     def _merge_partners(self, rows):
         for (_, code), same in grouped(rows, lambda row: (row["company_id"], norm(row["partner_code"]))).items():
             is_both = code is not None and len({row["feed"] for row in same}) == 2

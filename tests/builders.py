@@ -1,7 +1,9 @@
 """Build small input folders and workbooks. The firms, banks and figures in the tests are made up."""
 
 import io
+import os
 import shutil
+import time
 import zipfile
 from datetime import datetime, timedelta
 from xml.sax.saxutils import escape
@@ -54,7 +56,10 @@ def list_sheet(feed, *entries):
 
 
 class InputFolder:
-    """Each ``add`` publishes one more whole Parquet file, as an upstream system would."""
+    """Each ``add`` publishes one more whole Parquet file, as an upstream system would.
+
+    Each file's time is thirty days before that of the one before it, like that of a file restored from a backup.
+    """
 
     def __init__(self, folder, config_from):
         self.folder, self.path, self._files = folder, str(folder), 0
@@ -69,6 +74,7 @@ class InputFolder:
         self._files += 1
         draft = self.folder / "draft"
         pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+        os.utime(draft, (time.time(), max(time.time() - self._files * 30 * 86400, 86400)))
         draft.rename(self.folder / f"{table}.parquet/{self._files}.parquet")
 
     def add_batch(self, batch_id, feed, *sheets, day=None, company_id=1, status="loaded", **named_sheets):

@@ -1,12 +1,15 @@
 """Whole jobs and reports on dirty, skewed input, against plain Python and against DuckDB."""
 
+import shutil
+from pathlib import Path
+
 import duckdb
 import pytest
 
 from finsheet import Workspace, duckdb_sql
 from finsheet.catalog import entry_points
 from finsheet.functions.sql import named
-from finsheet.jobs.star_schema import rebuild_warehouse
+from finsheet.jobs.rollback import rollback_warehouse
 from finsheet.plans.tables import target_tables
 from finsheet.sources.inputs import SCHEMAS
 from tests.brute_force import checks, jobs, landing, reports
@@ -22,24 +25,43 @@ EXPECTED = {
 }
 TABLE_LOADS = [name for name in ENTRY_POINTS if name.startswith(("dim_", "fact_"))]
 ESTIMATES = ["approx_active_partners", "approx_column_profile", "approx_payment_quantiles", "counter_account_model"]
+ON_LOADED_TABLES = ["retry_failed_batches", "serve_rollback_requests"]
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+
+def run(name, spark, source, **settings):
+    """The result of an entry point, which must have the columns and types that its users rely on."""
+    result = ENTRY_POINTS[name](spark, source.folder, **settings)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    return result
 
 
 @pytest.fixture(scope="module")
 def rebuilt(spark, source, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("rebuilt"))
-    assert_same_rows(rebuild_warehouse(spark, source.folder, warehouse_dir=folder), jobs.rebuild_warehouse(source))
+    assert_same_rows(run("rebuild_warehouse", spark, source, warehouse_dir=folder), jobs.rebuild_warehouse(source))
     return folder
 
 
+@pytest.fixture
+def copy_of_rebuilt(rebuilt, warehouse_dir):
+    return shutil.copytree(rebuilt, warehouse_dir)
+
+
 def test_every_entry_point_has_a_check():
-    assert {*EXPECTED, *TABLE_LOADS, *ESTIMATES, *duckdb_sql.statements()} == set(ENTRY_POINTS)
+    assert {*EXPECTED, *TABLE_LOADS, *ESTIMATES, *duckdb_sql.statements()} == set(ENTRY_POINTS) == set(COLUMNS)
+
 
+@pytest.mark.parametrize("name", ESTIMATES)
+def test_estimates_have_their_columns(spark, source, name):
+    run(name, spark, source)
 
-@pytest.mark.parametrize("name", sorted(set(EXPECTED) - {"rebuild_warehouse"}))
+
+@pytest.mark.parametrize("name", sorted(set(EXPECTED) - {"rebuild_warehouse", *ON_LOADED_TABLES}))
 def test_result_equals_brute_force(spark, source, name):
     expected = list(EXPECTED[name](source))
     assert expected
-    assert_same_rows(ENTRY_POINTS[name](spark, source.folder), expected)
+    assert_same_rows(run(name, spark, source), expected)
 
 
 @pytest.mark.parametrize("name", duckdb_sql.statements())
@@ -48,21 +70,36 @@ def test_result_equals_sql(spark, source, name):
     for table in SCHEMAS:
         database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source.folder}/{table}.parquet')")
     expected = database.sql(duckdb_sql.statements()[name])
-    result = ENTRY_POINTS[name](spark, source.folder)
+    result = run(name, spark, source)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
 
 
 @pytest.mark.parametrize("name", TABLE_LOADS)
-def test_loaded_table_equals_brute_force(spark, source, rebuilt, name):
+def test_loaded_table_equals_brute_force(spark, source, name):
     companies = grouped(source.table(name.removesuffix("_load")), "company_id").values()
     expected = [{**row, "row_key": place} for rows in companies for place, row in enumerate(rows, 1)]
-    assert_same_rows(ENTRY_POINTS[name](spark, source.folder, warehouse_dir=rebuilt), expected)
+    assert_same_rows(run(name, spark, source), expected)
 
 
 @pytest.mark.parametrize("name", ["sales_by_category", "bank_cash_position", "bank_exposure"])
 def test_result_from_loaded_tables_equals_brute_force(spark, source, rebuilt, name):
-    assert_same_rows(ENTRY_POINTS[name](spark, source.folder, warehouse_dir=rebuilt), EXPECTED[name](source))
+    assert_same_rows(run(name, spark, source, warehouse_dir=rebuilt), EXPECTED[name](source))
+
+
+@pytest.mark.parametrize("name", [*ON_LOADED_TABLES, "key_restart_load"])
+def test_job_on_loaded_tables_equals_brute_force(spark, source, copy_of_rebuilt, name):
+    assert_same_rows(run(name, spark, source, warehouse_dir=copy_of_rebuilt), EXPECTED[name](source))
+
+
+def test_rollback_leaves_all_tables_as_brute_force_does(spark, source, copy_of_rebuilt):
+    report = rollback_warehouse(spark, source.folder, warehouse_dir=copy_of_rebuilt)
+    assert_same_rows(report, jobs.rollback_warehouse(source, was_loaded=True))
+    picks = [batch for feed in source.specs for batch in jobs.current_on_rollback_date(source, feed).values()]
+    work, loaded_feeds = Workspace(spark, source.folder, copy_of_rebuilt), jobs.rolled_back(source, picks)
+    for name in target_tables(work.config):
+        origins = work.warehouse.read(name).select("company_id", "batch_id", "sheet_name", "row_no")
+        assert_same_rows(origins, source.finished(name, loaded_feeds))
 
 
 def test_rebuilt_tables_have_their_declared_types_keys_and_lineage(spark, source, rebuilt):

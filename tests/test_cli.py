@@ -53,3 +53,12 @@ def test_a_file_can_be_read_as_a_feed_that_its_name_does_not_match(run):
 def test_an_unknown_feed_is_a_usage_error(run):
     with pytest.raises(SystemExit, match="2"):
         run("scheduled_refresh", "--feeds", "taxes")
+
+
+def test_a_refused_batch_gives_a_failing_exit_status(run, tmp_path):
+    (tmp_path / "Fees May.xlsx").write_bytes(workbook(below_row(2, ["Phí (mới)", "Ngày"], ["7", "2/5/2026"])))
+    with pytest.raises(SystemExit, match="1"):
+        run("scheduled_refresh")
+    assert "|success|1|1|" in run("retry_failed_batches").replace(" ", "")
+    assert "7.00" in run("show_table", "--table", "fact_fee", "--last-day", "2026-05-02", "--companies", "4")
+    assert "7.00" not in run("show_table", "--table", "fact_fee", "--first-day", "2026-05-03")

@@ -26,13 +26,13 @@ def test_a_range_load_replaces_days_without_rows_and_keeps_undated_ones(work, in
     heading = ["Tài khoản: 1111a - Tiền mặt"]
     days = [["1/5/2026", "may"], ["1/6/2026", "before"], ["6/6/2026", "inside"], ["soon", "undated"]]
     inputs.add_batch(1, CASH, ledger_sheet(heading, *days, ["Cộng", None, "9"]))
-    may = work.load([CASH]).partitions(CASH)["g0-2026-05"]
+    (may,) = [item for item in work.load([CASH]).partitions(CASH).items() if item[0].endswith("2026-05")]
     inputs.add_batch(2, CASH, ledger_sheet(["5/6/2026", "first"]), ledger_sheet(heading, ["7/6/2026", "last"]))
     state = work.load([CASH])
     expected = [(1, 1, "1111A", "may"), (2, 2, "1111A", "before"), (4, 4, "1111A", "undated")]
     expected += [(5, 1, None, "first"), (6, 1, "1111A", "last")]
     assert_same_rows(state.read(CASH).select("row_key", "id", "account_no", "voucher_no"), expected)
-    assert state.partitions(CASH)["g0-2026-05"] == may
+    assert may in state.partitions(CASH).items()
     assert work.load([CASH]).version == state.version
 
 
@@ -47,7 +47,7 @@ def test_batches_may_arrive_in_any_order_and_pieces(work, inputs, source):
     for name in [*feeds[:3], "dim_partner"]:
         table = state.read(name)
         assert_same_rows(table.select("batch_id", "sheet_idx", "row_no"), source.table(name))
-        assert table.select("row_key").distinct().count() == table.count()
+        assert table.select("company_id", "row_key").distinct().count() == table.count()
 
 
 def test_every_batch_is_reported(work, inputs):

@@ -1,19 +1,22 @@
 """Landing files to tables, and the control tables along the way."""
 
+import os
 from datetime import date
 from functools import partial
 
 import pytest
 
-from finsheet import Workspace
+from finsheet import LandingFolder, Workspace
 from finsheet.jobs import exports, housekeeping, refresh
 from finsheet.jobs.rollback import roll_back
+from finsheet.plans.uploads import OWN_IDS
 from finsheet.reports import inspection
 from tests.brute_force import jobs
 from tests.builders import below_row, list_sheet, on_day, workbook
 from tests.compare import assert_same_rows, rows_of
 
 FEED, FILE = "dim_warehouse", "Danh_sach_kho.xlsx"
+FIRST, SECOND, THIRD = range(OWN_IDS + 1, OWN_IDS + 4)
 
 
 def depots(*codes):
@@ -43,7 +46,7 @@ def test_uploads_get_fresh_ids_and_paths_and_are_never_repeated(work, inputs, ru
 
     archived = work.warehouse.read("archived_files").orderBy("batch_id").collect()
     feeds = [FEED, FEED, "dim_report_item_b01", "fact_balance_sheet"]
-    assert [(row.batch_id, row.feed) for row in archived] == list(enumerate(feeds, 9))
+    assert [(row.batch_id, row.feed) for row in archived] == list(enumerate(feeds, FIRST))
     assert [row.file_bytes for row in archived] == [depots("A"), depots("B"), b"\x00\xff", b"\x00\xff"]
     assert len({row.raw_path for row in archived}) == 4
     expected = [(5, "old/5.xlsx", "loaded"), *((row.batch_id, row.raw_path, "uploaded") for row in archived)]
@@ -62,10 +65,10 @@ def test_a_stopped_refresh_is_finished_by_the_next_one(work, inputs, run, stoppe
     assert {row.outcome for row in run(refresh.scheduled_refresh).collect()} == {"skipped"}
     state = work.warehouse.snapshot()
     assert_same_rows(state.read(FEED).select("row_key", "warehouse_code"), [(1, "A"), (2, "B")])
-    assert_same_rows(state.read("batch_registry").select("batch_id", "status"), [(1, "loaded"), (2, "failed")])
+    assert_same_rows(state.read("batch_registry").select("batch_id", "status"), [(FIRST, "loaded"), (SECOND, "failed")])
     assert_same_rows(state.read("batch_sheets").select("status", "rows_loaded"), [("loaded", 2), ("failed", 0)])
     errors = state.read("load_log").selectExpr("log_id", "left(error_msg, 23)")
-    assert_same_rows(errors, [(1, None), (2, "not a readable workbook")])
+    assert_same_rows(errors, [(FIRST, None), (SECOND, "not a readable workbook")])
     summary = state.read("refresh_summary").select("success_count", "skipped_count", "failed_count", "total_rows")
     assert_same_rows(summary, [(1, 0, 1, 2), (0, 2, 0, 0)])
 
@@ -81,10 +84,11 @@ def test_refresh_options_and_the_load_step_alone(work, inputs, run, stopped):
     forced = partial(run, refresh.scheduled_refresh, feeds=[FEED], force=True)
     stopped(forced, commits=1)
     assert_same_rows(forced().select("outcome"), [("success",)])
-    assert_same_rows(work.warehouse.read(FEED).select("batch_id"), [(2,)])
+    assert_same_rows(work.warehouse.read(FEED).select("batch_id"), [(SECOND,)])
     roll_back(work, date(2025, 12, 31))
-    assert_same_rows(work.warehouse.read(FEED).select("batch_id"), [(1,)])
-    assert_same_rows(work.control("load_log").select("log_id", "batch_id"), [(1, 1), (2, 2), (3, 1)])
+    assert_same_rows(work.warehouse.read(FEED).select("batch_id"), [(FIRST,)])
+    entries = work.control("load_log").select("log_id", "batch_id")
+    assert_same_rows(entries, [(FIRST, FIRST), (SECOND, SECOND), (THIRD, FIRST)])
 
 
 def test_a_forced_reload_serves_each_request_and_file_once(work, inputs, run):
@@ -110,13 +114,39 @@ def test_retention_spares_shared_files_and_loaded_rows(work, inputs, run):
     run(refresh.scheduled_refresh)
 
     fates = run(housekeeping.retention_purge, keep=1).where("purged").select("batch_id", "delete_file")
-    assert_same_rows(fates, [(1, False), (2, True), (4, True)])
+    assert_same_rows(fates, [(1, False), (2, True), (FIRST, True)])
     assert run(housekeeping.retention_purge, keep=1).where("purged").isEmpty()
     state = work.warehouse.snapshot()
-    left = {"batch_registry": {3, 5}, "batch_sheets": {3, 5}, "archived_files": {5}, "archived_rows": {5}, FEED: {4}}
+    left = {"batch_registry": {3, SECOND}, "batch_sheets": {3, SECOND}, FEED: {FIRST}}
+    left |= {"archived_files": {SECOND}, "archived_rows": {SECOND}}
     assert {name: {row.batch_id for row in state.read(name).collect()} for name in left} == left
     assert state.read("paths_to_delete").count() == 2
 
+    inputs.add_batch(4, FEED, list_sheet(FEED, ["D"]), company_id=3, status="uploaded")
+    assert_same_rows(run(refresh.load_pending_batches).select("batch_id", "rows_loaded"), [(4, 1)])
+    statuses = work.control("batch_registry").select("batch_id", "status")
+    assert_same_rows(statuses, [(3, "loaded"), (4, "loaded"), (SECOND, "loaded")])
+    assert set(state.read("batch_registry").inputFiles()) < set(work.warehouse.read("batch_registry").inputFiles())
+
+
+def test_purged_files_do_not_come_back_and_seen_files_are_not_read(work, run, tmp_path):
+    (tmp_path / "drop").mkdir()
+    files = [tmp_path / f"drop/Danh_sach_kho {n}.xlsx" for n in range(1, 14)]
+    for n, file in enumerate(files, 1):
+        file.write_bytes(depots(f"K{n}"))
+        os.utime(file, (n, n * 86400))
+    refresh_folder = partial(run, refresh.scheduled_refresh, landing=LandingFolder(str(tmp_path / "drop"), 1), keep=12)
+    assert_same_rows(refresh_folder().select("outcome"), [("success",)] * 13)
+    assert work.control("batch_registry").count() == 12
+    hashes = rows_of(work.warehouse.read("last_upload").select("file_path", "file_md5"))
+
+    # Deliberately spoiled, for this test, under the same time and size: only reading it would show.
+    files[0].write_bytes(bytes(files[0].stat().st_size))
+    os.utime(files[0], (1, 86400))
+    assert_same_rows(refresh_folder().select("outcome"), [("skipped",)] * 13)
+    assert_same_rows(work.warehouse.read("last_upload").select("file_path", "file_md5"), hashes)
+    assert_same_rows(work.warehouse.read(FEED).select("warehouse_code"), [("K13",)])
+
 
 def test_syncing_statuses_again_changes_nothing(spark, source, warehouse_dir):
     sync = partial(housekeeping.sheet_status_upsert, spark, source.folder, warehouse_dir=warehouse_dir)

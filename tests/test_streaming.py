@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut, ordered, stopped and replayed."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,9 @@ from functools import partial
 import duckdb
 import pytest
 
-from finsheet import LandingFolder, Warehouse, duckdb_sql
+from finsheet import LandingFolder, Warehouse, Workspace, duckdb_sql
+from finsheet.jobs.refresh import scheduled_refresh, upload_changed_files
+from finsheet.plans.uploads import OWN_IDS
 from finsheet.streaming import loads, monitors
 from finsheet.streaming.runner import Pace
 from tests.brute_force import jobs
@@ -81,16 +84,35 @@ def test_content_that_changes_back_is_loaded_again_but_a_repeated_sighting_is_no
     assert land((1, "A"), (2, "A"), (3, "B"), (3, "B")) == [1, 3]
     assert land((2, "A"), (4, "B"), (5, "A")) == [1, 3, 5]
     table = Warehouse(spark, warehouse_dir).read("dim_warehouse")
-    assert_same_rows(table.select("batch_id", "warehouse_code"), [(3, "A")])
+    assert_same_rows(table.select("batch_id", "warehouse_code"), [(OWN_IDS + 3, "A")])
 
 
-def test_a_folder_of_workbooks_can_be_watched(spark, inputs, tmp_path, warehouse_dir):
-    (tmp_path / "drop/c3").mkdir(parents=True)
-    (tmp_path / "drop/c3/Danh_sach_kho bản 1.xlsx").write_bytes(workbook(list_sheet("dim_warehouse", ["A"])))
+def test_a_watched_folder_shows_every_version_of_a_workbook_however_old(spark, inputs, tmp_path, warehouse_dir):
+    file = tmp_path / "drop/c3/_2026/Danh_sach_kho bản 1.xlsx"
+    file.parent.mkdir(parents=True)
     settings = {"warehouse_dir": warehouse_dir, "landing": LandingFolder(str(tmp_path / "drop"))}
-    ingested = loads.stream_landing_ingest(spark, inputs.path, **settings)
+    for days_old, codes in ((0, "A"), (30, "BC")):
+        file.write_bytes(workbook(list_sheet("dim_warehouse", *map(list, codes))))
+        os.utime(file, (0, time.time() - days_old * 86400))
+        ingested = loads.stream_landing_ingest(spark, inputs.path, **settings)
     found = ingested.selectExpr("substring_index(file_path, '/', -1)", "company_id", "outcome", "rows_loaded")
-    assert_same_rows(found, [("Danh_sach_kho bản 1.xlsx", 3, "success", 1)])
+    assert_same_rows(found, [(file.name, 3, "success", 1), (file.name, 3, "success", 2)])
+    assert_same_rows(Warehouse(spark, warehouse_dir).read("dim_warehouse").select("warehouse_code"), ["B", "C"])
+
+
+def test_streams_see_the_uploads_and_loads_of_their_own_warehouse(spark, inputs, warehouse_dir):
+    inputs.add_file("Danh_sach_kho.xlsx", workbook(list_sheet("dim_warehouse", ["A"])), day=1)
+    scheduled_refresh(spark, inputs.path, feeds=["dim_warehouse"], warehouse_dir=warehouse_dir)
+    for monitor in MONITORS:
+        (row,) = monitor(spark, inputs.path, warehouse_dir=warehouse_dir).collect()
+        assert not row.overdue if "overdue" in row else (row.attempt_count, row.rows_loaded) == (1, 1)
+
+    inputs.add_file("Danh_sach_kho.xlsx", workbook(list_sheet("dim_warehouse", ["B"])), day=2)
+    upload_changed_files(spark, inputs.path, warehouse_dir=warehouse_dir)
+    followed = loads.follow_registry(Workspace(spark, inputs.path, warehouse_dir), "dim_warehouse")
+    assert_same_rows(followed.select("warehouse_code"), ["B"])
+    waits = monitors.stream_upload_to_load(spark, inputs.path, warehouse_dir=warehouse_dir)
+    assert_same_rows(waits.select("batch_id", "overdue"), [(OWN_IDS + 1, False), (OWN_IDS + 2, True)])
 
 
 def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, inputs, warehouse_dir):

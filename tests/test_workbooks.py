@@ -53,11 +53,15 @@ def test_cells_run_from_column_a_to_the_last_value():
     assert only_row('<c r="B1"><v>1</v></c><c r="AA1"><v>2</v></c><c r="AC1"/>') == [[None, "1", *[None] * 24, "2"]]
 
 
-def test_a_nested_folder_is_decoded_and_unreadable_files_are_listed(spark, inputs, tmp_path, warehouse_dir):
+def test_a_nested_folder_is_decoded_and_unreadable_files_listed(spark, inputs, tmp_path, warehouse_dir, monkeypatch):
+    monkeypatch.setattr("finsheet.sources.workbooks.HELD_BYTES", 1000)
     long_sheet = below_row(2, *([str(n)] for n in range(25_000)))
     # The damaged files are made up for this test.
     files = {
         "c7/a/b/good.xlsx": workbook(below_row(3, [None, "x"]), long_sheet),
+        "c7/_2026/_x.xlsx": workbook(below_row(9, ["y"])),
+        ".listing": b"",
+        "c8/empty.xlsx": b"",
         "c7/~$good.xlsx": workbook(below_row(1, ["lock"])),
         "c8/cut.xlsx": workbook(below_row(1, ["x"]))[:200],
         "c8/late_damage.xlsx": workbook_from_xml({"A": "<row><c><v>1</v></c></row>", "B": "<row><c>"}),
@@ -67,8 +71,9 @@ def test_a_nested_folder_is_decoded_and_unreadable_files_are_listed(spark, input
         (tmp_path / "landing" / name).write_bytes(content)
     landing = LandingFolder(str(tmp_path / "landing"))
     rows = decode_workbooks(spark, inputs.path, warehouse_dir=warehouse_dir, landing=landing)
-    expected = [(7, 0, 3, [None, "x"]), *((7, 1, *row) for row in long_sheet.items())]
+    expected = [(7, 0, 3, [None, "x"]), (7, 0, 9, ["y"]), *((7, 1, *row) for row in long_sheet.items())]
     assert_same_rows(rows.select("company_id", "sheet_idx", "row_no", "cells"), expected)
     unreadable = Warehouse(spark, warehouse_dir).read("unreadable_files")
     reasons = unreadable.selectExpr("substring_index(file_path, '/', -1)", "substring_index(read_error, ':', 1)")
-    assert_same_rows(reasons, [("cut.xlsx", "BadZipFile"), ("late_damage.xlsx", "ParseError")])
+    expected = [("cut.xlsx", "BadZipFile"), ("empty.xlsx", "BadZipFile"), ("late_damage.xlsx", "ParseError")]
+    assert_same_rows(reasons, expected)
