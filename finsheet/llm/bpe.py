@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from finsheet.llm.batches import computed, cut_at, flat_bytes, whole_text
 from finsheet.llm.tokenizing import read_tokenizer
-from finsheet.llm.words import ID_BYTES, ID_TYPE, WordwiseEncoder
+from finsheet.llm.words import ID_BYTES, ID_TYPE, WordwiseEncoder, survives_splitting
 
 SHORT_WORD_BYTES = 128
 
@@ -138,7 +138,7 @@ def _read_definition(rows: DataFrame, path: str) -> str:
         (model.get("type", "BPE"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (definition["normalizer"] or splitter["add_prefix_space"] or any(map(model.get, options)))
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
+        and all(map(survives_splitting, definition["added_tokens"]))
     )
     if not is_plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

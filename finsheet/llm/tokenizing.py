@@ -4,27 +4,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Callable, Iterator
-from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from finsheet.llm.words import ID_BYTES, ID_TYPE, EncodeWords, WordwiseEncoder
+from finsheet.llm.words import EncodeWords, WordwiseEncoder, survives_splitting
 from finsheet.sources.files import Folder
 
-WORDS_PER_CALL = 64
-
 # Steps of a tokenizer under which a text's ids are those of its words, end to end.
 _WORDWISE_STEPS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False},
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -32,8 +28,9 @@ _WORDWISE_STEPS = (
         "invert": True,
     },
 )
-# No word holds this text, since ``split_words`` would cut it at its space.
-_SEPARATOR = "<|next word|>"
+# Those steps keep a run of these Latin letters together, and treat each letter on its own.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -54,7 +51,7 @@ def text_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], pa.Arra
 
     def encode_whole(texts: pa.Array) -> pa.Array:
         tokenizer = _load(definition.value)
-        return pa.array([_encode(tokenizer, text).tobytes() for text in texts.to_pylist()], pa.binary())
+        return pa.array([_encode(tokenizer, text) for text in texts.to_pylist()], pa.binary())
 
     return encode_whole
 
@@ -68,22 +65,30 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 def _word_encoder(tokenizer: Tokenizer) -> EncodeWords:
-    """Encodes many words in one call, with a special token between them."""
-    tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-    separator = tokenizer.token_to_id(_SEPARATOR)
+    """The steps before the model cost twice as much as the model, so plain words take a table of their effect."""
+
+    def prepared(word: str) -> str:
+        normalised = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return tokenizer.pre_tokenizer.pre_tokenize_str(normalised)[0][0]
+
+    spelling = str.maketrans({letter: prepared(letter) for letter in _LETTERS} | {" ": prepared(" a")[:-1]})
+    tokenize = tokenizer.model.tokenize
 
     def encode(words: list[str]) -> Iterator[bytes]:
-        for group in batched(words, WORDS_PER_CALL):
-            ids = _encode(tokenizer, _SEPARATOR.join(group) + _SEPARATOR)
-            packed, start = ids.tobytes(), 0
-            for end in (np.flatnonzero(ids == separator) * ID_BYTES).tolist():
-                yield packed[start:end]
-                start = end + ID_BYTES
+        for word in words:
+            if _PLAIN_WORD.fullmatch(word):
+                yield _packed([token.id for token in tokenize(word.translate(spelling))])
+            else:
+                yield _encode(tokenizer, word)
 
     return encode
 
@@ -94,7 +99,7 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         all(any(known.items() <= step.items() for known in _WORDWISE_STEPS) for step in steps)
         and any(step.get("use_regex", True) for step in splitters)
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in definition["added_tokens"])
+        and all(survives_splitting(token) and not token["content"].isalpha() for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
 

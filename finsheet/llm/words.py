@@ -6,6 +6,7 @@ training file (``numpy.frombuffer(ids, "<u4")`` reads it), and Spark can measure
 
 from __future__ import annotations
 
+import string
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -23,7 +24,9 @@ CACHED_WORD_BYTES = 48
 EncodeWords = Callable[[list[str]], Iterable[bytes]]
 """Gives the packed ids of each word."""
 
-_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_SPACE, _LETTER, _MARK = 1, 2, 3
+_KINDS = {_SPACE: string.whitespace, _LETTER: string.ascii_letters, _MARK: '!"#$%&()*,.:;?'}
+_KIND_OF_BYTE = bytes(sum(kind for kind, own in _KINDS.items() if chr(byte) in own) for byte in range(256))
 
 _in_this_worker: dict[str, tuple[EncodeWords, dict[str, bytes]]] = {}
 
@@ -40,7 +43,8 @@ class WordwiseEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, first_words = split_words(texts)
         words = words.dictionary_encode()
-        ids = pa.array(self._ids(words.dictionary.cast(pa.string()).to_pylist()), pa.large_binary())
+        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._ids(distinct), pa.large_binary())
         data, offsets = flat_bytes(ids.take(words.indices))
         return cut_at(data, offsets[first_words])
 
@@ -63,14 +67,25 @@ class WordwiseEncoder:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where ASCII white space follows a word. Returns the pieces, and the offsets of each text's pieces."""
+    """Cut texts where ASCII white space follows a word, or a punctuation mark an ASCII letter.
+
+    Returns the pieces, and the offsets of each text's pieces among them.
+    """
     data, offsets = flat_bytes(texts)
-    is_space = _IS_ASCII_SPACE[data]
-    ends = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (kinds[1:] == _MARK) & (kinds[:-1] == _LETTER)
+    ends = np.flatnonzero((kinds[1:] == _SPACE) & (kinds[:-1] != _SPACE)) + 1
     # All other white space is two bytes led by C2 or three led by E1 to E3. No cut follows such a character.
     second_last, third_last = data[np.maximum(ends - 2, 0)], data[np.maximum(ends - 3, 0)]
-    is_cut = np.zeros(len(data) + 1, bool)
     is_cut[ends[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_at(data, cuts), np.searchsorted(cuts, offsets)
+
+
+def survives_splitting(added_token: dict) -> bool:
+    """Whether one of a tokenizer's added tokens is found in the pieces of a text exactly where it is in the whole."""
+    content = added_token["content"]
+    needs_context = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    return not needs_context and content == content.strip() and len(split_words(pa.array([content]))[0]) == 1
