@@ -92,9 +92,9 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
     def stage_checks() -> DataFrame:
         return tx.stage(check_batches(archive.batches, archive.sheet_rows, feeds).drop("verdicts"))
 
-    def read_and_outline(table: Table) -> tuple[DataFrame, DataFrame]:
+    def read_and_outline(table: Table) -> tuple[list[DataFrame], DataFrame]:
         per_feed = [archive.rows(feed, lookup) for feed in table.feeds if feed in feeds]
-        return union_all(per_feed), tx.stage(union_all(batch_outlines(rows, table) for rows in per_feed))
+        return per_feed, tx.stage(union_all(batch_outlines(rows, table) for rows in per_feed))
 
     steps = [stage_checks, partial(earlier_results, tx, archive.batches, feeds)]
     checked, earlier, *read = concurrently(tx.spark, [*steps, *(partial(read_and_outline, table) for table in tables)])
@@ -118,7 +118,7 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
         if table.surrogate_key != "restart":
             tx.marks[key_mark(table)] = tx.marks.get(key_mark(table), 0) + sum(total.keys_used for total in reach)
         if any(constraints(feed) for feed in table.feeds):
-            writes.append(partial(_write_rejected_rows, tx, table, rows))
+            writes.append(partial(_write_rejected_rows, tx, table, union_all(rows)))
     concurrently(tx.spark, writes)
     linked = [table for table in archive.tables.values() if table.link]
     concurrently(tx.spark, [partial(link_table, tx, archive, table, changed) for table in linked])

@@ -68,7 +68,7 @@ def import_table(tx: Transaction, table: Table, rows: DataFrame) -> None:
         tx.spark,
         [
             rows.selectExpr("coalesce(max(row_key), 0)").first,
-            partial(tx.save, table.name, rows, table.partition, sort_by=["company_id", "row_key"]),
+            partial(tx.save, table.name, rows, table.partition(tx), sort_by=["company_id", "row_key"]),
             partial(tx.save, IMPORTED_YEARS, years.where("year IS NOT NULL").distinct()),
         ],
     )

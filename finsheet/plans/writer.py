@@ -30,11 +30,16 @@ LINK_WARNINGS = "link_warnings"
 
 
 def write_table(
-    tx: Transaction, table: Table, rows: DataFrame, placed: DataFrame, reached: set[str], earlier: DataFrame | None
+    tx: Transaction,
+    table: Table,
+    rows_per_feed: list[DataFrame],
+    placed: DataFrame,
+    reached: set[str],
+    earlier: DataFrame | None,
 ) -> None:
-    """Write the ``rows`` that the ``placed`` batches keep. ``reached`` labels the partitions of the periods won."""
+    """Write the rows that the ``placed`` batches keep. ``reached`` labels the partitions of the periods they won."""
     is_loaded = f"target_table = {literal(table.name)} AND rows_loaded > 0"
-    written = _as_stored(table, rows, placed.where(is_loaded), tx.now)
+    written = union_all(_as_stored(table, rows, placed.where(is_loaded), tx.now) for rows in rows_per_feed)
     if table.load_mode == "condition":
         loads = placed if earlier is None else union_all([placed, earlier])
         _delete_and_insert(tx, table, tx.stage(written), loads.where(is_loaded))
@@ -132,5 +137,7 @@ def _store_warnings(tx: Transaction, table: Table, linked: DataFrame) -> None:
     if WARNING in linked.columns:
         kind = named(target_table=literal(table.name), warning=WARNING, loaded_at=literal(tx.now))
         warned = linked.where(f"{WARNING} IS NOT NULL").groupBy("company_id", "batch_id", *kind)
-        if count := tx.write(LINK_WARNINGS, warned.agg(*named(row_count="count(*)"))).count():
-            log.warning("%s: %d warnings (details in %s)", table.name, count, LINK_WARNINGS)
+        stored = tx.write(LINK_WARNINGS, warned.agg(*named(row_count="count(*)")))
+        count, example = stored.selectExpr("count(*)", "min(warning)").first()
+        if count:
+            log.warning("%s: %d warnings such as %r (all in %s)", table.name, count, example, LINK_WARNINGS)
