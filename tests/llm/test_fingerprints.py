@@ -37,7 +37,8 @@ def test_sketches_that_are_not_full_are_exact(spark):
 
 
 def test_full_sketches_estimate_without_bias(spark):
-    pairs = [(f"{prose(n, 20 * n)} {prose(-n, 900)}", f"{prose(n, 20 * n)} {prose(f'b{n}', 400)}") for n in range(1, 80)]
+    shared = {n: prose(n, 20 * n) for n in range(1, 80)}
+    pairs = [(f"{text} {prose(f'a{n}', 900)}", f"{text} {prose(f'b{n}', 400)}") for n, text in shared.items()]
     estimated, true = estimates(spark, pairs, 128), exact(pairs)
     errors = np.c_[estimated[:, :2] - true[:, :2], estimated[:, 2] / true[:, 2] - 1]
     assert (np.abs(errors.mean(axis=0)) < [0.015, 0.015, 0.03]).all()
