@@ -42,18 +42,22 @@ SEEN_VERSIONS = "seen_versions"
 _SEEN_KEY = [*UPLOAD, "listed_size"]
 
 
-def hashed_files(tx: Transaction, landing: Landing, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def hashed_files(
+    tx: Transaction, landing: Landing, files: DataFrame, feeds: Sequence[Feed], streamed: bool = False
+) -> DataFrame:
     """Add ``file_md5`` and ``is_seen`` to each version and feed, and remember it as seen from now on.
 
-    Only the bytes of versions that were not seen before are read.
+    Only the bytes of versions that were not seen before are read. A stream replays old versions that other uploads
+    pass over, and must then replay the newest too, so it counts as seen only what was ``streamed``.
     """
     unseen, known = tx.stage(files), []
     if SEEN_VERSIONS in tx:
-        seen = tx.read(SEEN_VERSIONS, partition_labels(unseen, MODIFIED_MONTH)).drop("company_id")
-        files = tx.stage(unseen.join(seen, _SEEN_KEY, "left"))
+        seen = tx.read(SEEN_VERSIONS, partition_labels(unseen, MODIFIED_MONTH)).where(f"streamed OR NOT {streamed}")
+        files = tx.stage(unseen.join(seen.groupBy(*_SEEN_KEY).agg(*named(file_md5="max(file_md5)")), _SEEN_KEY, "left"))
         unseen = files.where("file_md5 IS NULL").drop("file_md5")
         known = [files.where("file_md5 IS NOT NULL").selectExpr("*", "true AS is_seen")]
-    hashed = tx.write(SEEN_VERSIONS, landing.with_hashes(unseen, feeds), MODIFIED_MONTH)
+    hashed = landing.with_hashes(unseen, feeds).selectExpr("*", f"{streamed} AS streamed")
+    hashed = tx.write(SEEN_VERSIONS, hashed, MODIFIED_MONTH).drop("streamed")
     return union_all([hashed.selectExpr("*", "false AS is_seen"), *known])
 
 

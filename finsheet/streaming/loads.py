@@ -27,8 +27,8 @@ def stream_landing_ingest(spark: SparkSession, source_dir: str, pace: Pace = DEF
 
     def ingest(tx: Transaction, sightings: DataFrame) -> None:
         landing = Landing(sightings, work.landing_folder)
-        arrived = hashed_files(tx, landing, per_feed(landing.versions(), feeds), feeds).where("NOT is_seen")
-        files = with_predecessors(tx, work, arrived)
+        arrived = hashed_files(tx, landing, per_feed(landing.versions(), feeds), feeds, streamed=True)
+        files = with_predecessors(tx, work, arrived.where("NOT is_seen"))
         changed = files.where("file_md5 IS DISTINCT FROM coalesce(preceding_file.file_md5, last_batch.file_md5)")
         batches = upload(tx, work, changed, landing)
         results = load_uploads(tx, work, feeds, batches)

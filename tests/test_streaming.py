@@ -87,6 +87,16 @@ def test_content_that_changes_back_is_loaded_again_but_a_repeated_sighting_is_no
     assert_same_rows(table.select("batch_id", "warehouse_code"), [(OWN_IDS + 3, "A")])
 
 
+def test_stream_and_upload_never_set_each_others_table_back(spark, inputs, warehouse_dir):
+    for day, (name, code) in enumerate([("old", "A"), ("new", "B"), ("new", "C")], 1):
+        inputs.add_file(f"Danh_sach_kho {name}.xlsx", workbook(list_sheet("dim_warehouse", [code])), day)
+    upload = partial(upload_changed_files, spark, inputs.path, warehouse_dir=warehouse_dir)
+    upload()
+    loads.stream_landing_ingest(spark, inputs.path, warehouse_dir=warehouse_dir)
+    assert_same_rows(Warehouse(spark, warehouse_dir).read("dim_warehouse").select("warehouse_code"), ["C"])
+    assert_same_rows(upload().select("change_kind"), [("unchanged",)] * 2)
+
+
 def test_a_watched_folder_shows_every_version_of_a_workbook_however_old(spark, inputs, tmp_path, warehouse_dir):
     file = tmp_path / "drop/c3/_2026/Danh_sach_kho bản 1.xlsx"
     file.parent.mkdir(parents=True)
