@@ -34,6 +34,7 @@ REACH = 2
 """Pages on either side, in URL order, among which the nearest are sought."""
 COPY_SHARE = 0.8
 SAMPLE_PER_SLICE = 128
+MAX_SAMPLE = 1_000_000
 SLICES_PER_PARTITION = 4
 PAGES_PER_BATCH = 256
 
@@ -106,9 +107,10 @@ def _common_lengths(a: list[int], b: list[int]) -> np.ndarray:
 
 
 def _sample_places(placed: DataFrame) -> list[str]:
-    """Sorted places of real pages, a fixed number for each shuffle partition."""
+    """Sorted places of real pages, a fixed number for each shuffle partition. They decide only how work is cut."""
     partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, partitions * SLICES_PER_PARTITION * SAMPLE_PER_SLICE / max(placed.count(), 1))
+    wanted = min(partitions * SLICES_PER_PARTITION * SAMPLE_PER_SLICE, MAX_SAMPLE)
+    share = min(1.0, wanted / max(placed.count(), 1))
     return sorted(set(placed.select("place").sample(share, seed=0).toArrow()["place"].to_pylist()))
 
 
