@@ -2,7 +2,7 @@
 
 A window sends a whole group to one task, and one company may own a third of all batches. Here rows are cut
 into ordered slices by range partitioning. Each slice is accumulated on its own, and receives from the slices
-before it one pre-aggregated row.
+before it one pre-aggregated row. Rows that turn out tiny once written are a single slice, without any shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finsheet.session import Stage, materialize
+from finsheet.session import Stage, is_tiny, materialize
 
 SLICE = "slice_no"
 
@@ -31,7 +31,19 @@ def before_each_row(
     The function is ``sum`` (0 for the first row), ``max`` or ``min`` (null for the first row). A rank is the
     sum of 1; the previous row is the ``max`` of a struct that starts with the ordering columns.
     """
-    return accumulate(stage(sliced(rows, [*keys, *order])), keys, order, **aggregates)
+    slices, carried = stage(rows), dict.fromkeys(aggregates, "NULL")
+    if is_one_slice := is_tiny(slices):
+        slices = slices.coalesce(1).withColumn(SLICE, F.spark_partition_id())
+    else:
+        slices = stage(sliced(slices, [*keys, *order]))
+    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = [F.expr(f"{how}({value})").over(earlier_rows).alias(name) for name, (how, value) in aggregates.items()]
+    accumulated = slices.select("*", *within)
+    if not is_one_slice:
+        accumulated = accumulated.join(F.broadcast(_carry(slices, keys, aggregates)), [*keys, SLICE], "left")
+        carried = {name: f"_carried_{name}" for name in aggregates}
+    combined = [f"{_COMBINE[how].format(carried[name], name)} AS {name}" for name, (how, _) in aggregates.items()]
+    return accumulated.selectExpr(*[f"`{name}`" for name in rows.columns], *combined)
 
 
 def sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -39,20 +51,6 @@ def sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def accumulate(
-    slices: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **aggregates: tuple[str, str]
-) -> DataFrame:
-    """``before_each_row`` for rows that were ``sliced`` and written, which gives each slice its own file."""
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = [F.expr(f"{how}({value})").over(earlier_rows).alias(name) for name, (how, value) in aggregates.items()]
-    rows, carried = slices.select("*", *within), dict.fromkeys(aggregates, "NULL")
-    if len(slices.inputFiles()) > 1:
-        rows = rows.join(F.broadcast(_carry(slices, keys, aggregates)), [*keys, SLICE], "left")
-        carried = {name: f"_carried_{name}" for name in aggregates}
-    combined = [f"{_COMBINE[how].format(carried[name], name)} AS {name}" for name, (how, _) in aggregates.items()]
-    return rows.selectExpr(*[f"`{name}`" for name in slices.columns if name != SLICE], *combined)
-
-
 def _carry(slices: DataFrame, keys: Sequence[str], aggregates: dict[str, tuple[str, str]]) -> DataFrame:
     """What a group brings into a slice. Only a slice's first group began earlier, so this has a row per slice."""
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

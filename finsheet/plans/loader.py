@@ -22,7 +22,7 @@ from finsheet.operators.constraints import BROKEN, KEYLESS, constraints
 from finsheet.operators.sheets import ORIGIN
 from finsheet.operators.validation import check_batches
 from finsheet.plans.archive import MAX_SEPARATE_SCANS, Archive
-from finsheet.plans.placement import KEYS_USED, key_mark, place_batches, sliced_for_keys
+from finsheet.plans.placement import KEYS_USED, key_mark, place_batches
 from finsheet.plans.results import (
     LOAD_RESULTS,
     batch_outlines,
@@ -33,7 +33,7 @@ from finsheet.plans.results import (
 )
 from finsheet.plans.tables import Table, lookups_first
 from finsheet.plans.writer import link_table, write_table
-from finsheet.session import concurrently, no_rows, union_all
+from finsheet.session import concurrently, is_tiny, no_rows, union_all
 from finsheet.sources.partitions import company_group
 from finsheet.sources.warehouse import Transaction, partition_labels
 
@@ -89,19 +89,24 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
     def lookup(name: str) -> DataFrame:
         return tx.read(name) if name in tx else no_rows(tx.spark, archive.tables[name].schema())
 
-    def stage_checks() -> DataFrame:
-        return tx.stage(check_batches(archive.batches, archive.sheet_rows, feeds).drop("verdicts"))
+    def staged(rows: DataFrame) -> DataFrame:
+        """Several feeds are planned and run side by side. One goes straight into the plan of its results."""
+        return tx.stage(rows) if len(feeds) > 1 else rows
+
+    def check() -> DataFrame:
+        return staged(check_batches(archive.batches, archive.sheet_rows, feeds).drop("verdicts"))
 
     def read_and_outline(table: Table) -> tuple[list[DataFrame], DataFrame]:
         per_feed = [archive.rows(feed, lookup) for feed in table.feeds if feed in feeds]
-        return per_feed, tx.stage(union_all(batch_outlines(rows, table) for rows in per_feed))
+        return per_feed, staged(union_all(batch_outlines(rows, table) for rows in per_feed))
 
-    steps = [stage_checks, partial(earlier_results, tx, archive.batches, feeds)]
+    steps = [check, partial(earlier_results, tx, archive.batches, feeds)]
     checked, earlier, *read = concurrently(tx.spark, [*steps, *(partial(read_and_outline, table) for table in tables)])
     results = batch_results(checked, union_all(outlines for _, outlines in read), feeds, clear)
     results = results.selectExpr("*", f"{literal(tx.now)} AS loaded_at")
-    placed = tx.stage(place_batches(tx, tables, tx.stage(sliced_for_keys(results, tables)), earlier))
-    results, totals = placed.select(*results.columns), _totals(tx, tables, placed)
+    placed = tx.stage(place_batches(tx, tables, results, earlier))
+    results = placed.select(*results.columns)
+    totals = _totals(tx, tables, placed.coalesce(1) if is_tiny(placed) else placed)
     tx.marks[REFUSED_BATCHES] = tx.marks.get(REFUSED_BATCHES, 0) + sum(each.batches for each in totals if each.reason)
 
     writes, changed = [partial(tx.save, LOAD_RESULTS, results, results_partition(tx))], {}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from finsheet.functions.sql import case, is_in, literal, named
 from finsheet.operators.lookup import splittable
-from finsheet.operators.ordered import accumulate, sliced
+from finsheet.operators.ordered import before_each_row
 from finsheet.operators.periods import OWNER, kept_periods, period_owners
 from finsheet.plans.tables import Table
 from finsheet.session import concurrently, union_all
@@ -30,25 +30,22 @@ def key_mark(table: Table) -> str:
     return f"row_key:{table.name}"
 
 
-def sliced_for_keys(results: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Batch results in the slices that ``place_batches`` needs them written in."""
-    shares_keys = _is_for([table.name for table in tables if table.surrogate_key == "shared"])
-    return sliced(results.selectExpr("*", f"if({shares_keys}, 0, company_id) AS key_owner"), [*_SEQUENCE, *LOAD_ORDER])
-
-
-def place_batches(state: Snapshot, tables: Sequence[Table], results: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Add to the written ``results`` the periods that each batch ``kept`` and the ``last_key`` before its rows.
+def place_batches(tx: Transaction, tables: Sequence[Table], results: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Add to the ``results`` the periods that each batch ``kept`` and the ``last_key`` before its rows.
 
     ``earlier`` are the results of earlier loads, whose batches may come later in load order.
     """
-    placed = _with_last_key(state, tables, results, earlier)
+    shares_keys = _is_for([table.name for table in tables if table.surrogate_key == "shared"])
+    results = results.selectExpr("*", f"if({shares_keys}, 0, company_id) AS key_owner")
+    results = before_each_row(results, _SEQUENCE, LOAD_ORDER, tx.stage, rows_before=("sum", KEYS_USED))
+    placed = _with_last_key(tx, tables, results, earlier)
     by_range = [table.name for table in tables if table.load_mode == "range"]
     by_own_periods = [table.name for table in tables if table.load_mode in ("replace", "day", "month")]
     owners = []
     if by_own_periods:
         owners.append(period_owners(_claims(results, earlier, by_own_periods), by_range=False))
     if by_range:
-        imported = state.read(IMPORTED_YEARS).where(_is_for(by_range)) if IMPORTED_YEARS in state else None
+        imported = tx.read(IMPORTED_YEARS).where(_is_for(by_range)) if IMPORTED_YEARS in tx else None
         owners.append(period_owners(_claims(results, earlier, by_range), by_range=True, occupied_years=imported))
     if owners:
         placed = placed.join(kept_periods(union_all(owners).where("is_new")).drop("company_id"), "batch_id", "left")
@@ -79,7 +76,7 @@ def _with_last_key(
     state: Snapshot, tables: Sequence[Table], results: DataFrame, earlier: DataFrame | None
 ) -> DataFrame:
     """Keys run on in load order, so a batch needs only the number of rows before it: a sum over batches."""
-    results, used = accumulate(results, _SEQUENCE, LOAD_ORDER, rows_before=("sum", KEYS_USED)), "0"
+    used = "0"
     if earlier is not None:
         per_company = earlier.groupBy("target_table", "company_id").agg(*named(used=f"sum({KEYS_USED})"))
         results = results.join(splittable(per_company), ["target_table", "company_id"], "left")

@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from finsheet.sources.files import Folder
+from finsheet.sources.files import Folder, total_bytes
 
 T = TypeVar("T")
 
@@ -26,6 +26,7 @@ Stage = Callable[..., DataFrame]
 """A function like ``materialize``: it writes a DataFrame to shared storage and reads it back."""
 
 CONCURRENT_ACTIONS = 8
+TINY_BYTES, TINY_FILES = 2**20, 32
 
 # No job depends on these for its result.
 SESSION_SETTINGS = {
@@ -35,6 +36,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, which a feed with many fields would otherwise get.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A table is read as a list of folders, which up to this many are listed sooner without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Twenty tables run near-identical plans; let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -77,6 +80,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_tiny(written: DataFrame) -> bool:
+    """Whether a written table is so small that one task handles it sooner than any shuffle could spread it."""
+    files = written.inputFiles()
+    return len(files) <= TINY_FILES and total_bytes(written.sparkSession, files) <= TINY_BYTES
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that tasks need no installed copy of it."""
     with _shipping:

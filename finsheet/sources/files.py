@@ -76,3 +76,9 @@ class ScratchFolder(Folder):
 
     def discard(self) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)
+
+
+def total_bytes(spark: SparkSession, uris: list[str]) -> int:
+    """The size of files named as ``DataFrame.inputFiles`` names them."""
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)) for uri in uris]
+    return sum(path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen() for path in paths)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from finsheet.config import Config, ConfigError, Feed, Field, Sheet
-from finsheet.session import concurrently
+from finsheet.session import union_all
 from finsheet.sources.files import Folder
 
 SCHEMAS = {
@@ -56,10 +56,7 @@ def stream_input(spark: SparkSession, source_dir: str, name: str, **options) ->
 
 def read_config(spark: SparkSession, source_dir: str) -> Config:
     """Read and check the configuration in the tables ``feed_sheets``, ``feed_fields`` and ``feed_terms``."""
-    tables = ("feed_sheets", "feed_fields", "feed_terms")
-    sheet_rows, field_rows, term_rows = concurrently(
-        spark, [partial(_config_rows, spark, source_dir, name) for name in tables]
-    )
+    sheet_rows, field_rows, term_rows = _config_rows(spark, source_dir, ["feed_sheets", "feed_fields", "feed_terms"])
     specs, fields, terms = defaultdict(list), defaultdict(list), defaultdict(dict)
     for row in sheet_rows:
         specs[row.feed].append(row)
@@ -79,11 +76,15 @@ def read_yaml_config(spark: SparkSession, path: str) -> Config:
     return Config.from_dict(yaml.safe_load(Folder(spark, folder or ".").read_text(name)))
 
 
-def _config_rows(spark: SparkSession, source_dir: str, name: str) -> list[Row]:
-    rows = read_input(spark, source_dir, name).take(MAX_CONFIG_ROWS + 1)
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ConfigError(f"{name} has more than {MAX_CONFIG_ROWS} rows, too many for a configuration table")
-    return sorted(rows, key=lambda row: row[0])
+def _config_rows(spark: SparkSession, source_dir: str, names: list[str]) -> Iterator[list[Row]]:
+    """The rows of each table in the order of its first column, all fetched by one task."""
+    tables = union_all(read_input(spark, source_dir, name).selectExpr(f"struct(*) AS {name}") for name in names)
+    fetched = tables.coalesce(1).take(len(names) * MAX_CONFIG_ROWS + 1)
+    for name in names:
+        rows = [row[name] for row in fetched if row[name] is not None]
+        if len(rows) > MAX_CONFIG_ROWS:
+            raise ConfigError(f"{name} has more than {MAX_CONFIG_ROWS} rows, too many for a configuration table")
+        yield sorted(rows, key=lambda row: row[0])
 
 
 def _feed(specs: list[Row], fields: list[Field]) -> Feed:

@@ -59,8 +59,9 @@ def warehouse_dir(tmp_path):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
+def as_on_a_cluster(spark, monkeypatch):
     """Small data takes the plans of large data: many partitions and no automatic broadcasts."""
+    monkeypatch.setattr("finsheet.session.TINY_BYTES", -1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
         spark.conf.set(key, value)
