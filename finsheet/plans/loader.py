@@ -35,13 +35,15 @@ from finsheet.plans.tables import Table, lookups_first
 from finsheet.plans.writer import link_table, write_table
 from finsheet.session import concurrently, is_tiny, no_rows, union_all
 from finsheet.sources.partitions import company_group
-from finsheet.sources.warehouse import Transaction, partition_labels
+from finsheet.sources.warehouse import Transaction
 
 log = logging.getLogger(__name__)
 
 REJECTED_ROWS = "rejected_rows"
 REFUSED_BATCHES = "batches:refused"
 """The mark that counts every batch that a load has ever refused."""
+CONTESTED_FROM = 2
+"""With fewer batches per company, most of a feed's rows stay, so they are staged once rather than read twice."""
 
 
 def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -> DataFrame:
@@ -61,15 +63,18 @@ def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -
 
 def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clear: bool = False) -> DataFrame:
     """Apply all the archive's batches of these feeds and return their rows of ``load_results``."""
+    uncontested = set()
     if len(feeds) > MAX_SEPARATE_SCANS:
         archive = replace(archive, batches=tx.stage(archive.batches))
-        with_batches = partition_labels(archive.batches, "feed")
-        feeds = [feed for feed in feeds if feed.name in with_batches] or feeds[:1]
+        per_company = named(batches="count(*) / approx_count_distinct(company_id)")
+        per_company = dict(archive.batches.groupBy("feed").agg(*per_company).collect())
+        feeds = [feed for feed in feeds if feed.name in per_company] or feeds[:1]
+        uncontested = {name for name, batches in per_company.items() if batches < CONTESTED_FROM}
     archive = archive.only(archive.batches).sorted_by_feed(feeds, tx.stage)
     results = []
     for tables in lookups_first(archive.tables[feed.target_table] for feed in feeds):
         their_feeds = [feed for table in tables for feed in table.feeds if feed in feeds]
-        results.append(_load_tables(tx, archive, tables, their_feeds, clear))
+        results.append(_load_tables(tx, archive, tables, their_feeds, uncontested, clear))
     return union_all(results)
 
 
@@ -85,7 +90,9 @@ def forget_loads(tx: Transaction, tables: Sequence[Table]) -> None:
         tx.save(LOAD_RESULTS, tx.read(LOAD_RESULTS, []), results_partition(tx), replacing=theirs)
 
 
-def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds: list[Feed], clear: bool) -> DataFrame:
+def _load_tables(
+    tx: Transaction, archive: Archive, tables: list[Table], feeds: list[Feed], uncontested: set[str], clear: bool
+) -> DataFrame:
     def lookup(name: str) -> DataFrame:
         return tx.read(name) if name in tx else no_rows(tx.spark, archive.tables[name].schema())
 
@@ -96,13 +103,22 @@ def _load_tables(tx: Transaction, archive: Archive, tables: list[Table], feeds:
     def check() -> DataFrame:
         return staged(check_batches(archive.batches, archive.sheet_rows, feeds).drop("verdicts"))
 
-    def read_and_outline(table: Table) -> tuple[list[DataFrame], DataFrame]:
-        per_feed = [archive.rows(feed, lookup) for feed in table.feeds if feed in feeds]
-        return per_feed, staged(union_all(batch_outlines(rows, table) for rows in per_feed))
+    def read_rows(feed: Feed) -> DataFrame:
+        rows = archive.rows(feed, lookup)
+        return tx.stage(rows) if feed.name in uncontested else rows
+
+    def read_and_outline(table: Table) -> tuple[list[DataFrame], DataFrame | None]:
+        per_feed = {feed.name: read_rows(feed) for feed in table.feeds if feed in feeds}
+        if per_feed.keys() <= uncontested:
+            return list(per_feed.values()), None
+        return list(per_feed.values()), staged(union_all(batch_outlines([(rows, table)]) for rows in per_feed.values()))
 
     steps = [check, partial(earlier_results, tx, archive.batches, feeds)]
     checked, earlier, *read = concurrently(tx.spark, [*steps, *(partial(read_and_outline, table) for table in tables)])
-    results = batch_results(checked, union_all(outlines for _, outlines in read), feeds, clear)
+    outlines = [outline for _, outline in read if outline is not None]
+    if written := [(rows, table) for table, (own, outline) in zip(tables, read) if outline is None for rows in own]:
+        outlines.append(batch_outlines(written))
+    results = batch_results(checked, union_all(outlines), feeds, clear)
     results = results.selectExpr("*", f"{literal(tx.now)} AS loaded_at")
     placed = tx.stage(place_batches(tx, tables, results, earlier))
     results = placed.select(*results.columns)

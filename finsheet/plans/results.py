@@ -7,7 +7,7 @@ applied and which ``periods`` they claimed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,7 @@ from finsheet.operators.periods import WHOLE_TABLE
 from finsheet.operators.sheets import feed_setting
 from finsheet.plans.archive import LINE, SHEET_LINES
 from finsheet.plans.tables import Table
+from finsheet.session import union_all
 from finsheet.sources.partitions import company_group
 from finsheet.sources.warehouse import Snapshot, partition_labels
 from finsheet.transforms import transform_of
@@ -42,20 +43,25 @@ def earlier_results(state: Snapshot, batches: DataFrame, feeds: Sequence[Feed])
     return state.read(LOAD_RESULTS, partition_labels(targeted, results_partition(state)))
 
 
-def batch_outlines(rows: DataFrame, table: Table) -> DataFrame:
+def batch_outlines(rows_by_table: Iterable[tuple[DataFrame, Table]]) -> DataFrame:
     """What the verdict needs to know of each batch's rows, in the same columns for all tables."""
-    is_undated = f"`{table.date_column}` IS NULL" if table.date_column else "false"
-    sheet = f"if({LINE} = 1, struct(sheet_idx, sheet_name, {SHEET_LINES} AS lines), NULL)"
+
+    def outline(rows: DataFrame, table: Table) -> DataFrame:
+        is_undated = f"`{table.date_column}` IS NULL" if table.date_column else "false"
+        sheet = f"if({LINE} = 1, struct(sheet_idx, sheet_name, {SHEET_LINES} AS lines), NULL)"
+        values = [f"{sheet} AS sheet", f"{table.period} AS period", f"{is_undated} AS is_undated"]
+        return rows.selectExpr("batch_id", *values, BROKEN, KEYLESS, WARNING)
+
     summary = named(
-        sheets=f"sort_array(collect_list({sheet}))",
+        sheets="sort_array(collect_list(sheet))",
         row_count=f"count_if(NOT {KEYLESS})",
-        undated_rows=f"count_if({is_undated})",
+        undated_rows="count_if(is_undated)",
         bad_rows=f"count({BROKEN})",
-        periods=f"sort_array(collect_set({table.period}))",
+        periods="sort_array(collect_set(period))",
         broken=f"sort_array(collect_set({BROKEN}))",
         warnings=f"sort_array(collect_set({WARNING}))",
     )
-    return rows.groupBy("batch_id").agg(*summary)
+    return union_all(outline(*each) for each in rows_by_table).groupBy("batch_id").agg(*summary)
 
 
 def batch_results(checked: DataFrame, outlines: DataFrame, feeds: Sequence[Feed], clear: bool) -> DataFrame:

@@ -93,7 +93,7 @@ def _as_stored(table: Table, rows: DataFrame, batches: DataFrame, loaded_at: dat
     if claims_periods:
         # Spark applies this to the raw sheet rows, so a batch that keeps nothing is neither shuffled nor typed.
         batches = batches.where("kept IS NOT NULL")
-        rows = rows.join(batches, "batch_id", "left_semi")
+        rows = rows.join(batches.select("batch_id"), "batch_id", "left_semi")
     sheets = batches.selectExpr("*", "explode(sheets) AS sheet").selectExpr(
         "batch_id",
         "sheet.sheet_idx",

@@ -23,6 +23,8 @@ from finsheet.sources.files import Folder, ScratchFolder
 _PART = "_part"
 _UNPARTITIONED = "all"
 _CHANGE_NO, _REMOVED = "_change_no", "_removed"
+# Only a commit makes a folder count, so none needs a marker file of its own.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Snapshot:
@@ -88,7 +90,7 @@ class Transaction(Snapshot):
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Materialize an intermediate result that is needed only until the transaction ends."""
         path = self._staging.new_path()
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.options(**_UNMARKED).parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def declare(self, table: str, schema: StructType) -> None:
@@ -125,12 +127,12 @@ class Transaction(Snapshot):
         folder = f"tables/{table}/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         if partition is None:
-            rows.write.options(**options or {}).parquet(path)
+            rows.write.options(**_UNMARKED, **options or {}).parquet(path)
             added = {_UNPARTITIONED: folder}
         else:
             # Rebalancing gives few files per partition, and splits a large partition over many tasks.
             labelled = rows.selectExpr("*", f"{partition} AS {_PART}").hint("rebalance", _PART)
-            writer = labelled.sortWithinPartitions(_PART, *sort_by).write.options(**options or {})
+            writer = labelled.sortWithinPartitions(_PART, *sort_by).write.options(**_UNMARKED, **options or {})
             writer.parquet(path, partitionBy=_PART)
             written = [name for name in self._folder.children(folder) if name.startswith(f"{_PART}=")]
             added = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
