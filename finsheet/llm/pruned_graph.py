@@ -12,9 +12,14 @@ DEGREE = 16
 """Edges that pruning leaves a node. It may gather twice as many before it is pruned again."""
 ALPHA = 1.2
 MEDOIDS = 8
-QUERIES_AT_ONCE = 128
+INSERTED_AT_ONCE, QUERIES_AT_ONCE = 128, 384
 # Range search also walks through points this many radii away, which may be the only way to one within the radius.
 DETOUR = 1.5
+# Where a step reaches more than this share of all pairs, one matrix product measures them sooner than pair by pair.
+DENSE_SHARE = 1 / 16
+ELEMENTS_AT_ONCE = 2**15
+
+_EXPANDED, _LOW_HALF = 1, 2**32 - 1
 
 
 class PrunedGraph:
@@ -31,7 +36,7 @@ class PrunedGraph:
         graph = cls(vectors, np.full((len(vectors), 2 * DEGREE), len(vectors)))
         waiting = np.setdiff1d(np.arange(len(vectors)), graph.medoids)
         while len(waiting):
-            new, waiting = np.split(waiting, [min(max((len(vectors) - len(waiting)) // 2, 1), QUERIES_AT_ONCE)])
+            new, waiting = np.split(waiting, [min(max((len(vectors) - len(waiting)) // 2, 1), INSERTED_AT_ONCE)])
             nearest, _ = graph.search(graph._vectors[new], beam)
             graph.neighbours[new] = graph._pruned(new, np.c_[nearest, np.tile(graph.medoids, (len(new), 1))])
             graph._link_back(new)
@@ -41,45 +46,62 @@ class PrunedGraph:
         """Greedy search from the medoids: the ``beam`` nearest nodes found for each query, and their cosines."""
         seen = np.zeros((len(queries), self._none + 1), bool)
         seen[:, self._none] = True
-        nodes, cosines = np.full((len(queries), beam), self._none), np.full((len(queries), beam), -np.inf, np.float32)
-        unexpanded = np.zeros(nodes.shape, bool)
+        vacant = _entries(np.float32([-np.inf]), self._none) | _EXPANDED
+        held = np.full((len(queries), beam), vacant)
         active, met = np.arange(len(queries)), np.tile(self.medoids, (len(queries), 1))
         while len(active):
-            is_new = ~seen[active[:, None], met]
-            seen[active[:, None], met] = True
-            measured = np.where(is_new, (self._vectors[met] @ queries[active, :, None])[..., 0], -np.inf)
-            best = np.argsort(-np.hstack([cosines[active], measured]), axis=1)[:, :beam]
-            for held, arriving in ((nodes, met), (cosines, measured), (unexpanded, is_new)):
-                held[active] = np.take_along_axis(np.hstack([held[active], arriving]), best, axis=1)
-            active = active[unexpanded[active].any(axis=1)]
-            nearest = unexpanded[active].argmax(axis=1)
-            unexpanded[active, nearest] = False
-            met = self.neighbours[nodes[active, nearest]]
-        return nodes, cosines
+            cells = met + active[:, None] * seen.shape[1]
+            new = np.flatnonzero(~seen.take(cells))
+            seen.put(cells.take(new), True)
+            nodes, arriving = met.take(new), np.full(met.shape, vacant)
+            arriving.put(new, _entries(self._cosines(nodes, queries, active.take(new // met.shape[1])), nodes))
+            best = np.sort(np.hstack([held[active], arriving]), axis=1)[:, :beam]
+            next_up = np.arange(len(best)), (best & _EXPANDED).argmin(axis=1)
+            going = best[next_up] & _EXPANDED == 0
+            best[next_up] |= _EXPANDED
+            held[active] = best
+            active, met = active[going], self.neighbours[_unpacked(best[next_up][going])[0]]
+        return _unpacked(held)
 
     def range_search(self, queries: np.ndarray | None, least_cosine: float, beam: int) -> np.ndarray:
         """Which nodes (columns) may be within range of which queries (rows); None asks for the graph's own vectors.
 
-        Where greedy search ends in range, it goes on along all edges of all nodes in range, however many they are.
+        Once greedy search is in range, it goes on along all edges of all nodes in range, however many they are.
         """
         own = queries is None
         queries = self._vectors[:-1] if own else queries.astype(np.float32)
-        edges = np.zeros((self._none + 1, self._none + 1), np.float32)
-        edges[np.arange(self._none)[:, None], self.neighbours] = 1
-        edges = np.maximum(edges, edges.T)
         wide = 1 - DETOUR**2 * (1 - least_cosine) - 1e-5
-        found = np.eye(len(queries), self._none + 1, dtype=bool) & own
-        for rows in np.array_split(np.arange(len(queries)), -(-len(queries) // QUERIES_AT_ONCE)):
-            nodes, cosines = self.search(queries[rows], beam)
-            found[rows[:, None], nodes] |= cosines >= wide
-            frontier = found[rows]
-            while (going := frontier.any(axis=1)).any():
-                rows, sources = rows[going], frontier.any(axis=0)
-                frontier = (frontier[going][:, sources].astype(np.float32) @ edges[sources] > 0) & ~found[rows]
-                reached = frontier.any(axis=0)
-                frontier[:, reached] &= queries[rows] @ self._vectors[reached].T >= wide
-                found[rows] |= frontier
-        return found[:, :-1]
+        found = np.eye(self._none + 1, len(queries), dtype=bool) & own
+        for some in np.array_split(np.arange(len(queries)), -(-len(queries) // QUERIES_AT_ONCE)):
+            nodes, cosines = self.search(queries[some], beam)
+            found[nodes, some[:, None]] |= cosines >= wide
+        edges, frontier = self._edges_both_ways(), found
+        while frontier.any():
+            frontier = self._in_range(_one_step(frontier, *edges) & ~found, queries, wide)
+            found |= frontier
+        return found[:-1].T
+
+    def _cosines(self, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        """Of each node with the query that ``asking`` numbers, in runs whose vectors stay in the processor's cache."""
+        cosines, step = np.empty(len(nodes), np.float32), max(1, ELEMENTS_AT_ONCE // queries.shape[1])
+        for run in (slice(start, start + step) for start in range(0, len(nodes), step)):
+            np.einsum("ij,ij->i", self._vectors.take(nodes[run], 0), queries.take(asking[run], 0), out=cosines[run])
+        return cosines
+
+    def _in_range(self, reached: np.ndarray, queries: np.ndarray, least_cosine: float) -> np.ndarray:
+        """Those of the ``reached`` pairs of a node (row) and a query (column) that are close enough."""
+        if np.count_nonzero(reached) > DENSE_SHARE * reached.size:
+            return reached & (self._vectors @ queries.T >= least_cosine)
+        nodes, asking = np.divmod(np.flatnonzero(reached), len(queries))
+        reached[nodes, asking] = self._cosines(nodes, queries, asking) >= least_cosine
+        return reached
+
+    def _edges_both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sources and targets of all edges and their reverses, ordered by target."""
+        is_edge = self.neighbours != self._none
+        a, b = np.nonzero(is_edge)[0], self.neighbours[is_edge]
+        edges = np.sort(np.r_[a << 32 | b, b << 32 | a])
+        return edges & _LOW_HALF, edges >> 32
 
     def _pruned(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Nearest first, take each candidate unless one already taken is ``ALPHA`` times closer to it."""
@@ -106,6 +128,27 @@ class PrunedGraph:
             self.neighbours[targets[crowded]] = self._pruned(targets[crowded], merged[crowded, : degrees.max()])
 
 
+def _entries(cosines: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    """Beam entries as integers that sort nearest first: the bits of the distance, the node, and ``_EXPANDED``."""
+    return np.maximum(1 - cosines, 0).view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+
+def _unpacked(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes and cosines of beam entries."""
+    return (entries & _LOW_HALF) >> 1, 1 - (entries >> 32).astype(np.int32).view(np.float32)
+
+
+def _one_step(frontier: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The nodes (rows) that an edge leads to from each query's (column's) frontier, for 64 queries to a word."""
+    size = frontier.shape[1]
+    words = np.packbits(np.pad(frontier, ((0, 0), (0, -size % 64))), axis=1).view(np.uint64)
+    followed = words.any(axis=1)[sources]
+    sources, targets = sources[followed], targets[followed]
+    firsts, reached = np.flatnonzero(np.diff(targets, prepend=-1)), np.zeros_like(words)
+    reached[targets[firsts]] = np.bitwise_or.reduceat(words.take(sources, 0), firsts)
+    return np.unpackbits(reached.view(np.uint8), axis=1, count=size).view(bool)
+
+
 def _medoids(vectors: np.ndarray) -> np.ndarray:
     """The most central vector around each of a few far-apart seeds, so that no dense group holds every entry."""
     cosines = vectors @ vectors[:1].T
