@@ -1,13 +1,17 @@
 """Cutting groups of vectors of any size into overlapping clusters that each fit a task.
 
 A shard that is too large gets k-means centres from a bounded sample of its own, and its vectors go to their nearest
-centres; what is still too large is cut again. Centres stay in a table, so any number of groups can be cut at once.
+centres; what is still too large is cut again. Centres are written to a table and measured: few are broadcast, so that
+no vector moves, and many are joined, so that any number of groups can be cut at once.
+
 Near duplicates in the sample count as one vector, so that no cut runs through a dense group and loses its links.
 Such a group ends as one large shard, which the caller compares in tiles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from finsheet.functions.sql import named, with_values
 from finsheet.llm.batches import to_lists, to_matrix
 from finsheet.operators.components import least_reachable
-from finsheet.operators.lookup import Lookup
+from finsheet.operators.lookup import BROADCAST_BYTES, Lookup
 from finsheet.session import materialize, ship_library, union_all
 
 MAX_CENTRES = 512
@@ -73,13 +77,31 @@ def _cut(members: DataFrame, least_cosine: float, overlap: int) -> DataFrame:
     members = with_values(members, parts=f"ceil(size / (centres * {ASSIGNED_PER_CENTRE}))")
     sample = members.where(f"pmod(xxhash64(spread, shard), size) < centres * {SAMPLE_PER_CENTRE}")
     fitted = materialize(sample.groupBy("shard").applyInArrow(fit, "shard long, parts long, matrix array<float>"))
-    fitted = fitted.select("shard", F.expr("explode(sequence(0L, parts - 1)) AS part"), "matrix")
     parts = with_values(members, part="pmod(spread, parts)").drop("parts", "centres")
     schema = StructType([*parts.schema, StructField("child", LongType())])
-    assigned = parts.groupBy("shard", "part").cogroup(fitted.groupBy("shard", "part")).applyInArrow(assign, schema)
+    if fitted.selectExpr("coalesce(sum(4 * size(matrix) + 32), 0)").first()[0] <= BROADCAST_BYTES:
+        assigned = parts.mapInArrow(_where_they_lie(assign, fitted), schema)
+    else:
+        fitted = fitted.select("shard", F.expr("explode(sequence(0L, parts - 1)) AS part"), "matrix")
+        assigned = parts.groupBy("shard", "part").cogroup(fitted.groupBy("shard", "part")).applyInArrow(assign, schema)
     return with_values(assigned, shard="xxhash64(shard, child)", cut_from="size").drop("size", "part", "child")
 
 
+def _where_they_lie(assign: Callable[[pa.Table, pa.Table], pa.Table], fitted: DataFrame) -> Callable:
+    """``assign`` for batches of any shards' vectors, with centres few enough to send to every task."""
+    shared = fitted.sparkSession.sparkContext.broadcast(fitted.toArrow().sort_by("shard").combine_chunks())
+
+    def assign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value["shard"].to_numpy()
+        for batch in batches:
+            rows = pa.table(batch).sort_by("shard")
+            for shard, start, count in zip(*np.unique(rows["shard"], return_index=True, return_counts=True)):
+                centres = shared.value[known.searchsorted(shard) : known.searchsorted(shard, "right")]
+                yield from assign(rows.slice(start, count), centres).to_batches()
+
+    return assign_batches
+
+
 def _centres(sample: np.ndarray, wanted: int, least_cosine: float) -> np.ndarray:
     """Spherical k-means over the sample's groups of near duplicates, started from the largest of them."""
     sample, root = sample.astype(np.float32), np.arange(len(sample))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from finsheet.functions.sql import named, with_values
@@ -31,6 +31,8 @@ from finsheet.session import materialize, ship_library
 # Overlap and beam width of each attempt to reach the recall.
 EFFORTS = ((2, 24), (3, 48), (6, 96))
 
+_HOME = ["group", "shard", "block", "shard_blocks"]
+
 
 class RecallTooLow(RuntimeError):
     """The index missed too many links at every effort."""
@@ -62,8 +64,7 @@ def near_duplicate_vectors(
 
     for overlap, beam in EFFORTS:
         members = overlapping_shards(points.drop("digest", "least_id"), least_cosine, shard_size, overlap)
-        members = dealt(members, "spread")
-        found = materialize(_search(members, _flat_graph(members, beam), least_cosine, beam))
+        found = materialize(_search(members, least_cosine, beam))
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         audit = truth.join(links, "point", "left")
         recall = audit.selectExpr("coalesce(try_divide(sum(coalesce(links, 0)), sum(true_links)), 1)").first()[0]
@@ -82,28 +83,37 @@ def _identified(embeddings: DataFrame) -> DataFrame:
     return rows.selectExpr("vec_id", "group", "embedding AS vector", f"if({can_link}, {digest}, NULL) AS digest")
 
 
-def _flat_graph(members: DataFrame, beam: int) -> DataFrame:
-    """Each ``point`` with all its ``shards``, and the union of the ``neighbours`` that their graphs give it."""
+def _flat_graph(tiles: GroupedData, beam: int) -> DataFrame:
+    """Each ``point`` with its ``homes`` in all its shards, and the union of the ``neighbours`` that it has there."""
 
-    def build(block: pa.Table) -> pa.Table:
-        block = block.sort_by("spread")
+    def build(tile: pa.Table) -> pa.Table:
+        if tile["low_block"][0] != tile["high_block"][0]:
+            return tile.select(["point", *_HOME])[:0].append_column("neighbours", pa.array([], pa.list_(pa.int64())))
+        block = tile.sort_by("spread")
         neighbours = PrunedGraph.build(unit_vectors(block), beam).neighbours
         is_node = neighbours < len(block)
         offsets = np.r_[0, is_node.sum(axis=1).cumsum()].astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, block["point"].to_numpy()[neighbours[is_node]])
-        return block.select(["point", "shard"]).append_column("neighbours", lists)
+        return block.select(["point", *_HOME]).append_column("neighbours", lists)
+
+    schema = "point long, group string, shard long, block int, shard_blocks long, neighbours array<long>"
+    united = named(
+        homes=f"collect_list(struct({', '.join(_HOME)}))",
+        neighbours="array_distinct(flatten(collect_list(neighbours)))",
+    )
+    return tiles.applyInArrow(build, schema).groupBy("point").agg(*united)
 
-    blocks = members.groupBy("group", "shard", "block")
-    built = blocks.applyInArrow(build, "point long, shard long, neighbours array<long>")
-    united = named(shards="collect_list(shard)", neighbours="array_distinct(flatten(collect_list(neighbours)))")
-    return built.groupBy("point").agg(*united)
 
+def _search(members: DataFrame, least_cosine: float, beam: int) -> DataFrame:
+    """Per tile, each linked ``point`` with the rows that it ``links`` to there and one ``root`` of its component.
 
-def _search(members: DataFrame, graph: DataFrame, least_cosine: float, beam: int) -> DataFrame:
-    """Per tile, each linked ``point`` with the rows that it ``links`` to there and one ``root`` of its component."""
+    Building and searching read the same shuffle of the vectors. Only adjacency lists move between the two.
+    """
 
-    def search(tile: pa.Table) -> pa.Table:
+    def search(tile: pa.Table, adjacency: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("spread", "ascending")])
+        adjacency = adjacency.take(pc.index_in(tile["point"], adjacency["point"]))
+        tile = tile.append_column("shards", adjacency["shards"]).append_column("neighbours", adjacency["neighbours"])
         size = int((tile["block"].to_numpy() == tile["low_block"].to_numpy()).sum())
         first_query = 0 if tile["low_block"][0] == tile["high_block"][0] else size
         linked = _verified_links(tile[:size], tile[first_query:], first_query == 0, least_cosine, beam)
@@ -114,8 +124,10 @@ def _search(members: DataFrame, graph: DataFrame, least_cosine: float, beam: int
         roots = points[least_reachable(len(tile), queries, nodes)]
         return pa.table({"point": points, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
 
-    tiles = tiled(members.join(graph, "point")).groupBy("group", "shard", *TILE)
-    return tiles.applyInArrow(search, "point long, links long, root long")
+    tiles = tiled(with_values(dealt(members, "spread"), shard_blocks="blocks")).groupBy("group", "shard", *TILE)
+    graph = _flat_graph(tiles, beam).selectExpr("point", "homes.shard AS shards", "neighbours", "inline(homes)")
+    adjacency = tiled(graph.withColumnRenamed("shard_blocks", "blocks")).drop("block").groupBy("group", "shard", *TILE)
+    return tiles.cogroup(adjacency).applyInArrow(search, "point long, links long, root long")
 
 
 def _verified_links(nodes: pa.Table, queries: pa.Table, same: bool, least_cosine: float, beam: int) -> np.ndarray:

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,8 @@ from finsheet.llm.cluster_shards import overlapping_shards
 from finsheet.llm.embedding_dedup import RecallTooLow, near_duplicate_vectors
 from finsheet.llm.pruned_graph import DEGREE, PrunedGraph
 from finsheet.llm.queries import embedding_near_duplicates
-from tests.llm.corpus import components, with_clashing_columns
+from finsheet.session import materialize
+from tests.llm.corpus import components, plan_of, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
@@ -68,6 +70,28 @@ def test_every_point_is_in_a_shard_of_bounded_blocks(spark):
     assert [400 <= shard.size < 500 for shard in shards if shard.blocks > 1] == [True]
 
 
+def test_broadcast_and_joined_centres_cut_alike(spark, monkeypatch):
+    rows = [(n, f"group {n % 2}", vector.tolist()) for n, vector in enumerate(clouds([1] * 500, 0.05))]
+    points = spark.createDataFrame(rows, "spread long, group string, vector array<float>")
+
+    def cut():
+        return sorted(overlapping_shards(points, 0.98, shard_size=100, overlap=2).select("spread", "shard").collect())
+
+    by_broadcast = cut()
+    monkeypatch.setattr("finsheet.llm.cluster_shards.BROADCAST_BYTES", 0)
+    assert cut() == by_broadcast
+    assert len({row.shard for row in by_broadcast}) > 2
+
+
+def test_building_and_searching_share_one_shuffle_of_the_vectors(spark):
+    rows = [(n, n, vector.tolist()) for n, vector in enumerate(clouds([40], 0.05))]
+    members = spark.createDataFrame(rows, "point long, spread long, vector array<float>")
+    members = materialize(members.selectExpr("*", "'all' AS group", "1L AS copies", "0L AS shard", "3L AS blocks"))
+    found = embedding_dedup._search(members, 0.98, 24)
+    assert sum(row.links for row in found.collect()) == 40 * 39
+    assert re.search(r"ReusedExchange \[.*vector", plan_of(found))
+
+
 def test_audit_repeats_a_poor_index_or_refuses_it(spark, monkeypatch):
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(clouds([2] * 400, 0.12, width=6))]
     frame = spark.createDataFrame(rows, EMBEDDINGS)
