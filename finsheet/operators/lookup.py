@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_SHARE = 0.001
 SALTS = 1024
+BYTES_PER_VALUE = 16
 
 
 class Lookup:
@@ -21,10 +23,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: str):
         self._table, self._key = table, key
-        widths = [
-            f"coalesce(octet_length(`{name}`), 0) + 16" if kind in ("string", "binary") else "16"
-            for name, kind in table.dtypes
-        ]
+        widths = [_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema]
         size = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
         self._is_small = size <= BROADCAST_BYTES
 
@@ -43,6 +42,23 @@ class Lookup:
         return salted.join(copies, [on, "_salt"], "left").drop("_salt")
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in a row, with all that is nested in it."""
+    match kind:
+        case StringType() | BinaryType():
+            parts = [f"octet_length({value})"]
+        case StructType():
+            parts = [_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind]
+        case ArrayType():
+            parts = [f"aggregate({value}, 0L, (total, element) -> total + {_bytes_of('element', kind.elementType)})"]
+        case MapType():
+            sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+            parts = [_bytes_of(f"{side}({value})", ArrayType(held)) for side, held in sides.items()]
+        case _:
+            parts = []
+    return " + ".join([f"{BYTES_PER_VALUE}L", *(f"coalesce({part}, 0)" for part in parts)])
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """An aggregated join side for which adaptive execution can split the other side's hot keys.
 

@@ -66,6 +66,15 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, no_broadcast):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
+@pytest.mark.parametrize("nested", ["array(named_struct('texts', array({}, NULL)), NULL)", "map('text', {})"])
+def test_a_lookup_is_measured_with_what_is_nested_in_it(spark, no_broadcast, monkeypatch, nested):
+    monkeypatch.setattr("finsheet.operators.lookup.BROADCAST_BYTES", 10_000)
+    for length, is_broadcast in ((10, True), (5_000, False)):
+        table = spark.range(3).selectExpr("id", nested.format(f"repeat('x', {length})") + " AS held")
+        joined = lookup.Lookup(table, "id").attach(spark.range(9), "id", ["id"], held="held")
+        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_components_contract_until_a_task_can_hold_them(spark, as_on_a_cluster):
     chains = [(n, n + 3) for n in range(900)]
     star = [(-1, -n) for n in range(2, 400)]
