@@ -2,7 +2,7 @@
 
 Entries come days late and must still count, so no watermark can ever close a group. Only the daily counts,
 which have one group per feed and day, therefore live in Spark's state store. The other monitors keep their
-state in tables, and a micro-batch writes just the batches, or the company groups, that it touches.
+state in tables, and a micro-batch writes just the batches or the runs that it touches.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.functions.sql import named
 from finsheet.operators.load_log import SHEET, latest_entries
-from finsheet.operators.lookup import Lookup
+from finsheet.operators.lookup import Lookup, splittable
 from finsheet.plans.workspace import Workspace
 from finsheet.session import union_all
 from finsheet.sources.partitions import BATCH_GROUP, company_group
@@ -21,6 +21,7 @@ from finsheet.streaming.runner import DEFAULT_PACE, Pace, Stream
 SESSION_GAP_MINUTES = 30
 LOAD_DEADLINE = "INTERVAL 1 HOUR"
 
+_SESSION_GAP = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
 _COUNTS = {
     "attempt_count": "count(*)",
     "error_count": "count_if(status != 'success')",
@@ -79,24 +80,42 @@ def stream_load_sessions(spark: SparkSession, source_dir: str, pace: Pace = DEFA
     half_hour = named(day="date(finished_at)", slot=f"{minute_of_day} div {SESSION_GAP_MINUTES}")
 
     def update(tx: Transaction, entries: DataFrame) -> None:
-        span = named(first_at="min(finished_at)", last_at="max(finished_at)", **_COUNTS)
-        pieces = entries.groupBy("company_id", *half_hour).agg(*span).drop("day", "slot")
-        tx.merge(stream.name, tx.stage(pieces), company_group(tx), _merge_sessions)
+        span = named(first_at="min(finished_at)", last_at="max(finished_at)", **_COUNTS, is_new="true")
+        pieces = tx.stage(entries.groupBy("company_id", *half_hour).agg(*span).drop("day", "slot"))
+        if stream.name in tx:
+            pieces = union_all([pieces, _runs_near(tx, stream.name, pieces)])
+        key = ["company_id", "first_at"]
+        tx.upsert(stream.name, _changed_runs(pieces), key, company_group(tx), removed="is_absorbed")
 
     return stream.run(stream.read("load_log"), update).read(stream.name)
 
 
-def _merge_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _runs_near(tx: Transaction, table: str, pieces: DataFrame) -> DataFrame:
+    """The stored runs within reach of the span of their company's new pieces."""
+    reach = named(since=f"min(first_at) - {_SESSION_GAP}", until=f"max(last_at) + {_SESSION_GAP}")
+    stored = tx.read(table, partition_labels(pieces, company_group(tx)))
+    spanned = stored.join(splittable(pieces.groupBy("company_id").agg(*reach)), "company_id")
+    return spanned.where("last_at >= since AND first_at <= until").select(*stored.columns)
+
+
+def _changed_runs(pieces: DataFrame) -> DataFrame:
+    """The runs that have a new piece, and the starts of stored runs that they have absorbed."""
     in_order = "PARTITION BY company_id ORDER BY first_at, last_at ROWS BETWEEN UNBOUNDED PRECEDING"
-    reach = f"max(last_at) OVER ({in_order} AND 1 PRECEDING) + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
-    merged = named(first_at="min(first_at)", last_at="max(last_at)", **{name: f"sum({name})" for name in _COUNTS})
+    reach = f"max(last_at) OVER ({in_order} AND 1 PRECEDING) + {_SESSION_GAP}"
+    merged = named(
+        starts="collect_set(if(is_new, run, first_at))",
+        last_at="max(last_at)",
+        is_new="max(is_new)",
+        **{name: f"sum({name})" for name in _COUNTS},
+    )
     return (
-        stored.unionByName(new)
-        .selectExpr("*", f"if(first_at <= {reach}, NULL, first_at) AS starts_run")
+        pieces.selectExpr("*", f"if(first_at <= {reach}, NULL, first_at) AS starts_run")
         .selectExpr("*", "max(starts_run) OVER (PARTITION BY company_id ORDER BY first_at, last_at) AS run")
         .groupBy("company_id", "run")
         .agg(*merged)
-        .drop("run")
+        .where("is_new")
+        .selectExpr("*", "explode(starts) AS first_at")
+        .selectExpr("company_id", "first_at", "last_at", *_COUNTS, "first_at != run AS is_absorbed")
     )
 
 

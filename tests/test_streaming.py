@@ -53,14 +53,18 @@ def test_monitors_resume_without_losing_or_repeating_entries(spark, inputs, sour
         assert_same_rows(Warehouse(spark, warehouse_dir).read("overdue_batches"), rows_of(result.where("overdue")))
 
 
-def test_a_late_entry_joins_two_runs(spark, inputs, warehouse_dir):
+def test_a_late_entry_joins_two_runs_and_no_other_is_written_again(spark, inputs, warehouse_dir):
     def add_entries(*minutes):
         times = [on_day(1).replace(hour=minute // 60, minute=minute % 60) for minute in minutes]
         inputs.add("load_log", ({"company_id": 1, "status": "success", "finished_at": time} for time in times))
         return monitors.stream_load_sessions(spark, inputs.path, warehouse_dir=warehouse_dir).select("attempt_count")
 
     assert_same_rows(add_entries(0, 60, 60, 91), [(1,), (2,), (1,)])
-    assert_same_rows(add_entries(30), [(4,), (1,)])
+    assert_same_rows(add_entries(30, 300), [(4,), (1,), (1,)])
+    ((_, latest),) = Warehouse(spark, warehouse_dir).snapshot().partitions("load_sessions").values()
+    written = spark.read.parquet(f"{warehouse_dir}/{latest}").selectExpr("hour(first_at) * 60 + minute(first_at) AS at")
+    assert_same_rows(written, [(0,), (60,), (300,)])
+    assert_same_rows(add_entries(280), [(4,), (1,), (2,)])
 
 
 @pytest.mark.parametrize("name", ["stream_purchase_loads", "stream_current_loans"])
