@@ -9,6 +9,9 @@ from tests.brute_force.source import Source
 from tests.builders import InputFolder
 from tests.roughen import roughen
 
+# Thousands of small jobs generate much code, and Hadoop starts a chmod process for every local file that they write.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="compare results on this folder under TEST_DATA_DIR, as it is")
@@ -18,6 +21,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
