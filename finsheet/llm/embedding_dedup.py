@@ -8,6 +8,7 @@
    again with more overlap and a wider beam.
 
 Tasks return link counts and spanning edges, never the pairs, so a dense group gives rows in proportion to its size.
+Within the core of a large group all links are certain, and are counted without a search (see ``dense_cores``).
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from finsheet.functions.sql import named, with_values
 from finsheet.llm.cluster_shards import overlapping_shards, unit_vectors
+from finsheet.llm.dense_cores import deal_around_cores
 from finsheet.llm.pruned_graph import PrunedGraph
-from finsheet.llm.tiles import TILE, dealt, tiled
+from finsheet.llm.tiles import TILE, tiled
 from finsheet.operators.components import connected_components, least_reachable
 from finsheet.operators.lookup import Lookup
 from finsheet.session import materialize, ship_library
@@ -31,7 +33,7 @@ from finsheet.session import materialize, ship_library
 # Overlap and beam width of each attempt to reach the recall.
 EFFORTS = ((2, 24), (3, 48), (6, 96))
 
-_HOME = ["group", "shard", "block", "shard_blocks"]
+_HOME = ["group", "shard", "block", "shard_blocks", "core"]
 
 
 class RecallTooLow(RuntimeError):
@@ -64,7 +66,9 @@ def near_duplicate_vectors(
 
     for overlap, beam in EFFORTS:
         members = overlapping_shards(points.drop("digest", "least_id"), least_cosine, shard_size, overlap)
-        found = materialize(_search(members, least_cosine, beam))
+        members, certain = deal_around_cores(members, least_cosine, 2 * shard_size)
+        found = _search(members, least_cosine, beam)
+        found = materialize(found if certain is None else found.unionByName(certain))
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         audit = truth.join(links, "point", "left")
         recall = audit.selectExpr("coalesce(try_divide(sum(coalesce(links, 0)), sum(true_links)), 1)").first()[0]
@@ -88,7 +92,9 @@ def _flat_graph(tiles: GroupedData, beam: int) -> DataFrame:
 
     def build(tile: pa.Table) -> pa.Table:
         if tile["low_block"][0] != tile["high_block"][0]:
-            return tile.select(["point", *_HOME])[:0].append_column("neighbours", pa.array([], pa.list_(pa.int64())))
+            # Points that are set apart have no tile of their own, so the first that has them gives their home.
+            apart = tile.filter(pc.field("set_apart") & (pc.field("low_block") == 0)).select(["point", *_HOME])
+            return apart.append_column("neighbours", pa.array([[]] * len(apart), pa.list_(pa.int64())))
         block = tile.sort_by("spread")
         neighbours = PrunedGraph.build(unit_vectors(block), beam).neighbours
         is_node = neighbours < len(block)
@@ -96,7 +102,7 @@ def _flat_graph(tiles: GroupedData, beam: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(offsets, block["point"].to_numpy()[neighbours[is_node]])
         return block.select(["point", *_HOME]).append_column("neighbours", lists)
 
-    schema = "point long, group string, shard long, block int, shard_blocks long, neighbours array<long>"
+    schema = "point long, group string, shard long, block int, shard_blocks long, core long, neighbours array<long>"
     united = named(
         homes=f"collect_list(struct({', '.join(_HOME)}))",
         neighbours="array_distinct(flatten(collect_list(neighbours)))",
@@ -113,7 +119,9 @@ def _search(members: DataFrame, least_cosine: float, beam: int) -> DataFrame:
     def search(tile: pa.Table, adjacency: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("spread", "ascending")])
         adjacency = adjacency.take(pc.index_in(tile["point"], adjacency["point"]))
-        tile = tile.append_column("shards", adjacency["shards"]).append_column("neighbours", adjacency["neighbours"])
+        tile = tile.drop_columns("core")
+        for name in ("shards", "neighbours", "core"):
+            tile = tile.append_column(name, adjacency[name])
         size = int((tile["block"].to_numpy() == tile["low_block"].to_numpy()).sum())
         first_query = 0 if tile["low_block"][0] == tile["high_block"][0] else size
         linked = _verified_links(tile[:size], tile[first_query:], first_query == 0, least_cosine, beam)
@@ -124,14 +132,18 @@ def _search(members: DataFrame, least_cosine: float, beam: int) -> DataFrame:
         roots = points[least_reachable(len(tile), queries, nodes)]
         return pa.table({"point": points, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
 
-    tiles = tiled(with_values(dealt(members, "spread"), shard_blocks="blocks")).groupBy("group", "shard", *TILE)
-    graph = _flat_graph(tiles, beam).selectExpr("point", "homes.shard AS shards", "neighbours", "inline(homes)")
-    adjacency = tiled(graph.withColumnRenamed("shard_blocks", "blocks")).drop("block").groupBy("group", "shard", *TILE)
+    tiles = tiled(with_values(members, shard_blocks="blocks")).groupBy("group", "shard", *TILE)
+    graph = _flat_graph(tiles, beam).selectExpr("*", "inline(homes)")
+    graph = with_values(graph, shards="homes.shard", core="array_min(homes.core)", blocks="shard_blocks")
+    adjacency = tiled(graph).drop("homes", "block", "shard_blocks").groupBy("group", "shard", *TILE)
     return tiles.cogroup(adjacency).applyInArrow(search, "point long, links long, root long")
 
 
 def _verified_links(nodes: pa.Table, queries: pa.Table, same: bool, least_cosine: float, beam: int) -> np.ndarray:
-    """Which queries (rows) link to which nodes (columns). Each pair counts once, in the least shard that has both."""
+    """Which queries (rows) link to which nodes (columns).
+
+    Each pair counts once: in its core if it has one, or else in the least shard that has both.
+    """
     if not len(nodes) or not len(queries):
         return np.zeros((len(queries), len(nodes)), bool)
     node_vectors, query_vectors = unit_vectors(nodes), unit_vectors(queries)
@@ -145,7 +157,13 @@ def _verified_links(nodes: pa.Table, queries: pa.Table, same: bool, least_cosine
     lesser = lesser[lesser < nodes["shard"][0].as_py()]
     met_before = _in_shards(queries.take(rows), lesser) @ _in_shards(nodes.take(columns), lesser).T > 0
     linked[np.ix_(rows, columns)] &= is_close & ~met_before
-    return linked
+    return linked & ~_in_same_core(queries, nodes)
+
+
+def _in_same_core(queries: pa.Table, nodes: pa.Table) -> np.ndarray:
+    cores = nodes["core"].drop_null().unique()
+    of_queries, of_nodes = (pc.index_in(points["core"], cores).fill_null(-1).to_numpy() for points in (queries, nodes))
+    return (of_queries[:, None] == of_nodes) & (of_nodes >= 0)
 
 
 def _places(lists: pa.ChunkedArray, values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

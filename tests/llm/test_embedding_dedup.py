@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from finsheet.functions.sql import with_values
 from finsheet.llm import embedding_dedup
 from finsheet.llm.cluster_shards import overlapping_shards
+from finsheet.llm.dense_cores import deal_around_cores
 from finsheet.llm.embedding_dedup import RecallTooLow, near_duplicate_vectors
 from finsheet.llm.pruned_graph import DEGREE, PrunedGraph
 from finsheet.llm.queries import embedding_near_duplicates
-from finsheet.session import materialize
+from finsheet.llm.tiles import dealt, tiled
+from finsheet.session import materialize, ship_library
 from tests.llm.corpus import components, plan_of, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
@@ -60,6 +63,23 @@ def test_links_are_true_and_nearly_complete_with_a_hot_group(spark):
     assert np.mean([row.component_id == min(group) for row, group in zip(result, groups)]) > 0.97
 
 
+def test_a_tight_group_is_linked_exactly_without_being_tiled_with_itself(spark):
+    tight = clouds([1500], 0.01)
+    around = np.r_[clouds([40], 0.18), clouds([1] * 20, 0, seed=1)]
+    vectors = np.r_[tight, around]
+    rows = [(n, n, vector.tolist(), 1 + n % 2) for n, vector in enumerate(vectors)]
+    points = spark.createDataFrame(rows, "point long, spread long, vector array<float>, copies long")
+    # Two large shards have all of the points, and a small one has some.
+    shards = "explode(if(point % 20 = 0, array(5L, 7L, 3L), array(5L, 7L))) AS shard"
+    members = with_values(points.selectExpr("*", shards), group="'all'", blocks="if(shard = 3, 1L, 16L)")
+    ship_library(spark)
+    members, certain = deal_around_cores(members, 0.98, block_size=100)
+    assert tiled(members).where(f"point < {len(tight)} AND shard != 3").count() == 2 * len(tight)
+    found = embedding_dedup._search(members, 0.98, 24).unionByName(certain).groupBy("point").sum("links")
+    expected = true_links(vectors) @ [copies for *_, copies in rows]
+    assert dict(found.collect()) == {point: links for point, links in enumerate(expected) if links}
+
+
 def test_every_point_is_in_a_shard_of_bounded_blocks(spark):
     rows = [(n, "all", vector.tolist()) for n, vector in enumerate(clouds([400] + [1] * 800, 0.05))]
     points = spark.createDataFrame(rows, "spread long, group string, vector array<float>")
@@ -86,7 +106,9 @@ def test_broadcast_and_joined_centres_cut_alike(spark, monkeypatch):
 def test_building_and_searching_share_one_shuffle_of_the_vectors(spark):
     rows = [(n, n, vector.tolist()) for n, vector in enumerate(clouds([40], 0.05))]
     members = spark.createDataFrame(rows, "point long, spread long, vector array<float>")
-    members = materialize(members.selectExpr("*", "'all' AS group", "1L AS copies", "0L AS shard", "3L AS blocks"))
+    members = with_values(members, group="'all'", copies="1L", shard="0L", blocks="3L", core="bigint(NULL)")
+    members = materialize(with_values(dealt(members, "spread"), set_apart="false"))
+    ship_library(spark)
     found = embedding_dedup._search(members, 0.98, 24)
     assert sum(row.links for row in found.collect()) == 40 * 39
     assert re.search(r"ReusedExchange \[.*vector", plan_of(found))
