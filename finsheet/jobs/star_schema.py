@@ -6,13 +6,15 @@ of the written table; running it again changes nothing. What became of each batc
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finsheet.functions.sql import literal, named
 from finsheet.plans.loader import forget_loads
 from finsheet.plans.tables import feeds_needed_for, target_tables
 from finsheet.plans.workspace import Workspace
-from finsheet.session import union_all
+from finsheet.session import concurrently, union_all
 
 
 def rebuild_warehouse(spark: SparkSession, source_dir: str, **settings) -> DataFrame:
@@ -26,9 +28,11 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, **settings) -> DataF
         forget_loads(tx, list(tables.values()))
         work.load_within(tx)
     state = work.warehouse.snapshot()
-    origins = union_all(
-        state.read(name).selectExpr("company_id", f"{literal(name)} AS target_table", "batch_id") for name in tables
-    )
+
+    def origins_in(name: str) -> DataFrame:
+        return state.read(name).selectExpr("company_id", f"{literal(name)} AS target_table", "batch_id")
+
+    origins = union_all(concurrently(spark, [partial(origins_in, name) for name in tables]))
     totals = named(
         row_count="sum(count)", batch_count="count(*)", last_batch_id="max(struct(created_at, batch_id)).batch_id"
     )

@@ -42,9 +42,13 @@ class Archive:
         """The archive cut down to these batches, before any of their rows is shuffled."""
         return replace(self, batches=batches, sheet_rows=self.sheet_rows.join(batches, "batch_id", "left_semi"))
 
+    def is_worth_sorting(self, feeds: Sequence[Feed]) -> bool:
+        """Each feed scans all sheet rows unless they are stored by feed, so many feeds gain from one pass first."""
+        return len(feeds) > MAX_SEPARATE_SCANS and not self.is_stored_by_feed
+
     def sorted_by_feed(self, feeds: Sequence[Feed], stage: Stage) -> Archive:
-        """Each feed scans the sheet rows once. For many feeds, one pass first gives each a folder of its own."""
-        if self.is_stored_by_feed or len(feeds) <= MAX_SEPARATE_SCANS:
+        """The archive with the sheet rows of each of these feeds in a folder of their own, if that is worth it."""
+        if not self.is_worth_sorting(feeds):
             return self
         rows = self.sheet_rows.where(is_in("feed", [feed.name for feed in feeds]))
         return replace(self, sheet_rows=stage(rows, partition_by="feed"), is_stored_by_feed=True)

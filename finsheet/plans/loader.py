@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Row
 
 from finsheet.config import Feed
-from finsheet.functions.sql import case, literal, named
+from finsheet.functions.sql import case, is_in, literal, named
 from finsheet.operators.constraints import BROKEN, KEYLESS, constraints
 from finsheet.operators.sheets import ORIGIN
 from finsheet.operators.validation import check_batches
@@ -70,11 +70,14 @@ def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clea
         per_company = dict(archive.batches.groupBy("feed").agg(*per_company).collect())
         feeds = [feed for feed in feeds if feed.name in per_company] or feeds[:1]
         uncontested = {name for name, batches in per_company.items() if batches < CONTESTED_FROM}
-    archive = archive.only(archive.batches).sorted_by_feed(feeds, tx.stage)
+    archive = archive.only(archive.batches)
+    check = cache(partial(_checked_batches, tx, archive, feeds))
+    if archive.is_worth_sorting(feeds):
+        archive, _ = concurrently(tx.spark, [partial(archive.sorted_by_feed, feeds, tx.stage), check])
     results = []
     for tables in lookups_first(archive.tables[feed.target_table] for feed in feeds):
         their_feeds = [feed for table in tables for feed in table.feeds if feed in feeds]
-        results.append(_load_tables(tx, archive, tables, their_feeds, uncontested, clear))
+        results.append(_load_tables(tx, archive, tables, their_feeds, check, uncontested, clear))
     return union_all(results)
 
 
@@ -90,8 +93,19 @@ def forget_loads(tx: Transaction, tables: Sequence[Table]) -> None:
         tx.save(LOAD_RESULTS, tx.read(LOAD_RESULTS, []), results_partition(tx), replacing=theirs)
 
 
+def _checked_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -> DataFrame:
+    checked = check_batches(archive.batches, archive.sheet_rows, feeds).drop("verdicts")
+    return tx.stage(checked) if len(feeds) > 1 else checked
+
+
 def _load_tables(
-    tx: Transaction, archive: Archive, tables: list[Table], feeds: list[Feed], uncontested: set[str], clear: bool
+    tx: Transaction,
+    archive: Archive,
+    tables: list[Table],
+    feeds: list[Feed],
+    check: Callable[[], DataFrame],
+    uncontested: set[str],
+    clear: bool,
 ) -> DataFrame:
     def lookup(name: str) -> DataFrame:
         return tx.read(name) if name in tx else no_rows(tx.spark, archive.tables[name].schema())
@@ -100,9 +114,6 @@ def _load_tables(
         """Several feeds are planned and run side by side. One goes straight into the plan of its results."""
         return tx.stage(rows) if len(feeds) > 1 else rows
 
-    def check() -> DataFrame:
-        return staged(check_batches(archive.batches, archive.sheet_rows, feeds).drop("verdicts"))
-
     def read_rows(feed: Feed) -> DataFrame:
         rows = archive.rows(feed, lookup)
         return tx.stage(rows) if feed.name in uncontested else rows
@@ -118,6 +129,7 @@ def _load_tables(
     outlines = [outline for _, outline in read if outline is not None]
     if written := [(rows, table) for table, (own, outline) in zip(tables, read) if outline is None for rows in own]:
         outlines.append(batch_outlines(written))
+    checked = checked.where(is_in("feed", [feed.name for feed in feeds]))
     results = batch_results(checked, union_all(outlines), feeds, clear)
     results = results.selectExpr("*", f"{literal(tx.now)} AS loaded_at")
     placed = tx.stage(place_batches(tx, tables, results, earlier))
@@ -125,7 +137,7 @@ def _load_tables(
     totals = _totals(tx, tables, placed.coalesce(1) if is_tiny(placed) else placed)
     tx.marks[REFUSED_BATCHES] = tx.marks.get(REFUSED_BATCHES, 0) + sum(each.batches for each in totals if each.reason)
 
-    writes, changed = [partial(tx.save, LOAD_RESULTS, results, results_partition(tx))], {}
+    writes, changed = {LOAD_RESULTS: partial(tx.save, LOAD_RESULTS, results, results_partition(tx))}, {}
     for table, (rows, _) in zip(tables, read):
         own = [total for total in totals if total.target_table == table.name]
         if not own:
@@ -135,17 +147,29 @@ def _load_tables(
         if reach := [total for total in own if total.changes]:
             changed[table.name] = {total.company_group for total in reach}
             reached = {label for total in reach for label in total.partitions}
-            writes.append(partial(write_table, tx, table, rows, placed, reached, earlier))
+            writes[table.name] = partial(write_table, tx, table, rows, placed, reached, earlier)
         if table.surrogate_key != "restart":
             tx.marks[key_mark(table)] = tx.marks.get(key_mark(table), 0) + sum(total.keys_used for total in reach)
         if any(constraints(feed) for feed in table.feeds):
-            writes.append(partial(_write_rejected_rows, tx, table, union_all(rows)))
-    concurrently(tx.spark, writes)
-    linked = [table for table in archive.tables.values() if table.link]
-    concurrently(tx.spark, [partial(link_table, tx, archive, table, changed) for table in linked])
+            writes[f"{table.name}_{REJECTED_ROWS}"] = partial(_write_rejected_rows, tx, table, union_all(rows))
+    _write_and_link(tx, archive, writes, changed)
     return results
 
 
+def _write_and_link(
+    tx: Transaction, archive: Archive, writes: dict[str, Callable[[], object]], changed: dict[str, set[str]]
+) -> None:
+    """Run the write of each table. Links wait only for the dimensions that they read, not for the large facts."""
+    linked = [table for table in archive.tables.values() if table.link]
+    awaited = {name for table in linked for name in (table.name, *table.link.looks_up)}
+
+    def write_then_link() -> None:
+        concurrently(tx.spark, [write for name, write in writes.items() if name in awaited])
+        concurrently(tx.spark, [partial(link_table, tx, archive, table, changed) for table in linked])
+
+    concurrently(tx.spark, [write_then_link, *(write for name, write in writes.items() if name not in awaited)])
+
+
 def _totals(tx: Transaction, tables: list[Table], placed: DataFrame) -> list[Row]:
     """Counts and partitions reached per table, company group and reason: rows of a number and size fixed beforehand."""
     labels = [
