@@ -1,10 +1,12 @@
 """Whole jobs and reports on dirty, skewed input, against plain Python and against DuckDB."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import inheritable_thread_target
 
 from finsheet import Workspace, duckdb_sql
 from finsheet.catalog import entry_points
@@ -26,6 +28,7 @@ EXPECTED = {
 TABLE_LOADS = [name for name in ENTRY_POINTS if name.startswith(("dim_", "fact_"))]
 ESTIMATES = ["approx_active_partners", "approx_column_profile", "approx_payment_quantiles", "counter_account_model"]
 ON_LOADED_TABLES = ["retry_failed_batches", "serve_rollback_requests"]
+RUNS_AT_ONCE = 5
 COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
@@ -36,6 +39,28 @@ def run(name, spark, source, **settings):
     return result
 
 
+@pytest.fixture(scope="module")
+def first_runs(request, spark, source):
+    """The selected tests' entry points, each on a warehouse of its own. One alone leaves most cores idle."""
+
+    @inheritable_thread_target(spark)
+    def computed(name):
+        result = run(name, spark, source)
+        result.collect()
+        return result
+
+    names = [item.callspec.params["name"] for item in request.session.items if "first_run" in item.fixturenames]
+    pool = ThreadPoolExecutor(RUNS_AT_ONCE)
+    yield {name: pool.submit(computed, name) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def first_run(first_runs, name):
+    """A function that waits for the result of the test's entry point, or raises what that raised."""
+    return first_runs[name].result
+
+
 @pytest.fixture(scope="module")
 def rebuilt(spark, source, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("rebuilt"))
@@ -53,33 +78,33 @@ def test_every_entry_point_has_a_check():
 
 
 @pytest.mark.parametrize("name", ESTIMATES)
-def test_estimates_have_their_columns(spark, source, name):
-    run(name, spark, source)
+def test_estimates_have_their_columns(first_run, name):
+    first_run()
 
 
 @pytest.mark.parametrize("name", sorted(set(EXPECTED) - {"rebuild_warehouse", *ON_LOADED_TABLES}))
-def test_result_equals_brute_force(spark, source, name):
+def test_result_equals_brute_force(first_run, source, name):
     expected = list(EXPECTED[name](source))
     assert expected
-    assert_same_rows(run(name, spark, source), expected)
+    assert_same_rows(first_run(), expected)
 
 
 @pytest.mark.parametrize("name", duckdb_sql.statements())
-def test_result_equals_sql(spark, source, name):
+def test_result_equals_sql(first_run, source, name):
     database = duckdb.connect()
     for table in SCHEMAS:
         database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source.folder}/{table}.parquet')")
     expected = database.sql(duckdb_sql.statements()[name])
-    result = run(name, spark, source)
+    result = first_run()
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
 
 
 @pytest.mark.parametrize("name", TABLE_LOADS)
-def test_loaded_table_equals_brute_force(spark, source, name):
+def test_loaded_table_equals_brute_force(first_run, source, name):
     companies = grouped(source.table(name.removesuffix("_load")), "company_id").values()
     expected = [{**row, "row_key": place} for rows in companies for place, row in enumerate(rows, 1)]
-    assert_same_rows(run(name, spark, source), expected)
+    assert_same_rows(first_run(), expected)
 
 
 @pytest.mark.parametrize("name", ["sales_by_category", "bank_cash_position", "bank_exposure"])
