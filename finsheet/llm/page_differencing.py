@@ -37,6 +37,7 @@ SAMPLE_PER_SLICE = 128
 MAX_SAMPLE = 1_000_000
 SLICES_PER_PARTITION = 4
 PAGES_PER_BATCH = 256
+LINES_PER_STRIP = 8192
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _PARSED = """slice int, place string, host string, path string, page_id bigint, url string, title bigint,
@@ -99,11 +100,23 @@ def common_subsequence(own: list[int], other: list[int]) -> list[int]:
 
 
 def _common_lengths(a: list[int], b: list[int]) -> np.ndarray:
-    """The length of the longest common subsequence of ``a`` and each prefix of ``b``."""
-    lines, lengths = np.array(b), np.zeros(len(b) + 1, np.int32)
-    for line in a:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (lines == line)))
-    return lengths
+    """The length of the longest common subsequence of ``a`` and each prefix of ``b``.
+
+    These lengths stay level or rise by one, so they are held as bits, and one addition takes in a line of ``a``
+    (Crochemore et al., IPL 2001). ``b`` is taken in strips, which bounds the bit masks of its lines.
+    """
+    rises, carries = [0], [0] * len(a)
+    for strip in batched(b, LINES_PER_STRIP):
+        masks = dict.fromkeys(strip, 0)
+        for place, line in enumerate(strip):
+            masks[line] |= 1 << place
+        level = whole = (1 << len(strip)) - 1
+        for row, line in enumerate(a):
+            matched = level & masks.get(line, 0)
+            total = level + matched + carries[row]
+            level, carries[row] = (total | (level ^ matched)) & whole, total >> len(strip)
+        rises += [bit == "0" for bit in reversed(f"{level:0{len(strip)}b}")]
+    return np.cumsum(rises)
 
 
 def _sample_places(placed: DataFrame) -> list[str]:

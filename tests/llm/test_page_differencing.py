@@ -26,16 +26,19 @@ def unmarked_page(host, folder, lines):
     return f"<title>{lines[0]}</title>" + "".join(f"<div>{block}</div>" for block in blocks)
 
 
+@pytest.mark.parametrize("strip", [3, page_differencing.LINES_PER_STRIP])
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(*[st.lists(st.integers(0, 5), max_size=25)] * 2)
-def test_alignment_is_a_longest_common_subsequence(a, b):
+def test_alignment_is_a_longest_common_subsequence(strip, a, b):
     @cache
     def longest(i, j):
         if i == len(a) or j == len(b):
             return 0
         return 1 + longest(i + 1, j + 1) if a[i] == b[j] else max(longest(i + 1, j), longest(i, j + 1))
 
-    places, rest = common_subsequence(a, b), iter(b)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(page_differencing, "LINES_PER_STRIP", strip)
+        places, rest = common_subsequence(a, b), iter(b)
     assert places == sorted(set(places))
     assert len(places) == longest(0, 0)
     assert all(a[place] in rest for place in places)
