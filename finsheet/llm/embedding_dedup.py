@@ -51,7 +51,8 @@ def near_duplicate_vectors(
 
     Rows are linked only if their labels are equal and their cosine is at least ``least_cosine``. ``component_id`` is
     the least id that links lead to, and the row with that id is kept. ``audited_recall`` is the share of the true links
-    of ``audited_points`` points that were found, the same in all rows; it is at least ``min_recall``.
+    of ``audited_points`` points that were found, the same in all rows; it is at least ``min_recall``. So is the mean of
+    those points' own shares, in which the many links of one dense group cannot hide the loss of small groups.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite element, link with nothing; nor
     do vectors of different lengths. Repeated rows link with each other and are returned repeated. A row without an id
@@ -70,12 +71,11 @@ def near_duplicate_vectors(
         found = _search(members, least_cosine, beam)
         found = materialize(found if certain is None else found.unionByName(certain))
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
-        audit = truth.join(links, "point", "left")
-        recall = audit.selectExpr("coalesce(try_divide(sum(coalesce(links, 0)), sum(true_links)), 1)").first()[0]
-        if recall >= min_recall:
+        recall, per_point = _recalls(truth, links)
+        if (lower := min(recall, per_point)) >= min_recall:
             linked = _per_row(rows, points.join(links, "point", "left"), found)
             return linked.withColumn("audited_recall", F.lit(recall))
-    raise RecallTooLow(f"only {recall:.1%} of the audited links were found; try a larger shard_size")
+    raise RecallTooLow(f"only {lower:.1%} of the audited links were found; try a larger shard_size")
 
 
 def _identified(embeddings: DataFrame) -> DataFrame:
@@ -208,6 +208,12 @@ def _true_links(points: DataFrame, least_cosine: float, audited_points: int) ->
     return materialize(counted.groupBy("point").agg(F.sum("links").alias("true_links")))
 
 
+def _recalls(truth: DataFrame, links: DataFrame) -> tuple[float, float]:
+    """The share of all audited links that were found, and the mean share per point that has any; 1 without links."""
+    audit = truth.where("true_links > 0").join(links, "point", "left").fillna({"links": 0})
+    return audit.selectExpr("coalesce(sum(links) / sum(true_links), 1)", "coalesce(avg(links / true_links), 1)").first()
+
+
 def _per_row(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
     components = connected_components(found.selectExpr("point AS a", "root AS b")).withColumnRenamed("node", "point")
     linked = points.where("copies > 1 OR links > 0").join(components, "point", "left")

@@ -125,6 +125,15 @@ def test_audit_repeats_a_poor_index_or_refuses_it(spark, monkeypatch):
     assert near_duplicate_vectors(frame, min_recall=0.97, shard_size=50).first().audited_recall >= 0.97
 
 
+def test_a_dense_group_does_not_hide_lost_pairs_from_the_audit(spark, monkeypatch):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.r_[clouds([100], 0.05), clouds([2] * 50, 0.05, 1)])]
+    search = embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "EFFORTS", ((2, 24),))
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *arguments: search(*arguments).where("links > 1"))
+    with pytest.raises(RecallTooLow, match="only 50.0%"):
+        near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS))
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20 + n, vector, 1) for n, vector in enumerate(lonely)] + [(40, [1.0, 0.0], None), (41, [1.0, 0.0], None)]
