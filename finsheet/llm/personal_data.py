@@ -22,17 +22,32 @@ _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_WORD = r"(?i:password|passwd|pwd|passphrase|secret|token|(?:api|access|secret|private)[_-]?key)"
 # Without quotes or an equals sign, only a value with a digit is taken, so that "the secret: patience" stays.
 _SECRET_LEAD = rf"""(?:{_SECRET_WORD}["']? *(?:[=:] *["']|= *|: *(?=[^\s\d]{{0,64}}\d))|Bearer +(?=\S{{16}}))"""
+# How the keys of well-known services start.
+_KEY_PREFIX = "(?:AIza|gh[pousr]_|github_pat_|glpat-|sk-|[sr]k_live_|xox[abprs]-)"
+_URL_USER = r"[a-z][a-z0-9+]{1,15}+://[^\s:/@]{0,64}+:"
+_PEM_BREAK, _BASE64 = r"(?:\s|\\[rn])++", "[A-Za-z0-9+/=]"
+_PEM_HEAD = f"-----BEGIN [A-Z ]{{0,16}}PRIVATE KEY-----{_PEM_BREAK}"
+_SECRETS = [
+    rf"""{_SECRET_LEAD}(?!-----BEGIN)[^\s"',;]{{6,}}(?<![.)])""",
+    "(?:AKIA|ASIA)[0-9A-Z]{16}",
+    rf"{_KEY_PREFIX}[\w-]{{20,}}+",
+    r"(?<![_-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    rf"""{_URL_USER}[^\s"',/@]{{3,128}}+(?=@)""",
+    rf"{_PEM_HEAD}{_BASE64}{{32,}}+(?:{_PEM_BREAK}(?:{_BASE64}{{32,}}+|{_BASE64}++(?={_PEM_BREAK}-----END)))*+",
+]
 _TITLES = [*FEMALE_TITLES, *MALE_TITLES, *NEUTRAL_TITLES]
 _TITLE = rf"(?:{'|'.join(_TITLES)})\.?"
 _CAPITALISED = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++"
+_STREET_TYPE = "(?:Ave|Avenue|Blvd|Boulevard|Lane|Rd|Road|Street)"
 
 # In order of precedence. Each is tried where no letter or digit precedes, and must end where none follows.
 _SHAPES = {
-    "secret": rf"""{_SECRET_LEAD}[^\s"',;]{{6,}}(?<![.)])"""
-    r"|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:gh[pousr]_|sk-|[sr]k_live_|xox[abprs]-)[\w-]{20,}+",
+    "secret": "|".join(_SECRETS),
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{4}){0,5}(?: ?\d{1,3})?)",
     "ipv6": rf"(?<!:)(?=[0-9A-Fa-f]{{4}}:)(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{1,6}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}",
+    "mac": "(?<![0-9A-Fa-f]{2}:)(?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2}(?!:[0-9A-Fa-f])",
+    "street": rf"(?=\d){_WHOLE_NUMBER_START}[1-9]\d{{0,4}}+(?: {_CAPITALISED}){{1,3}} {_STREET_TYPE}",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": rf"(?=\d){_WHOLE_NUMBER_START}(?:\d{{15,16}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})"
     + _WHOLE_NUMBER_END,
@@ -42,7 +57,7 @@ _SHAPES = {
 }
 # What stays as it is at the start of a match: the word before a secret, a key's vendor prefix, a country code.
 _LEADS = {
-    "secret": rf"^(?:{_SECRET_LEAD}|AKIA|ASIA|gh[pousr]_|sk-|[sr]k_live_|xox[abprs]-)",
+    "secret": f"^(?:{_SECRET_LEAD}|AKIA|ASIA|{_KEY_PREFIX}|eyJ|{_URL_USER}|{_PEM_HEAD})",
     "phone": r"^(?:\+\d{1,3}(?=\D)|\+\d|1-)",
 }
 # Prose is mostly plain words with a space after them, which no shape can start with; they are dismissed at once.
@@ -80,7 +95,10 @@ def find_mentions(texts: DataFrame) -> DataFrame:
 
 
 def _matches(pattern: str) -> str:
-    """Each match in ``text`` with its kind, and the ``gap`` in bytes since the match before."""
+    """Each match in ``text`` with its kind, and the ``gap`` in bytes since the match before.
+
+    Only secrets depend on what follows them, so a match that is no name and fits no shape on its own is one.
+    """
     shapes = [(f"hit RLIKE {literal(f'^(?:{shape})$')}", literal(kind)) for kind, shape in _SHAPES.items()]
     kind = case(shapes, "coalesce(get(names.kind, int(array_position(spelled, upper(hit))) - 1), 'secret')")
     match = f"named_struct('text', hit, 'kind', {kind}, 'gap', octet_length(gaps[n]))"

@@ -114,7 +114,8 @@ def _candidate(draw: int) -> str:
         (is_in("kind", NAME_KINDS), _name(draw)),
         ("kind = 'email'", f"{_redrawn(mailbox)} || substring_index(value, '.', -1)"),
         ("kind = 'ipv4'", _address(any_length=growth > 0)),
-        ("kind = 'ipv6'", _redrawn("value", _HEXADECIMAL)),
+        ("kind IN ('ipv6', 'mac')", _redrawn("value", _HEXADECIMAL)),
+        ("kind = 'street'", _street(draw)),
         ("kind = 'card'", _with_luhn_digit(f"left(value, 1) || {_redrawn('substring(value, 3)')}")),
         ("kind = 'iban'", _iban("left(value, 2)", _redrawn("substring(value, 5)"))),
         ("value RLIKE '^[0-9A-Fa-f]+$'", _redrawn(longer, _HEXADECIMAL)),
@@ -154,6 +155,16 @@ def _name(draw: int) -> str:
     return f"{case(scripts, _redrawn(f'value || repeat(right(value, 1), {draw})'))} || {feminine}"
 
 
+def _street(draw: int) -> str:
+    """A house number of as many digits, a coined word for each of the street's name, and the same type of street."""
+    syllables = NAMES["Latin"].syllables.split()
+    syllable = f"{literal_array(syllables)}[{_random('100 * place + n', len(syllables))}]"
+    least = "int(pow(10, length(word) - 1))"
+    kept = [("place = 0", f"string({least} + {_random(0, f'9 * {least}')})"), ("place = size(words) - 1", "word")]
+    word = case(kept, f"array_join(transform(sequence(1, {draw + 3}), n -> {syllable}), '')")
+    return let("words", "split(value, ' ')", f"array_join(transform(words, (word, place) -> {word}), ' ')")
+
+
 def _address(any_length: bool) -> str:
     """An IPv4 address whose numbers have as many digits as those of ``value``."""
     by_digits = [("length(part) = 1", f"1 + {_random('n', 9)}"), ("length(part) = 2", f"10 + {_random('n', 90)}")]
@@ -181,7 +192,7 @@ def _written_like_mention() -> str:
         (is_in("kind", [*DIGIT_KINDS, "iban"]), f"array_join({poured}, '')"),
         ("kind = 'secret' OR mention = lower(mention)", "surrogate"),
         ("mention = upper(mention)", "upper(surrogate)"),
-        (is_in("kind", NAME_KINDS), "initcap(surrogate)"),
+        (is_in("kind", [*NAME_KINDS, "street"]), "initcap(surrogate)"),
     ]
     return case(forms, f"array_join({cased}, '')")
 
