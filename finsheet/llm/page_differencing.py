@@ -5,34 +5,37 @@ and the lines that they share are deleted. Two things differencing cannot know a
 page has it: declared chrome goes although it differs from page to page (a rotating advert), and prose of the
 declared article stays although a neighbour has it too (a licence line).
 
-Pages are parsed once, and their lines shuffled once, into slices of the URL order. A slice also gets the few pages
-just beyond its ends, so a page has the same neighbours wherever slices are cut, and a large host spans many tasks.
-A task holds five pages at a time.
+Pages are parsed once. A host's equal pages collapse into one, and only outlines (the hashes and sizes of lines) are
+paired, in slices of the URL order, so a large host spans many tasks. A slice also gets the few pages just beyond its
+ends. A page whose copies reach further than those is sought in other slices, up to the ends of its host, so it has
+the same partners wherever slices are cut. The outcome is then joined back to the lines of every page.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections import deque
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, repeat
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched, chain, groupby, zip_longest
+from operator import itemgetter
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_intdigest, xxh128_digest
 
 from finsheet.llm.batches import bounded_slices, whole_text
 from finsheet.llm.html_lines import Role, page_lines
-from finsheet.session import ship_library
+from finsheet.llm.page_copies import Neighbourhood, common_core
+from finsheet.operators.lookup import Lookup
+from finsheet.session import materialize, ship_library, union_all
 
-REACH = 2
-"""Pages on either side, in URL order, among which the nearest are sought."""
-COPY_SHARE = 0.8
+PARTNERS = 2
+"""A page is aligned with its nearest different page, and with a second that confirms what is template."""
 SAMPLE_PER_SLICE = 128
 MAX_SAMPLE = 1_000_000
 SLICES_PER_PARTITION = 4
@@ -40,18 +43,20 @@ PAGES_PER_BATCH = 256
 LINES_PER_STRIP = 8192
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-_PARSED = """slice int, place string, host string, path string, page_id bigint, url string, title bigint,
-    hashes array<bigint>, roles binary, lines array<string>, is_own boolean"""
-_EXTRACTED = """page_id bigint, url string, text string, n_chars bigint, nearest_page_id bigint, shared_lines int,
-    deleted_lines int"""
+_OUTLINE = "digest binary, place string, path string, page_id bigint, title bigint, hashes array<bigint>"
+_PAGE = f"{_OUTLINE}, host string, roles binary, sizes array<int>"
+_PARSED = f"{_PAGE}, url string, lines array<string>"
+_SLICED = f"{_PAGE}, slice int, is_own boolean"
+_PAIRED = f"digest binary, nearest_page_id bigint, shared_lines int, keeps array<boolean>, seeker struct<{_SLICED}>"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row (``page_id``, ``url``, ``html``) its main ``text``, blocks joined by an empty line, and ``n_chars``.
 
     ``nearest_page_id`` is the page that it was aligned with, ``shared_lines`` how many of its lines were found there,
-    and ``deleted_lines`` how many went for that reason alone. A copy of a page is not used for this. A page with only
-    copies around it, alone on its host, or with a null or hostless URL has only its markup to go by.
+    and ``deleted_lines`` how many went for that reason alone. Copies of a page are passed over, however many there are,
+    and equal pages of a host all get the result of the first by URL. A page whose host has no different page, or with
+    a null or hostless URL, has only its markup to go by.
 
     Null or empty HTML gives the empty text. Repeated rows and null ids are returned as they came; other columns are
     ignored.
@@ -61,25 +66,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     columns = {"place": place, "host": host, "path": path, "page_id": F.col("page_id").cast("long")}
     columns |= {"url": F.make_valid_utf8(F.col("url").cast("string")), "html": whole_text("html")}
     placed = pages.select([column.alias(name) for name, column in columns.items()])
-    sample = pages.sparkSession.sparkContext.broadcast(_sample_places(placed))
-    parsed_schema, extracted_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_PARSED, _EXTRACTED))
+    schema = _arrow_schema(_PARSED)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["html"]):
-                copies = [copy for page in batch[part].to_pylist() for copy in _in_slices(_parsed(page), sample.value)]
-                yield pa.RecordBatch.from_pylist(copies, parsed_schema)
-
-    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(at, PAGES_PER_BATCH) for batch in batches for at in range(0, len(batch), PAGES_PER_BATCH))
-        ordered = chain.from_iterable(part.to_pylist() for part in parts)
-        results = (_main_text(page, around) for page, around in _with_neighbours(ordered))
-        for some in batched(results, PAGES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, extracted_schema)
+                yield pa.RecordBatch.from_pylist([_parsed(page) for page in batch[part].to_pylist()], schema)
 
     ship_library(pages.sparkSession)
-    slices = placed.mapInArrow(parse, _PARSED).repartition("slice").sortWithinPartitions("slice", "place", "hashes")
-    return slices.mapInArrow(difference, _EXTRACTED)
+    parsed = materialize(placed.mapInArrow(parse, _PARSED).withColumn("row_id", F.monotonically_increasing_id()))
+    outcome = {name: name for name in ("nearest_page_id", "shared_lines", "keeps")}
+    paired = Lookup(_pair(_representatives(parsed)), "digest").attach(parsed, "digest", ["row_id"], **outcome)
+    paired = paired.withColumn("kept", F.expr("filter(lines, (line, at) -> coalesce(get(keeps, at), true))"))
+    return paired.withColumn("text", F.array_join("kept", "\n\n")).selectExpr(
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "nearest_page_id",
+        "coalesce(shared_lines, 0) AS shared_lines",
+        "size(lines) - size(kept) AS deleted_lines",
+    )
 
 
 def common_subsequence(own: list[int], other: list[int]) -> list[int]:
@@ -119,6 +126,114 @@ def _common_lengths(a: list[int], b: list[int]) -> np.ndarray:
     return np.cumsum(rises)
 
 
+def _representatives(parsed: DataFrame) -> DataFrame:
+    """The outlines of pages that have a host; of equal pages, only the first by URL."""
+    hosted = parsed.where("host != ''").drop("url", "lines")
+    equal = hosted.groupBy("digest").agg(F.min_by("row_id", "place").alias("first_id"), F.count("*").alias("copies"))
+    repeated = Lookup(materialize(equal.where("copies > 1").drop("copies")), "digest")
+    marked = repeated.attach(hosted, "digest", ["row_id"], first_id="first_id")
+    return marked.where("row_id = coalesce(first_id, row_id)").drop("row_id", "first_id")
+
+
+def _pair(outlines: DataFrame) -> DataFrame:
+    """Per ``digest``: ``nearest_page_id``, ``shared_lines``, and which lines it ``keeps`` (null: all)."""
+    per_slice, sample = SAMPLE_PER_SLICE, outlines.sparkSession.sparkContext.broadcast(_sample_places(outlines))
+    last_slice = len(sample.value) // per_slice
+
+    def pair_slice(pages: list[dict]) -> Iterator[dict]:
+        number, order = pages[0]["slice"], itemgetter("place")
+        first_host, last_host = min(pages, key=order)["host"], max(pages, key=order)["host"]
+        for host, of_host in _by_host(pages):
+            around = Neighbourhood(of_host)
+            goes_on = [host == first_host and number > 0, host == last_host and number < last_slice]
+            with_text = (page for page in around.pages if page["is_own"] and any(page["sizes"]))
+            yield from (_paired(page, around, goes_on) for page in with_text)
+
+    sliced = _per_page(outlines, lambda page: _in_slices(page, sample.value, per_slice), _SLICED)
+    steps = [materialize(_per_group(sliced.groupBy("slice"), pair_slice, _PAIRED))]
+    if not (seekers := _seekers(steps[0])).isEmpty():
+        steps += _pair_across_slices(seekers, sliced.where("is_own"))
+    return union_all(steps).where("seeker IS NULL").drop("seeker")
+
+
+def _seekers(paired: DataFrame) -> DataFrame:
+    return paired.where("seeker IS NOT NULL").select("seeker.*")
+
+
+def _pair_across_slices(seekers: DataFrame, pages: DataFrame) -> Iterator[DataFrame]:
+    """Search ever more slices until every page is settled. A slice whose core is a copy of the page needs no visit.
+
+    Only hosts at the ends of slices have seekers, so there are a few cores per slice, whatever the number of hosts.
+    """
+    pages = materialize(pages.join(F.broadcast(seekers.select("host").distinct()), "host", "semi"))
+    columns = "host string, slice int, title bigint, hashes array<bigint>"
+    cores = _per_group(pages.groupBy("host", "slice"), lambda some: [some[0] | common_core(some)], columns)
+    by_host = {host: Neighbourhood(some, ("slice",)) for host, some in _by_host(cores.toArrow().to_pylist())}
+    slices = pages.sparkSession.sparkContext.broadcast(by_host)
+
+    def route(width: int, page: dict) -> Iterator[dict]:
+        sides = slices.value[page["host"]].different(page, width + 1)
+        visits = [page["slice"], *(core["slice"] for side in sides for core in side[:width])]
+        yield page | {"visits": visits, "goes_on": [len(side) > width for side in sides]}
+
+    def judge(page: dict) -> Iterator[dict]:
+        yield _paired(page, Neighbourhood(page["others"]), page["goes_on"])
+
+    width = PARTNERS
+    while not seekers.isEmpty():
+        routed = _per_page(seekers, partial(route, width), f"{_SLICED}, visits array<int>, goes_on array<boolean>")
+        paired = materialize(_per_page(_visit(materialize(routed), pages), judge, _PAIRED))
+        yield paired
+        seekers, width = _seekers(paired), 4 * width
+
+
+def _visit(routed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the nearest different pages in each slice that a page ``visits``, as ``others``.
+
+    A task has the visitors from one slice and the pages of one, so a long run does not gather where it ends.
+    """
+    columns = f"digest binary, others array<struct<{_OUTLINE}>>"
+    schema, key = _arrow_schema(columns), ["host", "visited", "slice"]
+
+    def meet(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        around = Neighbourhood(residents.to_pylist())
+        met = [page | {"others": [*chain(*around.different(page, PARTNERS))]} for page in visitors.to_pylist()]
+        return pa.Table.from_pylist(met, schema)
+
+    visitors = routed.withColumn("visited", F.explode("visits")).drop("visits")
+    residents = pages.withColumnRenamed("slice", "visited").join(visitors.select(key).distinct(), ["host", "visited"])
+    met = visitors.groupBy(key).cogroup(materialize(residents).groupBy(key)).applyInArrow(meet, columns)
+    return routed.join(met.groupBy("digest").agg(F.flatten(F.collect_list("others")).alias("others")), "digest")
+
+
+def _by_host(pages: list[dict]) -> Iterator[tuple[str, Iterator[dict]]]:
+    return groupby(sorted(pages, key=itemgetter("host")), itemgetter("host"))
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def _per_page(pages: DataFrame, compute: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
+    schema = _arrow_schema(columns)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, PAGES_PER_BATCH) for batch in batches for at in range(0, len(batch), PAGES_PER_BATCH))
+        for part in parts:
+            yield pa.RecordBatch.from_pylist([row for page in part.to_pylist() for row in compute(page)], schema)
+
+    return pages.mapInArrow(in_batches, columns)
+
+
+def _per_group(groups: GroupedData, compute: Callable[[list[dict]], Iterable[dict]], columns: str) -> DataFrame:
+    schema = _arrow_schema(columns)
+
+    def in_one(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(compute(group.to_pylist())), schema)
+
+    return groups.applyInArrow(in_one, columns)
+
+
 def _sample_places(placed: DataFrame) -> list[str]:
     """Sorted places of real pages, a fixed number for each shuffle partition. They decide only how work is cut."""
     partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -127,21 +242,27 @@ def _sample_places(placed: DataFrame) -> list[str]:
     return sorted(set(placed.select("place").sample(share, seed=0).toArrow()["place"].to_pylist()))
 
 
-def _in_slices(page: dict, sample: list[str]) -> Iterator[dict]:
-    """The page in its own slice, and in a next one that has fewer than ``REACH`` sampled pages before reaching it."""
+def _in_slices(page: dict, sample: list[str], per_slice: int) -> Iterator[dict]:
+    """The page in its own slice, and in a next one with fewer than ``PARTNERS`` sampled pages before reaching it."""
     before, up_to = bisect_left(sample, page["place"]), bisect_right(sample, page["place"])
-    own = up_to // SAMPLE_PER_SLICE
-    for number in {own, max(before - REACH, 0) // SAMPLE_PER_SLICE, (up_to + REACH) // SAMPLE_PER_SLICE}:
-        yield page | {"slice": number, "is_own": number == own} | ({} if number == own else {"lines": None})
+    own = up_to // per_slice
+    for number in {own, max(before - PARTNERS, 0) // per_slice, (up_to + PARTNERS) // per_slice}:
+        yield page | {"slice": number, "is_own": number == own}
 
 
 def _parsed(page: dict) -> dict:
-    """All lines take part in the alignment as hashes. Only those that may be kept carry their text."""
+    """All lines take part in the alignment as hashes. Only those that may be kept carry their text and size."""
     title, lines = page_lines(page.pop("html"))
-    return page | {
+    content = {
         "title": _hash(title),
         "hashes": [_hash(text) for text, _ in lines],
         "roles": bytes(role for _, role in lines),
+    }
+    return {
+        **page,
+        **content,
+        "digest": xxh128_digest(repr((page["host"], content)).encode()),
+        "sizes": [len(text) * (role != Role.CHROME) for text, role in lines],
         "lines": [text for text, role in lines if role != Role.CHROME],
     }
 
@@ -150,38 +271,23 @@ def _hash(text: str) -> int:
     return xxh64_intdigest(text.encode()) >> 1
 
 
-def _with_neighbours(ordered: Iterable[dict]) -> Iterator[tuple[dict, list[dict]]]:
-    """Each page that its slice owns, with the pages of its host within reach, those nearest by path first."""
-    window = deque(repeat(None, 2 * REACH + 1), 2 * REACH + 1)
-    for arriving in chain(ordered, repeat(None, REACH)):
-        window.append(arriving)
-        if (page := window[REACH]) and page["is_own"]:
-            around = [window[REACH + side * step] for step in range(1, REACH + 1) for side in (-1, 1)]
-            site = page["host"] and (page["slice"], page["host"])
-            around = [other for other in around if other and (other["slice"], other["host"]) == site]
-            yield page, sorted(around, key=lambda other: -len(_common_path(page, other)))
-
-
 def _common_path(page: dict, other: dict) -> str:
     return commonprefix([page["path"], other["path"]])
 
 
-def _main_text(page: dict, around: list[dict]) -> dict:
-    lines = dict(zip((place for place, role in enumerate(page["roles"]) if role != Role.CHROME), page["lines"]))
-    aligned = ((other, set(common_subsequence(page["hashes"], other["hashes"]))) for other in around)
-    different = (pair for pair in aligned if not _is_copy(page, lines, *pair))
-    nearest, shared = next(different, (None, set()))
+def _paired(page: dict, around: Neighbourhood, goes_on: list[bool]) -> dict:
+    """The page's outcome, or the page as a ``seeker`` if it lacks partners on a side where its host ``goes_on``."""
+    sides, found = around.different(page, PARTNERS), {"digest": page["digest"]}
+    if any(more and len(side) < PARTNERS for side, more in zip(sides, goes_on)):
+        return found | {"seeker": page}
+    others = sorted(filter(None, chain(*zip_longest(*sides))), key=lambda other: -len(_common_path(page, other)))
+    if not others:
+        return found
+    nearest, second, *_ = *others, None
+    shared = set(common_subsequence(page["hashes"], nearest["hashes"]))
     # Two articles may have a line in common. A second page of the same folder tells that from the template.
-    second, also_shared = next(different, (None, set()))
     if second and _common_path(page, second).count("/") == _common_path(page, nearest).count("/"):
-        shared &= also_shared
-    kept = [line for place, line in lines.items() if place not in shared or page["roles"][place] == Role.PROSE]
-    text = "\n\n".join(kept)
-    found = {"nearest_page_id": nearest and nearest["page_id"], "shared_lines": len(shared)}
-    return page | found | {"text": text, "n_chars": len(text), "deleted_lines": len(lines) - len(kept)}
-
-
-def _is_copy(page: dict, lines: dict[int, str], other: dict, shared: set[int]) -> bool:
-    """Whether the other page has all of this one's text, or most of it under the same title."""
-    repeated = sum(len(line) for place, line in lines.items() if place in shared)
-    return repeated >= sum(map(len, lines.values())) * (COPY_SHARE if page["title"] == other["title"] else 1)
+        shared &= set(common_subsequence(page["hashes"], second["hashes"]))
+    keeps = [at not in shared or role == Role.PROSE for at, role in enumerate(page["roles"]) if role != Role.CHROME]
+    found |= {"nearest_page_id": nearest["page_id"], "shared_lines": len(shared)}
+    return found | {"keeps": None if all(keeps) else keeps}

@@ -74,6 +74,27 @@ def test_differencing_removes_each_folders_template_wherever_slices_end(spark, m
     assert all(row.deleted_lines == 4 and abs(row.nearest_page_id - row.page_id) == 1 for row in result)
 
 
+@pytest.mark.parametrize("sample_per_slice", [4, 128])
+def test_long_runs_of_copies_lose_their_template(spark, monkeypatch, sample_per_slice):
+    monkeypatch.setattr(page_differencing, "SAMPLE_PER_SLICE", sample_per_slice)
+    long_article = [line for n in range(10, 14) for line in article(n)]
+    runs = {
+        "equal.example": [article(0)] * 30,
+        "near.example": [[*article(0), f"Visit {n}"] for n in range(150)],
+        # Each lacks another line, so what a stretch of them has in common is too little to pass it as a whole.
+        "edited.example": [long_article[: 1 + n % 11] + long_article[2 + n % 11 :] + [f"No. {n}"] for n in range(80)],
+    }
+    cases = []
+    for host, run in runs.items():
+        paths = ["a", *(f"b?ref={n:03}" for n in range(len(run)))]
+        for path, lines in zip(paths, [article(1), *run]):
+            cases.append(((len(cases), f"https://{host}/cars/{path}", unmarked_page(host, "cars", lines)), lines))
+    cases += [cases[5]] * 6
+    result = extract_main_text(spark.createDataFrame([row for row, _ in cases], PAGES)).collect()
+    assert sum(row.deleted_lines != 4 for row in result) == 0
+    assert Counter(row[:3] for row in result) == Counter((*row[:2], "\n\n".join(lines)) for row, lines in cases)
+
+
 def test_marked_prose_stays_where_shared_furniture_goes(spark):
     page = "<div class=ad>Offer {0}</div><article><p>{1}<div>Print this page</div><p>Free to copy.</article>"
     rows = [(n, f"http://a.example/{n}", page.format(n, article(n)[0])) for n in range(4)]
