@@ -4,8 +4,8 @@
 2. Each shard builds a pruned graph, and each point's adjacency lists are united into one flat graph.
 3. Every point is searched for in its shards' parts of that graph, from their medoids, and the search expands as
    long as it finds points in range. The candidates are verified in double precision.
-4. A bounded sample of points is compared with all rows. If too few of its links were found, the index is built
-   again with more overlap and a wider beam.
+4. A sample of points is compared with all rows, and widened until it holds enough linked points or all points. If
+   too few of its links were found, the index is built again with more overlap and a wider beam.
 
 Tasks return link counts and spanning edges, never the pairs, so a dense group gives rows in proportion to its size.
 Within the core of a large group all links are certain, and are counted without a search (see ``dense_cores``).
@@ -28,10 +28,14 @@ from finsheet.llm.pruned_graph import PrunedGraph
 from finsheet.llm.tiles import TILE, tiled
 from finsheet.operators.components import connected_components, least_reachable
 from finsheet.operators.lookup import Lookup
-from finsheet.session import materialize, ship_library
+from finsheet.session import materialize, ship_library, union_all
 
 # Overlap and beam width of each attempt to reach the recall.
 EFFORTS = ((2, 24), (3, 48), (6, 96))
+# Linked points that an audit needs; they give a recall near 0.9 a standard error under 0.02.
+AUDITED_LINKED_POINTS = 256
+AUDIT_BLOCK_BYTES = 16 * 2**20
+QUERIES_PER_PRODUCT = 1024
 
 _HOME = ["group", "shard", "block", "shard_blocks", "core"]
 
@@ -51,8 +55,10 @@ def near_duplicate_vectors(
 
     Rows are linked only if their labels are equal and their cosine is at least ``least_cosine``. ``component_id`` is
     the least id that links lead to, and the row with that id is kept. ``audited_recall`` is the share of the true links
-    of ``audited_points`` points that were found, the same in all rows; it is at least ``min_recall``. So is the mean of
-    those points' own shares, in which the many links of one dense group cannot hide the loss of small groups.
+    of the audited points that were found, the same in all rows; it is at least ``min_recall``. So is the mean of
+    those points' own shares, in which the many links of one dense group cannot hide the loss of small groups. The
+    audit starts with ``audited_points`` points, and takes more the rarer links are. ``audited_recall`` is null if it
+    took all points and no two different vectors link, so that there was nothing to find.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite element, link with nothing; nor
     do vectors of different lengths. Repeated rows link with each other and are returned repeated. A row without an id
@@ -72,9 +78,9 @@ def near_duplicate_vectors(
         found = materialize(found if certain is None else found.unionByName(certain))
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         recall, per_point = _recalls(truth, links)
-        if (lower := min(recall, per_point)) >= min_recall:
+        if recall is None or (lower := min(recall, per_point)) >= min_recall:
             linked = _per_row(rows, points.join(links, "point", "left"), found)
-            return linked.withColumn("audited_recall", F.lit(recall))
+            return linked.withColumn("audited_recall", F.lit(recall).cast("double"))
     raise RecallTooLow(f"only {lower:.1%} of the audited links were found; try a larger shard_size")
 
 
@@ -189,9 +195,23 @@ def _local_neighbours(nodes: pa.Table) -> np.ndarray:
 
 
 def _true_links(points: DataFrame, least_cosine: float, audited_points: int) -> DataFrame:
-    """For a bounded sample of points, the rows of other points that they link to, by comparing them with all."""
-    compared = points.select("point", "group", "vector", "copies", "spread")
-    sample = compared.orderBy(F.xxhash64("spread")).limit(audited_points).toArrow()
+    """The linked points of a sample that grows, in blocks of bounded size, until it has enough or none is left."""
+    compared = points.select("point", "group", "vector", "copies")
+    unaudited = ranked = points.select("point", "group", "vector", F.xxhash64("spread").alias("turn"))
+    blocks, linked, size = [], 0, max(audited_points, 1)
+    while True:
+        sample = unaudited.orderBy("turn", "point").limit(size).toArrow()
+        blocks.append(_links_of(sample, compared, least_cosine))
+        linked += blocks[-1].count()
+        if linked >= AUDITED_LINKED_POINTS or len(sample) < size:
+            return union_all(blocks)
+        turn, point = (sample[name][-1].as_py() for name in ("turn", "point"))
+        unaudited = ranked.where((F.col("turn") > turn) | ((F.col("turn") == turn) & (F.col("point") > point)))
+        size = max(size, min(4 * size, AUDIT_BLOCK_BYTES * size // sample.nbytes))
+
+
+def _links_of(sample: pa.Table, points: DataFrame, least_cosine: float) -> DataFrame:
+    """For each point of the sample that has any, the rows of other points that it links to, by comparing with all."""
     by_group = {group.as_py(): sample.filter(pc.field("group") == group) for group in sample["group"].unique()}
     queries = {group: (table["point"].to_numpy(), unit_vectors(table)) for group, table in by_group.items()}
     shared = points.sparkSession.sparkContext.broadcast(queries)
@@ -199,19 +219,24 @@ def _true_links(points: DataFrame, least_cosine: float, audited_points: int) ->
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in shared.value.keys() & batch["group"].unique().to_pylist():
-                (audited, vectors), block = shared.value[group], batch.filter(pc.equal(batch["group"], group))
-                is_close = vectors @ unit_vectors(block).T >= least_cosine
-                is_close &= audited[:, None] != block["point"].to_numpy()
-                yield pa.record_batch({"point": audited, "links": is_close @ block["copies"].to_numpy()})
-
-    counted = compared.mapInArrow(compare, "point long, links long")
-    return materialize(counted.groupBy("point").agg(F.sum("links").alias("true_links")))
-
-
-def _recalls(truth: DataFrame, links: DataFrame) -> tuple[float, float]:
-    """The share of all audited links that were found, and the mean share per point that has any; 1 without links."""
-    audit = truth.where("true_links > 0").join(links, "point", "left").fillna({"links": 0})
-    return audit.selectExpr("coalesce(sum(links) / sum(true_links), 1)", "coalesce(avg(links / true_links), 1)").first()
+                block = batch.filter(pc.equal(batch["group"], group))
+                others = unit_vectors(block)
+                for at in range(0, len(shared.value[group][0]), QUERIES_PER_PRODUCT):
+                    audited, vectors = (column[at : at + QUERIES_PER_PRODUCT] for column in shared.value[group])
+                    is_close = vectors @ others.T >= least_cosine
+                    is_close &= audited[:, None] != block["point"].to_numpy()
+                    yield pa.record_batch({"point": audited, "links": is_close @ block["copies"].to_numpy()})
+
+    counted = points.mapInArrow(compare, "point long, links long").where("links > 0")
+    truth = materialize(counted.groupBy("point").agg(F.sum("links").alias("true_links")))
+    shared.unpersist()
+    return truth
+
+
+def _recalls(truth: DataFrame, links: DataFrame) -> tuple[float | None, float | None]:
+    """The share of all audited links that were found, and the mean share per linked point; None without links."""
+    audit = truth.join(links, "point", "left").fillna({"links": 0})
+    return audit.selectExpr("sum(links) / sum(true_links)", "avg(links / true_links)").first()
 
 
 def _per_row(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:

@@ -134,6 +134,22 @@ def test_a_dense_group_does_not_hide_lost_pairs_from_the_audit(spark, monkeypatc
         near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS))
 
 
+def test_audit_widens_until_it_sees_rare_links(spark, monkeypatch):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(clouds([2] + [1] * 600, 0.05))]
+    search = embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "EFFORTS", ((2, 24),))
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *arguments: search(*arguments).limit(0))
+    with pytest.raises(RecallTooLow, match="only 0.0%"):
+        near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS), audited_points=16)
+
+
+def test_recall_is_null_without_a_link_to_audit(spark):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(clouds([1] * 20, 0.05))]
+    result = near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS), audited_points=4)
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert [(row.n_links, row.audited_recall) for row in result.collect()] == [(0, None)] * 20
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(20 + n, vector, 1) for n, vector in enumerate(lonely)] + [(40, [1.0, 0.0], None), (41, [1.0, 0.0], None)]
