@@ -7,7 +7,8 @@ product of theirs. Summed over all pairs, that is half of (the square of the sum
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,49 +18,84 @@ WEIGHT_STEP, FACTOR_STEP, BIAS_STEP = 0.1, 0.01, 2.0
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.003, 0.006
 
 
+@dataclass
+class SparseRows:
+    """A matrix as the ``columns`` and ``values`` of its cells, row after row, and the ``lengths`` of the rows."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def __pow__(self, power: int) -> SparseRows:
+        return replace(self, values=self.values**power)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        rows = (slice(*ends) for ends in pairwise([0, *self.lengths.cumsum().tolist()]))
+        return np.array([self.values[row] @ dense.take(self.columns[row], axis=0) for row in rows])
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * row_weights.repeat(self.lengths)).astype(self.values.dtype)
+
+    def narrowed(self, width: int) -> tuple[np.ndarray, SparseRows]:
+        """The columns that have cells, and the matrix of only those."""
+        is_used = np.zeros(width, bool)
+        is_used[self.columns] = True
+        used, places = np.flatnonzero(is_used), np.empty(width, np.intp)
+        places[used] = np.arange(len(used))
+        return used, replace(self, columns=places.take(self.columns))
+
+
 @dataclass
 class FactorizationMachine:
     bias: float
     parameters: np.ndarray
     """One row per feature: its weight, then its factors."""
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: np.ndarray | SparseRows) -> np.ndarray:
         return self._forward(features)[0]
 
-    def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sums, squares = features @ self.parameters, features * features
-        pairs = (sums[:, 1:] ** 2).sum(axis=1) - squares @ (self.parameters[:, 1:] ** 2).sum(axis=1)
+    def _forward(self, features: np.ndarray | SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray | SparseRows]:
+        sums, squares = features @ self.parameters, features**2
+        factors = self.parameters[:, 1:]
+        pairs = (sums[:, 1:] ** 2).sum(axis=1) - squares @ np.einsum("ij,ij->i", factors, factors)
         logits = self.bias + sums[:, 0] + pairs / 2
         return np.exp(-np.logaddexp(0, -logits)), sums, squares
 
     @classmethod
     def fit(
-        cls, features_of: Callable[[np.ndarray], np.ndarray], labels: np.ndarray, width: int, rank: int, steps: int
+        cls, features_of: Callable[[np.ndarray], SparseRows], labels: np.ndarray, width: int, rank: int, steps: int
     ) -> FactorizationMachine:
-        """Minimise the logistic loss by proximal Adam. ``features_of`` gives the ``width`` features of some rows."""
+        """Minimise the logistic loss by proximal Adam. ``features_of`` gives the ``width`` features of some rows.
+
+        A step moves only the features that its rows have, and charges them the penalty of the steps that they sat out.
+        """
         random = np.random.default_rng(0)
         start = np.c_[np.zeros(width), random.normal(0, 0.01, (width, rank))].astype(np.float32)
         model = cls(float(np.log(labels.mean() / (1 - labels.mean()))), start)
         step_sizes = np.float32([WEIGHT_STEP] + [FACTOR_STEP] * rank)
-        mean, mean_square = np.zeros_like(start), np.zeros_like(start)
+        means, mean_squares, last_step = np.zeros_like(start), np.zeros_like(start), np.zeros((width, 1), np.float32)
         for step in range(1, steps + 1):
             rows = random.integers(len(labels), size=min(BATCH_ROWS, len(labels)))
-            bias_gradient, gradient = model._gradients(features_of(rows), labels[rows])
+            used, features = features_of(rows).narrowed(width)
+            parameters, mean, mean_square = (held.take(used, 0) for held in (model.parameters, means, mean_squares))
+            bias_gradient, gradient = cls(model.bias, parameters)._gradients(features, labels[rows])
+            waited, last_step[used] = step - last_step[used], step
             mean += 0.1 * (gradient - mean)
-            mean_square += 0.01 * (gradient**2 - mean_square)
+            mean_square = 0.99**waited * mean_square + 0.01 * gradient**2
+            means[used], mean_squares[used] = mean, mean_square
             pace = 1 - step / (steps + 1)
             rates = pace * step_sizes / (np.sqrt(mean_square / (1 - 0.99**step)) + 1e-5)
             # Small factors have small gradients, so a penalty from the start would hold them all at zero.
             penalties = np.float32([WEIGHT_PENALTY] + [FACTOR_PENALTY * (pace < 0.75)] * rank) / len(labels) ** 0.5
-            moved = model.parameters - rates * mean
-            model.parameters = np.sign(moved) * np.maximum(np.abs(moved) - rates * penalties, 0)
+            moved = parameters - rates * mean
+            model.parameters[used] = np.copysign(np.maximum(np.abs(moved) - rates * penalties * waited, 0), moved)
             model.bias -= pace * BIAS_STEP * bias_gradient
         return model
 
-    def _gradients(self, features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    def _gradients(self, features: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
         probabilities, sums, squares = self._forward(features)
-        errors = ((probabilities - labels) / len(labels)).astype(features.dtype)
+        errors = ((probabilities - labels) / len(labels)).astype(features.values.dtype)
         sums[:, 0] = 1
-        gradient = features.T @ (sums * errors[:, None])
-        gradient[:, 1:] -= self.parameters[:, 1:] * (errors @ squares)[:, None]
+        gradient = np.column_stack([features.column_sums(column * errors) for column in sums.T])
+        gradient[:, 1:] -= self.parameters[:, 1:] * squares.column_sums(errors)[:, None]
         return float(errors.sum()), gradient

@@ -4,8 +4,9 @@ Weights that add up cannot say that an insult is worse beside the name of a grou
 machine's factors can, for every pair of terms, without any pair being listed.
 
 A text's terms are its case-folded words and their first three, four and five letters, which lets inflected forms
-share what is learned. Each is hashed to 32 bits. Spark picks the hashes worth modelling, the machine is fitted on a
-bounded sample, and scoring is one pass over whole texts without a shuffle.
+share what is learned. Each is hashed to 32 bits. The most telling and the commonest hashes get a feature of their
+own, and all others are folded into a fixed number of buckets, so every term has a weight and factors. The machine is
+fitted on a bounded sample, and scoring is one pass over whole texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from finsheet.functions.sql import named
 from finsheet.llm.batches import computed, flat_bytes, whole_text
-from finsheet.llm.factorization_machine import BATCH_ROWS, FactorizationMachine
+from finsheet.llm.factorization_machine import FactorizationMachine, SparseRows
 from finsheet.llm.labels import usable_labels
 from finsheet.llm.words import ID_BYTES, WordwiseEncoder
 from finsheet.session import materialize
@@ -32,6 +33,7 @@ from finsheet.session import materialize
 STEM_LENGTHS = (3, 4, 5)
 PIVOT_TERMS = 300
 SIGNATURE_TERMS = 16
+BUCKETS = 2**18
 
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _COUNTED = "struct<slots: array<int>, values: array<float>>"
@@ -39,7 +41,7 @@ _COUNTED = "struct<slots: array<int>, values: array<float>>"
 
 @dataclass
 class Vocabulary:
-    """The hashed terms that a model knows, each with a scale that grows with its leaning to one class."""
+    """A slot for each of ``terms``, then the buckets of all others. Scales grow with a slot's leaning to one class."""
 
     terms: np.ndarray
     scales: np.ndarray
@@ -48,19 +50,13 @@ class Vocabulary:
         """Sparse features. A term's count is damped, and the text's length only gently discounts it."""
         rows, terms, lengths = _term_occurrences(texts)
         slots = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
-        cells, counts = np.unique((rows << 32 | slots)[slots >= 0], return_counts=True)
+        slots = np.where(slots >= 0, slots, len(self.terms) + terms % BUCKETS)
+        cells, counts = np.unique(rows << 32 | slots, return_counts=True)
         rows, slots = cells >> 32, cells.astype(np.int32)
         values = np.log2(1 + counts) * self.scales[slots] * ((1 + lengths / PIVOT_TERMS) ** -0.25)[rows]
         lists = [_lists_by_row(rows, column, len(texts)) for column in (slots, values.astype(np.float32))]
         return pa.StructArray.from_arrays(lists, ["slots", "values"])
 
-    def dense(self, counted: pa.StructArray, dtype: type) -> np.ndarray:
-        slots, values = counted.flatten()
-        features = np.zeros((len(counted), len(self.terms)), dtype)
-        rows = np.repeat(np.arange(len(counted)), slots.value_lengths())
-        features[rows, slots.flatten().to_numpy()] = values.flatten().to_numpy()
-        return features
-
 
 @dataclass
 class ToxicityModel:
@@ -74,10 +70,9 @@ class ToxicityModel:
         return docs.withColumn("score", score)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        counted = self.vocabulary.count(texts)
-        batches = (counted.slice(start, BATCH_ROWS) for start in range(0, len(texts), BATCH_ROWS))
-        scores = [self.machine.probabilities(self.vocabulary.dense(batch, np.float64)) for batch in batches]
-        return pa.array(np.concatenate(scores))
+        slots, values = self.vocabulary.count(texts).flatten()
+        parts = slots.value_lengths(), slots.flatten(), values.flatten().cast(pa.float64())
+        return pa.array(self.machine.probabilities(SparseRows(*(part.to_numpy() for part in parts))))
 
 
 def fit_toxicity(
@@ -90,9 +85,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have a ``label`` (1: toxic) under their ``doc_id``; see ``usable_labels``.
 
-    At most ``max_examples`` documents, chosen by a hash of their ids, are fitted, as at most ``max_terms`` features
-    each. That bounds the memory of fitting whatever the corpus. Copies and near copies count once. With examples of
-    one class or none there is nothing to tell apart, and every text gets that class's score, or that of harmless.
+    At most ``max_examples`` documents, chosen by a hash of their ids, are fitted, each with all its terms, so the
+    memory of fitting follows their size and not that of the corpus. At most ``max_terms`` terms have a feature to
+    themselves, and the rest share ``BUCKETS``. Copies and near copies count once. With examples of one class or none
+    there is nothing to tell apart, and every text gets that class's score, or that of harmless.
     """
     known = usable_labels(labels).join(docs.select("doc_id"), "doc_id", "semi")
     chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
@@ -105,26 +101,31 @@ def fit_toxicity(
     originals = materialize(originals.select("doc_id", "label").distinct())
     examples, toxic = originals.selectExpr("count(*)", "count_if(label = 1)").first()
     if toxic in (0, examples):
-        no_terms = Vocabulary(np.zeros(0, np.int32), np.zeros(0))
-        return ToxicityModel(no_terms, FactorizationMachine(5.0 if toxic else -5.0, np.zeros((0, 1 + rank))))
+        no_terms = Vocabulary(np.zeros(0, np.int32), np.zeros(BUCKETS))
+        return ToxicityModel(no_terms, FactorizationMachine(5.0 if toxic else -5.0, np.zeros((BUCKETS, 1 + rank))))
 
     bags = bags.join(F.broadcast(originals), "doc_id", "semi")
     vocabulary = _choose_terms(bags, toxic / examples, max_terms)
     counted = texts.join(F.broadcast(originals), "doc_id").select(
         "doc_id", "label", computed(docs, vocabulary.count, _COUNTED, F.col("text")).alias("counted")
     )
-    table = counted.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    features = table["counted"].combine_chunks()
-
-    def features_of(rows: np.ndarray) -> np.ndarray:
-        return vocabulary.dense(features.take(rows), np.float32)
-
-    machine = FactorizationMachine.fit(features_of, table["label"].to_numpy(), len(vocabulary.terms), rank, steps)
+    table = counted.dropDuplicates(["doc_id"]).toArrow()
+    order = pc.sort_indices(table["doc_id"]).to_numpy()
+    # Views of the table, so that its features are held only once.
+    slots, values = ([row[name].values.to_numpy() for row in table["counted"]] for name in ("slots", "values"))
+    lengths = np.array([len(row) for row in slots])
+
+    def features_of(rows: np.ndarray) -> SparseRows:
+        cells = (np.concatenate([column[row] for row in order[rows]]) for column in (slots, values))
+        return SparseRows(lengths[order[rows]], *cells)
+
+    classes = table["label"].to_numpy()[order]
+    machine = FactorizationMachine.fit(features_of, classes, len(vocabulary.scales), rank, steps)
     return ToxicityModel(vocabulary, machine)
 
 
 def _choose_terms(bags: DataFrame, toxic_share: float, max_terms: int) -> Vocabulary:
-    """Half the terms that best tell the classes apart (by G-test), half the commonest, which may matter in pairs."""
+    """Own slots go half to the most telling terms (by G-test), half to the commonest, which would swamp a bucket."""
     counts = bags.select("label", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(*named(toxic="count_if(label = 1)", harmless="count_if(label = 0)", docs="count(*)"))
     shares = {"toxic": toxic_share, "harmless": 1 - toxic_share}
@@ -132,7 +133,10 @@ def _choose_terms(bags: DataFrame, toxic_share: float, max_terms: int) -> Vocabu
     counts = materialize(counts.where("docs > 1").withColumn("g_test", F.expr(g_test)))
     telling, common = (counts.orderBy(F.desc(by), "term").limit(max_terms // 2) for by in ("g_test", "docs"))
     chosen = telling.union(common).distinct().toArrow().sort_by("term")
-    toxic, harmless = (chosen[name].to_numpy() / share + 4 for name, share in shares.items())
+    folded = counts.join(F.broadcast(telling.union(common)), "term", "anti")
+    folded = folded.groupBy(F.pmod("term", F.lit(BUCKETS)).alias("bucket")).sum(*shares).toArrow()
+    in_buckets = {name: np.bincount(folded["bucket"], folded[f"sum({name})"], BUCKETS) for name in shares}
+    toxic, harmless = (np.r_[chosen[name].to_numpy(), in_buckets[name]] / share + 4 for name, share in shares.items())
     return Vocabulary(chosen["term"].to_numpy(), 0.25 + np.abs(np.log(toxic / harmless)) / 2)
 
 

@@ -46,6 +46,14 @@ def test_factors_learn_what_weights_cannot(spark):
     assert held_out_accuracy(spark, fit_toxicity, examples, rank=0) < 0.7
 
 
+def test_insults_beyond_the_terms_with_own_features_are_learned(spark):
+    # Made up for the test: random letters stand for insults, far more of them than have a feature to themselves.
+    chance = random.Random(0)
+    insults = ["".join(chance.choices("bcdfgjkqvwxz", k=7)) for _ in range(61)]
+    examples = [(f"{prose(n, 8)} {insults[n % 61] * (n % 3 == 0)}", int(n % 3 == 0)) for n in range(1800)]
+    assert held_out_accuracy(spark, fit_toxicity, examples, max_terms=32) > 0.97
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points, spreads = np.random.default_rng(0).normal(size=(20, 3)), np.array([1.0, 2.0, 0.5])
     mapped = FourierFeatures.draw(spreads, 20_000, 2.0)(points)
