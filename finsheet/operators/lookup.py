@@ -59,6 +59,12 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return " + ".join([f"{BYTES_PER_VALUE}L", *(f"coalesce({part}, 0)" for part in parts)])
 
 
+def hashed(keys: DataFrame, at_most: int) -> DataFrame:
+    """A join side of ``at_most`` short keys. The other side isn't sorted for it, nor shuffled if they are few."""
+    is_small = at_most * len(keys.columns) * BYTES_PER_VALUE <= BROADCAST_BYTES
+    return keys.hint("broadcast" if is_small else "shuffle_hash")
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """An aggregated join side for which adaptive execution can split the other side's hot keys.
 

@@ -104,6 +104,11 @@ def required_headers(feeds: Sequence[Feed]) -> str:
     return feed_setting(feeds, lambda feed: literal_array(each.source_header for each in feed.required_fields))
 
 
+def reads_one_sheet(feeds: Sequence[Feed]) -> bool:
+    """Whether each batch is one sheet, so that ``body_rows`` are partitioned by batch alone."""
+    return not any(feed.all_sheets or len(feed.sheets) > 1 for feed in feeds)
+
+
 def body_rows(sheet_rows: DataFrame, feeds: Sequence[Feed], facts: Mapping[str, str] | None = None) -> DataFrame:
     """The rows below the header of each sheet that has its feed's headers, with the fields' ``positions``.
 
@@ -112,7 +117,7 @@ def body_rows(sheet_rows: DataFrame, feeds: Sequence[Feed], facts: Mapping[str,
     """
     rows = with_sheet_settings(sheet_rows, feeds).where("is_read")
     # Where a batch is one sheet, partitioning by batch alone also serves the later joins on batch_id.
-    if not any(feed.all_sheets or len(feed.sheets) > 1 for feed in feeds):
+    if reads_one_sheet(feeds):
         rows = rows.repartition("batch_id")
     if any(feed.header_depth == 2 for feed in feeds):
         rows = rows.selectExpr("*", f"lead(if(row_no = header_row + 1, cells, NULL)) OVER ({_SHEET_ORDER}) AS below")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from finsheet.config import PERIOD_MODES, Config, ConfigError, Feed
 from finsheet.functions.sql import is_in, literal, named, with_values
 from finsheet.operators.constraints import BROKEN, constraint_checks
+from finsheet.operators.lookup import hashed
 from finsheet.operators.periods import is_kept, kept_periods, period_owners
 from finsheet.operators.sheets import ORIGIN, body_rows, is_record, typed, with_fields
 from finsheet.operators.validation import valid_batches
@@ -42,6 +43,11 @@ class Archive:
         """The archive cut down to these batches, before any of their rows is shuffled."""
         return replace(self, batches=batches, sheet_rows=self.sheet_rows.join(batches, "batch_id", "left_semi"))
 
+    def with_rows_of(self, batches: DataFrame, at_most: int) -> Archive:
+        """The archive with the sheet rows of just these batches, ``at_most`` so many. No row is sorted for it."""
+        ids = hashed(batches.select("batch_id"), at_most)
+        return replace(self, sheet_rows=self.sheet_rows.join(ids, "batch_id", "left_semi"))
+
     def is_worth_sorting(self, feeds: Sequence[Feed]) -> bool:
         """Each feed scans all sheet rows unless they are stored by feed, so many feeds gain from one pass first."""
         return len(feeds) > MAX_SEPARATE_SCANS and not self.is_stored_by_feed

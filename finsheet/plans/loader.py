@@ -63,17 +63,20 @@ def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -
 
 def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clear: bool = False) -> DataFrame:
     """Apply all the archive's batches of these feeds and return their rows of ``load_results``."""
-    uncontested = set()
+    counts, uncontested = [], set()
     if len(feeds) > MAX_SEPARATE_SCANS:
         archive = replace(archive, batches=tx.stage(archive.batches))
-        per_company = named(batches="count(*) / approx_count_distinct(company_id)")
-        per_company = dict(archive.batches.groupBy("feed").agg(*per_company).collect())
+        counted = named(batches="count(*)", per_company="count(*) / approx_count_distinct(company_id)")
+        counts = archive.batches.groupBy("feed").agg(*counted).collect()
+        per_company = {each.feed: each.per_company for each in counts}
         feeds = [feed for feed in feeds if feed.name in per_company] or feeds[:1]
         uncontested = {name for name, batches in per_company.items() if batches < CONTESTED_FROM}
-    archive = archive.only(archive.batches)
-    check = cache(partial(_checked_batches, tx, archive, feeds))
     if archive.is_worth_sorting(feeds):
-        archive, _ = concurrently(tx.spark, [partial(archive.sorted_by_feed, feeds, tx.stage), check])
+        archive = archive.with_rows_of(archive.batches, sum(each.batches for each in counts))
+        archive = archive.sorted_by_feed(feeds, tx.stage)
+    else:
+        archive = archive.only(archive.batches)
+    check = cache(partial(_checked_batches, tx, archive, feeds))
     results = []
     for tables in lookups_first(archive.tables[feed.target_table] for feed in feeds):
         their_feeds = [feed for table in tables for feed in table.feeds if feed in feeds]
@@ -107,7 +110,9 @@ def _load_tables(
     uncontested: set[str],
     clear: bool,
 ) -> DataFrame:
+    @cache
     def lookup(name: str) -> DataFrame:
+        """Both readings of a feed see a table as it was before the writes began."""
         return tx.read(name) if name in tx else no_rows(tx.spark, archive.tables[name].schema())
 
     def staged(rows: DataFrame) -> DataFrame:
@@ -137,6 +142,16 @@ def _load_tables(
     totals = _totals(tx, tables, placed.coalesce(1) if is_tiny(placed) else placed)
     tx.marks[REFUSED_BATCHES] = tx.marks.get(REFUSED_BATCHES, 0) + sum(each.batches for each in totals if each.reason)
 
+    def write(table: Table, all_rows: list[DataFrame], reach: list[Row]) -> None:
+        """A feed that is read a second time is read for only the batches that keep any rows."""
+        rows = dict(zip((feed.name for feed in table.feeds if feed in feeds), all_rows))
+        if table.claims_periods and (contested := rows.keys() - uncontested):
+            winners = placed.where(f"target_table = {literal(table.name)} AND kept IS NOT NULL")
+            theirs = archive.with_rows_of(winners, sum(total.changes for total in reach))
+            rows |= {feed.name: theirs.rows(feed, lookup) for feed in table.feeds if feed.name in contested}
+        reached = {label for total in reach for label in total.partitions}
+        write_table(tx, table, list(rows.values()), placed, reached, earlier)
+
     writes, changed = {LOAD_RESULTS: partial(tx.save, LOAD_RESULTS, results, results_partition(tx))}, {}
     for table, (rows, _) in zip(tables, read):
         own = [total for total in totals if total.target_table == table.name]
@@ -146,8 +161,7 @@ def _load_tables(
         tx.declare(table.name, table.schema())
         if reach := [total for total in own if total.changes]:
             changed[table.name] = {total.company_group for total in reach}
-            reached = {label for total in reach for label in total.partitions}
-            writes[table.name] = partial(write_table, tx, table, rows, placed, reached, earlier)
+            writes[table.name] = partial(write, table, rows, reach)
         if table.surrogate_key != "restart":
             tx.marks[key_mark(table)] = tx.marks.get(key_mark(table), 0) + sum(total.keys_used for total in reach)
         if any(constraints(feed) for feed in table.feeds):

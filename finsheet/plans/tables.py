@@ -53,6 +53,10 @@ class Table:
     def period(self) -> str:
         return period_of(self.load_mode, self.date_column)
 
+    @property
+    def claims_periods(self) -> bool:
+        return self.load_mode in ("replace", *PERIOD_MODES)
+
     @property
     def surrogate_key(self) -> str:
         return self.feeds[0].surrogate_key

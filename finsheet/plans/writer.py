@@ -9,11 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from finsheet.config import PERIOD_MODES
 from finsheet.functions.sql import literal, named, with_values
 from finsheet.operators.constraints import KEYLESS, last_write_per_key
 from finsheet.operators.periods import OWNER, is_kept
-from finsheet.operators.sheets import feed_setting
+from finsheet.operators.sheets import feed_setting, reads_one_sheet
 from finsheet.plans.archive import LINE, Archive
 from finsheet.plans.conditions import deletions, surviving
 from finsheet.plans.placement import key_mark
@@ -89,14 +88,11 @@ def _delete_and_insert(tx: Transaction, table: Table, inserted: DataFrame, loads
 def _as_stored(table: Table, rows: DataFrame, batches: DataFrame, loaded_at: datetime) -> DataFrame:
     """The rows that the good batches keep, with surrogate key and lineage."""
     on_earlier_sheets = "aggregate(sheets, 0L, (n, s) -> n + if(s.sheet_idx < sheet.sheet_idx, s.lines, 0))"
-    claims_periods = table.load_mode in ("replace", *PERIOD_MODES)
-    if claims_periods:
-        # Spark applies this to the raw sheet rows, so a batch that keeps nothing is neither shuffled nor typed.
+    if table.claims_periods:
         batches = batches.where("kept IS NOT NULL")
-        rows = rows.join(batches.select("batch_id"), "batch_id", "left_semi")
     sheets = batches.selectExpr("*", "explode(sheets) AS sheet").selectExpr(
         "batch_id",
-        "sheet.sheet_idx",
+        "sheet.sheet_idx AS _sheet_idx",
         f"last_key + {on_earlier_sheets} AS _last_key",
         *[f"{name} AS _{name}" for name in ("source_file", "created_at", "kept")],
     )
@@ -109,9 +105,12 @@ def _as_stored(table: Table, rows: DataFrame, batches: DataFrame, loaded_at: dat
         "first_batch_id": "batch_id",
         "write_count": "1L",
     }
+    # A plain equality becomes a second join key, for which rows partitioned by batch would be shuffled again.
+    same_sheet = "sheet_idx - _sheet_idx = 0" if reads_one_sheet(table.feeds) else "sheet_idx = _sheet_idx"
     return (
-        rows.join(sheets, ["batch_id", "sheet_idx"])
-        .where(f"{is_kept(table.period, '_kept') if claims_periods else 'true'} AND NOT {KEYLESS}")
+        rows.join(sheets, "batch_id")
+        .where(same_sheet)
+        .where(f"{is_kept(table.period, '_kept') if table.claims_periods else 'true'} AND NOT {KEYLESS}")
         .selectExpr(*[f"{stamps.get(name, f'`{name}`')} AS `{name}`" for name in table.stored_columns(linked=False)])
     )
 
