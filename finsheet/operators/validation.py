@@ -1,4 +1,4 @@
-"""Check workbooks against their feed's sheets and headers. Only one row per sheet leaves the scan."""
+"""Check workbooks against their feed's sheets and headers. Only header cells leave the scan."""
 
 from __future__ import annotations
 
@@ -26,10 +26,32 @@ def sheet_catalog(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def _without_bodies(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The rows that may hold headers, and per sheet one row without number or cells for all its others.
+
+    Spark sorts the input of an aggregate over arrays, whereas it drops equal rows by hashing as it reads them.
+    """
+
+    def header_row_nos(feed: Feed) -> str:
+        row_nos = {sheet.header_row + below for sheet in feed.sheets for below in range(feed.header_depth)}
+        return literal_array(sorted(row_nos), "int")
+
+    sheet = ["batch_id", "feed", "sheet_idx", "sheet_name"]
+    return (
+        sheet_rows.where(is_in("feed", [feed.name for feed in feeds]))
+        .selectExpr("*", f"array_contains({feed_setting(feeds, header_row_nos)}, row_no) AS may_head")
+        .selectExpr(*sheet, "if(may_head, row_no, NULL) AS row_no", "if(may_head, cells, NULL) AS cells")
+        .distinct()
+        .repartition("batch_id")
+    )
+
+
 def valid_batches(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The ids of the batches that have all their feed's sheets and headers: ``check_batches`` without the report."""
     if all(feed.required_fields for feed in feeds):
         sheet_rows = header_rows(sheet_rows, feeds)
+    else:
+        sheet_rows = _without_bodies(sheet_rows, feeds)
     is_complete = f"sheet_label IS NOT NULL AND size(array_except({required_headers(feeds)}, header)) = 0"
     complete = sheet_catalog(sheet_rows, feeds).where(is_complete)
     if any(len(feed.sheets) > 1 for feed in feeds):
@@ -47,7 +69,7 @@ def check_batches(batches: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Fee
     """
     missing = f"array_except({required_headers(feeds)}, header)"
     found = f"sort_array(collect_list(struct(sheet_idx, sheet_name, sheet_label, is_read, header, {missing} missing)))"
-    workbooks = sheet_catalog(sheet_rows, feeds).groupBy("batch_id").agg(*named(sheets=found))
+    workbooks = sheet_catalog(_without_bodies(sheet_rows, feeds), feeds).groupBy("batch_id").agg(*named(sheets=found))
 
     labels = feed_setting(feeds, lambda feed: literal_array(sheet.label for sheet in feed.sheets))
     listed = f"transform({labels}, label -> get(filter(sheets, s -> s.sheet_label = label), 0))"

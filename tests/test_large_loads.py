@@ -6,6 +6,7 @@ import pytest
 
 from finsheet import Config, Feed, Field, Sheet, Workspace
 from finsheet.jobs.retry import retry_failed_batches
+from finsheet.reports.inspection import validation_report
 from finsheet.sources.warehouse import Transaction
 from tests.builders import below_row, on_day
 from tests.compare import assert_same_rows
@@ -53,3 +54,22 @@ def test_a_retry_scans_the_archive_once_per_load_and_sorts_no_rows_to_pick_them(
     assert sum("sheet_rows.parquet" in files for _, files in written) == 2
     assert not re.search("SortMergeJoin.*LeftSemi", plans)
     assert "hashpartitioning(batch_id, sheet_idx, 8)" not in plans
+
+
+def test_the_sheet_check_sorts_no_body_rows_and_still_finds_sheets_without_a_header(spark, inputs):
+    inputs.add_batch(1, "notes", notes(*(["1/1/2026", f"note {nth}"] for nth in range(100))))
+    inputs.add_batch(2, "notes", notes(["1/1/2026", "a"], header="Remark"))
+    inputs.add_batch(3, "notes", below_row(5, ["Day", "Note"]))
+    inputs.add_batch(4, "notes", {}, below_row(5, ["elsewhere"]))
+    report = validation_report(Workspace(spark, inputs.path, config=Config(FEEDS)).archive())
+    expected = [
+        (1, "ok", "", None, None),
+        (2, "missing_columns", "Note", None, "Day|Remark"),
+        (3, "missing_columns", "Day|Note", None, ""),
+        (4, "missing_sheet", "Day|Note", "Sheet1", None),
+    ]
+    found = ["array_join(found_sheets, '|') AS sheets", "array_join(found_headers, '|') AS headers"]
+    assert_same_rows(report.selectExpr("batch_id", "verdict", "missing_headers", *found), expected)
+    (scanning,) = [stage for stage in plan_of(report).split("Exchange") if re.search(r"FileScan[^\]]*cells", stage)]
+    assert "Sort" not in scanning
+    assert "HashAggregate" in scanning
