@@ -16,7 +16,7 @@ from finsheet.operators.periods import is_kept, kept_periods, period_owners
 from finsheet.operators.sheets import ORIGIN, body_rows, is_record, typed, with_fields
 from finsheet.operators.validation import valid_batches
 from finsheet.plans.tables import Table, target_tables
-from finsheet.session import Stage, union_all
+from finsheet.session import Stage, union_all, unsorted_writes
 from finsheet.transforms import Context, Transform, transform_of
 from finsheet.transforms.registry import WARNING, TableLookup
 
@@ -57,7 +57,8 @@ class Archive:
         if not self.is_worth_sorting(feeds):
             return self
         rows = self.sheet_rows.where(is_in("feed", [feed.name for feed in feeds]))
-        return replace(self, sheet_rows=stage(rows, partition_by="feed"), is_stored_by_feed=True)
+        with unsorted_writes(rows.sparkSession, len(feeds)):
+            return replace(self, sheet_rows=stage(rows, partition_by="feed"), is_stored_by_feed=True)
 
     def read_as(self, feed: str, archived_for: str) -> Archive:
         """The workbooks that were archived for one feed, offered to another feed that reads the same files."""

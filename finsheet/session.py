@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -27,6 +28,7 @@ Stage = Callable[..., DataFrame]
 
 CONCURRENT_ACTIONS = 8
 TINY_BYTES, TINY_FILES = 2**20, 32
+OPEN_FILES_SETTING, MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
 
 # No job depends on these for its result.
 SESSION_SETTINGS = {
@@ -44,6 +46,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_opening_files = threading.Lock()
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -80,6 +83,21 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Within the block, a task that writes to so many folders keeps a file open in each instead of sorting its rows.
+
+    It then holds compressed pages, not whole rows. From ``MAX_OPEN_FILES`` files on, Spark sorts the rest as usual.
+    """
+    with _opening_files:
+        before = spark.conf.get(OPEN_FILES_SETTING)
+        spark.conf.set(OPEN_FILES_SETTING, min(folders + 1, MAX_OPEN_FILES))
+        try:
+            yield
+        finally:
+            spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 def is_tiny(written: DataFrame) -> bool:
     """Whether a written table is so small that one task handles it sooner than any shuffle could spread it."""
     files = written.inputFiles()

@@ -73,3 +73,21 @@ def test_the_sheet_check_sorts_no_body_rows_and_still_finds_sheets_without_a_hea
     (scanning,) = [stage for stage in plan_of(report).split("Exchange") if re.search(r"FileScan[^\]]*cells", stage)]
     assert "Sort" not in scanning
     assert "HashAggregate" in scanning
+
+
+def test_the_archive_is_split_by_feed_without_a_sort_and_the_session_is_left_as_it_was(spark, inputs, tmp_path):
+    for batch_id, name in enumerate(NAMES * 2, 1):
+        inputs.add_batch(batch_id, name, notes(["1/1/2026", "a"]))
+    archive, plans = Workspace(spark, inputs.path, config=Config(FEEDS)).archive(), []
+
+    def stage(rows, partition_by):
+        rows.write.saveAsTable("split_by_feed", partitionBy=partition_by, path=str(tmp_path / "split"))
+        plans.append(spark.sql("EXPLAIN INSERT INTO split_by_feed BY NAME SELECT * FROM {rows}", rows=rows).first()[0])
+        return spark.table("split_by_feed")
+
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    split = archive.sorted_by_feed(FEEDS, stage)
+    assert_same_rows(split.sheet_rows.groupBy("feed").count(), [(name, 4) for name in NAMES])
+    assert "WriteFiles" in plans[0]
+    assert "Sort" not in plans[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
