@@ -6,6 +6,7 @@ import pytest
 
 from finsheet import Config, Feed, Field, Sheet, Workspace
 from finsheet.jobs.retry import retry_failed_batches
+from finsheet.jobs.rollback import serve_rollback_requests
 from finsheet.reports.inspection import validation_report
 from finsheet.sources.warehouse import Transaction
 from tests.builders import below_row, on_day
@@ -75,6 +76,18 @@ def test_the_sheet_check_sorts_no_body_rows_and_still_finds_sheets_without_a_hea
     assert "HashAggregate" in scanning
 
 
+def test_a_rollback_removes_stored_rows_without_sorting_them_by_period(spark, inputs, warehouse_dir, written):
+    inputs.add_batch(1, "notes", notes(["1/1/2026", "first"]))
+    inputs.add_batch(5, "notes", notes(["1/1/2026", "second"], ["2/1/2026", "stays"], [None, "undated"]))
+    request = {"request_id": 1, "company_id": 1, "request_kind": "rollback", "requested_at": on_day(2)}
+    inputs.add("run_requests", [request])
+    serve_rollback_requests(spark, inputs.path, warehouse_dir=warehouse_dir, config=Config(FEEDS[:1]))
+    table = Workspace(spark, inputs.path, warehouse_dir).warehouse.read("notes")
+    assert_same_rows(table.select("note"), zip(["first", "stays", "undated"]))
+    removals = re.findall(r"(\w+Join) .*_period.*LeftAnti", "".join(plan for plan, _ in written))
+    assert removals == ["BroadcastHashJoin"]
+
+
 def test_the_archive_is_split_by_feed_without_a_sort_and_the_session_is_left_as_it_was(spark, inputs, tmp_path):
     for batch_id, name in enumerate(NAMES * 2, 1):
         inputs.add_batch(batch_id, name, notes(["1/1/2026", "a"]))
