control_total_check: scan the archive once for all ledgers

Symptom: The report read the whole archive about eleven times, and twice more for every further ledger feed.
Evidence: Each of five feeds scanned all sheet rows for its lines and again for its headers, and found its total rows twice: 36,989,327 rows read for 3,359,021 sheet rows.
Fix: Split the ledgers' rows by feed in one pass, check all headers and join the registry once, and sum lines and total rows in one aggregate. The copy is discarded when the report is made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 772 s, shuffle 2.09 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 1.99 GB, longest task 7 -> 17 s, peak JVM execution memory of a task 524 -> 671 MB; at 6 GB of input CPU 3287 -> 2768 s, shuffle 13.07 -> 11.61 GB, spill 0.00 -> 0.00 GB, read 42.80 -> 12.06 GB, longest task 9 -> 22 s, peak JVM execution memory of a task 591 -> 738 MB; with hot keys, at 1 GB of input CPU 898 -> 783 s, shuffle 2.09 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 2.00 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 524 -> 671 MB.

@@ -15,7 +15,7 @@ from finsheet.operators.sheets import feed_setting, typed, with_sheet_settings
 from finsheet.operators.validation import check_batches, valid_batches
 from finsheet.plans.archive import Archive
 from finsheet.plans.workspace import Workspace
-from finsheet.session import concurrently, union_all
+from finsheet.session import concurrently, materialize, union_all
 from finsheet.transforms import transform_of
 from finsheet.transforms.credit import TOTAL_WORDS, credit_limits
 
@@ -103,14 +103,30 @@ def control_total_check(spark: SparkSession, source_dir: str, **settings) -> Dat
 
     The verdict is 'balanced', 'differs' (lines were lost, doubled or misread) or 'no_total'.
     """
-    archive = Workspace(spark, source_dir, **settings).archive()
+    work = Workspace(spark, source_dir, **settings)
+    archive = work.archive()
     ledgers = [feed for feed in archive.config.feeds if feed.load_mode == "range" and _mapped(feed, AMOUNTS)]
     verdict = "CASE WHEN difference IS NULL THEN 'no_total' WHEN difference = 0 THEN 'balanced' ELSE 'differs' END"
-    return (
-        union_all(concurrently(spark, [partial(_control_totals, archive, feed) for feed in ledgers]))
-        .selectExpr("*", f"{money('line_total - printed_total')} AS difference")
-        .selectExpr("*", f"{verdict} AS verdict")
-    )
+    # No table changes: the transaction only holds the ledgers' rows until the report is made.
+    with work.warehouse.transaction() as tx:
+        archive = archive.sorted_by_feed(ledgers, tx.stage)
+        sums = union_all(concurrently(spark, [partial(_control_totals, archive, feed) for feed in ledgers]))
+        batches, batch = archive.not_failed(ledgers), ["batch_id", "feed"]
+        valid = valid_batches(archive.sheet_rows.join(batches, batch, "left_semi"), ledgers)
+        amounts = feed_setting(ledgers, lambda feed: literal_array(_mapped(feed, AMOUNTS)))
+        return materialize(
+            batches.join(valid, "batch_id", "left_semi")
+            .join(sums, batch, "left")
+            .selectExpr("*", f"posexplode({amounts}) AS (nth, amount_column)")
+            .selectExpr(
+                *["batch_id", "amount_column", "company_id", "feed"],
+                "coalesce(line_count, 0) AS line_count",
+                "coalesce(line_totals[nth], 0) AS line_total",
+                "printed_totals[nth] AS printed_total",
+            )
+            .selectExpr("*", f"{money('line_total - printed_total')} AS difference")
+            .selectExpr("*", f"{verdict} AS verdict")
+        )
 
 
 def _mapped(feed: Feed, columns: tuple[str, ...]) -> list[str]:
@@ -118,19 +134,23 @@ def _mapped(feed: Feed, columns: tuple[str, ...]) -> list[str]:
 
 
 def _control_totals(archive: Archive, feed: Feed) -> DataFrame:
+    """Per batch with lines or total rows: the number of lines, and both sums of each of the feed's amounts."""
     amounts, label = _mapped(feed, AMOUNTS), literal(TOTAL_LABELS.get(feed.name, TOTAL_LABEL))
     labelled = archive.records(feed).where(any_of(f"{norm(name)} = {label}" for name in _mapped(feed, LABEL_COLUMNS)))
     total_rows = typed(labelled, feed.fields).where(f"`{archive.tables[feed.target_table].date_column}` IS NULL")
-    lines = archive.rows(feed).join(total_rows, ["batch_id", "sheet_idx", "row_no"], "left_anti")
-    summed = {f"line_{name}": total(money(name)) for name in amounts}
-    printed = {f"printed_{name}": money(f"sum({money(name)})") for name in amounts}
-    per_amount = ", ".join(f"'{name}', coalesce(line_{name}, 0), printed_{name}" for name in amounts)
-    return (
-        archive.not_failed([feed])
-        .join(valid_batches(archive.sheet_rows, [feed]), "batch_id", "left_semi")
-        .join(lines.groupBy("batch_id").agg(*named(line_count="count(*)", **summed)), "batch_id", "left")
-        .join(total_rows.groupBy("batch_id").agg(*named(**printed)), "batch_id", "left")
-        .fillna(0, ["line_count"])
-        .selectExpr("*", f"stack({len(amounts)}, {per_amount}) AS (amount_column, line_total, printed_total)")
-        .select("batch_id", "amount_column", "company_id", "feed", "line_count", "line_total", "printed_total")
+    row, rounded = ["batch_id", "sheet_idx", "row_no"], [f"{money(name)} AS {name}" for name in amounts]
+    entries = union_all(
+        rows.selectExpr(*row, *rounded, f"{is_total} AS is_total")
+        for rows, is_total in ((archive.rows(feed), False), (total_rows, True))
+    )
+    # A transform may yield a total row as a line too. A line without its place in a sheet is no such row.
+    is_placed = " AND ".join(f"{name} IS NOT NULL" for name in row)
+    is_line = f"NOT (is_total OR max(is_total AND {is_placed}) OVER (PARTITION BY {', '.join(row)}))"
+    line_totals = ", ".join(total(f"if(is_line, {name}, NULL)") for name in amounts)
+    printed_totals = ", ".join(money(f"sum(if(is_total, {name}, NULL))") for name in amounts)
+    sums = named(
+        line_count="count_if(is_line)", line_totals=f"array({line_totals})", printed_totals=f"array({printed_totals})"
     )
+    # The shuffle is asked for because Spark 4.1 can lose track of a union's partitioning.
+    marked = entries.repartition(*row).selectExpr("*", f"{is_line} AS is_line")
+    return marked.groupBy("batch_id").agg(*sums).selectExpr("*", f"{literal(feed.name)} AS feed")

@@ -1,6 +1,7 @@
 """What checks and loads read, shuffle and sort when they take the plans of large data."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -8,6 +9,7 @@ from finsheet import Config, Feed, Field, Sheet, Workspace
 from finsheet.jobs.retry import retry_failed_batches
 from finsheet.jobs.rollback import serve_rollback_requests
 from finsheet.reports.inspection import validation_report
+from finsheet.reports.load_checks import control_total_check
 from finsheet.sources.warehouse import Transaction
 from tests.builders import below_row, on_day
 from tests.compare import assert_same_rows
@@ -18,11 +20,18 @@ FIELDS = (Field("Day", "posting_date", "date"), Field("Note", "note", "text"))
 NAMES = ["notes", "memos", "calls", "visits"]
 FEEDS = tuple(Feed(name, f"{name}.xlsx", "notes", (Sheet("index_0", 1),), FIELDS, load_mode="range") for name in NAMES)
 
+AMOUNT_FIELDS = (FIELDS[0], Field("Note", "description", "text"), Field("Debit", "debit_amount", "numeric(18,2)"))
+LEDGERS = Config(tuple(replace(feed, fields=AMOUNT_FIELDS) for feed in FEEDS))
+
 
 def notes(*lines, header="Note"):
     return below_row(1, ["Day", header], *lines)
 
 
+def debits(*lines):
+    return below_row(1, ["Day", "Note", "Debit"], *lines)
+
+
 def plan_of(rows):
     return re.sub(r"#\w+", "", rows._jdf.queryExecution().executedPlan().toString())
 
@@ -104,3 +113,46 @@ def test_the_archive_is_split_by_feed_without_a_sort_and_the_session_is_left_as_
     assert "WriteFiles" in plans[0]
     assert "Sort" not in plans[0]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+
+
+def test_control_totals_of_all_ledgers_take_one_scan_of_the_archive(spark, inputs, warehouse_dir, written):
+    for batch_id, name in enumerate(NAMES, 1):
+        inputs.add_batch(batch_id, name, debits(["1/1/2026", "a", "2"], ["Tổng cộng", None, str(batch_id)]))
+    report = control_total_check(spark, inputs.path, warehouse_dir=warehouse_dir, config=LEDGERS)
+    assert_same_rows(report.select("feed", "difference"), zip(NAMES, [1, 0, -1, -2]))
+    assert [plan.count("FileScan") for plan, files in written if "sheet_rows.parquet" in files] == [1]
+    assert "sheet_rows.parquet" not in " ".join(report.inputFiles())
+    assert Workspace(spark, inputs.path, warehouse_dir).warehouse.snapshot().version == 0
+
+
+def test_control_totals_of_repeated_blank_and_misfiled_rows(spark, inputs):
+    # The damaged exports below are made up for the test.
+    line, total = ["1/1/2026", "a", "2"], [None, " tổng cộng ", "2"]
+
+    def add_rows(batch_id, feed, rows, sheet_idx=0):
+        sheet = {"batch_id": batch_id, "company_id": 1, "feed": feed, "sheet_idx": sheet_idx, "sheet_name": "Sheet0"}
+        inputs.add("sheet_rows", ({**sheet, "row_no": row_no, "cells": cells} for row_no, cells in rows.items()))
+
+    inputs.add_batch(1, "notes", debits(line, total))
+    add_rows(1, "notes", debits(line, total))
+    inputs.add_batch(2, "memos", debits(["1/1/2026", "Tổng cộng", "5"], [None, "undated", None], None))
+    inputs.add_batch(3, "calls", debits())
+    inputs.add_batch(4, "calls", debits(total), company_id=None)
+    inputs.add_batch(5, "calls", debits(line, [None, "Tổng cộng", "unreadable"]))
+    inputs.add_batch(6, "visits", debits(line))
+    add_rows(6, "visits", debits(total), sheet_idx=None)
+    inputs.add_batch(7, "notes", debits(line, total), status="failed")
+    inputs.add_batch(8, "notes", notes(line))
+    add_rows(8, "memos", debits(line, total))
+    add_rows(9, "notes", debits(line, total))
+    config = LEDGERS.with_feed(replace(LEDGERS.feed("visits"), all_sheets=True))
+    report = control_total_check(spark, inputs.path, config=config)
+    expected = [
+        (1, 2, 4, 4, "balanced"),
+        (2, 2, 5, None, "no_total"),
+        (3, 0, 0, None, "no_total"),
+        (4, 0, 0, 2, "differs"),
+        (5, 1, 2, None, "no_total"),
+        (6, 2, 4, 2, "differs"),
+    ]
+    assert_same_rows(report.select("batch_id", "line_count", "line_total", "printed_total", "verdict"), expected)
