@@ -137,7 +137,7 @@ def _load_tables(
     checked = checked.where(is_in("feed", [feed.name for feed in feeds]))
     results = batch_results(checked, union_all(outlines), feeds, clear)
     results = results.selectExpr("*", f"{literal(tx.now)} AS loaded_at")
-    placed = tx.stage(place_batches(tx, tables, results, earlier))
+    placed = _staged_by_table(tx, tables, place_batches(tx, tables, results, earlier))
     results = placed.select(*results.columns)
     totals = _totals(tx, tables, placed.coalesce(1) if is_tiny(placed) else placed)
     tx.marks[REFUSED_BATCHES] = tx.marks.get(REFUSED_BATCHES, 0) + sum(each.batches for each in totals if each.reason)
@@ -170,6 +170,13 @@ def _load_tables(
     return results
 
 
+def _staged_by_table(tx: Transaction, tables: list[Table], placed: DataFrame) -> DataFrame:
+    """Each table's write looks up its own batches, so among many tables they get a folder of their own."""
+    if len(tables) <= MAX_SEPARATE_SCANS:
+        return tx.stage(placed)
+    return tx.stage(placed.hint("rebalance", "target_table"), partition_by="target_table")
+
+
 def _write_and_link(
     tx: Transaction, archive: Archive, writes: dict[str, Callable[[], object]], changed: dict[str, set[str]]
 ) -> None:

@@ -156,3 +156,23 @@ def test_control_totals_of_repeated_blank_and_misfiled_rows(spark, inputs):
         (6, 2, 4, 2, "differs"),
     ]
     assert_same_rows(report.select("batch_id", "line_count", "line_total", "printed_total", "verdict"), expected)
+
+
+def test_each_table_of_a_retry_looks_up_only_its_own_batches(spark, inputs, warehouse_dir, written):
+    config = Config(tuple(replace(feed, target_table=feed.name) for feed in FEEDS))
+    for nth, name in enumerate(NAMES):
+        inputs.add_batch(1 + nth, name, notes(["1/1/2026", "replaced"], ["2/1/2026", None], [None, "undated"]))
+    inputs.add_batch(11, "notes", notes(["1/1/2026", "twice"], ["1/1/2026", "twice"]), status="failed")
+    inputs.add_batch(12, "memos", notes([None, "undated"]), status="failed")
+    inputs.add_batch(13, "calls", notes(), status="failed")
+    inputs.add_batch(14, "visits")
+    inputs.add_batch(15, "visits", company_id=None)
+    report = retry_failed_batches(spark, inputs.path, warehouse_dir=warehouse_dir, config=config)
+    expected = [("notes", "success", 2, 4), ("memos", "no_date", 0, 3), ("calls", "success", 0, 3)]
+    expected += [("visits", "invalid", 0, 3), ("visits", "invalid", 0, 0)]
+    assert_same_rows(report.select("target_table", "outcome", "rows_loaded", "table_rows"), expected)
+
+    plans = "".join(plan for plan, _ in written)
+    lookups = re.findall(r"FileScan parquet \[[^\]]*kept.*PartitionFilters: \[([^\]]*)", plans)
+    assert lookups
+    assert all("target_table = " in folders for folders in lookups)
