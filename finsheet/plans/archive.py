@@ -102,14 +102,26 @@ class Archive:
         Besides origin and table columns they carry their ``LINE`` of ``SHEET_LINES``, a warning and the
         constraint checks.
         """
-        transform, table = transform_of(feed), self.tables[feed.target_table]
+        return self.rows_from(self.lines(feed, lookup), feed)
+
+    def lines(self, feed: Feed, lookup: TableLookup | None = None) -> DataFrame:
+        """The feed's ``rows`` before they are typed: cut out of their sheets, transformed and numbered."""
+        transform = transform_of(feed)
         sheet_rows, lookup = self.sheet_rows.where(f"feed = {literal(feed.name)}"), lookup or self.table
         rows = transform.apply(self.records(feed), Context(feed, self.config, self.batches, sheet_rows, lookup))
         if absent := {*ORIGIN, *transform.adds} - set(rows.columns):
             raise ConfigError(f"the transform of {feed.name} must return the columns {sorted(absent)}")
         # Numbering between reading and typing also splits their generated code into methods that the JVM compiles.
-        rows = typed(_numbered(rows, transform), feed.fields)
-        return with_values(_as_declared(rows, table, transform), **constraint_checks(feed))
+        return _numbered(rows, transform)
+
+    def line_columns(self, feed: Feed) -> set[str]:
+        """The columns of ``lines`` that ``rows_from`` reads. Raw cells and a transform's helpers are not among them."""
+        return {*ORIGIN, *self.tables[feed.target_table].columns, WARNING, LINE, SHEET_LINES}
+
+    def rows_from(self, lines: DataFrame, feed: Feed) -> DataFrame:
+        """Type and check the ``lines`` of whole batches, which gives their ``rows``."""
+        rows = _as_declared(typed(lines, feed.fields), self.tables[feed.target_table], transform_of(feed))
+        return with_values(rows, **constraint_checks(feed))
 
     def yields(self, feed_name: str) -> DataFrame:
         """The rows of each usable batch of a feed on its own, whether or not later batches replace them."""

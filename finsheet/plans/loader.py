@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from finsheet.config import Feed
 from finsheet.functions.sql import case, is_in, literal, named
 from finsheet.operators.constraints import BROKEN, KEYLESS, constraints
+from finsheet.operators.lookup import hashed
 from finsheet.operators.sheets import ORIGIN
 from finsheet.operators.validation import check_batches
 from finsheet.plans.archive import MAX_SEPARATE_SCANS, Archive
@@ -44,6 +45,11 @@ REFUSED_BATCHES = "batches:refused"
 """The mark that counts every batch that a load has ever refused."""
 CONTESTED_FROM = 2
 """With fewer batches per company, most of a feed's rows stay, so they are staged once rather than read twice."""
+HELD_FROM = 50
+"""With so many batches per shuffle partition, the lines of a contested feed are held rather than read twice.
+
+Spark does not merge small partitions of held rows, so for a small feed the tasks cost more than the second reading.
+"""
 
 
 def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -> DataFrame:
@@ -63,7 +69,7 @@ def load_new_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed]) -
 
 def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clear: bool = False) -> DataFrame:
     """Apply all the archive's batches of these feeds and return their rows of ``load_results``."""
-    counts, uncontested = [], set()
+    counts, uncontested, held = [], set(), set()
     if len(feeds) > MAX_SEPARATE_SCANS:
         archive = replace(archive, batches=tx.stage(archive.batches))
         counted = named(batches="count(*)", per_company="count(*) / approx_count_distinct(company_id)")
@@ -71,6 +77,8 @@ def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clea
         per_company = {each.feed: each.per_company for each in counts}
         feeds = [feed for feed in feeds if feed.name in per_company] or feeds[:1]
         uncontested = {name for name, batches in per_company.items() if batches < CONTESTED_FROM}
+        partitions = int(tx.spark.conf.get("spark.sql.shuffle.partitions"))
+        held = {each.feed for each in counts if each.batches >= HELD_FROM * partitions} - uncontested
     if archive.is_worth_sorting(feeds):
         archive = archive.with_rows_of(archive.batches, sum(each.batches for each in counts))
         archive = archive.sorted_by_feed(feeds, tx.stage)
@@ -80,7 +88,7 @@ def apply_batches(tx: Transaction, archive: Archive, feeds: Sequence[Feed], clea
     results = []
     for tables in lookups_first(archive.tables[feed.target_table] for feed in feeds):
         their_feeds = [feed for table in tables for feed in table.feeds if feed in feeds]
-        results.append(_load_tables(tx, archive, tables, their_feeds, check, uncontested, clear))
+        results.append(_load_tables(tx, archive, tables, their_feeds, check, uncontested, held, clear))
     return union_all(results)
 
 
@@ -108,6 +116,7 @@ def _load_tables(
     feeds: list[Feed],
     check: Callable[[], DataFrame],
     uncontested: set[str],
+    held: set[str],
     clear: bool,
 ) -> DataFrame:
     @cache
@@ -119,10 +128,23 @@ def _load_tables(
         """Several feeds are planned and run side by side. One goes straight into the plan of its results."""
         return tx.stage(rows) if len(feeds) > 1 else rows
 
+    @cache
+    def held_lines(feed: Feed) -> DataFrame:
+        lines = archive.lines(feed, lookup)
+        return tx.hold(lines.drop(*(set(lines.columns) - archive.line_columns(feed))))
+
     def read_rows(feed: Feed) -> DataFrame:
+        if feed.name in held:
+            return archive.rows_from(held_lines(feed), feed)
         rows = archive.rows(feed, lookup)
         return tx.stage(rows) if feed.name in uncontested else rows
 
+    def read_again(feed: Feed, batches: DataFrame, at_most: int) -> DataFrame:
+        if feed.name in held:
+            ids = hashed(batches.select("batch_id"), at_most)
+            return archive.rows_from(held_lines(feed).join(ids, "batch_id", "left_semi"), feed)
+        return archive.with_rows_of(batches, at_most).rows(feed, lookup)
+
     def read_and_outline(table: Table) -> tuple[list[DataFrame], DataFrame | None]:
         per_feed = {feed.name: read_rows(feed) for feed in table.feeds if feed in feeds}
         if per_feed.keys() <= uncontested:
@@ -147,8 +169,8 @@ def _load_tables(
         rows = dict(zip((feed.name for feed in table.feeds if feed in feeds), all_rows))
         if table.claims_periods and (contested := rows.keys() - uncontested):
             winners = placed.where(f"target_table = {literal(table.name)} AND kept IS NOT NULL")
-            theirs = archive.with_rows_of(winners, sum(total.changes for total in reach))
-            rows |= {feed.name: theirs.rows(feed, lookup) for feed in table.feeds if feed.name in contested}
+            at_most = sum(total.changes for total in reach)
+            rows |= {feed.name: read_again(feed, winners, at_most) for feed in table.feeds if feed.name in contested}
         reached = {label for total in reach for label in total.partitions}
         write_table(tx, table, list(rows.values()), placed, reached, sum(total.periods for total in reach), earlier)
 

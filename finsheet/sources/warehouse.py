@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -80,6 +81,7 @@ class Transaction(Snapshot):
         super().__init__(spark, folder, version)
         self.now = self.clock()
         self._staging = staging
+        self._held: list[DataFrame] = []
         self._opened_as = self._describe()
 
     @staticmethod
@@ -93,6 +95,19 @@ class Transaction(Snapshot):
         rows.write.options(**_UNMARKED).parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Keep an intermediate result on the executors' disks until the transaction ends.
+
+        Unlike a staged one, it stays partitioned and sorted. Spark computes the share of a lost executor again.
+        """
+        self._held.append(rows.persist(StorageLevel.DISK_ONLY))
+        return rows
+
+    def release(self) -> None:
+        """Free the disk space of all held results."""
+        while self._held:
+            self._held.pop().unpersist()
+
     def declare(self, table: str, schema: StructType) -> None:
         """Create the table empty, or add the columns that it lacks; they are null in its old rows."""
         known = {column.name.lower(): column for column in self.schema(table)} if table in self else {}
@@ -202,12 +217,13 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Commit when the block ends without an error; ``FileExistsError`` if another writer came first."""
         staging = ScratchFolder(self.spark, shared_folder(self.spark))
+        transaction = Transaction(self.spark, self._folder, self._latest_version(), staging)
         try:
-            transaction = Transaction(self.spark, self._folder, self._latest_version(), staging)
             yield transaction
             transaction.commit()
         finally:
             staging.discard()
+            transaction.release()
 
     def unused_folders(self) -> list[str]:
         """Folders that the current tables don't use. They can be removed once no job or reader is running."""

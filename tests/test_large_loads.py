@@ -8,6 +8,7 @@ import pytest
 from finsheet import Config, Feed, Field, Sheet, Workspace
 from finsheet.jobs.retry import retry_failed_batches
 from finsheet.jobs.rollback import serve_rollback_requests
+from finsheet.jobs.star_schema import rebuild_warehouse
 from finsheet.reports.inspection import validation_report
 from finsheet.reports.load_checks import control_total_check
 from finsheet.sources.warehouse import Transaction
@@ -176,3 +177,31 @@ def test_each_table_of_a_retry_looks_up_only_its_own_batches(spark, inputs, ware
     lookups = re.findall(r"FileScan parquet \[[^\]]*kept.*PartitionFilters: \[([^\]]*)", plans)
     assert lookups
     assert all("target_table = " in folders for folders in lookups)
+
+
+def test_a_rebuild_reads_the_sheets_of_a_contested_feed_once(spark, inputs, tmp_path, written, monkeypatch):
+    config = Config((replace(FEEDS[0], all_sheets=True), *FEEDS[1:]))
+    for nth, name in enumerate(NAMES):
+        inputs.add_batch(1 + nth, name, notes(["1/1/2026", "replaced"], [None, "undated"]), notes(["5/1/2026", "far"]))
+        inputs.add_batch(11 + nth, name, notes(["2/1/2026", "never written"]))
+        inputs.add_batch(21 + nth, name, notes(["1/1/2026", None], None, ["2/1/2026", "stays"]))
+    # The damaged batches below are made up for the test: an empty one, one without a company, and a repeated row.
+    inputs.add_batch(31, "notes", notes())
+    inputs.add_batch(32, "notes", notes(["1/1/2026", "no company"]), company_id=None)
+    sheet = {"batch_id": 22, "company_id": 1, "feed": "memos", "sheet_idx": 0, "sheet_name": "Sheet0"}
+    inputs.add("sheet_rows", [{**sheet, "row_no": 4, "cells": ["2/1/2026", "stays"]}])
+
+    def rebuilt(folder):
+        written.clear()
+        report = rebuild_warehouse(spark, inputs.path, warehouse_dir=str(tmp_path / folder), config=config)
+        assert_same_rows(report, [(1, "notes", 14, 8, 24), (None, "notes", 1, 1, 32)])
+        return Workspace(spark, inputs.path, str(tmp_path / folder)).warehouse
+
+    read_twice, held_before = rebuilt("twice"), set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr("finsheet.plans.loader.HELD_FROM", 0)
+    read_once = rebuilt("once")
+    for table in ("notes", "load_results"):
+        assert_same_rows(read_once.read(table).drop("loaded_at"), read_twice.read(table).drop("loaded_at").collect())
+    (write,) = [plan for plan, _ in written if "AS row_key" in plan]
+    assert re.findall(r"InMemoryRelation.*StorageLevel\((.*)\)", write) == ["disk, 1 replicas"] * len(NAMES)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held_before
